@@ -1,0 +1,81 @@
+"""Upserts on plain Parquet, which has no MERGE statement."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyloom.plans.sizing import bytes_per_task
+from tallyloom.sources.folders import Folder
+
+_MAX_CHANGE_PARTS = 200
+
+
+class MergeTable:
+    """A table with one row per key that one writer feeds load by load.
+
+    A load writes only its own rows, as a folder ``<number>.changes.<load id>``, and reading merges the
+    folders. Once the changes outweigh the rest, the next load writes a ``full`` folder that replaces all
+    earlier ones, so the cost of a load follows the size of the load rather than that of the table.
+    Nothing is ever overwritten or removed.
+
+    ``merge`` reduces rows to one per key and must give the same result however the rows are grouped into
+    loads. Without it, each load holds a key once and the latest load wins.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._keys = list(keys)
+        self._merge = merge
+
+    def upsert(self, rows: DataFrame, load_id: str) -> None:
+        """Merge a load into the table, atomically. A ``load_id`` that was merged before is skipped."""
+        parts = self._folder.names()
+        if any(part.split(".", 2)[2] == load_id for part in parts):
+            return
+        number = int(parts[-1].split(".")[0]) + 1 if parts else 0
+        rows = rows.select(*self._schema.names, F.lit(number).cast("long").alias("_part"))
+        live, kind = _live(parts), "changes"
+        if self._worth_rewriting(live):
+            rows, kind = rows.unionByName(self._scan(live)), "full"
+        self._folder.publish(f"{number:010d}.{kind}.{load_id}", self._merged(rows).write.parquet)
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``only``, a frame of some of the key columns, just the rows that match it."""
+        live = _live(self._folder.names())
+        rows = self._scan(live)
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi")
+        return self._merged(rows) if len(live) > 1 else rows.select(*self._schema.names)
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        rows = self._spark.read.schema(self._schema).parquet(*(f"{self._folder.path}/{part}" for part in parts))
+        number = F.regexp_extract("_metadata.file_path", r"/(\d+)\.[^/]*/[^/]*$", 1).cast("long")
+        return rows.withColumn("_part", number).where(F.lit(bool(parts)))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        if self._merge:
+            return self._merge(rows.drop("_part")).select(*self._schema.names)
+        latest = F.max_by(F.struct(*self._schema.names), "_part")
+        return rows.groupBy(*self._keys).agg(latest.alias("_row")).select("_row.*")
+
+    def _worth_rewriting(self, live: Sequence[str]) -> bool:
+        if not live or len(live) > _MAX_CHANGE_PARTS:
+            return True
+        full, *changes = ((self._folder / part).size() for part in live)
+        return full <= max(sum(changes), bytes_per_task(self._spark))
+
+
+def _live(parts: Sequence[str]) -> Sequence[str]:
+    """The last full folder and the changes after it."""
+    return parts[max((i for i, part in enumerate(parts) if part.split(".")[1] == "full"), default=0) :]
