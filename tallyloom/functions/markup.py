@@ -1,0 +1,37 @@
+"""Finding an element in HTML without building a tree. The patterns read the same in Java and in Python."""
+
+from pyspark.sql import Column
+
+# Elements whose content is text up to their end tag, whatever it looks like.
+RAW_TEXT_TAGS = "script|style|title|textarea"
+
+END_OF_PAGE = r"(?!.)"
+END_OF_NAME = r"(?=[\s/>])"
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
+COMMENT = rf"<!--(?:-?>|.*?(?:--!?>|{END_OF_PAGE}))|<(?:[!?]|/(?![a-z]))[^>]*+>?"
+
+_ONE_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))?+"""
+_RAW_TEXT = rf"<({RAW_TEXT_TAGS}){END_OF_NAME}{ATTRIBUTES}>(?:[^<]++|<(?!/\1{END_OF_NAME}))*+"
+_TOKEN = rf"{COMMENT}|{_RAW_TEXT}|</?[a-z][^\s/>]*+{ATTRIBUTES}|<"
+
+
+def start_tag(tag: str, attribute: str | None = None, equals: str | None = None, ends_with: str | None = None) -> str:
+    """The pattern of a start tag, optionally with an attribute. Names ignore case; values do not."""
+    wanted = ""
+    if attribute:
+        name = rf"\Q{attribute}\E(?=[\s/>=])"
+        wanted = rf"(?:[\s/]*+(?!{name}){_ONE_ATTRIBUTE})*+[\s/]*+{name}"
+    if equals or ends_with:
+        value = ("*" if ends_with else "{0}") + rf"(?-i:\Q{equals or ends_with}\E)"
+        wanted += rf"""\s*+=\s*+(?:"[^"]{value}"|'[^']{value}'|(?!["'])[^\s>]{value}(?=[\s>]))"""
+    return rf"<\Q{tag}\E{END_OF_NAME}{wanted}{ATTRIBUTES}>"
+
+
+def has_element(html: Column, *start_tags: str) -> Column:
+    """Whether the page has a real element with one of the start tags.
+
+    The pattern steps over the page token by token without backtracking, so look-alikes in comments,
+    scripts and attribute values are passed by, in linear time.
+    """
+    wanted = "|".join(start_tags)
+    return html.rlike(rf"(?is)\A(?:[^<]++|(?!{wanted})(?:{_TOKEN}))*+(?:{wanted})")
