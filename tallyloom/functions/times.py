@@ -31,3 +31,9 @@ def utc_clock(moment: Column | str) -> Column:
     return F.format_string(
         "%02d%02d%02d.%06d", F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60, of_day % 1_000_000
     )
+
+
+def utc_text(moment: Column | str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss``, with a fraction only where there is one."""
+    since_epoch = F.unix_micros(moment) * F.expr("INTERVAL 1 MICROSECOND")
+    return (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).cast("string")

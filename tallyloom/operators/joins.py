@@ -5,8 +5,9 @@ out the common case of a side that was just aggregated on the join key. These jo
 """
 
 from collections.abc import Sequence
+from math import isqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.plans.sizing import is_small, rows_per_task
@@ -15,6 +16,8 @@ from tallyloom.plans.staging import stage
 # Bounds the broadcast. Any key beyond these holds under 0.01 percent of the rows and is joined unsplit.
 _MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_TASK = 100
+# A pair costs far less than a shuffled row, so a tile may hold this factor squared times a task's rows.
+_TILE_SIDE = 4
 
 
 def join_lookup(
@@ -36,18 +39,37 @@ def join_lookup(
         return rows.join(lookup, keys, how)
     # Unlike a random salt, the number of the source partition is the same when a lost task is rerun.
     dealt = with_pieces(rows, hot).withColumn("_piece", F.spark_partition_id() % F.col("_pieces"))
-    copied = with_pieces(lookup, hot).withColumn("_piece", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+    copied = with_pieces(lookup, hot).withColumn("_piece", _every_piece())
     return dealt.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_piece"], how).drop("_piece")
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
+    """An inner join for keys with many rows on both sides, whose pairs are shared out among tasks in tiles.
+
+    Each side of a hot key is cut into pieces by its id column, and every piece is sent to each piece of
+    the other side.
+    """
+    side_rows = _TILE_SIDE * isqrt(rows_per_task(left.sparkSession))
+    left_hot, right_hot = hot_keys(left, keys, side_rows), hot_keys(right, keys, side_rows)
+    if left_hot is None and right_hot is None:
+        return left.join(right, list(keys))
+
+    def tiled(rows: DataFrame, row_id: str, own: DataFrame | None, other: DataFrame | None) -> DataFrame:
+        cut = with_pieces(rows, own).withColumn("_own", F.pmod(F.hash(row_id), "_pieces")).drop("_pieces")
+        return with_pieces(cut, other).withColumn("_other", _every_piece()).drop("_pieces")
+
+    mirrored = tiled(right, right_id, right_hot, left_hot).toDF(*right.columns, "_other", "_own")
+    return tiled(left, left_id, left_hot, right_hot).join(mirrored, [*keys, "_own", "_other"]).drop("_own", "_other")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int | None = None) -> DataFrame | None:
     """The keys with more than ``piece_rows`` rows and the ``_pieces`` each needs, or None if there are none.
 
     Sizes are estimated from a sample. They only decide where rows are processed, never which rows.
     """
-    if is_small(rows):
-        return None
     piece_rows = piece_rows or rows_per_task(rows.sparkSession)
+    if is_small(rows, piece_rows):
+        return None
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / piece_rows)
     pieces = F.ceil(F.count("*") / (fraction * piece_rows)).cast("int")
     sized = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(pieces.alias("_pieces"))
@@ -63,3 +85,7 @@ def with_pieces(rows: DataFrame, hot: DataFrame | None) -> DataFrame:
     by_hash = F.broadcast(hot.groupBy(key).agg(F.max("_pieces").alias("_hot")))
     marked = rows.select("*", key).join(by_hash, "_key", "left")
     return marked.select(*rows.columns, F.coalesce("_hot", F.lit(1)).alias("_pieces"))
+
+
+def _every_piece() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))

@@ -23,9 +23,9 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame, task_rows: int | None = None) -> bool:
     """Whether the whole input is no more than one task's share, so that no key in it can be a burden."""
-    return input_bytes(rows) <= bytes_per_task(rows.sparkSession)
+    return input_bytes(rows) <= (task_rows or rows_per_task(rows.sparkSession)) * _STORED_BYTES_PER_ROW
 
 
 def spread(rows: DataFrame) -> DataFrame:
