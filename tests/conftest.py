@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tallyloom.plans.sizing import ROWS_PER_TASK
 from tallyloom.session import build_session
+from tests.crawl.brute_force import Capture, by_run, load_captures
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +42,20 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture(params=["small", "large"])
+def any_size(request: pytest.FixtureRequest) -> None:
+    """Run the test both ways."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture(scope="session")
+def captures(data_dir: str) -> list[Capture]:
+    return load_captures(data_dir)
+
+
+@pytest.fixture(scope="session")
+def runs(captures: list[Capture]) -> dict[str, list[Capture]]:
+    return by_run(captures)
