@@ -1,7 +1,5 @@
 """From the captures of a run to its product records: the cards on its list pages, joined to their own pages."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,38 +20,34 @@ from tallyloom.plans.staging import stage
 _LAYOUT_A_KINDS = ("start_a", "list_a", "product_a")
 
 
-@dataclass(frozen=True)
 class CrawlA:
-    """The layout A runs: their extracted ``pages``, and the ``cards`` on the list pages that their walks reach."""
-
-    captures: DataFrame
-    pages: DataFrame
-    cards: DataFrame
+    """The layout A runs of a captures table, with every page parsed once."""
 
-    @classmethod
-    def of(cls, captures: DataFrame) -> "CrawlA":
-        product = {**layout_a.DETAILS, **layout_a.PRICES, **layout_a.SPECS}
-        pages = crawled_pages(captures, {"list_a": layout_a.CARDS, "product_a": product})
+    def __init__(self, captures: DataFrame):
+        layouts = {"list_a": layout_a.CARDS, "product_a": layout_a.DETAILS | layout_a.PRICES | layout_a.SPECS}
+        read = layout_a.detail_columns() | layout_a.price_columns()
+        read["priceCurrency"] = read.pop("price_currency")
         problems = F.concat_ws("; ", layout_a.detail_problem(), layout_a.price_problem(), layout_a.spec_problem())
-        cards = stage(layout_a.cards(_walked(pages, "list_a")))
-        return cls(captures, pages.withColumn("problem", empty_to_null(problems)), cards)
+        product = F.struct(
+            F.concat(fields_of(**read), layout_a.specs()).alias("read_fields"), empty_to_null(problems).alias("problem")
+        )
+        self._pages = _staged(crawled_pages(captures, layouts), "product_a", product, list(layouts["product_a"]))
+        self._products = _products(self._pages)
+        cards = stage(layout_a.cards(_walked(self._pages, "list_a")))
+        self._cards = cards.withColumn("list_fields", fields_of(*layout_a.CARD_COLUMNS))
 
-    def records(self) -> DataFrame:
+    def records(self, names: DataFrame) -> DataFrame:
         """One record per sound card, repeats included. A card whose page failed keeps its list fields alone.
 
-        Returns ``run_id``, ``collected`` (the card's capture and position), ``page_capture_id``, the
-        card's own ``list_fields``, all ``fields`` and the ``sort_key``.
+        ``names`` are the ``archive_names``. Returns ``run_id``, the card's ``capture_id`` and ``pos``,
+        ``page_capture_id``, the card's own ``list_fields``, all ``fields`` and the ``sort_key``.
         """
-        own = {"url": F.col("address"), "filename": F.col("filename"), **layout_a.detail_columns()}
-        own |= layout_a.price_columns()
-        own["priceCurrency"] = own.pop("price_currency")
-        page_fields = with_free_names(F.concat(fields_of(**own), layout_a.specs())).alias("page_fields")
-        named = self._product_pages().join(_archive_names(self.captures), "capture_id")
-        joined = self._cards_with(named, page_fields).withColumn("list_fields", fields_of(*layout_a.card_columns()))
         listed = F.col("list_fields")
-        return joined.select(
+        named = self._products.join(names, "capture_id")
+        return self._cards_with(named, with_free_names(_page_fields()).alias("page_fields")).select(
             "run_id",
-            F.struct("capture_id", "pos").alias("collected"),
+            "capture_id",
+            "pos",
             "page_capture_id",
             listed,
             F.coalesce(updated_with(listed, F.col("page_fields")), listed).alias("fields"),
@@ -62,64 +56,82 @@ class CrawlA:
 
     def rejects(self) -> DataFrame:
         """The cards and product pages that lack a required element, with the ``problem``. Pages have no ``pos``."""
-        columns = ["run_id", "kind", "url", "capture_id", "problem"]
-        both = self.cards.select(*columns, "pos").unionByName(self._product_pages().select(*columns), True)
+        columns = ["run_id", "url", "capture_id", "problem"]
+        both = self._cards.select(*columns, "pos").union(self._products.select(*columns, F.lit(None)))
         return both.where(F.col("problem").isNotNull())
 
     def coverage(self) -> DataFrame:
         """Per run, how many of its records got their product page. A run without records is wholly done."""
-        counts = self._cards_with(self._product_pages()).groupBy("run_id")
+        counts = self._cards_with(self._products).groupBy("run_id")
         counts = counts.agg(F.count("*").alias("total"), F.count("page_capture_id").alias("done"))
-        runs = self.pages.where(F.col("kind").isin(*_LAYOUT_A_KINDS)).select("run_id").distinct()
+        runs = self._pages.where(F.col("kind").isin(*_LAYOUT_A_KINDS)).select("run_id").distinct()
         total, done = F.col("total"), F.col("done")
         percent = F.coalesce(F.bround(F.try_divide(done * 100, total)), F.lit(100)).cast("int")
         covered = runs.join(counts, "run_id", "left").fillna(0)
         return covered.withColumns({"failed": total - done, "percent_done": percent})
 
-    def _product_pages(self) -> DataFrame:
-        return self.pages.where((F.col("kind") == "product_a") & is_accepted())
-
-    def _cards_with(self, pages: DataFrame, *columns: Column) -> DataFrame:
+    def _cards_with(self, products: DataFrame, *columns: Column) -> DataFrame:
         """The sound cards, with ``columns`` of the first sound page that was requested at their address."""
-        sound, product = F.col("problem").isNull(), ["run_id", "prod_abs_url"]
+        sound, address = F.col("problem").isNull(), ["run_id", "prod_abs_url"]
         identity = ["run_id", F.col("url").alias("prod_abs_url"), F.col("capture_id").alias("page_capture_id")]
-        chosen = first_per_key(pages.where(sound).select(*identity, *columns), product, ["page_capture_id"])
-        return join_lookup(self.cards.where(sound), chosen, product)
-
-
-def records_b(captures: DataFrame) -> DataFrame:
-    """One record per product of each layout B run that has both a card and a usable page.
-
-    Returns ``run_id``, ``collected`` (the page's capture), ``url_key``, ``fields`` and the ``sort_key``.
-    """
-    pages = crawled_pages(captures, {"list_b": layout_b.CARDS, "product_b": layout_b.DETAILS | layout_b.ATTRIBUTES})
-    card_fields = F.concat(fields_of(*layout_b.CARD_COLUMNS), layout_b.small_print(), fields_of("list_instock"))
-    cards = layout_b.first_cards(layout_b.cards(_walked(pages, "list_b")))
-    own = fields_of(url=F.col("address"), filename=F.col("filename"), **layout_b.detail_columns())
-    products = pages.where((F.col("kind") == "product_b") & is_accepted()).join(_archive_names(captures), "capture_id")
-    products = products.select(
-        "run_id",
-        url_key("url").alias("url_key"),
-        F.col("capture_id").alias("collected"),
-        F.concat(own, layout_b.page_attributes()).alias("page_fields"),
-    )
-    joined = cards.join(first_per_key(products, PRODUCT, ["collected"]), PRODUCT)
-    records = joined.select(*PRODUCT, "collected", with_free_names(F.concat(card_fields, "page_fields")).alias("fields"))
-    keys = (first_value(F.col("fields"), name) for name in (ARTICLE_NUMBER, PRODUCT_CODE, "name", "price", "url"))
-    return records.withColumn("sort_key", sort_key(*keys))
+        chosen = first_per_key(products.where(sound).select(*identity, *columns), address, ["page_capture_id"])
+        return join_lookup(self._cards.where(sound), chosen, address)
+
+
+class CrawlB:
+    """The layout B runs of a captures table, with every page parsed once."""
+
+    def __init__(self, captures: DataFrame):
+        layouts = {"list_b": layout_b.CARDS, "product_b": layout_b.DETAILS | layout_b.ATTRIBUTES}
+        read = F.concat(fields_of(**layout_b.detail_columns()), layout_b.page_attributes()).alias("read_fields")
+        pages = _staged(crawled_pages(captures, layouts), "product_b", F.struct(read), list(layouts["product_b"]))
+        self._products = _products(pages)
+        self._cards = layout_b.first_cards(layout_b.cards(_walked(pages, "list_b")))
+
+    def records(self, names: DataFrame) -> DataFrame:
+        """One record per product that has both a card and a usable page.
+
+        ``names`` are the ``archive_names``. Returns ``run_id, url_key, page_capture_id, fields, sort_key``.
+        """
+        products = self._products.join(names, "capture_id").select(
+            "run_id",
+            url_key("url").alias("url_key"),
+            F.col("capture_id").alias("page_capture_id"),
+            _page_fields().alias("page_fields"),
+        )
+        joined = self._cards.join(first_per_key(products, PRODUCT, ["page_capture_id"]), PRODUCT)
+        listed = F.concat(fields_of(*layout_b.CARD_COLUMNS), layout_b.small_print(), fields_of("list_instock"))
+        fields = with_free_names(F.concat(listed, "page_fields")).alias("fields")
+        keys = (first_value(F.col("fields"), name) for name in (ARTICLE_NUMBER, PRODUCT_CODE, "name", "price", "url"))
+        return joined.select(*PRODUCT, "page_capture_id", fields).withColumn("sort_key", sort_key(*keys))
+
+
+def archive_names(captures: DataFrame) -> DataFrame:
+    """The ``filename`` under which the page archive holds each ``capture_id``."""
+    return stage(file_names(captures.where(F.col("html").isNotNull())).select("capture_id", "filename"))
 
 
 def all_cards(captures: DataFrame) -> DataFrame:
     """The cards of both layouts in one table, repeats kept. A column that a layout lacks is null."""
     a = layout_a.cards(extract(captures, {"list_a": layout_a.CARDS}))
     b = layout_b.cards(extract(captures, {"list_b": layout_b.CARDS}))
-    a = a.select(F.lit("A").alias("layout"), "run_id", "capture_id", "pos", *layout_a.card_columns())
+    a = a.select(F.lit("A").alias("layout"), "run_id", "capture_id", "pos", *layout_a.CARD_COLUMNS)
     return a.unionByName(b.drop("labelled", "positional").withColumn("layout", F.lit("B")), allowMissingColumns=True)
 
 
-def _walked(pages: DataFrame, kind: str) -> DataFrame:
-    return pages.where(F.col("kind") == kind).join(pagination_walk(pages), "capture_id", "left_semi")
+def _staged(pages: DataFrame, kind: str, product: Column, raw_fields: list[str]) -> DataFrame:
+    """Stage the pages, with the raw fields of the accepted product pages already turned into ``product``."""
+    cleaned = pages.withColumn("product", F.when((F.col("kind") == kind) & is_accepted(), product))
+    return stage(cleaned.withColumn("page", F.col("page").dropFields(*raw_fields)))
+
 
+def _products(pages: DataFrame) -> DataFrame:
+    return pages.where(F.col("product").isNotNull()).select("run_id", "capture_id", "url", "address", "product.*")
 
-def _archive_names(captures: DataFrame) -> DataFrame:
-    return file_names(captures.where(F.col("html").isNotNull())).select("capture_id", "filename")
+
+def _page_fields() -> Column:
+    return F.concat(fields_of(url=F.col("address"), filename=F.col("filename")), "read_fields")
+
+
+def _walked(pages: DataFrame, kind: str) -> DataFrame:
+    return pages.where(F.col("kind") == kind).join(pagination_walk(pages), "capture_id", "left_semi")

@@ -10,6 +10,7 @@ from tallyloom.crawl.triage import is_usable
 from tallyloom.functions.fields import field, fields_of
 from tallyloom.functions.text import empty_to_null, squeeze
 from tallyloom.operators.joins import join_lookup
+from tallyloom.operators.ranking import top_per_key
 from tallyloom.plans.staging import stage, stage_if_large
 
 WATCHED_A = ("city", "sku_text", "sku", "name", "availability")
@@ -80,8 +81,7 @@ def propose_selectors(captures: DataFrame, min_rise: float = 0.3, proposals: int
         )
         .withColumn("score", (F.col("same_values") + F.col("similar_values")) / (2 * F.col("lost_pages")))
     )
-    best_first = Window.partitionBy(*_RUN_FIELD).orderBy(F.desc("score"), F.length("selector"), "selector")
-    return scored.withColumn("proposal_no", F.row_number().over(best_first)).where(F.col("proposal_no") <= proposals)
+    return top_per_key(scored, _RUN_FIELD, [F.desc("score"), F.length("selector"), "selector"], proposals, "proposal_no")
 
 
 def _selector_readings(captures: DataFrame) -> DataFrame:

@@ -5,15 +5,16 @@ from datetime import date
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyloom.catalog.assembly import CrawlA, records_b
+from tallyloom.catalog.assembly import CrawlA, CrawlB, archive_names
 from tallyloom.catalog.records import RUN, own_fields, stored_sort_key
 from tallyloom.functions.times import utc_text
 from tallyloom.operators.ranking import number_rows
+from tallyloom.plans.branches import side_by_side
+from tallyloom.plans.sizing import spread
 from tallyloom.plans.staging import stage
 from tallyloom.sources.folders import Folder
-from tallyloom.sources.record_files import csv_lines, read_csv_cells, write_csv, write_json
+from tallyloom.sources.record_files import CsvTable, JsonLines, write_records
 
 LIST_ONLY_JSON = "list-only.json"
 UNSORTED_JSON = "unsorted.json"
@@ -29,17 +30,19 @@ def export_a(captures: DataFrame, output: str, export_date: date) -> str:
     It holds the records as the list pages alone give them and with their product pages as JSON, the
     sorted table without and with ``export_date`` as CSV, and the cards and pages that failed extraction.
     """
-    crawl = CrawlA.of(captures)
-    records = _sorted(crawl.records())
+    spark, collected = captures.sparkSession, ("capture_id", "pos")
+    crawl, names = side_by_side(spark, lambda: CrawlA(captures), lambda: archive_names(captures))
+    files = {
+        LIST_ONLY_JSON: JsonLines("list_fields", collected),
+        UNSORTED_JSON: JsonLines("fields", collected),
+        **csv_tables(export_date),
+    }
 
     def write(path: str) -> None:
+        write_records(_sorted(crawl.records(names), collected), "run_id", path, files)
         crawl.rejects().write.parquet(f"{path}/{REJECTS}")
-        listed = records.withColumn("fields", F.col("list_fields"))
-        write_json(listed, "run_id", f"{path}/{LIST_ONLY_JSON}", order="collected")
-        write_json(records, "run_id", f"{path}/{UNSORTED_JSON}", order="collected")
-        _write_tables(records, path, export_date)
 
-    return _publish(captures.sparkSession, output, f"layout-a-{export_date}", write)
+    return _publish(spark, output, f"layout-a-{export_date}", write)
 
 
 def export_b(captures: DataFrame, output: str, export_date: date) -> str:
@@ -47,51 +50,30 @@ def export_b(captures: DataFrame, output: str, export_date: date) -> str:
 
     It holds the records unsorted and sorted as JSON, and the sorted table without and with ``export_date``.
     """
-    records = _sorted(records_b(captures))
-
-    def write(path: str) -> None:
-        write_json(records, "run_id", f"{path}/{UNSORTED_JSON}", order="collected")
-        write_json(records, "run_id", f"{path}/{SORTED_JSON}")
-        _write_tables(records, path, export_date)
-
-    return _publish(captures.sparkSession, output, f"layout-b-{export_date}", write)
+    spark, collected = captures.sparkSession, ("page_capture_id",)
+    crawl, names = side_by_side(spark, lambda: CrawlB(captures), lambda: archive_names(captures))
+    records = _sorted(crawl.records(names), collected)
+    files = {UNSORTED_JSON: JsonLines(order=collected), SORTED_JSON: JsonLines(), **csv_tables(export_date)}
+    return _publish(spark, output, f"layout-b-{export_date}", lambda path: write_records(records, "run_id", path, files))
 
 
-def read_export(spark: SparkSession, export: str) -> DataFrame:
-    """The filled cells of an export's undated CSV files, by run, row and column."""
-    cells = read_csv_cells(spark, f"{export}/{SORTED_CSV}", "run_id").where("column_index > 0 AND cell <> ''")
-    return cells.selectExpr(
-        "run_id", "bigint(first_cell) AS row_index", "column_index - 1 AS column_index", "column_name", "cell"
-    )
+def csv_tables(export_date: date) -> dict[str, CsvTable]:
+    """The table twice: without the date, two exports differ only where the catalogue does."""
+    dated = CsvTable(with_index=True, constants={"export_date": export_date.isoformat()})
+    return {SORTED_CSV: CsvTable(with_index=True), DATED_CSV: dated}
 
 
-def shop_records(records: DataFrame) -> DataFrame:
-    """The stored records of each shop as ``fields``, numbered run after run and in export order within a run."""
+def export_shops(records: DataFrame, path: str, files: dict[str, JsonLines | CsvTable]) -> None:
+    """Write all stored runs of each shop together, run after run and in export order within a run."""
+    order = ["run_at", "layout", "sort_key", "record_id"]
     fields = own_fields(run_at=utc_text("run_at")).alias("fields")
-    keyed = records.select(*RUN, "layout", stored_sort_key().alias("sort_key"), "record_id", fields)
-    numbered = number_rows(stage(keyed), ["shop"], ["run_at", "layout", "sort_key", "record_id"], "row_index", start=0)
-    return numbered.select("shop", "row_index", "fields")
-
-
-def write_wide_tables(records: DataFrame, path: str) -> None:
-    """Write all stored runs of each shop as one CSV table with a column for every attribute name."""
-    write_csv(csv_lines(shop_records(records), "shop", with_index=False), "shop", path)
-
-
-def wide_table_columns(spark: SparkSession, path: str) -> DataFrame:
-    """The columns of the tables that ``write_wide_tables`` wrote, and how well each is filled."""
-    columns = read_csv_cells(spark, path, "shop").groupBy("shop", "column_index", "column_name")
-    return columns.agg(F.count("*").alias("row_count"), F.count_if(F.col("cell") != "").alias("filled_cells"))
-
-
-def _sorted(records: DataFrame) -> DataFrame:
-    return number_rows(stage(records), ["run_id"], ["sort_key", "collected"], "row_index", start=0)
+    keyed = stage(spread(records).select(*RUN, "layout", stored_sort_key().alias("sort_key"), "record_id", fields))
+    write_records(number_rows(keyed, ["shop"], order, "row_index", start=0), "shop", path, files)
 
 
-def _write_tables(records: DataFrame, path: str, export_date: date) -> None:
-    lines = csv_lines(records, "run_id", with_index=True)
-    write_csv(lines, "run_id", f"{path}/{SORTED_CSV}")
-    write_csv(lines, "run_id", f"{path}/{DATED_CSV}", {"export_date": export_date.isoformat()})
+def _sorted(records: DataFrame, collected: tuple[str, ...]) -> DataFrame:
+    # Sorting by range reads its input twice, the first time for a sample, and these records are costly to build.
+    return number_rows(stage(records), ["run_id"], ["sort_key", *collected], "row_index", start=0)
 
 
 def _publish(spark: SparkSession, output: str, name: str, write: Callable[[str], None]) -> str:

@@ -109,10 +109,10 @@ def list_cards(captures: DataFrame) -> DataFrame:
     return _all_cards(captures).select("capture_id", "pos", "product_url", *CARD_COLUMNS, "list_instock")
 
 
-def card_attributes(captures: DataFrame, attributes: Column | None = None) -> DataFrame:
-    """One row per piece of small print on every card, or per field of ``attributes``."""
+def card_attributes(captures: DataFrame, attributes: Column) -> DataFrame:
+    """One row per field of ``attributes``, such as ``small_print()``, of every card."""
     found = _all_cards(captures).withColumnRenamed("pos", "card_pos")
-    return _attribute_rows(found, ["capture_id", "card_pos"], small_print() if attributes is None else attributes)
+    return _attribute_rows(found, ["capture_id", "card_pos"], attributes)
 
 
 def distinct_cards(captures: DataFrame) -> DataFrame:
@@ -126,10 +126,10 @@ def product_details(captures: DataFrame) -> DataFrame:
     return extract(captures, {"product_b": DETAILS}).withColumns(columns).select("capture_id", *columns)
 
 
-def product_attributes(captures: DataFrame, attributes: Column | None = None) -> DataFrame:
-    """One row per described or technical attribute of every product page, or per field of ``attributes``."""
+def product_attributes(captures: DataFrame, attributes: Column) -> DataFrame:
+    """One row per field of ``attributes``, such as ``page_attributes()``, of every product page."""
     pages = extract(captures, {"product_b": ATTRIBUTES})
-    return _attribute_rows(pages, ["capture_id"], page_attributes() if attributes is None else attributes)
+    return _attribute_rows(pages, ["capture_id"], attributes)
 
 
 def cards(pages: DataFrame) -> DataFrame:

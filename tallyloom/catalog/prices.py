@@ -14,18 +14,15 @@ from tallyloom.functions.prices import valid_price
 from tallyloom.functions.times import micros, utc_date
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.quantiles import percentiles
+from tallyloom.operators.ranking import top_per_key
 from tallyloom.plans.staging import stage
 
 
 def cheapest_per_category(records: DataFrame, pages: int = 1, page_size: int = 10) -> DataFrame:
-    """The first pages of every category of every run, cheapest product first.
-
-    Spark keeps only the best rows of each category in every task before the shuffle.
-    """
+    """The first pages of every category of every run, cheapest product first."""
     priced = offers(records, "list_title", "product_name", price_value()).dropna(subset=["list_title", "price_value"])
-    rank = F.row_number().over(Window.partitionBy(*RUN, "list_title").orderBy("price_value", "url"))
-    ranked = priced.select(*RUN, "list_title", rank.alias("price_rank"), "url", "product_name", "price_value")
-    return ranked.where(F.col("price_rank") <= pages * page_size)
+    ranked = top_per_key(priced, [*RUN, "list_title"], ["price_value", "url"], pages * page_size, "price_rank")
+    return ranked.select(*RUN, "list_title", "price_rank", "url", "product_name", "price_value")
 
 
 def price_mismatches(records: DataFrame) -> DataFrame:

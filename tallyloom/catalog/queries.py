@@ -1,16 +1,27 @@
 """The catalogue jobs on a folder of tables. What they store goes to scratch folders."""
 
-from datetime import UTC, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.catalog import alignment, assembly, assortment, drift, export, identity, layout_a, layout_b, models
-from tallyloom.catalog import prices, records
+from tallyloom.catalog import (
+    alignment,
+    assembly,
+    assortment,
+    drift,
+    export,
+    identity,
+    layout_a,
+    layout_b,
+    models,
+    prices,
+    records,
+)
 from tallyloom.catalog.tables import CurrentCatalog, EnrichedCards, PriceHistory
 from tallyloom.plans.staging import scratch_path
-from tallyloom.sources.record_files import read_csv_cells, read_json_records, write_json
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.record_files import CsvTable, JsonLines, count_csv_cells, read_csv_cells, read_json_records
+from tallyloom.sources.tables import check_tables, read_table
 from tallyloom.streaming.replay import drain, in_loads, stream_table
 
 
@@ -19,6 +30,11 @@ def list_cards_a(spark: SparkSession, folder: str) -> DataFrame:
     return layout_a.list_cards(_captures(spark, folder))
 
 
+def list_prices_a(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each layout A card is discounted, with its present and former price as text and as numbers."""
+    return layout_a.list_prices(_captures(spark, folder))
+
+
 def product_details_a(spark: SparkSession, folder: str) -> DataFrame:
     """Identity, breadcrumbs and availability from layout A product pages."""
     return layout_a.product_details(_captures(spark, folder))
@@ -41,7 +57,17 @@ def list_cards_b(spark: SparkSession, folder: str) -> DataFrame:
 
 def card_attributes_b(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled and the positional small print on layout B cards as named attributes."""
-    return layout_b.card_attributes(_captures(spark, folder))
+    return layout_b.card_attributes(_captures(spark, folder), layout_b.small_print())
+
+
+def catalog_labelled_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the ``label: value`` small print on layout B cards."""
+    return layout_b.card_attributes(_captures(spark, folder), layout_b.labelled_attributes())
+
+
+def catalog_positional_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the small print on layout B cards that is named by its position."""
+    return layout_b.card_attributes(_captures(spark, folder), layout_b.positional_attributes())
 
 
 def product_details_b(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +77,17 @@ def product_details_b(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_attributes_b(spark: SparkSession, folder: str) -> DataFrame:
     """Overview pairs, descriptions and technical rows from layout B product pages."""
-    return layout_b.product_attributes(_captures(spark, folder))
+    return layout_b.product_attributes(_captures(spark, folder), layout_b.page_attributes())
+
+
+def product_overview_b(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the overview pairs and descriptions from layout B product pages."""
+    return layout_b.product_attributes(_captures(spark, folder), layout_b.described_attributes())
+
+
+def product_specs_b(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the technical rows from layout B product pages."""
+    return layout_b.product_attributes(_captures(spark, folder), layout_b.technical_attributes())
 
 
 def catalog_url_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,31 +102,35 @@ def catalog_union(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_enrich_left(spark: SparkSession, folder: str) -> DataFrame:
     """Each layout A card as a JSON record, with the fields of its product page if that was read."""
-    found = assembly.CrawlA.of(_captures(spark, folder)).records()
-    return found.select("run_id", "collected.*", "page_capture_id", F.to_json(F.map_from_entries("fields")).alias("record"))
+    captures = _captures(spark, folder)
+    found = assembly.CrawlA(captures).records(assembly.archive_names(captures))
+    return found.select("run_id", "capture_id", "pos", "page_capture_id", JsonLines().line().alias("record"))
 
 
 def catalog_enrich_inner(spark: SparkSession, folder: str) -> DataFrame:
     """Each layout B product that has both a card and a page, as a JSON record."""
-    found = assembly.records_b(_captures(spark, folder)).withColumnRenamed("collected", "page_capture_id")
-    return found.select("run_id", "url_key", "page_capture_id", F.to_json(F.map_from_entries("fields")).alias("record"))
+    captures = _captures(spark, folder)
+    found = assembly.CrawlB(captures).records(assembly.archive_names(captures))
+    return found.select("run_id", "url_key", "page_capture_id", JsonLines().line().alias("record"))
 
 
 def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per layout A run, how many listed products got their product page."""
-    return assembly.CrawlA.of(_captures(spark, folder)).coverage()
+    return assembly.CrawlA(_captures(spark, folder)).coverage()
 
 
 def catalog_export_a(spark: SparkSession, folder: str) -> DataFrame:
-    """Export every layout A run as JSON and CSV, and return the CSV's cells as read back."""
-    written = export.export_a(_captures(spark, folder), scratch_path(spark, "exports"), datetime.now(UTC).date())
-    return export.read_export(spark, written)
+    """Export every layout A run as JSON and CSV, and return the CSV's filled cells as read back."""
+    check_tables(spark, folder, "captures")
+    written = export.export_a(_captures(spark, folder), scratch_path(spark, "exports"), date.today())
+    return read_csv_cells(spark, written, export.SORTED_CSV, "run_id")
 
 
 def catalog_export_b(spark: SparkSession, folder: str) -> DataFrame:
-    """Export every layout B run as JSON and CSV, and return the CSV's cells as read back."""
-    written = export.export_b(_captures(spark, folder), scratch_path(spark, "exports"), datetime.now(UTC).date())
-    return export.read_export(spark, written)
+    """Export every layout B run as JSON and CSV, and return the CSV's filled cells as read back."""
+    check_tables(spark, folder, "captures")
+    written = export.export_b(_captures(spark, folder), scratch_path(spark, "exports"), date.today())
+    return read_csv_cells(spark, written, export.SORTED_CSV, "run_id")
 
 
 def layout_drift_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,16 +171,23 @@ def catalog_sort(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_wide_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write one wide CSV table per shop, and return how well each of its columns is filled."""
     path = scratch_path(spark, "wide")
-    export.write_wide_tables(_records(spark, folder), path)
-    return export.wide_table_columns(spark, path)
+    export.export_shops(_records(spark, folder), path, {export.SORTED_CSV: CsvTable()})
+    return count_csv_cells(spark, path, export.SORTED_CSV, "shop")
+
+
+def catalog_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each shop's stored records as indexed CSV, undated and dated, and return the cells as read back."""
+    path = scratch_path(spark, "csv")
+    export.export_shops(_records(spark, folder), path, export.csv_tables(date.today()))
+    return read_csv_cells(spark, path, export.SORTED_CSV, "shop")
 
 
 def catalog_json_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write each shop's stored records as JSON Lines, and count the fields as read back."""
     path = scratch_path(spark, "json")
-    write_json(export.shop_records(_records(spark, folder)), "shop", path)
-    fields = read_json_records(spark, path, "shop").select("shop", F.inline("fields").alias("field_name", "value"))
-    return fields.groupBy("shop", "field_name").agg(
+    export.export_shops(_records(spark, folder), path, {export.SORTED_JSON: JsonLines()})
+    fields = read_json_records(spark, path, export.SORTED_JSON, "shop").select("shop", F.inline("fields"))
+    return fields.groupBy("shop", F.col("name").alias("field_name")).agg(
         F.count("*").alias("record_count"), F.count_if(F.col("value") != "").alias("filled_fields")
     )
 

@@ -9,6 +9,7 @@ from tallyloom.crawl.triage import LIST_KINDS, is_usable, triage
 from tallyloom.functions.urls import resolve, url_key, without_fragment
 from tallyloom.operators.paths import chain_ends, fewest_hops
 from tallyloom.operators.ranking import first_per_key
+from tallyloom.plans.sizing import shuffle_tasks
 from tallyloom.plans.staging import stage
 
 # How the two layouts mark a link to the next list page and a link to a product.
@@ -83,10 +84,12 @@ def frontier(captures: DataFrame) -> DataFrame:
     return matched.where(~F.col("done").eqNullSafe(True)).fillna({"tries": 0}).drop("pos", "done")
 
 
-def write_work_lists(outstanding: DataFrame, path: str) -> DataFrame:
-    """Store the ``frontier`` in a folder per run, and return it as stored."""
-    outstanding.hint("rebalance", "run_id").write.parquet(path, partitionBy="run_id")
-    return outstanding.sparkSession.read.schema(outstanding.schema).parquet(path).fillna({"run_id": ""})
+def write_work_lists(captures: DataFrame, path: str) -> DataFrame:
+    """Store the ``frontier`` in a folder per run, and return it."""
+    outstanding = stage(frontier(captures))
+    ranged = outstanding.repartitionByRange(shuffle_tasks(captures.sparkSession), "run_id", "url_key")
+    ranged.write.parquet(path, partitionBy="run_id")
+    return outstanding
 
 
 def link_depths(captures: DataFrame) -> DataFrame:

@@ -23,10 +23,10 @@ NAVIGATION = dict.fromkeys(("start_a", *LIST_KINDS), LINKS)
 
 
 def crawled_pages(captures: DataFrame, layouts: Mapping[str, Fields] | None = None) -> DataFrame:
-    """Extract the navigation fields and any further ``layouts`` in one pass, and stage the result."""
+    """Extract the navigation fields and any further ``layouts`` in one pass."""
     layouts = layouts or {}
     combined = {kind: {**NAVIGATION.get(kind, {}), **layouts.get(kind, {})} for kind in {**NAVIGATION, **layouts}}
-    return stage(extract(captures, combined, with_state=True))
+    return extract(captures, combined, with_state=True)
 
 
 def category_links(pages: DataFrame) -> DataFrame:
@@ -47,6 +47,7 @@ def pagination_walk(pages: DataFrame) -> DataFrame:
     """Number the list pages that next-page links lead to from each category link or configured start address.
 
     A walk ends where a page is missing, where it comes back to a page it has visited, or at the page limit.
+    ``pages`` is read several times, so it should be staged.
     """
     next_href = F.get(F.filter("page.links", lambda link: link_kind(link) == "next"), 0)["href"]
     lists = pages.where(F.col("kind").isin(*LIST_KINDS) & is_accepted()).withColumn("href", next_href)

@@ -9,7 +9,7 @@ from tallyloom.crawl.extraction import extract
 from tallyloom.crawl.file_names import file_names, page_paths
 from tallyloom.crawl.triage import best_attempts, triage
 from tallyloom.functions.text import sha256
-from tallyloom.plans.staging import scratch_path
+from tallyloom.plans.staging import scratch_path, stage
 from tallyloom.sources.tables import check_tables, read_table
 from tallyloom.streaming.replay import drain_aggregation, stream_table
 
@@ -50,12 +50,12 @@ def category_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def pagination_walk(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered list pages that belong to each crawl."""
-    return navigation.pagination_walk(navigation.crawled_pages(_captures(spark, folder)))
+    return navigation.pagination_walk(stage(navigation.crawled_pages(_captures(spark, folder))))
 
 
 def crawl_frontier(spark: SparkSession, folder: str) -> DataFrame:
     """Store what each run still has to fetch as a work list, so that it can resume."""
-    stored = links.write_work_lists(links.frontier(_captures(spark, folder)), scratch_path(spark, "work-lists"))
+    stored = links.write_work_lists(_captures(spark, folder), scratch_path(spark, "work-lists"))
     return stored.select("run_id", "url_key", "link_kind", "found_in", "tries")
 
 

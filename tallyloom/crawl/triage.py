@@ -34,7 +34,7 @@ def page_state() -> Column:
     return (
         F.when(status.isin(*RETRY_STATUSES), "retry_status")
         .when(~status.between(200, 299) | (or_empty(html) == ""), "failed")
-        .when(html.rlike(f"(?i){ERROR_ATTRIBUTE}|{ERROR_TAG}") & has_element(html, *error_tags), "error_page")
+        .when(html.rlike("-(?i:error)-") & has_element(html, *error_tags), "error_page")
         .when(html.contains(CHALLENGE_SCRIPT) & has_element(html, challenge_tag), "challenge")
         .when(html.contains(OUT_OF_STOCK_LABEL) & has_element(html, sold_out_tag), "out_of_stock")
         .otherwise("usable")

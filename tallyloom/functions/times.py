@@ -28,9 +28,8 @@ def utc_clock(moment: Column | str) -> Column:
     """The time of day as ``HHmmss.SSSSSS``."""
     of_day = F.pmod(F.unix_micros(moment), F.lit(micros(timedelta(days=1))))
     seconds = F.floor(of_day / 1_000_000)
-    return F.format_string(
-        "%02d%02d%02d.%06d", F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60, of_day % 1_000_000
-    )
+    digits = F.floor(seconds / 3600) * 10_000 + F.floor(seconds / 60) % 60 * 100 + seconds % 60
+    return F.concat_ws(".", *(F.lpad(part.cast("string"), 6, "0") for part in (digits, of_day % 1_000_000)))
 
 
 def utc_text(moment: Column | str) -> Column:

@@ -45,6 +45,8 @@ def url_key(url: Column | str) -> Column:
 def percent_decode(part: Column) -> Column:
     """Decode percent escapes as UTF-8. Invalid bytes give U+FFFD; ``+`` and malformed escapes stay."""
     well_formed = F.regexp_replace(part, "%(?![0-9A-Fa-f]{2})", "%25")
+    # Java gives one U+FFFD for an encoded surrogate, where Unicode recommends one per byte.
+    well_formed = F.regexp_replace(well_formed, "(?i)%ED(?=%[AB])", "%FF")
     return F.url_decode(F.replace(well_formed, F.lit("+"), F.lit("%2B")))
 
 

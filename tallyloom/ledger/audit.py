@@ -27,9 +27,9 @@ UPDATED_LINE = "Сколько раз ПБЕ записано в проводк
 _AUDIT_SCHEMA = "company_id bigint, line_no bigint, job_tag string, data1 string, data2 string, run_at timestamp"
 
 
-def ordered_companies(companies: DataFrame) -> DataFrame:
-    """Add ``company_order``, the order in which companies are worked on: by name, nameless ones last."""
-    return number_rows(companies, [], [F.asc_nulls_last("company_name"), "company_id"], "company_order")
+def company_order() -> list[Column]:
+    """The order in which companies are worked on: by name, nameless ones last."""
+    return [F.asc_nulls_last("company_name"), F.asc("company_id")]
 
 
 def company_counts(companies: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -45,7 +45,8 @@ def company_counts(companies: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def backfill_summary(ledger: Ledger, rule: Rule = Rule()) -> DataFrame:
     """Per company, how many postings lack a unit, how many of them the rule fills and how many it cannot."""
-    return company_counts(ordered_companies(ledger.companies), selected_accounts(ledger, rule))
+    companies = number_rows(ledger.companies, [], company_order(), "company_order")
+    return company_counts(companies, selected_accounts(ledger, rule))
 
 
 def unmatched_postings(ledger: Ledger, rule: Rule = Rule(), outcomes: DataFrame | None = None) -> DataFrame:

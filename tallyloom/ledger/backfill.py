@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.ledger.audit import append_audit, audit_lines, company_counts
 from tallyloom.ledger.matching import Rule, awaits_unit, selected_accounts, selected_postings, with_outcomes
 from tallyloom.ledger.tables import Ledger
+from tallyloom.plans.branches import side_by_side
 from tallyloom.plans.staging import stage
 from tallyloom.sources.tables import write_table
 
@@ -28,8 +29,11 @@ def backfill(ledger: Ledger, output: str, rule: Rule = Rule(), audit_table: str
     appended only once the postings are stored. A run on the result updates nothing and logs the same misses.
     """
     outcomes = stage(selected_accounts(ledger, rule))
-    lines = audit_lines(ledger, rule, outcomes)
-    postings = write_table(fill_units(ledger.postings, outcomes, rule), f"{output}/postings.parquet")
+    postings, lines = side_by_side(
+        outcomes.sparkSession,
+        lambda: write_table(fill_units(ledger.postings, outcomes, rule), f"{output}/postings.parquet"),
+        lambda: audit_lines(ledger, rule, outcomes),
+    )
     audit = append_audit(lines, audit_table or f"{output}/audit_log")
     return Backfill(postings, audit, company_counts(ledger.companies, outcomes))
 

@@ -40,29 +40,29 @@ def unit_properties(ledger: Ledger, rule: Rule = Rule()) -> DataFrame:
 
 
 def unit_keys(ledger: Ledger, rule: Rule = Rule()) -> DataFrame:
-    """One row per unit and match key it holds, telling under which of the two structures it does."""
+    """The ``match_key`` in each expense or income structure of each unit. A value entered twice shows twice."""
     structures = unit_properties(ledger, rule).where(F.col("code").isin(rule.expense_code, rule.income_code))
     keyed = structures.withColumn("match_key", F.substr("str_value", F.lit(rule.skipped_characters + 1)))
-    return (
-        keyed.where(F.col("match_key") != "")
-        .groupBy(*MATCH, "unit_id")
-        .agg(
-            F.bool_or(F.col("code") == rule.expense_code).alias("is_expense"),
-            F.bool_or(F.col("code") == rule.income_code).alias("is_income"),
-        )
-    )
+    return keyed.where(F.col("match_key") != "").select(*MATCH, "code", "unit_id")
+
+
+def smallest_units(ledger: Ledger, rule: Rule = Rule()) -> DataFrame:
+    """The smallest unit of each company that holds each match key, under each structure apart."""
+    return unit_keys(ledger, rule).groupBy(*MATCH, "code").agg(F.min("unit_id").alias("unit_id"))
 
 
 def unit_lookup(ledger: Ledger, rule: Rule = Rule()) -> DataFrame:
     """The unit for each company and match key: the smallest by expense structure, else the smallest by income."""
+    expense = F.when(F.col("code") == rule.expense_code, F.col("unit_id"))
+    income = F.when(F.col("code") == rule.income_code, F.col("unit_id"))
     competitors = (
         unit_keys(ledger, rule)
         .groupBy(*MATCH)
         .agg(
-            F.min(F.when(F.col("is_expense"), F.col("unit_id"))).alias("expense_unit"),
-            F.min(F.when(F.col("is_income"), F.col("unit_id"))).alias("income_unit"),
-            F.count_if("is_expense").alias("expense_units"),
-            F.count_if("is_income").alias("income_units"),
+            F.min(expense).alias("expense_unit"),
+            F.min(income).alias("income_unit"),
+            F.count_distinct(expense).alias("expense_units"),
+            F.count_distinct(income).alias("income_units"),
         )
     )
     contenders = F.when(F.col("expense_units") > 0, F.col("expense_units")).otherwise(F.col("income_units"))

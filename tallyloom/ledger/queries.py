@@ -43,6 +43,11 @@ def ledger_unit_properties(spark: SparkSession, folder: str) -> DataFrame:
     return matching.unit_properties(Ledger.read(spark, folder))
 
 
+def ledger_min_unit(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest unit for each company and account prefix under each structure."""
+    return matching.smallest_units(Ledger.read(spark, folder))
+
+
 def ledger_unit_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The unit for each company and account prefix, showing where several compete."""
     return matching.unit_lookup(Ledger.read(spark, folder))

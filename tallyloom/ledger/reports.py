@@ -52,7 +52,7 @@ def unit_conflicts(ledger: Ledger, rule: Rule = Rule()) -> DataFrame:
     ruled = with_outcomes(filled, account_outcomes(filled, ledger, rule))
     conflicts = stage_if_large(ruled.where(F.col("unit_id") != F.col("unit_debit")))
     holders = unit_keys(ledger, rule).select(*MATCH, F.col("unit_id").alias("unit_debit"), F.lit(True).alias("holds"))
-    return join_lookup(conflicts, holders, [*MATCH, "unit_debit"]).select(
+    return join_lookup(conflicts, holders.distinct(), [*MATCH, "unit_debit"]).select(
         "posting_id",
         "company_id",
         "unit_debit",

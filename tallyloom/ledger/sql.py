@@ -80,6 +80,12 @@ FROM balance_units u JOIN prop_values USING (unit_id) JOIN doc_props USING (prop
 WHERE unitcode = 'BalanceUnits'
 """
 
+SMALLEST_UNITS = f"""
+WITH {_HELD}
+SELECT company_id, match_key, if(expense, 'Структура расходов', 'Структура доходов') AS code, min(unit_id) AS unit_id
+FROM held GROUP BY ALL
+"""
+
 UNIT_LOOKUP = f"""
 WITH {_HELD}
 SELECT company_id, match_key,

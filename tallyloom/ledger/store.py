@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.ledger.audit import company_counts, ordered_companies
+from tallyloom.ledger.audit import company_counts, company_order
 from tallyloom.ledger.backfill import fill_units
 from tallyloom.ledger.matching import Rule, selected_accounts
 from tallyloom.ledger.tables import Ledger
@@ -40,7 +40,7 @@ class PostingStore:
         pending = self._root.pending()
         replaced = postings.join(companies, "company_id", "left_semi")
         _write_version(replaced.withColumn("owner", F.col("company_id")), version, pending.path)
-        for company in companies.orderBy("company_order").toLocalIterator():
+        for company in companies.orderBy(*company_order()).toLocalIterator():
             folder = f"owner={company.company_id}/version={version}"
             (pending / folder).move_to(self._owners / folder)
 
@@ -59,10 +59,9 @@ def backfill_store(
     With ``stop_after``, only that many companies are handled, in name order. A later run needs no record
     of the earlier one: what that one filled is no longer selected.
     """
-    companies = ordered_companies(ledger.companies)
+    stored = ledger.with_tables(postings=store.read())
     if stop_after is not None:
-        companies = companies.where(F.col("company_order") <= stop_after)
-    stored = ledger.with_tables(postings=store.read(), companies=stage(companies))
+        stored = stored.with_tables(companies=ledger.companies.orderBy(*company_order()).limit(stop_after))
     outcomes = stage(selected_accounts(stored, rule))
     counts = stage(company_counts(stored.companies, outcomes))
     store.commit(fill_units(stored.postings, outcomes, rule), counts.where(F.col("updated") > 0))

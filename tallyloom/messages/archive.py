@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.messages.envelopes import ENVELOPE_SCHEMA, RAW_SCHEMA, envelopes, raw_entries
-from tallyloom.messages.polls import PARTITION, route
+from tallyloom.messages.polls import PARTITION, of_topics, route
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.tables import SCHEMAS
 from tallyloom.streaming.runner import Until, run_loads
@@ -48,13 +48,8 @@ class MessageArchive:
         self.envelopes = EnvelopeArchive(spark, f"{path}/envelopes")
 
     def load(self, polls: DataFrame, load_id: str) -> None:
-        # Keeping the batch saves fetching it from the broker a second time.
-        polls.persist()
-        try:
-            self.raw.load(polls, load_id)
-            self.envelopes.load(polls, load_id)
-        finally:
-            polls.unpersist()
+        self.raw.load(polls, load_id)
+        self.envelopes.load(polls, load_id)
 
     def totals(self) -> DataFrame:
         """What the archives hold per topic partition, and the offset at which consuming goes on."""
@@ -74,14 +69,9 @@ class MessageArchive:
 def archive_messages(
     source: DataFrame, output: str, checkpoint: str, topics: Sequence[str] | None = None, until: Until = Until.DRAINED
 ) -> MessageArchive:
-    """Archive a stream of poll results, resuming from ``checkpoint``, which moves once both forms are stored.
-
-    With ``topics``, other topics are left out; error events that name no topic are always kept.
-    """
-    if topics:
-        source = source.where(F.col("topic").isin(*topics) | F.col("topic").isNull())
+    """Archive a stream of poll results, resuming from ``checkpoint``, which moves once both forms are stored."""
     archive = MessageArchive(source.sparkSession, output)
-    run_loads(source, checkpoint, archive.load, until)
+    run_loads(of_topics(source, topics), checkpoint, archive.load, until)
     return archive
 
 

@@ -4,6 +4,8 @@ A *poll result* is a row of ``topic_messages``: a message or an error event. A *
 a topic partition, however often it was delivered.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ def message_time() -> Column:
     return F.coalesce("msg_time", "received_at")
 
 
+def of_topics(polls: DataFrame, topics: Sequence[str] | None) -> DataFrame:
+    """The poll results of these topics, or of all. Error events that name no topic concern every subscriber."""
+    return polls.where(F.col("topic").isin(*topics) | F.col("topic").isNull()) if topics else polls
+
+
 def messages_with(polls: DataFrame, *required: str) -> DataFrame:
     """The poll results that are no error events and have all the ``required`` columns."""
     rows = polls.where(F.col("msg_error").isNull())

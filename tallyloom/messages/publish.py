@@ -25,20 +25,30 @@ def publish(
 ) -> DataFrame:
     """Send each ``file_path, file_bytes`` row under a key of its own, and store a delivery report at ``report``.
 
-    The report shows each message as it is read back from the sink. Its ``outcome`` is ``sent``,
-    ``too_large`` for a file held back, or ``unconfirmed`` if the sink does not show the message. Keys are
-    fresh unless the ``publication_id`` of an interrupted run is given, which repeats that run's keys.
+    The report shows each message as it is read back from the sink. Its ``outcome`` is ``sent``; ``too_large``
+    or ``unreadable`` for a file held back; or ``unconfirmed`` if the sink does not show the message. Keys
+    are fresh unless the ``publication_id`` of an interrupted run is given, which repeats that run's keys.
     """
     publication_id = publication_id or uuid4().hex
-    fits = F.length("file_bytes") <= max_bytes
-    keyed = files.withColumn("msg_key", F.when(fits, _message_key(publication_id)))
-    messages = keyed.where(fits).select(F.col("msg_key").cast("binary").alias("key"), F.col("file_bytes").alias("value"))
-    stored = sink.send(messages, topic, publication_id)
-    confirmed = stored.select(F.col("key").cast("string").alias("msg_key"), _digest("value").alias("stored")).distinct()
-    checked = keyed.select("file_path", "msg_key", _digest("file_bytes").alias("own")).join(confirmed, "msg_key", "left")
-    outcome = F.when(F.col("msg_key").isNull(), "too_large").when(F.col("stored").isNull(), "unconfirmed")
+    keyed = files.select("file_path", _message_key(publication_id).cast("binary"), "file_bytes").toDF(
+        "file_path", "key", "value"
+    )
+    stored = sink.send(keyed.where(F.length("value") <= max_bytes), topic, publication_id)
+    confirmed = stored.groupBy("key").agg(F.first(_digest("value")).alias("stored"))
+    checked = keyed.select("file_path", "key", _digest("value").alias("own")).join(confirmed, "key", "left")
+    size = F.col("own.value_bytes")
+    outcome = (
+        F.when(size.isNull(), "unreadable")
+        .when(size > max_bytes, "too_large")
+        .when(F.col("stored").isNull(), "unconfirmed")
+        .otherwise("sent")
+    )
     lines = checked.withColumn("digest", F.coalesce("stored", "own")).select(
-        "file_path", F.lit(topic).alias("topic"), "msg_key", "digest.*", outcome.otherwise("sent").alias("outcome")
+        "file_path",
+        F.lit(topic).alias("topic"),
+        F.when(size <= max_bytes, F.col("key").cast("string")).alias("msg_key"),
+        "digest.*",
+        outcome.alias("outcome"),
     )
     return write_table(lines, report)
 

@@ -50,6 +50,11 @@ def message_archive_restart(spark: SparkSession, folder: str) -> DataFrame:
     return archive.totals()
 
 
+def message_json_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive only the JSON envelopes, without the raw bytes, and return them as read back."""
+    return flat_envelopes(drain(_stream(spark, folder), EnvelopeArchive))
+
+
 def message_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the bytes of every key and value, and list what is stored with its length and hash."""
     stored = drain(_stream(spark, folder), RawArchive)

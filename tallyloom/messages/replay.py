@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import sha256, to_hex
 from tallyloom.messages.archive import EnvelopeArchive
+from tallyloom.messages.envelopes import payload_hash
 from tallyloom.messages.polls import PARTITION, RECORD, records
 from tallyloom.operators.ranking import number_rows
 from tallyloom.plans.staging import stage
@@ -16,16 +17,16 @@ def replay_archive(archive: EnvelopeArchive, output: str) -> DataFrame:
 
     The lossless records go to ``<output>/records``, in a folder per topic partition whose files and rows
     follow the offsets. The others need the raw archive. Lines that are no envelopes go to
-    ``<output>/quarantine``. Valid UTF-8 encodes back to the same bytes, so the archive alone tells which is which.
+    ``<output>/quarantine``.
     """
     lines = stage(archive.read().drop("headers", "latency", "timestamp", "file_name"))
     write_table(lines.select("unparsable").dropna(), f"{output}/quarantine")
     polls = lines.where(F.col("unparsable").isNull()).withColumnsRenamed(
         {"partition": "msg_partition", "offset": "msg_offset", "error": "msg_error"}
     )
-    lossless = ~F.arrays_overlap("undecodable", F.lit(["key", "value"]))
-    rebuilt = records(polls, F.col("key").cast("binary"), F.col("value").cast("binary"), lossless.alias("lossless"))
-    numbered = number_rows(rebuilt, PARTITION, ["msg_offset"], "replay_no")
+    key, value = F.col("key").cast("binary"), F.col("value").cast("binary")
+    lossless = payload_hash(key, value).eqNullSafe(F.col("payload_hash")).alias("lossless")
+    numbered = number_rows(records(polls, key, value, lossless), PARTITION, ["msg_offset"], "replay_no")
     publishable = numbered.where("lossless").select(*RECORD, "replay_no", "key", "value")
     publishable.orderBy(*RECORD).write.parquet(f"{output}/records", partitionBy=PARTITION)
     return numbered.select(

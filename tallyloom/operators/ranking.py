@@ -49,6 +49,19 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str, s
     return numbered.select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name))
 
 
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, name: str) -> DataFrame:
+    """The first ``limit`` rows of each key, ranked from 1 in ``name``.
+
+    Up to a configured limit Spark cuts each group short in every task before the shuffle, which makes a
+    plain window safe. Beyond it the groups are numbered in slices.
+    """
+    if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    else:
+        ranked = number_rows(rows, keys, order, name)
+    return ranked.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("int"))
+
+
 def running_sums(rows: DataFrame, keys: Sequence[str], order: Order, sums: Mapping[str, Column]) -> DataFrame:
     """Add, for each named non-null amount, its sum over the key's rows up to and including the current one."""
     sliced = _grouped_slices(rows, keys, order)

@@ -71,7 +71,8 @@ def _long_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     rare_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens")
     ordered = join_lookup(uses, uses.groupBy("token").count(), ["token"], "inner").groupBy("set_id").agg(rare_first)
     size, second = F.size("tokens"), F.col("second")
-    pairs = ordered.withColumn("second", F.explode(F.sequence(F.lit(2), size - _at_least(size, threshold) + 2)))
+    prefix = F.least(size, size - _at_least(size, threshold) + 2)
+    pairs = ordered.withColumn("second", F.explode(F.sequence(F.lit(2), prefix)))
     pairs = pairs.withColumn("first", F.explode(F.slice("tokens", 1, second - 1)))
     return pairs.select(
         "set_id",

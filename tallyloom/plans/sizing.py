@@ -17,6 +17,11 @@ def bytes_per_task(spark: SparkSession) -> int:
     return rows_per_task(spark) * _STORED_BYTES_PER_ROW
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The configured width of a shuffle. Asking for it by number keeps Spark from merging small partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of all that ``rows`` is computed from. Spark reports an unknown size as huge."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -1,6 +1,9 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of an executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -8,15 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.plans.sizing import is_small
 from tallyloom.sources.folders import Folder
+from tallyloom.sources.tables import write_table
 
 _PROCESS_FOLDER = f"tallyloom-{uuid4().hex}"
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path under ``spark.checkpoint.dir``, in a folder that this process makes and removes at exit."""
-    own = Folder(spark, _shared_folder(spark)) / _PROCESS_FOLDER
-    own.create_temporary()
-    return (own / f"{name}-{uuid4().hex}").path
+    return f"{(_scope.get() or _process_folder(spark)).path}/{name}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged inside the block when it ends, so that a job that runs for months stays small."""
+    with _process_folder(spark).temporary_subfolder() as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -25,9 +39,7 @@ def stage(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, a Parquet table lets each reader prune columns and tells Spark its true
     size, on which Spark bases the choice to broadcast.
     """
-    path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_table(rows, scratch_path(rows.sparkSession, "stage"))
 
 
 def stage_if_large(rows: DataFrame) -> DataFrame:
@@ -35,13 +47,13 @@ def stage_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else stage(rows)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def _process_folder(spark: SparkSession) -> Folder:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if shared:
-        return shared
-    if not spark.sparkContext.master.startswith("local"):
+    if not shared and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    return _single_machine_folder()
+    own = Folder(spark, f"{shared or _single_machine_folder()}/{_PROCESS_FOLDER}")
+    own.create_temporary()
+    return own
 
 
 @cache

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,16 @@ class Folder:
             self._files.mkdirs(self._hadoop_path)
             self._files.deleteOnExit(self._hadoop_path)
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[Folder]:
+        """Make a subfolder with a new name, and remove it at the end of the block."""
+        made = self / uuid4().hex
+        self._files.mkdirs(made._hadoop_path)
+        try:
+            yield made
+        finally:
+            self._files.delete(made._hadoop_path, True)
+
     def pending(self) -> Folder:
         """A new hidden subfolder in which to prepare output before it is published."""
         return self / f"_pending/{uuid4().hex}"

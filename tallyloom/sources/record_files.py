@@ -1,145 +1,184 @@
 """CSV and JSON files of records whose fields differ from group to group.
 
-Spark's CSV writer has one set of columns per job. Here each line is rendered as text, so a single job
+Spark's CSV source has one set of columns per job. Here each line is rendered as text, so a single job
 writes any number of groups, each with its own columns, and no name has to be a valid column name.
 
-Records are rows of a group column, ``row_index`` (from 0 within the group) and ``fields``. They are
-written to ``<group>=<value>/part=<n>/``, with at most ``rows_per_file`` records in a part.
+Records are rows of a group column, ``row_index`` (from 0 within the group) and ``fields``. They are written
+to ``file=<name>/<group>=<value>/part=<n>/``. A part holds a bounded number of records, in order.
 """
 
-from collections.abc import Mapping
+import csv
+import io
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
+from itertools import batched, compress, count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from tallyloom.functions.text import let, or_empty
+from tallyloom.plans.sizing import shuffle_tasks
+from tallyloom.sources.folders import Folder
 
 ROWS_PER_FILE = 20_000
 
-_CSV_RECORD = r'((?:"[^"]*+"|[^"\n]++)*+)\n'
-_CSV_CELL = r'((?:"[^"]*+")++|[^,]*+),'
+_ROWS_PER_BATCH = 2_000
 
 
-def write_json(records: DataFrame, group: str, path: str, order: str = "row_index", rows_per_file: int = ROWS_PER_FILE):
-    """Write JSON Lines in which each record has only its own fields, in their own order."""
-    line = F.to_json(F.map_from_entries("fields"))
-    parts = _in_parts(records, rows_per_file).repartition(group, "part")
-    _write_lines(parts.withColumn("line", line), group, order, path)
+@dataclass(frozen=True)
+class JsonLines:
+    """One JSON object per record, with only the record's own ``fields``. ``order`` sorts the lines of a part."""
 
+    fields: str = "fields"
+    order: tuple[str, ...] = ("row_index",)
 
-def csv_lines(records: DataFrame, group: str, with_index: bool, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Render each record as a ``line``, and the first of each part with the ``header`` too.
+    def line(self) -> Column:
+        return F.to_json(F.map_from_entries(self.fields))
 
-    A group's columns are its field names as first seen along its records. ``with_index`` puts the row
-    index before them, under an empty name.
+
+@dataclass(frozen=True)
+class CsvTable:
+    """A table whose columns are the group's field names as first seen. Every part has the header.
+
+    ``with_index`` puts the row index in front, under an empty name; ``constants`` are further columns.
     """
-    rows = _in_parts(records, rows_per_file)
-    # Each part gets its own copy of the column names, so the join spreads a large group like a salt.
-    layouts = rows.select(group, "part").where(F.col("row_index") % rows_per_file == 0)
-    layouts = layouts.join(_column_names(records, group), group)
-    line, header = _csv_line(F.col("fields"), F.col("names")), F.array_join(F.transform("names", _quoted), ",")
-    if with_index:
-        line, header = F.concat_ws(",", "row_index", line), F.concat(F.lit(","), header)
-    return (
-        rows.repartition(group, "part")
-        .join(layouts, [group, "part"])
-        .select(
-            group,
-            "part",
-            "row_index",
-            line.alias("line"),
-            F.when(F.col("row_index") % rows_per_file == 0, header).alias("header"),
-        )
+
+    with_index: bool = False
+    constants: Mapping[str, str] = field(default_factory=dict)
+    order = ("row_index",)
+
+    def line(self) -> Column:
+        def joined(index: Column, own: str, constants: Iterator[str]) -> Column:
+            leading = [F.concat(index, F.lit(","))] if self.with_index else []
+            return F.concat(*leading, own, *(F.concat(F.lit(","), _quoted(F.lit(text))) for text in constants))
+
+        header = joined(F.lit(""), "_header", iter(self.constants))
+        return F.concat_ws("\n", header, joined(F.col("row_index"), "_cells", iter(self.constants.values())))
+
+
+def write_records(
+    records: DataFrame,
+    group: str,
+    path: str,
+    files: Mapping[str, JsonLines | CsvTable],
+    rows_per_file: int = ROWS_PER_FILE,
+) -> None:
+    """Write all the named ``files`` of every group into the new folder ``path``, with one shuffle of the records."""
+    rows = records.withColumn("part", F.expr(f"row_index div {rows_per_file}"))
+    parts = rows.repartition(shuffle_tasks(records.sparkSession), group, "part")
+    if any(isinstance(form, CsvTable) for form in files.values()):
+        begins_part = F.col("row_index") % rows_per_file == 0
+        # Each part gets its own copy of the column names, so the part number spreads a large group like a salt.
+        names = rows.where(begins_part).select(group, "part").join(_column_names(records, group), group)
+        header = F.when(begins_part, F.array_join(F.transform("_names", _quoted), ","))
+        parts = parts.join(names.hint("merge"), [group, "part"]).withColumns({"_header": header, "_cells": _csv_cells()})
+    lines = (
+        F.struct(F.lit(name).alias("file"), F.array(*form.order).alias("place"), form.line().alias("line"))
+        for name, form in files.items()
     )
+    rendered = parts.select(group, F.format_string("%06d", "part").alias("part"), F.inline(F.array(*lines)))
+    ordered = rendered.sortWithinPartitions("file", group, "part", "place").drop("place")
+    ordered.write.partitionBy("file", group, "part").text(path)
 
 
-def write_csv(lines: DataFrame, group: str, path: str, constants: Mapping[str, str] | None = None) -> None:
-    """Write ``csv_lines``, with any ``constants`` as further columns. Every part is a complete CSV file."""
-    constants = constants or {}
-    header = F.concat("header", *(F.concat(F.lit(","), _quoted(F.lit(name))) for name in constants))
-    line = F.concat_ws(",", "line", *(_quoted(F.lit(value)) for value in constants.values()))
-    _write_lines(lines.withColumn("line", F.concat_ws("\n", header, line)), group, "row_index", path)
+def read_json_records(spark: SparkSession, path: str, name: str, group: str) -> DataFrame:
+    """The group and the ``fields`` of every record of the JSON files called ``name``."""
+    entries = F.map_entries(F.from_json("value", "map<string, string>", {"mode": "FAILFAST"}))
+    fields = entries.cast("array<struct<name: string, value: string>>").alias("fields")
+    return _read_text(spark, path, name, group, whole_files=False).select(group, fields)
 
 
-def read_csv_cells(spark: SparkSession, path: str, group: str) -> DataFrame:
-    """Every cell under ``path``: the group, ``first_cell`` of its line, ``column_index, column_name, cell``.
+def read_csv_cells(spark: SparkSession, path: str, name: str, group: str) -> DataFrame:
+    """The filled cells of CSV files with an index: the group, ``row_index, column_index, column_name, cell``."""
 
-    Each file is split against its own header, so groups of any width are read together.
-    """
-    files = _read_text(spark, path, group, whole_files=True)
-    lines = files.select(group, F.regexp_extract_all("value", F.lit(_CSV_RECORD)).alias("lines"))
-    body = F.explode(F.slice("lines", 2, F.size("lines"))).alias("line")
-    rows = lines.withColumn("names", _cells(F.get("lines", 0))).select(group, "names", body)
-    rows = rows.withColumn("cells", _cells(F.col("line")))
-    cells = rows.select(group, "names", "cells", F.posexplode("cells").alias("column_index", "cell"))
-    return cells.select(
-        group,
-        F.col("cells")[0].alias("first_cell"),
-        "column_index",
-        _unquoted(F.col("names")[F.col("column_index")]).alias("column_name"),
-        _unquoted(F.col("cell")).alias("cell"),
-    )
+    def filled_cells(header: list[str], lines: Iterator[list[str]]) -> Iterator[tuple]:
+        names = header[1:]
+        for index, *cells in lines:
+            yield int(index), [(column, names[column], cells[column]) for column in compress(count(), cells)]
 
+    schema = "row_index bigint, cells array<struct<column_index: int, column_name: string, cell: string>>"
+    files = _read_text(spark, path, name, group, whole_files=True)
+    return _parse_csv(files, group, schema, filled_cells).select(group, "row_index", F.inline("cells"))
 
-def read_json_records(spark: SparkSession, path: str, group: str) -> DataFrame:
-    """The group and the ``fields`` of every record under ``path``."""
-    entries = F.map_entries(F.from_json("value", "map<string, string>", {"mode": "FAILFAST"}))
-    fields = entries.cast("array<struct<name: string, value: string>>").alias("fields")
-    return _read_text(spark, path, group, whole_files=False).select(group, fields)
+
+def count_csv_cells(spark: SparkSession, path: str, name: str, group: str) -> DataFrame:
+    """Each group's ``column_index`` and ``column_name``, with its ``row_count`` and the column's ``filled_cells``."""
+
+    def per_column(header: list[str], lines: Iterator[list[str]]) -> Iterator[tuple]:
+        filled, line_count = Counter(), 0
+        for cells in lines:
+            filled.update(compress(count(), cells))
+            line_count += 1
+        return ((column, column_name, line_count, filled[column]) for column, column_name in enumerate(header))
+
+    schema = "column_index int, column_name string, row_count bigint, filled_cells bigint"
+    counts = _parse_csv(_read_text(spark, path, name, group, whole_files=True), group, schema, per_column)
+    columns = counts.groupBy(group, "column_index", "column_name")
+    return columns.agg(F.sum("row_count").alias("row_count"), F.sum("filled_cells").alias("filled_cells"))
 
 
 def _column_names(records: DataFrame, group: str) -> DataFrame:
-    """Each group's ``names``. The list is as long as a line of its CSV file, which has to fit a task anyway."""
+    """Each group's ``_names``. The list is as long as a line of its CSV file, which has to fit a task anyway."""
     uses = records.select(group, "row_index", F.posexplode("fields.name").alias("place", "name"))
-    first_seen = uses.groupBy(group, "name").agg(F.min(F.struct("row_index", "place")).alias("seen"))
+    # One number for both coordinates keeps this a hash aggregation; a struct would make Spark sort all fields.
+    seen = F.min(F.col("row_index") * 2**24 + F.col("place")).alias("seen")
     names = F.sort_array(F.collect_list(F.struct("seen", "name")))["name"]
-    return first_seen.groupBy(group).agg(names.alias("names"))
+    return uses.groupBy(group, "name").agg(seen).groupBy(group).agg(names.alias("_names"))
 
 
-def _csv_line(fields: Column, names: Column) -> Column:
-    """The work follows the record's own fields; the columns it lacks are just runs of commas."""
+def _csv_cells() -> Column:
+    """The work follows the record's own fields; the columns that it lacks are just runs of commas."""
+
+    def commas(number: Column) -> Column:
+        return F.repeat(F.lit(","), number.cast("int"))
 
     def render(cells: Column) -> Column:
         def with_commas(cell: Column, i: Column) -> Column:
             previous = F.coalesce(F.get(cells, i - 1)["column"], F.lit(1))
-            return F.concat(_commas(cell["column"] - previous), _quoted(or_empty(cell["value"])))
+            return F.concat(commas(cell["column"] - previous), _quoted(or_empty(cell["value"])))
 
         last = F.coalesce(F.try_element_at(cells, F.lit(-1))["column"], F.lit(1))
-        return F.concat(F.array_join(F.transform(cells, with_commas), ""), _commas(F.size(names) - last))
-
-    def placed(field: Column) -> Column:
-        return F.struct(F.array_position(names, field["name"]).alias("column"), field["value"].alias("value"))
+        return F.concat(F.array_join(F.transform(cells, with_commas), ""), commas(F.size("_names") - last))
 
-    return let(F.sort_array(F.transform(fields, placed)), render)
+    def placed(own: Column) -> Column:
+        return F.struct(F.array_position("_names", own["name"]).alias("column"), own["value"].alias("value"))
 
-
-def _commas(count: Column) -> Column:
-    return F.repeat(F.lit(","), count.cast("int"))
+    return let(F.sort_array(F.transform("fields", placed)), render)
 
 
 def _quoted(text: Column) -> Column:
     quote = F.lit('"')
-    return F.when(text.rlike(r'[",\r\n]'), F.concat(quote, F.replace(text, quote, F.lit('""')), quote)).otherwise(text)
-
-
-def _unquoted(cell: Column) -> Column:
-    inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-
+    special = text.contains(",") | text.contains('"') | text.contains("\n") | text.contains("\r")
+    return F.when(special, F.concat(quote, F.replace(text, quote, F.lit('""')), quote)).otherwise(text)
 
-def _cells(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_CELL))
 
+def _read_text(spark: SparkSession, path: str, name: str, group: str, whole_files: bool) -> DataFrame:
+    schema, folder = f"value string, {group} string, part string", Folder(spark, path) / f"file={name}"
+    if Folder(spark, path).exists() and not Folder(spark, path).names():
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).text(folder.path, wholetext=whole_files).fillna({group: ""})
 
-def _in_parts(records: DataFrame, rows_per_file: int) -> DataFrame:
-    return records.withColumn("part", F.format_string("%06d", F.expr(f"row_index div {rows_per_file}")))
 
+def _parse_csv(
+    files: DataFrame, group: str, schema: str, read: Callable[[list[str], Iterator[list[str]]], Iterator[tuple]]
+) -> DataFrame:
+    """Apply ``read(header, lines)`` to each whole file, since each has a header of its own."""
+    row_type = StructType.fromDDL(f"{group} string, {schema}")
+    arrow_type = to_arrow_type(row_type)
 
-def _write_lines(lines: DataFrame, group: str, order: str, path: str) -> None:
-    ordered = lines.sortWithinPartitions(group, "part", order).select(group, "part", "line")
-    ordered.write.partitionBy(group, "part").text(path)
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        csv.field_size_limit(2**31 - 1)
+        for batch in batches:
+            for owner, text in zip(batch[group].to_pylist(), batch["value"]):
+                lines = csv.reader(io.StringIO(text.as_py(), newline=""), strict=True)
+                yield from ((owner, *row) for row in read(next(lines), lines))
 
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(rows(batches), _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_struct_array(pa.array(chunk, arrow_type))
 
-def _read_text(spark: SparkSession, path: str, group: str, whole_files: bool) -> DataFrame:
-    reader = spark.read.schema(f"value string, {group} string, part string")
-    return reader.text(path, wholetext=whole_files).fillna({group: ""})
+    return files.mapInArrow(parse, row_type)

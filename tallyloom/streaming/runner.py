@@ -6,6 +6,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyloom.plans.staging import scratch_scope, stage
 from tallyloom.sources.merge_table import MergeTable
 
 
@@ -41,7 +42,8 @@ def run_loads(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store(batch, f"{stream_id}-{batch_id:010d}")
+        with scratch_scope(batch.sparkSession):
+            store(batch, f"{stream_id}-{batch_id:010d}")
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     query = writer.foreachBatch(on_batch).trigger(**_TRIGGERS[until]).start()
@@ -59,7 +61,8 @@ def run_aggregation(
 ) -> DataFrame:
     """Run a stateful streaming aggregation, upsert the rows that each batch changes, and return the table."""
     table = MergeTable(aggregation.sparkSession, output, aggregation.schema, keys)
-    run_loads(aggregation, checkpoint, table.upsert, until, "update")
+    # Staging runs every batch, even a replayed one that the table will skip: only then does Spark save its state.
+    run_loads(aggregation, checkpoint, lambda changed, load_id: table.upsert(stage(changed), load_id), until, "update")
     return table.read()
 
 

@@ -1,11 +1,13 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tallyloom.plans.sizing import ROWS_PER_TASK
 from tallyloom.session import build_session
+from tallyloom.sources.folders import Folder
 from tests.crawl.brute_force import Capture, by_run, load_captures
 
 
@@ -51,6 +53,24 @@ def any_size(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def crash_before_write(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
+    """Gives a function that makes the n-th ``Folder.publish`` from now on fail, as if the job were killed there."""
+    publish = Folder.publish
+
+    def arm(number: int) -> None:
+        calls = count(1)
+
+        def failing(folder: Folder, *arguments: object) -> Folder:
+            if next(calls) == number:
+                raise OSError("killed for the test")
+            return publish(folder, *arguments)
+
+        monkeypatch.setattr(Folder, "publish", failing)
+
+    return arm
+
+
 @pytest.fixture(scope="session")
 def captures(data_dir: str) -> list[Capture]:
     return load_captures(data_dir)

@@ -2,7 +2,7 @@ import pytest
 
 from tallyloom.crawl import queries, sql
 from tests.crawl import brute_force
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, query_name
 
 
 @pytest.mark.parametrize(
@@ -15,7 +15,7 @@ from tests.support import assert_matches_sql, assert_same_rows
         (queries.page_redirect_targets, sql.REDIRECT_TARGETS),
         (queries.crawl_health_stream, sql.CRAWL_HEALTH),
     ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
+    ids=query_name,
 )
 def test_query_matches_its_sql(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), statement, data_dir)

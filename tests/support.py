@@ -1,5 +1,7 @@
 """Building small tables and comparing results."""
 
+import random
+import re
 from collections import Counter
 from collections.abc import Iterable
 from datetime import UTC, datetime
@@ -71,6 +73,28 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     assert_same_rows(result, expected.fetchall())
 
 
+def assert_quantiles(result: DataFrame, groups: dict[tuple, list]) -> None:
+    """The first two columns name the group. Each ``p<percent>`` is one of its values, within 1 percent in rank."""
+    rows = result.collect()
+    assert sorted(tuple(row[:2]) for row in rows) == sorted(groups)
+    for row in rows:
+        values = sorted(groups[tuple(row[:2])])
+        for column in filter(re.compile(r"p\d+").fullmatch, result.columns):
+            ranks = [rank for rank, value in enumerate(values, 1) if value == row[column]]
+            assert min(abs(rank - int(column[1:]) / 100 * len(values)) for rank in ranks) <= len(values) / 100 + 1
+
+
+def shuffled_loads(table: pa.Table, count: int) -> list[pa.Table]:
+    """All rows, in random order, cut into ``count`` loads."""
+    order = random.Random(0).sample(range(len(table)), len(table))
+    return [table.take(order[number::count]) for number in range(count)]
+
+
+def query_name(value: object) -> str:
+    """The id of a test that is parametrized by a query and its statement."""
+    return getattr(value, "__name__", "sql")
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime):
         return value.astimezone(UTC)
