@@ -81,7 +81,9 @@ def propose_selectors(captures: DataFrame, min_rise: float = 0.3, proposals: int
         )
         .withColumn("score", (F.col("same_values") + F.col("similar_values")) / (2 * F.col("lost_pages")))
     )
-    return top_per_key(scored, _RUN_FIELD, [F.desc("score"), F.length("selector"), "selector"], proposals, "proposal_no")
+    # Among equals, a selector that names its element will outlast one that just takes the first of a tag.
+    best_first = [F.desc("score"), ~F.col("selector").contains("[@"), F.length("selector"), "selector"]
+    return top_per_key(scored, _RUN_FIELD, best_first, proposals, "proposal_no")
 
 
 def _selector_readings(captures: DataFrame) -> DataFrame:

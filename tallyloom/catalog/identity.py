@@ -36,21 +36,28 @@ def product_groups(records: DataFrame) -> DataFrame:
 def name_matches(records: DataFrame, threshold: Fraction = NAME_SIMILARITY) -> DataFrame:
     """The pairs of listings of different shops whose names share at least ``threshold`` of their words.
 
-    Names are compared once per distinct set of words, however many listings carry it. Only the matches
-    are then spelled out as pairs of listings, in tiles, so that a common name does not land in one task.
+    Names are compared once per distinct set of words, however many listings carry it. The matches are
+    spelled out as pairs of shops first and as pairs of listings last, so the work follows the size of the
+    result: listings of one shop are never paired.
     """
     tokens = F.sort_array(words("product_name")).alias("tokens")
-    named = listings(records, "product_name").select("record_id", "shop", tokens).where(F.size("tokens") > 0)
-    named = stage(named)
-    names = stage(named.groupBy("tokens").agg(F.min("record_id").alias("set_id")))
-    members = stage(join_lookup(named, names, ["tokens"], "inner").drop("tokens"))
-    same = names.select("set_id", F.col("set_id").alias("other_set"), F.lit(1.0).alias("similarity"))
-    related = stage_if_large(same.union(similar_sets(names, threshold)))
-    halves = stage_if_large(join_in_tiles(members, related, ["set_id"], "record_id", "other_set"))
-    others = members.selectExpr("set_id AS other_set", "record_id AS other_id", "shop AS other_shop")
-    pairs = join_in_tiles(halves, others, ["other_set"], "record_id", "other_id")
-    return pairs.where("shop <> other_shop AND (set_id <> other_set OR record_id < other_id)").select(
-        F.least("record_id", "other_id").alias("left_id"),
-        F.greatest("record_id", "other_id").alias("right_id"),
-        "similarity",
+    named = stage(listings(records, "product_name").select("record_id", "shop", tokens).where(F.size("tokens") > 0))
+    in_shops = stage(named.groupBy("tokens", "shop").agg(F.min("record_id").alias("shop_name_id")))
+    names = stage(in_shops.groupBy("tokens").agg(F.min("shop_name_id").alias("set_id")))
+    same = names.selectExpr("set_id AS left_id", "set_id AS right_id", "1D AS similarity")
+    shop_pairs = _member_pairs(
+        same.union(similar_sets(names, threshold)),
+        join_lookup(in_shops, names, ["tokens"], "inner").select("set_id", "shop_name_id"),
+    )
+    members = join_lookup(named, in_shops, ["tokens", "shop"], "inner").select("shop_name_id", "record_id")
+    return _member_pairs(shop_pairs, members)
+
+
+def _member_pairs(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn pairs of groups into the pairs of their members, given as rows of a group's id and a member's."""
+    members = stage(members)
+    halves = join_in_tiles(members.toDF("left_id", "left"), stage(group_pairs), ["left_id"], "left", "right_id")
+    pairs = join_in_tiles(halves, members.toDF("right_id", "right"), ["right_id"], "left", "right")
+    return pairs.where("left_id <> right_id OR left < right").selectExpr(
+        "least(left, right) AS left_id", "greatest(left, right) AS right_id", "similarity"
     )

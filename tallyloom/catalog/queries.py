@@ -275,6 +275,12 @@ def catalog_attribute_alignment(spark: SparkSession, folder: str) -> DataFrame:
     return alignment.align_attributes(_records(spark, folder))
 
 
+def catalog_aligned_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listing's attributes under the common names, with numbers converted to the common units."""
+    stored = _records(spark, folder)
+    return alignment.aligned_attributes(stored, alignment.align_attributes(stored))
+
+
 def _captures(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "captures")
 

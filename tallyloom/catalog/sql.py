@@ -161,6 +161,12 @@ SELECT *, min(shop_price) OVER (PARTITION BY barcode) AS best_price, count(*) OV
 FROM lowest QUALIFY shop_count > 1
 """
 
+MONTHLY_PRICES = f"""
+WITH {_PARSED}
+SELECT list_title, date_trunc('month', make_timestamp(epoch_us(run_at)))::DATE AS month_start, list(price_value) AS prices
+FROM offers WHERE list_title IS NOT NULL AND price_value IS NOT NULL GROUP BY ALL
+"""
+
 PRICE_PERIODS = f"""
 WITH {_PARSED},
 islands AS (

@@ -1,4 +1,4 @@
-"""Stateful streaming aggregations that watch a consumer. Their state is small, so Spark keeps it."""
+"""Stateful streaming aggregations that watch a consumer. They keep state per partition or error, not per message."""
 
 from datetime import timedelta
 

@@ -6,12 +6,13 @@ out the common case of a side that was just aggregated on the join key. These jo
 
 from collections.abc import Sequence
 from math import isqrt
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.plans.sizing import is_small, rows_per_task
-from tallyloom.plans.staging import stage
+from tallyloom.plans.branches import side_by_side
+from tallyloom.plans.sizing import is_small, rows_per_task, task_share
 
 # Bounds the broadcast. Any key beyond these holds under 0.01 percent of the rows and is joined unsplit.
 _MAX_HOT_KEYS = 10_000
@@ -20,6 +21,13 @@ _SAMPLED_ROWS_PER_TASK = 100
 _TILE_SIDE = 4
 
 
+class HotKeys(NamedTuple):
+    """The hash of the key columns, and a table of the ``_pieces`` for the hashes of the hot ones."""
+
+    key: Column
+    pieces: DataFrame
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
 ) -> DataFrame:
@@ -34,7 +42,7 @@ def join_lookup(
         packed = F.struct(*keys).alias("_keys")
         rows, lookup = rows.select("*", packed), lookup.select("*", packed).drop(*keys)
         return join_lookup(rows, lookup, ["_keys"], how).drop("_keys")
-    hot = hot_keys(rows, keys)
+    hot = None if is_small(rows) else hot_keys(rows, keys, task_share(rows))
     if hot is None:
         return rows.join(lookup, keys, how)
     # Unlike a random salt, the number of the source partition is the same when a lost task is rerun.
@@ -50,11 +58,13 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], left_i
     the other side.
     """
     side_rows = _TILE_SIDE * isqrt(rows_per_task(left.sparkSession))
-    left_hot, right_hot = hot_keys(left, keys, side_rows), hot_keys(right, keys, side_rows)
+    left_hot, right_hot = side_by_side(
+        left.sparkSession, lambda: hot_keys(left, keys, side_rows), lambda: hot_keys(right, keys, side_rows)
+    )
     if left_hot is None and right_hot is None:
         return left.join(right, list(keys))
 
-    def tiled(rows: DataFrame, row_id: str, own: DataFrame | None, other: DataFrame | None) -> DataFrame:
+    def tiled(rows: DataFrame, row_id: str, own: HotKeys | None, other: HotKeys | None) -> DataFrame:
         cut = with_pieces(rows, own).withColumn("_own", F.pmod(F.hash(row_id), "_pieces")).drop("_pieces")
         return with_pieces(cut, other).withColumn("_other", _every_piece()).drop("_pieces")
 
@@ -62,29 +72,25 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], left_i
     return tiled(left, left_id, left_hot, right_hot).join(mirrored, [*keys, "_own", "_other"]).drop("_own", "_other")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int | None = None) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> HotKeys | None:
     """The keys with more than ``piece_rows`` rows and the ``_pieces`` each needs, or None if there are none.
 
     Sizes are estimated from a sample. They only decide where rows are processed, never which rows.
     """
-    piece_rows = piece_rows or rows_per_task(rows.sparkSession)
-    if is_small(rows, piece_rows):
-        return None
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / piece_rows)
     pieces = F.ceil(F.count("*") / (fraction * piece_rows)).cast("int")
-    sized = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(pieces.alias("_pieces"))
-    hot = stage(sized.where(F.col("_pieces") > 1).orderBy(F.desc("_pieces")).limit(_MAX_HOT_KEYS))
-    return None if hot.isEmpty() else hot
+    key = F.xxhash64(*(F.col(name).cast(kind) for name, kind in rows.select(*keys).dtypes)).alias("_key")
+    sized = rows.select(key).sample(fraction, seed=0).groupBy("_key").agg(pieces.alias("_pieces"))
+    hot = sized.where(F.col("_pieces") > 1).orderBy(F.desc("_pieces")).limit(_MAX_HOT_KEYS).toArrow()
+    return HotKeys(key, rows.sparkSession.createDataFrame(hot)) if len(hot) else None
 
 
-def with_pieces(rows: DataFrame, hot: DataFrame | None) -> DataFrame:
+def with_pieces(rows: DataFrame, hot: HotKeys | None) -> DataFrame:
     """Add the ``_pieces`` of each row's key from ``hot_keys``, which is 1 for ordinary keys. Needs no shuffle."""
     if hot is None:
         return rows.withColumn("_pieces", F.lit(1))
-    key = F.xxhash64(*(F.col(name).cast(kind) for name, kind in hot.drop("_pieces").dtypes)).alias("_key")
-    by_hash = F.broadcast(hot.groupBy(key).agg(F.max("_pieces").alias("_hot")))
-    marked = rows.select("*", key).join(by_hash, "_key", "left")
-    return marked.select(*rows.columns, F.coalesce("_hot", F.lit(1)).alias("_pieces"))
+    marked = rows.select("*", hot.key).join(F.broadcast(hot.pieces), "_key", "left")
+    return marked.select(*rows.columns, F.coalesce("_pieces", F.lit(1)).alias("_pieces"))
 
 
 def _every_piece() -> Column:

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = "spark.tallyloom.rowsPerTask"
+
 _DEFAULT_ROWS_PER_TASK = 500_000
+_FEWEST_ROWS_WORTH_A_TASK = 1_000
 _STORED_BYTES_PER_ROW = 32
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """The number of rows above which a single key or group is split over several tasks."""
+    """The number of narrow rows above which a single key or group is always split over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
 
 
 def bytes_per_task(spark: SparkSession) -> int:
-    """Roughly what ``rows_per_task`` narrow rows take up in Parquet."""
+    """Roughly what ``rows_per_task`` rows take up in Parquet."""
     return rows_per_task(spark) * _STORED_BYTES_PER_ROW
 
 
@@ -28,9 +30,16 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
-def is_small(rows: DataFrame, task_rows: int | None = None) -> bool:
-    """Whether the whole input is no more than one task's share, so that no key in it can be a burden."""
-    return input_bytes(rows) <= (task_rows or rows_per_task(rows.sparkSession)) * _STORED_BYTES_PER_ROW
+def is_small(rows: DataFrame) -> bool:
+    """Whether the whole input is so small that Spark would broadcast it. No key in it can then be a burden."""
+    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def task_share(rows: DataFrame) -> int:
+    """About how many of the rows each task of a shuffle should get, and never more than ``rows_per_task``."""
+    spark = rows.sparkSession
+    even_share = input_bytes(rows) // _STORED_BYTES_PER_ROW // shuffle_tasks(spark)
+    return min(rows_per_task(spark), max(even_share, _FEWEST_ROWS_WORTH_A_TASK))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Extraction and export page by page in plain Python. Shares no code with the jobs."""
 
+from collections.abc import Iterator
 from itertools import count
 from urllib.parse import urljoin
 
 from tests.crawl.brute_force import Capture, Node, file_names, texts_under, url_key, walks
 
+_PRICE_BLOCKS = ("product-primary-price", "product-old-new-price")
+
 
 def within(nodes: list[Node], *selector) -> list[Node]:
     return list(dict.fromkeys(found for node in nodes for found in node.all(*selector)))
@@ -63,9 +66,6 @@ def cards_a(page: Capture) -> list[dict]:
     return cards
 
 
-_PRICE_BLOCKS = ("product-primary-price", "product-old-new-price")
-
-
 def details_a(page: Capture) -> tuple[dict, bool]:
     crumbs = [shown([crumb]) for crumb in page.root.all("span", "data-testid", "breadcrumbItemName")]
     title, sku = page.root.all("div", "data-testid", "product-title_mf-pdp")[:1], page.root.all("meta", "itemprop", "sku")
@@ -183,6 +183,23 @@ def attributes_b(page: Capture) -> list[tuple]:
     ]
 
 
+def cards_by_product(captures: list[Capture]) -> dict[tuple, list[tuple]]:
+    listed = {}
+    for page in captures:
+        for pos, (url, fields, *_) in enumerate(cards_b(page) if page.kind == "list_b" else [], 1):
+            if url is not None:
+                listed.setdefault((page.run_id, url_key(url)), []).append((page.capture_id, pos, url, fields))
+    return listed
+
+
+def enriched_cards(captures: list[Capture]) -> Iterator[tuple]:
+    pages = {(p.run_id, url_key(p.url)): p for p in reversed(captures) if p.kind == "product_b" and p.accepted}
+    for key, [(capture_id, _, _, card), *_] in cards_by_product(captures).items():
+        if page := pages.get(key):
+            details, listed = details_b(page), (capture_id, card["list_name"], card["list_price_attr"])
+            yield *key, *listed, page.capture_id, details["name"], details["price"]
+
+
 def _walked(run: list[Capture], kind: str) -> list[Capture]:
     reached = {page for walk in walks(run).values() for page in walk}
     return [page for page in run if page.kind == kind and page in reached]

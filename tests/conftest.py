@@ -9,18 +9,41 @@ from tallyloom.plans.sizing import ROWS_PER_TASK
 from tallyloom.session import build_session
 from tallyloom.sources.folders import Folder
 from tests.crawl.brute_force import Capture, by_run, load_captures
+from tests.crawl.odd_pages import odd_captures
+from tests.support import write_tables
 
 
-@pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", settings)
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.ui.showConsoleProgress": "false",
     # A zone far from UTC, with daylight saving, shows any result that leans on the session's zone.
-    session.conf.set("spark.sql.session.timeZone", "Australia/Adelaide")
+    "spark.sql.session.timeZone": "Australia/Adelaide",
+}
+
+# These make small inputs take the paths meant for large ones: many slices, split keys and no broadcasts.
+AS_IF_LARGE = {
+    ROWS_PER_TASK: "7",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def spark() -> SparkSession:
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def large_spark(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -33,16 +56,10 @@ def small_data_dir() -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths meant for large ones: many slices, split keys and no broadcasts."""
-    settings = {
-        ROWS_PER_TASK: "7",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
+    for name, value in AS_IF_LARGE.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in AS_IF_LARGE:
         spark.conf.unset(name)
 
 
@@ -72,10 +89,21 @@ def crash_before_write(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]
 
 
 @pytest.fixture(scope="session")
-def captures(data_dir: str) -> list[Capture]:
-    return load_captures(data_dir)
+def odd_crawl(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("crawl"), captures=odd_captures())
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module", params=[("spark", "data_dir"), ("large_spark", "odd_crawl")], ids=["samples", "odd"])
+def crawl(request: pytest.FixtureRequest) -> tuple[SparkSession, str]:
+    """A session and a folder: the sample captures, then odd ones with the plans for large tables."""
+    return tuple(map(request.getfixturevalue, request.param))
+
+
+@pytest.fixture(scope="module")
+def captures(crawl: tuple[SparkSession, str]) -> list[Capture]:
+    return load_captures(crawl[1])
+
+
+@pytest.fixture(scope="module")
 def runs(captures: list[Capture]) -> dict[str, list[Capture]]:
     return by_run(captures)

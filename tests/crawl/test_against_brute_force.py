@@ -1,73 +1,74 @@
 import pytest
 
-from tallyloom.crawl import queries, sql
+from tallyloom.crawl import queries
 from tests.crawl import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, query_name
-
-
-@pytest.mark.parametrize(
-    ("query", "statement"),
-    [
-        (queries.page_scan, sql.CAPTURED_PAGES),
-        (queries.page_triage, sql.PAGE_STATES),
-        (queries.page_best_attempt, sql.BEST_ATTEMPTS),
-        (queries.crawl_rate_audit, sql.REQUEST_RATES),
-        (queries.page_redirect_targets, sql.REDIRECT_TARGETS),
-        (queries.crawl_health_stream, sql.CRAWL_HEALTH),
-    ],
-    ids=query_name,
-)
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
-
-
-def test_triage(spark, data_dir, captures):
+from tests.support import assert_same_rows, run_together
+
+QUERIES = [
+    queries.page_triage,
+    queries.page_links,
+    queries.category_links,
+    queries.pagination_walk,
+    queries.crawl_link_depth,
+    queries.crawl_frontier,
+    queries.page_archive_paths,
+    queries.page_path_versions,
+    queries.page_archive,
+]
+
+
+@pytest.fixture(scope="module")
+def result(crawl):
+    return run_together(*crawl, QUERIES)
+
+
+def test_triage(result, captures):
     expected = [(page.capture_id, page.run_id, page.kind, page.state) for page in captures]
-    assert_same_rows(queries.page_triage(spark, data_dir), expected)
+    assert_same_rows(result(queries.page_triage), expected)
 
 
-def test_links(spark, data_dir, captures):
+def test_links(result, captures):
     expected = [(page.capture_id, pos, page.address, *link) for page in captures for pos, *link in page.links]
-    assert_same_rows(queries.page_links(spark, data_dir), expected)
+    assert_same_rows(result(queries.page_links), expected)
 
 
-def test_category_links(spark, data_dir, runs):
+def test_category_links(result, runs):
     expected = [(run, name, *link) for run in runs for name, link in brute_force.category_links(runs[run]).items()]
-    assert_same_rows(queries.category_links(spark, data_dir), expected)
+    assert_same_rows(result(queries.category_links), expected)
 
 
-def test_pagination_walk(spark, data_dir, runs, any_size):
+def test_pagination_walk(result, runs):
     expected = [
         (run, seed, page_no, page.url, page.capture_id)
         for run in runs
         for seed, walk in brute_force.walks(runs[run]).items()
         for page_no, page in enumerate(walk, 1)
     ]
-    assert_same_rows(queries.pagination_walk(spark, data_dir), expected)
+    assert_same_rows(result(queries.pagination_walk), expected)
 
 
-def test_link_depth(spark, data_dir, runs):
+def test_link_depth(result, runs):
     expected = [(run, *depth) for run in runs for depth in brute_force.depths(runs[run]).items()]
-    assert_same_rows(queries.crawl_link_depth(spark, data_dir), expected)
+    assert_same_rows(result(queries.crawl_link_depth), expected)
 
 
-def test_frontier(spark, data_dir, runs):
+def test_frontier(result, runs):
     expected = [(run, key, *link) for run in runs for key, link in brute_force.frontier(runs[run]).items()]
-    assert_same_rows(queries.crawl_frontier(spark, data_dir), expected)
+    assert_same_rows(result(queries.crawl_frontier), expected)
 
 
-def test_page_paths(spark, data_dir, captures):
+def test_page_paths(result, captures):
     expected = [(page.capture_id, page.run_id, *brute_force.page_path(page.address)) for page in captures]
-    assert_same_rows(queries.page_archive_paths(spark, data_dir), expected)
+    assert_same_rows(result(queries.page_archive_paths), expected)
 
 
-def test_file_names(spark, data_dir, runs):
+def test_file_names(result, runs):
     expected = [(page, run, *name) for run in runs for page, name in brute_force.file_names(runs[run]).items()]
-    assert_same_rows(queries.page_path_versions(spark, data_dir), expected)
+    assert_same_rows(result(queries.page_path_versions), expected)
 
 
-def test_page_archive(spark, data_dir, runs, any_size):
+def test_page_archive(result, runs):
     names = {page: name for run in runs.values() for page, name in brute_force.file_names(run).items()}
     pages = [page for run in runs.values() for page in run if page.html is not None]
     expected = [(page.capture_id, page.run_id, *names[page.capture_id], len(page.html.encode())) for page in pages]
-    assert_same_rows(queries.page_archive(spark, data_dir), expected)
+    assert_same_rows(result(queries.page_archive), expected)

@@ -1,49 +1,55 @@
 import pytest
 
 from tallyloom.ledger import queries, sql
-from tests.support import assert_matches_sql, assert_quantiles, database, query_name
-
-each_query = pytest.mark.parametrize(
-    ("query", "statement"),
-    [
-        (queries.ledger_scan, sql.TABLE_EXTENTS),
-        (queries.ledger_posting_accounts, sql.POSTING_ACCOUNTS),
-        (queries.ledger_status_exclusion, sql.UNREGISTERED_POSTINGS),
-        (queries.ledger_eligible_postings, sql.ELIGIBLE_POSTINGS),
-        (queries.ledger_unit_properties, sql.UNIT_PROPERTIES),
-        (queries.ledger_min_unit, sql.SMALLEST_UNITS),
-        (queries.ledger_unit_lookup, sql.UNIT_LOOKUP),
-        (queries.ledger_resolve_unit, sql.RESOLVED_UNITS),
-        (queries.ledger_backfill, sql.FILLED_POSTINGS),
-        (queries.ledger_backfill_summary, sql.BACKFILL_SUMMARY),
-        (queries.ledger_audit_log, sql.AUDIT_LINES),
-        (queries.ledger_backfill_restart, sql.COUNTS_OF_TWO_RUNS),
-        (queries.ledger_backfill_stream, sql.POSTINGS_PER_UNIT),
-        (queries.ledger_change_set, sql.CHANGE_SET),
-        (queries.ledger_input_checks, sql.INPUT_FINDINGS),
-        (queries.ledger_selection_funnel, sql.SELECTION_FUNNEL),
-        (queries.ledger_unmatched_report, sql.UNMATCHED_POSTINGS),
-        (queries.ledger_unit_conflicts, sql.UNIT_CONFLICTS),
-        (queries.ledger_monthly_coverage, sql.MONTHLY_COVERAGE),
-        (queries.ledger_split_operations, sql.SPLIT_OPERATIONS),
-        (queries.ledger_missing_keys, sql.RANKED_MISSED_KEYS),
-        (queries.ledger_near_miss_units, sql.NEAR_MISS_UNITS),
-        (queries.ledger_unit_groups, sql.UNIT_GROUPS),
-        (queries.ledger_trace_report, sql.TRACE_REPORT),
-        (queries.trace_company_passes, sql.COMPANY_PASSES),
-    ],
-    ids=query_name,
-)
-
-
-@each_query
-def test_on_the_sample_tables(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
-
-
-@each_query
-def test_on_odd_rows_with_the_plans_for_large_tables(spark, odd_ledger, query, statement, as_if_large):
-    assert_matches_sql(query(spark, odd_ledger), statement, odd_ledger)
+from tests.support import assert_matches_sql, assert_quantiles, database, each_query, run_together
+
+STATEMENTS = {
+    queries.ledger_scan: sql.TABLE_EXTENTS,
+    queries.ledger_posting_accounts: sql.POSTING_ACCOUNTS,
+    queries.ledger_status_exclusion: sql.UNREGISTERED_POSTINGS,
+    queries.ledger_eligible_postings: sql.ELIGIBLE_POSTINGS,
+    queries.ledger_unit_properties: sql.UNIT_PROPERTIES,
+    queries.ledger_min_unit: sql.SMALLEST_UNITS,
+    queries.ledger_unit_lookup: sql.UNIT_LOOKUP,
+    queries.ledger_resolve_unit: sql.RESOLVED_UNITS,
+    queries.ledger_backfill: sql.FILLED_POSTINGS,
+    queries.ledger_backfill_summary: sql.BACKFILL_SUMMARY,
+    queries.ledger_audit_log: sql.AUDIT_LINES,
+    queries.ledger_backfill_restart: sql.COUNTS_OF_TWO_RUNS,
+    queries.ledger_backfill_stream: sql.POSTINGS_PER_UNIT,
+    queries.ledger_change_set: sql.CHANGE_SET,
+    queries.ledger_input_checks: sql.INPUT_FINDINGS,
+    queries.ledger_selection_funnel: sql.SELECTION_FUNNEL,
+    queries.ledger_unmatched_report: sql.UNMATCHED_POSTINGS,
+    queries.ledger_unit_conflicts: sql.UNIT_CONFLICTS,
+    queries.ledger_monthly_coverage: sql.MONTHLY_COVERAGE,
+    queries.ledger_split_operations: sql.SPLIT_OPERATIONS,
+    queries.ledger_missing_keys: sql.RANKED_MISSED_KEYS,
+    queries.ledger_near_miss_units: sql.NEAR_MISS_UNITS,
+    queries.ledger_unit_groups: sql.UNIT_GROUPS,
+    queries.ledger_trace_report: sql.TRACE_REPORT,
+    queries.trace_company_passes: sql.COMPANY_PASSES,
+}
+
+
+@pytest.fixture(scope="module")
+def on_samples(spark, data_dir):
+    return run_together(spark, data_dir, STATEMENTS)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(large_spark, odd_ledger):
+    return run_together(large_spark, odd_ledger, STATEMENTS)
+
+
+@each_query(STATEMENTS)
+def test_on_the_sample_tables(on_samples, data_dir, query):
+    assert_matches_sql(on_samples(query), STATEMENTS[query], data_dir)
+
+
+@each_query(STATEMENTS)
+def test_on_odd_rows_with_the_plans_for_large_tables(on_odd_rows, odd_ledger, query):
+    assert_matches_sql(on_odd_rows(query), STATEMENTS[query], odd_ledger)
 
 
 def test_elapsed_quantiles(spark, data_dir):

@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import hot_keys, join_in_tiles, join_lookup
-from tests.support import assert_same_rows
+from tallyloom.operators.joins import hot_keys, join_in_tiles, join_lookup, with_pieces
+from tests.support import assert_same_rows, rows_of
 
 
 def largest_share(result):
@@ -36,8 +36,9 @@ def test_no_task_gets_the_whole_hot_key(facts, lookup, as_if_large):
     assert largest_share(join_lookup(facts, lookup, ["key"])) < 0.25
 
 
-def test_small_inputs_are_not_searched_for_hot_keys(facts):
-    assert hot_keys(facts, ["key"]) is None
+def test_only_keys_above_the_piece_size_are_hot(facts):
+    assert hot_keys(facts, ["key"], 5_000) is None
+    assert rows_of(with_pieces(facts, hot_keys(facts, ["key"], 100)).where("_pieces > 1").drop("id").distinct()) == [(7, 6)]
 
 
 def test_tiles_give_every_pair_once_and_share_out_the_work(facts, as_if_large):

@@ -3,17 +3,21 @@
 import random
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyloom.plans.staging import stage
+from tallyloom.registry import Query
 from tallyloom.sources.tables import SCHEMAS
 
 
@@ -90,9 +94,15 @@ def shuffled_loads(table: pa.Table, count: int) -> list[pa.Table]:
     return [table.take(order[number::count]) for number in range(count)]
 
 
-def query_name(value: object) -> str:
-    """The id of a test that is parametrized by a query and its statement."""
-    return getattr(value, "__name__", "sql")
+def run_together(spark: SparkSession, folder: str, queries: Iterable[Query]) -> Callable[[Query], DataFrame]:
+    """Run queries side by side, as each alone leaves most cores idle. An error is raised when its result is asked for."""
+    with ThreadPoolExecutor(6) as threads:
+        results = {query: threads.submit(lambda run: stage(run(spark, folder)), query) for query in queries}
+    return lambda query: results[query].result()
+
+
+def each_query(statements: Mapping[Query, str]) -> pytest.MarkDecorator:
+    return pytest.mark.parametrize("query", statements, ids=lambda query: query.__name__)
 
 
 def _plain(value: object) -> object:
