@@ -87,29 +87,31 @@ def propose_selectors(captures: DataFrame, min_rise: float = 0.3, proposals: int
 
 
 def _selector_readings(captures: DataFrame) -> DataFrame:
-    """For each page, every ``selector`` that names one of its elements, and the ``value`` of its first match."""
+    """For each page, every ``selector`` that leads to one of its elements, and the ``value`` of its first match."""
+    pages = extract(captures, {ANY_KIND: _ELEMENTS})
+    elements = pages.select("capture_id", F.posexplode("page.elements").alias("number", "element"))
+    readings = elements.withColumn("path", F.explode(_paths())).withColumn("reading", F.explode(_readings()))
+    by_selector = readings.groupBy("capture_id", F.concat("path", "reading.name").alias("selector"))
+    return by_selector.agg(squeeze(F.min_by("reading.value", "number")).alias("value"))
+
 
-    def steps(tag: Column) -> Column:
+def _paths() -> Column:
+    """The ways to an ``element``: by an attribute of its own, by one of its parent, and by its tag alone."""
+
+    def by_attribute(tag: Column) -> Column:
         naming = F.filter(tag["attributes"], lambda a: a["name"].rlike(_NAMING_ATTRIBUTE) & ~a["value"].contains("'"))
         return F.transform(naming, lambda a: F.format_string("//%s[@%s='%s']", tag["name"], a["name"], a["value"]))
 
-    def readings(element: Column) -> Column:
-        tag = element["tag"]
-        via_parent = F.transform(steps(element["outer"]), lambda step: F.concat_ws("/", step, tag["name"]))
-        paths = F.concat(steps(tag), via_parent, F.array(F.concat(F.lit("//"), tag["name"])))
-        carried = F.filter(tag["attributes"], lambda a: a["name"].rlike(_VALUE_ATTRIBUTE))
-        ends = F.array_prepend(
-            F.transform(carried, lambda a: field(F.concat(F.lit("/@"), a["name"]), a["value"])),
-            field(F.lit(""), element["text"]),
-        )
-        return F.flatten(
-            F.transform(paths, lambda path: F.transform(ends, lambda end: field(F.concat(path, end["name"]), end["value"])))
-        )
+    own, outer = F.col("element.tag"), F.col("element.outer")
+    via_parent = F.transform(by_attribute(outer), lambda path: F.concat_ws("/", path, own["name"]))
+    return F.concat(by_attribute(own), via_parent, F.array(F.concat(F.lit("//"), own["name"])))
 
-    pages = extract(captures, {ANY_KIND: _ELEMENTS})
-    rows = pages.select("capture_id", F.posexplode(F.flatten(F.transform("page.elements", readings))).alias("i", "read"))
-    firsts = rows.groupBy("capture_id", F.col("read.name").alias("selector"))
-    return firsts.agg(squeeze(F.min_by("read.value", "i")).alias("value"))
+
+def _readings() -> Column:
+    """What can be read from an ``element``, named by the end of the selector: its text, and its value attributes."""
+    carrying = F.filter("element.tag.attributes", lambda a: a["name"].rlike(_VALUE_ATTRIBUTE))
+    values = F.transform(carrying, lambda a: field(F.concat(F.lit("/@"), a["name"]), a["value"]))
+    return F.array_prepend(values, field(F.lit(""), F.col("element.text")))
 
 
 def _form(value: str) -> Column:

@@ -52,9 +52,12 @@ def export_b(captures: DataFrame, output: str, export_date: date) -> str:
     """
     spark, collected = captures.sparkSession, ("page_capture_id",)
     crawl, names = side_by_side(spark, lambda: CrawlB(captures), lambda: archive_names(captures))
-    records = _sorted(crawl.records(names), collected)
     files = {UNSORTED_JSON: JsonLines(order=collected), SORTED_JSON: JsonLines(), **csv_tables(export_date)}
-    return _publish(spark, output, f"layout-b-{export_date}", lambda path: write_records(records, "run_id", path, files))
+
+    def write(path: str) -> None:
+        write_records(_sorted(crawl.records(names), collected), "run_id", path, files)
+
+    return _publish(spark, output, f"layout-b-{export_date}", write)
 
 
 def csv_tables(export_date: date) -> dict[str, CsvTable]:

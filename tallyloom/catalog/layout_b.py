@@ -179,13 +179,14 @@ def positional_attributes() -> Column:
 
 
 def detail_columns() -> dict[str, Column]:
-    """The fields of a page extracted with ``DETAILS``. Its trail ends with the product, so the category is before that."""
+    """The fields of a page extracted with ``DETAILS``. Its trail ends with the category and then the product."""
     trail = F.col("page.trail")
+    as_read = ("name", "price", "price_text", "price_old", "price_discount", "meas")
     return {
         "city": F.col("page.city"),
         "breadcrumbs": F.array_join(trail, " > "),
         "last_breadcrumb": F.coalesce(F.try_element_at(trail, F.lit(-2)), F.get(trail, 0)),
-        **{name: F.col(f"page.{name}") for name in ("name", "price", "price_text", "price_old", "price_discount", "meas")},
+        **{name: F.col(f"page.{name}") for name in as_read},
     }
 
 

@@ -51,7 +51,8 @@ def train_categories(labelled: DataFrame) -> DataFrame:
             (F.max("count") / F.sum("count")).alias("vote"),
         )
     )
-    return votes.unionByName(fallback, True).withColumn("vote", F.ceil(F.col("vote") * _FULL_VOTE))
+    model = votes.unionByName(fallback, allowMissingColumns=True)
+    return model.withColumn("vote", F.ceil(F.col("vote") * _FULL_VOTE))
 
 
 def predict_categories(products: DataFrame, model: DataFrame) -> DataFrame:
@@ -59,7 +60,8 @@ def predict_categories(products: DataFrame, model: DataFrame) -> DataFrame:
     features = products.select("record_id", F.explode(_described()).alias("feature"))
     tally = join_lookup(features, model, ["feature"], "inner").groupBy("record_id", "title")
     tally = tally.agg(F.sum("vote").alias("votes"))
-    winners = first_per_key(tally, ["record_id"], [greatest_first("votes"), "title"], share=F.max("votes") / F.sum("votes"))
+    share = F.max("votes") / F.sum("votes")
+    winners = first_per_key(tally, ["record_id"], [greatest_first("votes"), "title"], share=share)
     fallback = model.where(F.col("feature").isNull()).select(F.struct("title", "vote")).scalar()
     return products.join(winners, "record_id", "left").select(
         *products.columns,

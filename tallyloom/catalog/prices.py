@@ -45,16 +45,18 @@ def discount_check(records: DataFrame, lookback: timedelta = timedelta(days=30))
 def price_index(records: DataFrame) -> DataFrame:
     """A chained price index per shop. Each link is the geometric mean change of what two runs in a row share."""
     of_listing = Window.partitionBy(*LISTING).orderBy("run_at")
-    log_price = F.log("price_value")
-    steps = offers(records, price_value()).select(
-        *RUN, F.lag("run_at").over(of_listing).alias("seen_at"), (log_price - F.lag(log_price).over(of_listing)).alias("step")
+    steps = offers(records, price_value()).withColumns(
+        {
+            "seen_at": F.lag("run_at").over(of_listing),
+            "step": F.log("price_value") - F.log(F.lag("price_value").over(of_listing)),
+        }
     )
     # Only products last seen in the run just before count, and no product was seen later than that.
     by_origin = steps.groupBy(*RUN, "seen_at").agg(F.count("step").alias("matched"), F.avg("step").alias("step"))
     runs = by_origin.groupBy(*RUN).agg(F.max(F.struct("seen_at", "matched", "step")).alias("latest"))
     of_shop = Window.partitionBy("shop").orderBy("run_at")
     link = F.when(F.col("latest.seen_at") == F.lag("run_at").over(of_shop), F.col("latest"))
-    linked = runs.select(*RUN, link["matched"].alias("matched"), link["step"].alias("step")).fillna(0, ["matched", "step"])
+    linked = runs.withColumn("link", link).select(*RUN, "link.matched", "link.step").fillna(0)
     index = 100 * F.exp(F.sum("step").over(of_shop))
     return linked.select(*RUN, "matched", F.exp("step").alias("link_ratio"), index.alias("price_index"))
 

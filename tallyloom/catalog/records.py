@@ -114,7 +114,8 @@ def stored_sort_key() -> Column:
     attributes = F.col("attrs").cast("array<struct<name: string, value: string>>")
     article, code = first_value(attributes, ARTICLE_NUMBER), first_value(attributes, PRODUCT_CODE)
     by_list_page = sort_key("sku", F.lit(""), "product_name", "list_price", "url")
-    return F.when(F.col("layout") == "A", by_list_page).otherwise(sort_key(article, code, "product_name", "price", "url"))
+    by_product_page = sort_key(article, code, "product_name", "price", "url")
+    return F.when(F.col("layout") == "A", by_list_page).otherwise(by_product_page)
 
 
 def export_order(records: DataFrame) -> DataFrame:

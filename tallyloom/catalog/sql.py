@@ -64,7 +64,9 @@ naming(record_id, pos, taken, attrs) AS (
         IF NOT list_contains(taken, c)])[1]), attrs
     FROM naming WHERE pos < len(attrs)
 ),
-named AS (SELECT record_id, pos, taken[-1] AS attr_name, attrs[pos].attr_value AS attr_value FROM naming WHERE pos > 0)"""
+named AS (
+    SELECT record_id, pos, taken[-1] AS attr_name, attrs[pos].attr_value AS attr_value FROM naming WHERE pos > 0
+)"""
 
 
 NORMALIZED_PRICES = f"""
@@ -163,7 +165,8 @@ FROM lowest QUALIFY shop_count > 1
 
 MONTHLY_PRICES = f"""
 WITH {_PARSED}
-SELECT list_title, date_trunc('month', make_timestamp(epoch_us(run_at)))::DATE AS month_start, list(price_value) AS prices
+SELECT list_title, date_trunc('month', make_timestamp(epoch_us(run_at)))::DATE AS month_start,
+    list(price_value) AS prices
 FROM offers WHERE list_title IS NOT NULL AND price_value IS NOT NULL GROUP BY ALL
 """
 
@@ -193,7 +196,8 @@ o AS (
     SELECT r.*, f.* EXCLUDE (shop, run_at) FROM runs r JOIN offers f ON f.shop = r.shop AND f.run_at = previous_run_at
 )
 SELECT shop, run_at, url, previous_run_at,
-    CASE WHEN o.record_id IS NULL THEN 'added' WHEN n.record_id IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+    CASE WHEN o.record_id IS NULL THEN 'added' WHEN n.record_id IS NULL THEN 'removed' ELSE 'changed'
+    END AS change_kind,
     o.record_id AS old_record_id, n.record_id AS new_record_id, o.price AS old_price, n.price AS new_price
 FROM n FULL JOIN o USING (shop, run_at, previous_run_at, url)
 WHERE o.record_id IS NULL OR n.record_id IS NULL OR o.product_name IS DISTINCT FROM n.product_name

@@ -125,7 +125,10 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
 )
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fill missing balance units, write the new postings table and log the run."""
-    ledger = Ledger.read(spark, args.tables, check=True) if args.tables else Ledger.read_database(spark, args.jdbc_url, {})
+    if args.jdbc_url:
+        ledger = Ledger.read_database(spark, args.jdbc_url, {})
+    else:
+        ledger = Ledger.read(spark, args.tables, check=True)
     return backfill(ledger.for_companies(args.companies), args.output, Rule(args.cutoff), args.audit_table).counts
 
 
@@ -213,7 +216,11 @@ def _replay(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 @_command(
-    "maintain", _option("table", "what to keep current", choices=_LOADED_TABLES | _AGGREGATIONS), _SOURCE, _TOPICS, *_STREAMING
+    "maintain",
+    _option("table", "what to keep current", choices=_LOADED_TABLES | _AGGREGATIONS),
+    _SOURCE,
+    _TOPICS,
+    *_STREAMING,
 )
 def _maintain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a derived table current from a stream."""

@@ -49,6 +49,8 @@ def error_bursts(slots: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
     pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_order))
     numbered = slots.withColumn("begins", pause > micros(gap)).withColumn("burst", F.count_if("begins").over(in_order))
     bursts = numbered.groupBy(*_INCIDENT, "burst").agg(
-        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("event_count").alias("event_count")
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("event_count").alias("event_count"),
     )
     return bursts.drop("burst")

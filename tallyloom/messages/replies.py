@@ -54,7 +54,8 @@ class TicketReplies:
         within: timedelta = REPLY_WITHIN,
     ):
         seen = "topic string, msg_partition int, msg_offset bigint, poll_id bigint, msg_key binary, time timestamp"
-        matches = "msg_partition int, msg_offset bigint, sent_at timestamp, reply_count bigint, first_reply_at timestamp"
+        matches = """msg_partition int, msg_offset bigint, sent_at timestamp, reply_count bigint,
+            first_reply_at timestamp"""
         self._seen = MergeTable(spark, f"{path}/seen", seen, RECORD, first_deliveries)
         self._matches = MergeTable(spark, f"{path}/tickets", matches, _TICKET)
         self._ticket_topic, self._reply_topic, self._within = ticket_topic, reply_topic, within

@@ -10,7 +10,7 @@ to ``file=<name>/<group>=<value>/part=<n>/``. A part holds a bounded number of r
 import csv
 import io
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import batched, compress, count
 
@@ -52,12 +52,12 @@ class CsvTable:
     order = ("row_index",)
 
     def line(self) -> Column:
-        def joined(index: Column, own: str, constants: Iterator[str]) -> Column:
+        def joined(index: Column, own: str, constants: Iterable[str]) -> Column:
             leading = [F.concat(index, F.lit(","))] if self.with_index else []
             return F.concat(*leading, own, *(F.concat(F.lit(","), _quoted(F.lit(text))) for text in constants))
 
-        header = joined(F.lit(""), "_header", iter(self.constants))
-        return F.concat_ws("\n", header, joined(F.col("row_index"), "_cells", iter(self.constants.values())))
+        header = joined(F.lit(""), "_header", self.constants)
+        return F.concat_ws("\n", header, joined(F.col("row_index"), "_cells", self.constants.values()))
 
 
 def write_records(
@@ -75,7 +75,9 @@ def write_records(
         # Each part gets its own copy of the column names, so the part number spreads a large group like a salt.
         names = rows.where(begins_part).select(group, "part").join(_column_names(records, group), group)
         header = F.when(begins_part, F.array_join(F.transform("_names", _quoted), ","))
-        parts = parts.join(names.hint("merge"), [group, "part"]).withColumns({"_header": header, "_cells": _csv_cells()})
+        # A merge join keeps the partitioning that the writer needs, even where a side is small enough to broadcast.
+        parts = parts.join(names.hint("merge"), [group, "part"])
+        parts = parts.withColumns({"_header": header, "_cells": _csv_cells()})
     lines = (
         F.struct(F.lit(name).alias("file"), F.array(*form.order).alias("place"), form.line().alias("line"))
         for name, form in files.items()
@@ -157,10 +159,11 @@ def _quoted(text: Column) -> Column:
 
 
 def _read_text(spark: SparkSession, path: str, name: str, group: str, whole_files: bool) -> DataFrame:
-    schema, folder = f"value string, {group} string, part string", Folder(spark, path) / f"file={name}"
-    if Folder(spark, path).exists() and not Folder(spark, path).names():
+    schema, folder = f"value string, {group} string, part string", Folder(spark, path)
+    written_without_records = folder.exists() and not any(entry.startswith("file=") for entry in folder.names())
+    if written_without_records:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).text(folder.path, wholetext=whole_files).fillna({group: ""})
+    return spark.read.schema(schema).text(f"{path}/file={name}", wholetext=whole_files).fillna({group: ""})
 
 
 def _parse_csv(

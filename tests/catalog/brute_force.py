@@ -68,7 +68,8 @@ def cards_a(page: Capture) -> list[dict]:
 
 def details_a(page: Capture) -> tuple[dict, bool]:
     crumbs = [shown([crumb]) for crumb in page.root.all("span", "data-testid", "breadcrumbItemName")]
-    title, sku = page.root.all("div", "data-testid", "product-title_mf-pdp")[:1], page.root.all("meta", "itemprop", "sku")
+    title = page.root.all("div", "data-testid", "product-title_mf-pdp")[:1]
+    sku = page.root.all("meta", "itemprop", "sku")
     fields = {
         "city": shown(page.root.all("button", "data-qa", "header-regions-button")),
         "breadcrumbs": " > ".join(crumbs),
@@ -100,7 +101,9 @@ def prices_a(page: Capture) -> tuple[dict, bool]:
 
 
 def specs_a(page: Capture) -> list[tuple]:
-    return [(shown(row.all("dt")), shown(row.all("dd"))) for listing in page.root.all("dl") for row in listing.all("div")]
+    return [
+        (shown(row.all("dt")), shown(row.all("dd"))) for listing in page.root.all("dl") for row in listing.all("div")
+    ]
 
 
 def _city_b(page: Capture) -> str:

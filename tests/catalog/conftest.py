@@ -13,7 +13,8 @@ def odd_records(tmp_path_factory) -> str:
     runs = [at("2022-10-31 23:30") + timedelta(hours=hours) for hours in (0, 1, 720, 721, 1500)]
     prices = [None, "", "12,5", "12.50", "\xa012.5", "10", "20", "1 000", "NaN", "0", "-inf"]
     codes = [None, "", "4600000000001", " 4600000000002 ", "0000000000000", "46000000000011", "9", "10"]
-    names = [None, "", "a", "a", "a_1", "A", "name", "run_at", 'q"`.,\n', "Артикул", "Код товара", "Штрихкод", "Штрихкод"]
+    names = [None, "", "a", "a", "a_1", "A", "name", "run_at", 'q"`.,\n']
+    names += ["Артикул", "Код товара", "Штрихкод", "Штрихкод"]
     words = "Лак люкс белый 2л XD1 новинка".split()
 
     def attributes():

@@ -54,7 +54,8 @@ def test_layout_b_files_survive_a_later_export(spark, odd_crawl, tmp_path):
     later = export_b(captures.limit(0), str(tmp_path), DAY)
     assert later == f"{export}-1" and read_csv_cells(spark, later, SORTED_CSV, "run_id").isEmpty()
     run = by_run(load_captures(odd_crawl))["run-b"]
-    for name, records in {"unsorted.json": brute_force.records_b(run), "sorted.json": brute_force.sorted_b(run)}.items():
+    expected = {"unsorted.json": brute_force.records_b(run), "sorted.json": brute_force.sorted_b(run)}
+    for name, records in expected.items():
         assert records_in(export, name, "run-b") == [list(record.items()) for record in records]
     assert_tables(export, "run-b", brute_force.sorted_b(run))
 
@@ -66,7 +67,10 @@ def test_stored_records_come_back_from_csv(spark, odd_records):
     def fields(row):
         trail = " > ".join(crumb for crumb in row["breadcrumbs"] or [] if crumb is not None)
         row = row | {"run_at": f"{row['run_at']:%Y-%m-%d %H:%M:%S}", "breadcrumbs": trail, "name": row["product_name"]}
-        fixed = [(name, row[name]) for name in "run_at list_title list_price url breadcrumbs sku name price price_old".split()]
+        fixed = [
+            (name, row[name])
+            for name in "run_at list_title list_price url breadcrumbs sku name price price_old".split()
+        ]
         attributes = [(one["attr_key"] or "", one["attr_value"]) if one else ("", None) for one in row["attrs"] or []]
         return brute_force.with_free_names(fixed + attributes)
 

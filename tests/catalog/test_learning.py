@@ -38,7 +38,8 @@ def test_held_out_categories_are_mostly_right(spark, records, tmp_path):
     accuracy = mean(row.predicted_title == row.list_title for row in test)
     baseline = mean(most_frequent == row.list_title for row in test)
     assert len(test) >= 50 and 1 - accuracy <= (1 - baseline) / 4
-    assert tuple(spark.read.parquet(f"{tmp_path}/first/accuracy").first()) == pytest.approx((len(test), accuracy, baseline))
+    reported = spark.read.parquet(f"{tmp_path}/first/accuracy").first()
+    assert tuple(reported) == pytest.approx((len(test), accuracy, baseline))
     assert all(0 < row.confidence <= 1 for row in predicted.collect())
     assert_same_rows(learn_categories(records.repartition(5), f"{tmp_path}/second"), predicted.collect())
     undescribed = frame(spark, "product_records", [{"record_id": 1}])
@@ -51,7 +52,9 @@ def test_held_out_prices_beat_the_mean_of_their_category(spark, records, tmp_pat
     train, test = by_subset(predicted, "price_value")
 
     def category_mean(title):
-        return mean(log(row.price_value) for row in [one for one in train if title and one.list_title == title] or train)
+        return mean(
+            log(row.price_value) for row in [one for one in train if title and one.list_title == title] or train
+        )
 
     error = mean(abs(log(row.predicted_price / row.price_value)) for row in test)
     baseline = mean(abs(category_mean(row.list_title) - log(row.price_value)) for row in test)
@@ -62,7 +65,9 @@ def test_held_out_prices_beat_the_mean_of_their_category(spark, records, tmp_pat
 
 
 def test_nothing_is_predicted_without_training_rows(spark, tmp_path):
-    unlabelled = frame(spark, "product_records", [{"record_id": 1, "shop": "s", "url": "/a", "run_at": at("2023-01-01")}])
+    unlabelled = frame(
+        spark, "product_records", [{"record_id": 1, "shop": "s", "url": "/a", "run_at": at("2023-01-01")}]
+    )
     assert rows_of(learn_categories(unlabelled, f"{tmp_path}/a")) == [("s", "/a", "open", None, None, None)]
     assert rows_of(learn_prices(unlabelled, f"{tmp_path}/b")) == [("s", "/a", "open", None, None)]
     one_price = learn_prices(unlabelled.withColumn("price", F.lit("5")), f"{tmp_path}/c")
@@ -127,4 +132,6 @@ def test_price_quantiles(spark, request, folder):
     groups = {row[:2]: row[2] for row in database(folder).execute(MONTHLY_PRICES).fetchall()}
     result = catalog_price_quantiles(spark, folder)
     assert_quantiles(result, groups)
-    assert {row[:2]: row.offer_count for row in result.collect()} == {key: len(values) for key, values in groups.items()}
+    assert {row[:2]: row.offer_count for row in result.collect()} == {
+        key: len(values) for key, values in groups.items()
+    }

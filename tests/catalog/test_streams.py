@@ -44,7 +44,9 @@ def fed_across_a_crash(spark, tmp_path, shuffled_stream, crash_before_write):
 
 
 def test_current_catalog(fed_across_a_crash, odd_records, as_if_large):
-    assert_matches_sql(fed_across_a_crash(CurrentCatalog, odd_records, "product_records", 2), CURRENT_CATALOG, odd_records)
+    assert_matches_sql(
+        fed_across_a_crash(CurrentCatalog, odd_records, "product_records", 2), CURRENT_CATALOG, odd_records
+    )
 
 
 def test_late_runs_split_and_join_price_periods(fed_across_a_crash, odd_records, as_if_large):

@@ -98,7 +98,9 @@ class Capture:
             kind = "product" if has("data-qa") == "product-name" or has("itemprop") == "name" else "other"
             if has("data-qa-pagination-item") == "right" or has("id") == "navigation_3_next_page test":
                 kind = "next"
-            found.append((pos, has("href"), urljoin(self.address, has("href")), "".join(texts_under(link, [link])), kind))
+            found.append(
+                (pos, has("href"), urljoin(self.address, has("href")), "".join(texts_under(link, [link])), kind)
+            )
         return found
 
 

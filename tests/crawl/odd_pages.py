@@ -27,7 +27,8 @@ def numbered(captures: list[dict]) -> list[dict]:
     """Give ids, and times that tie and run across midnight."""
     start = at("2023-03-01 23:59:30")
     return [
-        {"capture_id": i, "captured_at": start + timedelta(seconds=i // 20 * 30), **one} for i, one in enumerate(captures)
+        {"capture_id": i, "captured_at": start + timedelta(seconds=i // 20 * 30), **one}
+        for i, one in enumerate(captures)
     ]
 
 
@@ -52,7 +53,8 @@ def list_b(*hrefs: str | None, next_page: str | None = None) -> str:
     for href in hrefs:
         html += f"""<article itemtype="http://schema.example/Product"><a itemprop="name">New: </a>
             <a itemprop="name" {f'href="{href}"' if href else ""}>White</a>
-            <span class="price-list"><span data-repid_price="12.5">12,5 <span data-repid_price="9">r.</span></span></span>
+            <span class="price-list">
+            <span data-repid_price="12.5">12,5 <span data-repid_price="9">r.</span></span></span>
             <div itemprop="description"><small class="sku">Code: A:1</small><small class="sku">new</small>
             <small class="sku">instock&nbsp;:</small></div>
             <div class="small-bottom"><small class="sku">Finland</small><small class="sku"></small>
@@ -73,7 +75,9 @@ def product_b(price: str = "12.5", article: str = " A1", trail: tuple[str, ...]
 
 
 def odd_captures() -> list[dict]:
-    specs = "".join(f"<div><dt>{name}</dt><dd>{i}</dd></div>" for i, name in enumerate(["a", "a", "name", "list_title", ""]))
+    specs = "".join(
+        f"<div><dt>{name}</dt><dd>{i}</dd></div>" for i, name in enumerate(["a", "a", "name", "list_title", ""])
+    )
     first_cards = [("/p/1", "9", _REGULAR.format("12,5")), ("/p/2", "10", _DISCOUNTED), (None, "3", _REGULAR.format(1))]
     later_cards = [("/p/1", "9", _REGULAR.format(price)) for price in ("NaN", "2", "12.5")]
     broken_cards = [("/p/3", "4", _REGULAR.format(1)), ("../p/4", "5", _REGULAR.format(1)), ("/p/5", "6", "")]
@@ -96,7 +100,9 @@ def odd_captures() -> list[dict]:
     ]
     layout_b = [
         capture("list_b", "/c/", "<DIV data-qa-error-block>", is_start=True),
-        capture("list_b", "/c/", list_b("/p?b=2&amp;a=1#x", "/p?a=1&b=2", None, "//shop.example/a+b%20c", next_page="2")),
+        capture(
+            "list_b", "/c/", list_b("/p?b=2&amp;a=1#x", "/p?a=1&b=2", None, "//shop.example/a+b%20c", next_page="2")
+        ),
         capture("list_b", "/c/2", list_b("/late", "/q", "/r", "/s", next_page="3"), final_url=f"{HOST}/d/2"),
         capture("product_b", "/p?a=1&b=2", '<script src="/x/qauth_utm_v2.js"></script>'),
         capture("product_b", "/p?a=1&b=2#y", product_b(), attempt=101),

@@ -34,7 +34,9 @@ def test_the_frontier_is_fetched_politely_with_retries(spark, tmp_path):
     ]
     deliver(tmp_path, "captures", numbered(stored))
     transport = HttpTransport(pause_seconds=PAUSE, open_url=open_url)
-    fetch_outstanding(read_table(spark, tmp_path, "captures"), f"{tmp_path}/captures.parquet", transport, 1, wave_size=3)
+    fetch_outstanding(
+        read_table(spark, tmp_path, "captures"), f"{tmp_path}/captures.parquet", transport, 1, wave_size=3
+    )
 
     captures = read_table(spark, tmp_path, "captures")
     added = captures.where(f"capture_id >= {len(stored)}")

@@ -69,7 +69,10 @@ def test_only_real_elements_decide_the_state(spark):
 
 def test_the_pattern_and_the_tree_agree_on_random_markup(spark):
     rng = random.Random(12)
-    pieces = ["<div", "<div m=v>", "<b", " m", " x", "=", "v", '"', "'", ">", "/", "<", "<!--", "-->", "<script>", "</script"]
+    pieces = ["<div", "<div m=v>", "<b", " m", " x", "=", "v", '"', "'", ">", "/", "<"]
+    pieces += ["<!--", "-->", "<script>", "</script"]
     pages = {"".join(rng.choices(pieces, k=rng.randint(1, 9))) for _ in range(20_000)}
-    found = frame(spark, "html string", zip(pages)).select("html", has_element(F.col("html"), start_tag("div", "m", "v")))
+    found = frame(spark, "html string", zip(pages)).select(
+        "html", has_element(F.col("html"), start_tag("div", "m", "v"))
+    )
     assert_same_rows(found, [(html, bool(read(each(below("div", "m", "v")), html))) for html in pages])

@@ -5,15 +5,25 @@ from tests.support import assert_same_rows, frame
 
 
 def test_documented_cases(spark):
-    numbers = {" 12,5 ": 12.5, "\xa012.50\n": 12.5, "1,234": 1.234, "1e3": 1000.0, "1_000": 1000.0, ",5": 0.5, "5,": 5.0}
+    numbers = {
+        " 12,5 ": 12.5,
+        "\xa012.50\n": 12.5,
+        "1,234": 1.234,
+        "1e3": 1000.0,
+        "1_000": 1000.0,
+        ",5": 0.5,
+        "5,": 5.0,
+    }
     unreadable = [None, "", "abc", "1 234", "1,234.5", "1d", "1f", "0x1p3", "1__0", "_1", ".", "1e", "١٢", "+-nan"]
     texts = frame(spark, "t string", zip([*numbers, *unreadable]))
-    assert_same_rows(texts.select("t", number_or("t", -1.0)), [*numbers.items(), *((text, -1.0) for text in unreadable)])
+    assert_same_rows(
+        texts.select("t", number_or("t", -1.0)), [*numbers.items(), *((text, -1.0) for text in unreadable)]
+    )
 
 
 def test_agrees_with_python_on_random_text(spark):
     rng = random.Random(2)
-    pieces = [*"0117,._eE+- ", "inf", "INFINITY", "NaN", " ", "999"]
+    pieces = [*"0117,._eE+- ", "inf", "INFINITY", "NaN", "\u2009", "999"]
     texts = {"".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(20_000)}
 
     def parsed(text):

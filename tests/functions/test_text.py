@@ -40,6 +40,9 @@ def test_calendar_parts_are_in_utc(spark):
     # The second moment falls into the hour that the session's zone skips in spring.
     moments = [at("1969-12-31 23:59:59.999999"), at("2023-10-01 02:30:00"), at("2022-11-03 04:05:06.000007")]
     hour = times.period_start("t", timedelta(hours=1))
-    parts = frame(spark, "t timestamp", zip(moments)).select(times.utc_date("t"), times.utc_clock("t"), times.utc_text("t"), hour)
-    expected = [(m.date(), f"{m:%H%M%S.%f}", str(m)[:-6], m.replace(minute=0, second=0, microsecond=0)) for m in moments]
+    table = frame(spark, "t timestamp", zip(moments))
+    parts = table.select(times.utc_date("t"), times.utc_clock("t"), times.utc_text("t"), hour)
+    expected = [
+        (m.date(), f"{m:%H%M%S.%f}", str(m)[:-6], m.replace(minute=0, second=0, microsecond=0)) for m in moments
+    ]
     assert_same_rows(parts, expected)

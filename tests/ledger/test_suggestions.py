@@ -24,7 +24,8 @@ def test_held_out_accuracy_beats_both_baselines(spark, data_dir, tmp_path):
     tested = suggested.where("subset = 'test'").join(ledger.postings, "posting_id").collect()
     accuracy = sum(row.suggested_unit == row.unit_debit for row in tested) / len(tested)
     assert accuracy >= max(baselines)
-    assert tuple(spark.read.parquet(f"{tmp_path}/accuracy").first()) == pytest.approx((len(tested), accuracy, *baselines))
+    reported = spark.read.parquet(f"{tmp_path}/accuracy").first()
+    assert tuple(reported) == pytest.approx((len(tested), accuracy, *baselines))
     still_open = suggested.where("subset = 'open'").select("posting_id")
     assert_matches_sql(still_open, f"SELECT posting_id FROM ({UNMATCHED_POSTINGS})", data_dir)
     assert suggested.where("confidence NOT BETWEEN 0 AND 1 OR isnull(confidence) <> isnull(suggested_unit)").isEmpty()

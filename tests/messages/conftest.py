@@ -18,7 +18,7 @@ def odd_messages(tmp_path_factory) -> str:
     def moment():
         return at("2023-02-28 23:00:00") + timedelta(minutes=10 * rng.randrange(24), microseconds=rng.randrange(2))
 
-    errors = [None] * 12 + [{"name": name, "code": 1} for name in ("_PARTITION_EOF", "UNKNOWN_TOPIC_OR_PART", "X")] + [{}]
+    errors = [{}, *({"name": name, "code": 1} for name in ("_PARTITION_EOF", "UNKNOWN_TOPIC_OR_PART", "X"))]
     polls = [
         {
             "poll_id": poll_id,
@@ -32,7 +32,7 @@ def odd_messages(tmp_path_factory) -> str:
             "msg_time": rng.choice([None, moment(), moment(), at("1969-12-31 23:59:59.999999")]),
             "time_type": rng.choice([None, 0, 1]),
             "latency": rng.choice([None, 0.1, float("nan"), float("inf")]),
-            "msg_error": rng.choice(errors),
+            "msg_error": rng.choice([None] * 12 + errors),
         }
         for poll_id in range(400)
     ]

@@ -16,8 +16,8 @@ FILES = "file_path string, file_bytes binary"
 def test_every_file_is_reported_under_a_version_4_key_of_its_own(spark, data_dir):
     report = message_publish(spark, data_dir)
     expected = [
-        (path, OUTBOUND_TOPIC, len(content), sha256(content).hexdigest(), "sent" if len(content) <= 10**6 else "too_large")
-        for path, _, content in map(dict.values, pq.read_table(f"{data_dir}/payload_files.parquet").to_pylist())
+        (path, OUTBOUND_TOPIC, len(data), sha256(data).hexdigest(), "sent" if len(data) <= 10**6 else "too_large")
+        for path, _, data in map(dict.values, pq.read_table(f"{data_dir}/payload_files.parquet").to_pylist())
     ]
     assert_same_rows(report.drop("msg_key"), expected)
     keys = [row.msg_key for row in report.where("outcome = 'sent'").collect()]
@@ -28,15 +28,21 @@ def test_failed_files_do_not_stop_the_others(spark, tmp_path):
     files = frame(spark, FILES, [("empty", b""), ("a", b"\xff12"), ("b", b"\xff12"), ("big", b"1234"), ("gone", None)])
     report = publish(files, TopicFolder(f"{tmp_path}/sink"), f"{tmp_path}/report", "t", max_bytes=3)
     held_back = report.where("outcome <> 'sent'")
-    assert rows_of(held_back, "file_path", "outcome", "msg_key") == [("big", "too_large", None), ("gone", "unreadable", None)]
-    sent = report.where("outcome = 'sent'").join(files, "file_path").selectExpr("topic", "binary(msg_key)", "file_bytes")
+    assert rows_of(held_back, "file_path", "outcome", "msg_key") == [
+        ("big", "too_large", None),
+        ("gone", "unreadable", None),
+    ]
+    sent = report.where("outcome = 'sent'").join(files, "file_path")
+    sent = sent.selectExpr("topic", "binary(msg_key)", "file_bytes")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/sink").drop("publication"), sent.collect())
 
 
 def test_keys_are_fresh_unless_a_publication_is_repeated(spark, tmp_path):
     files, sink = frame(spark, FILES, [("a", b"1")]), TopicFolder(f"{tmp_path}/sink")
     names = [None, None, "again", "again"]
-    keys = [publish(files, sink, f"{tmp_path}/{i}", publication_id=name).first().msg_key for i, name in enumerate(names)]
+    keys = [
+        publish(files, sink, f"{tmp_path}/{i}", publication_id=name).first().msg_key for i, name in enumerate(names)
+    ]
     assert len(set(keys)) == 3 == spark.read.parquet(sink.path).count()
 
 

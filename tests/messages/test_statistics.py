@@ -19,7 +19,8 @@ def folder(request):
 def test_distinct_keys_are_within_five_percent(spark, folder):
     statement = f"SELECT topic, {DAY} AS d, count(*), count(DISTINCT msg_key) FROM {KEYED} GROUP BY topic, ROLLUP (d)"
     exact = {row[:3]: row[3] for row in database(folder).execute(statement).fetchall()}
-    assert {row[:3]: row[3] for row in queries.message_distinct_keys(spark, folder).collect()} == pytest.approx(exact, 0.05)
+    estimates = {row[:3]: row[3] for row in queries.message_distinct_keys(spark, folder).collect()}
+    assert estimates == pytest.approx(exact, 0.05)
 
 
 def test_sketches_answer_for_any_range_of_days(spark):
@@ -53,7 +54,8 @@ def assert_heavy_keys(result, counts):
 
 
 def test_heavy_keys(spark, folder):
-    counts = database(folder).execute(f"SELECT topic, lower(hex(msg_key)), count(*) FROM {KEYED} GROUP BY ALL").fetchall()
+    statement = f"SELECT topic, lower(hex(msg_key)), count(*) FROM {KEYED} GROUP BY ALL"
+    counts = database(folder).execute(statement).fetchall()
     assert_heavy_keys(queries.message_heavy_keys(spark, folder), {row[:2]: row[2] for row in counts})
 
 

@@ -45,7 +45,9 @@ def assert_table_matches(table, statement, folder):
     ],
     ids=["compacted", "latest", "hourly", "replies"],
 )
-def test_stored_tables(spark, stream, odd_messages, tmp_path, crash_before_write, open_table, statement, fatal_write, any_size):
+def test_stored_tables(
+    spark, stream, odd_messages, tmp_path, crash_before_write, open_table, statement, fatal_write, any_size
+):
     def run():
         table = open_table(spark, f"{tmp_path}/table")
         run_loads(stream, f"{tmp_path}/checkpoint", table.load)
@@ -68,7 +70,9 @@ def test_stored_tables(spark, stream, odd_messages, tmp_path, crash_before_write
     ],
     ids=["progress", "bursts"],
 )
-def test_state_survives_a_crash_after_the_write(stream, odd_messages, tmp_path, monkeypatch, aggregate, keys, finish, statement):
+def test_state_survives_a_crash_after_the_write(
+    stream, odd_messages, tmp_path, monkeypatch, aggregate, keys, finish, statement
+):
     upsert, loads = MergeTable.upsert, []
 
     def killed_after_second(table, rows, load_id):
@@ -129,7 +133,9 @@ def test_a_fatal_error_can_stop_the_stream_once_it_is_stored(spark, stream, odd_
     assert_same_rows(strict.read().drop("route"), read_table(spark, odd_messages, "topic_messages").collect())
 
 
-def test_replay_quarantines_broken_lines_and_writes_lossless_records_in_order(spark, odd_messages, tmp_path, as_if_large):
+def test_replay_quarantines_broken_lines_and_writes_lossless_records_in_order(
+    spark, odd_messages, tmp_path, as_if_large
+):
     archive = EnvelopeArchive(spark, f"{tmp_path}/envelopes")
     archive.load(read_table(spark, odd_messages, "topic_messages"), "all")
     # Corrupted lines made up for the test.
@@ -148,6 +154,7 @@ def test_broker_records_take_the_columns_of_poll_results(spark):
     schema = """key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp,
         timestampType int, headers array<struct<key: string, value: binary>>"""
     sent = at("2023-01-01 00:00:00")
-    polls = as_poll_results(frame(spark, schema, [(b"k", None, "t", 1, 5, sent, 1, [("h", b"v")]), {"timestampType": -1, "timestamp": sent}]))
+    records = [(b"k", None, "t", 1, 5, sent, 1, [("h", b"v")]), {"timestampType": -1, "timestamp": sent}]
+    polls = as_poll_results(frame(spark, schema, records))
     assert polls.dtypes == frame(spark, "topic_messages", []).dtypes
     assert rows_of(polls, "time_type", "msg_time", "headers.hdr_key") == [(0, None, None), (2, sent, ("h",))]

@@ -6,7 +6,8 @@ from tests.support import assert_same_rows, rows_of
 
 
 def largest_share(result):
-    sizes = [row["count"] for row in result.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    tasks = result.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [row["count"] for row in tasks.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -38,7 +39,8 @@ def test_no_task_gets_the_whole_hot_key(facts, lookup, as_if_large):
 
 def test_only_keys_above_the_piece_size_are_hot(facts):
     assert hot_keys(facts, ["key"], 5_000) is None
-    assert rows_of(with_pieces(facts, hot_keys(facts, ["key"], 100)).where("_pieces > 1").drop("id").distinct()) == [(7, 6)]
+    split = with_pieces(facts, hot_keys(facts, ["key"], 100)).where("_pieces > 1")
+    assert rows_of(split.drop("id").distinct()) == [(7, 6)]
 
 
 def test_tiles_give_every_pair_once_and_share_out_the_work(facts, as_if_large):

@@ -18,7 +18,9 @@ from tests.support import assert_same_rows, frame, rows_of
 @pytest.fixture(scope="module")
 def skewed(spark):
     rng = random.Random(5)
-    rows = [(rng.choice(["hot", "hot", "hot", None, "", f"k{i % 40}"]), rng.choice([None, 1, 2, i]), i) for i in range(900)]
+    rows = [
+        (rng.choice(["hot", "hot", "hot", None, "", f"k{i % 40}"]), rng.choice([None, 1, 2, i]), i) for i in range(900)
+    ]
     return frame(spark, "key string, value int, id bigint", rows)
 
 

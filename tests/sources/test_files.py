@@ -36,7 +36,26 @@ def test_a_tree_gives_every_file_whatever_its_name_or_size(spark, tmp_path):
 def written(spark, tmp_path_factory):
     # Names and values made up to be as awkward for CSV as possible.
     rng = random.Random(9)
-    pieces = ["", " ", ",", '"', '""', "\n", "\r", "\r\n", "\\", "#", "﻿", "\0", "я", "A", "a", "`.", " ", "🛠"]
+    pieces = [
+        "",
+        " ",
+        ",",
+        '"',
+        '""',
+        "\n",
+        "\r",
+        "\r\n",
+        "\\",
+        "#",
+        "\ufeff",
+        "\0",
+        "я",
+        "A",
+        "a",
+        "`.",
+        "\u2028",
+        "🛠",
+    ]
 
     def text():
         return "".join(rng.choices(pieces, k=rng.randrange(3)))

@@ -28,7 +28,9 @@ def at(text: str) -> datetime:
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows are tuples, or dicts in which absent columns are null. ``schema`` is DDL or an input table's name."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
@@ -95,7 +97,7 @@ def shuffled_loads(table: pa.Table, count: int) -> list[pa.Table]:
 
 
 def run_together(spark: SparkSession, folder: str, queries: Iterable[Query]) -> Callable[[Query], DataFrame]:
-    """Run queries side by side, as each alone leaves most cores idle. An error is raised when its result is asked for."""
+    """Run queries side by side, as each alone leaves most cores idle. Asking for a failed one raises its error."""
     with ThreadPoolExecutor(6) as threads:
         results = {query: threads.submit(lambda run: stage(run(spark, folder)), query) for query in queries}
     return lambda query: results[query].result()
