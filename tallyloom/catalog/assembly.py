@@ -44,15 +44,11 @@ class CrawlA:
         """
         listed = F.col("list_fields")
         named = self._products.join(names, "capture_id")
-        return self._cards_with(named, with_free_names(_page_fields()).alias("page_fields")).select(
-            "run_id",
-            "capture_id",
-            "pos",
-            "page_capture_id",
-            listed,
-            F.coalesce(updated_with(listed, F.col("page_fields")), listed).alias("fields"),
-            sort_key("prod_list_sku", F.lit(""), "prod_list_name", "prod_list_price", "prod_dom_url").alias("sort_key"),
-        )
+        joined = self._cards_with(named, with_free_names(_page_fields()).alias("page_fields"))
+        fields = F.coalesce(updated_with(listed, F.col("page_fields")), listed).alias("fields")
+        records = joined.select("run_id", "capture_id", "pos", "page_capture_id", listed, fields)
+        sku, name, price, href = _values("prod_list_sku", "prod_list_name", "prod_list_price", "prod_dom_url")
+        return records.withColumn("sort_key", sort_key(sku, F.lit(""), name, price, href))
 
     def rejects(self) -> DataFrame:
         """The cards and product pages that lack a required element, with the ``problem``. Pages have no ``pos``."""
@@ -102,7 +98,7 @@ class CrawlB:
         joined = self._cards.join(first_per_key(products, PRODUCT, ["page_capture_id"]), PRODUCT)
         listed = F.concat(fields_of(*layout_b.CARD_COLUMNS), layout_b.small_print(), fields_of("list_instock"))
         fields = with_free_names(F.concat(listed, "page_fields")).alias("fields")
-        keys = (first_value(F.col("fields"), name) for name in (ARTICLE_NUMBER, PRODUCT_CODE, "name", "price", "url"))
+        keys = _values(ARTICLE_NUMBER, PRODUCT_CODE, "name", "price", "url")
         return joined.select(*PRODUCT, "page_capture_id", fields).withColumn("sort_key", sort_key(*keys))
 
 
@@ -133,5 +129,9 @@ def _page_fields() -> Column:
     return F.concat(fields_of(url=F.col("address"), filename=F.col("filename")), "read_fields")
 
 
+def _values(*names: str) -> list[Column]:
+    return [first_value(F.col("fields"), name) for name in names]
+
+
 def _walked(pages: DataFrame, kind: str) -> DataFrame:
     return pages.where(F.col("kind") == kind).join(pagination_walk(pages), "capture_id", "left_semi")

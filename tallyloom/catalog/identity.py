@@ -42,15 +42,16 @@ def name_matches(records: DataFrame, threshold: Fraction = NAME_SIMILARITY) -> D
     """
     tokens = F.sort_array(words("product_name")).alias("tokens")
     named = stage(listings(records, "product_name").select("record_id", "shop", tokens).where(F.size("tokens") > 0))
-    in_shops = stage(named.groupBy("tokens", "shop").agg(F.min("record_id").alias("shop_name_id")))
-    names = stage(in_shops.groupBy("tokens").agg(F.min("shop_name_id").alias("set_id")))
+    shop_name = F.struct(F.min("record_id").alias("id"), "shop").alias("shop_name")
+    in_shops = stage_if_large(named.groupBy("tokens", "shop").agg(shop_name))
+    names = stage(in_shops.groupBy("tokens").agg(F.min("shop_name.id").alias("set_id")))
     same = names.selectExpr("set_id AS left_id", "set_id AS right_id", "1D AS similarity")
     shop_pairs = _member_pairs(
         same.union(similar_sets(names, threshold)),
-        join_lookup(in_shops, names, ["tokens"], "inner").select("set_id", "shop_name_id"),
+        join_lookup(in_shops, names, ["tokens"], "inner").select("set_id", "shop_name"),
     )
-    members = join_lookup(named, in_shops, ["tokens", "shop"], "inner").select("shop_name_id", "record_id")
-    return _member_pairs(shop_pairs, members)
+    members = join_lookup(named, in_shops, ["tokens", "shop"], "inner").select("shop_name", "record_id")
+    return _member_pairs(shop_pairs.where("left_id.shop <> right_id.shop"), members)
 
 
 def _member_pairs(group_pairs: DataFrame, members: DataFrame) -> DataFrame:

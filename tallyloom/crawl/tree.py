@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from html.entities import html5
 
 from tallyloom.functions.markup import ATTRIBUTES, COMMENT, END_OF_NAME, END_OF_PAGE, RAW_TEXT_TAGS
 
@@ -29,8 +30,12 @@ _TOKEN = re.compile(
     _FLAGS,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
-# In attribute values a name needs its semicolon, or ``?a=1&copy=2`` would turn into a copyright sign.
-_CLOSED_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)", re.ASCII)
+# In attribute values a name before ``=`` is no entity, or ``?a=1&copy=2`` would turn into a copyright sign.
+_ENTITY = re.compile(r"&(?:#[a-z0-9]+;?|([a-z0-9]++(?:;|(?!=))))", _FLAGS)
+
+
+def _decode_entity(entity: re.Match) -> str:
+    return html5.get(entity[1], entity[0]) if entity[1] else unescape(entity[0])
 
 
 class Element:
@@ -50,7 +55,7 @@ class Element:
             for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source):
                 value = double_quoted or single_quoted or bare
                 if "&" in value:
-                    value = _CLOSED_ENTITY.sub(lambda entity: unescape(entity[0]), value)
+                    value = _ENTITY.sub(_decode_entity, value)
                 self._attributes.setdefault(name.lower(), value)
         return self._attributes
 

@@ -270,3 +270,23 @@ SELECT first(rn ORDER BY n) AS first_rn, job_tag, data1, pass_no, first(date_sta
     bool_or(is_header) AS has_header, count(*) AS line_count, coalesce(sum(elapsed_time), 0)::BIGINT AS elapsed
 FROM cut GROUP BY job_tag, data1, pass_no
 """
+
+MONTHLY_ELAPSED_TIMES = """
+SELECT job_tag, date_trunc('month', date_stamp)::DATE AS month_start, list(elapsed_time) AS elapsed_times
+FROM trace_log WHERE job_tag IS NOT NULL AND elapsed_time IS NOT NULL GROUP BY ALL
+"""
+
+BASELINE_ACCURACIES = """
+WITH filled AS (FROM postings WHERE unit_debit IS NOT NULL),
+uses AS (
+    SELECT company_id, account_id, unit_debit AS unit, count(*) AS n,
+        sum(count(*)) OVER (PARTITION BY company_id, unit_debit) AS company_n
+    FROM filled WHERE op_date < DATE '2023-10-01' GROUP BY company_id, account_id, unit_debit
+),
+of_company AS (SELECT company_id, first(unit ORDER BY company_n DESC, unit) AS by_company FROM uses GROUP BY ALL),
+of_account AS (SELECT company_id, account_id, first(unit ORDER BY n DESC, unit) AS by_account FROM uses GROUP BY ALL)
+SELECT count(*) FILTER (by_company = unit_debit) / count(*) AS company_baseline,
+    count(*) FILTER (by_account = unit_debit) / count(*) AS account_baseline
+FROM filled LEFT JOIN of_company USING (company_id) LEFT JOIN of_account USING (company_id, account_id)
+WHERE op_date >= DATE '2023-10-01'
+"""

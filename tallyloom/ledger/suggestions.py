@@ -40,12 +40,15 @@ def train(ledger: Ledger, before: date, rule: Rule = Rule()) -> DataFrame:
 
 
 def score(postings: DataFrame, model: DataFrame, ledger: Ledger, rule: Rule = Rule()) -> DataFrame:
-    """Add ``suggested_unit`` and ``confidence`` from the surest scope, and each scope's own ``by_<scope>`` unit."""
+    """Add ``suggested_unit`` and ``confidence``, and the unit that each scope alone would give as ``by_<scope>``.
+
+    The surer of the account's and the match key's habit is taken, and the company's only if both are new.
+    """
     accounts = postings.select(*ACCOUNT).distinct().join(keyed_accounts(ledger, rule), "account_id", "left")
     for scope, keys in _SCOPES.items():
         habits = model.where(F.col("scope") == scope).select(*keys, F.struct("confidence", "unit_id").alias(scope))
         accounts = join_lookup(stage_if_large(accounts), habits, keys)
-    surest = F.greatest(*_SCOPES)
+    surest = F.coalesce(F.greatest("account", "key"), "company")
     suggestions = accounts.select(
         *ACCOUNT,
         surest["unit_id"].alias("suggested_unit"),

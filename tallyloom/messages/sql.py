@@ -12,6 +12,8 @@ _ROUTE = """CASE WHEN msg_error IS NULL THEN 'ok'
     WHEN msg_error.name IN ('_PARTITION_EOF', 'UNKNOWN_TOPIC_OR_PART') THEN 'transient' ELSE 'fatal' END"""
 _BAD_KEY = "(msg_key IS NOT NULL AND try(decode(msg_key)) IS NULL)"
 _BAD_VALUE = "(msg_value IS NOT NULL AND try(decode(msg_value)) IS NULL)"
+_KEYED = "topic_messages WHERE msg_error IS NULL AND topic IS NOT NULL AND msg_key IS NOT NULL"
+_RECEIVE_DATE = "make_timestamp(epoch_us(received_at))::DATE AS receive_date"
 
 DELIVERY_CHECK = f"""
 WITH {_RECORDS},
@@ -160,3 +162,18 @@ SELECT topic, msg_partition, stop AS poll_id, max(s.msg_offset) FILTER (s.poll_i
     count(DISTINCT s.msg_offset) FILTER (good AND s.poll_id > stop) AS waiting, count(why) AS blocking_rows
 FROM stopped s WHERE stop IS NOT NULL GROUP BY topic, msg_partition, stop
 """
+
+# The exact figures that the sketches estimate.
+
+DISTINCT_KEYS = f"""
+SELECT topic, {_RECEIVE_DATE}, count(*) AS row_count, count(DISTINCT msg_key) AS distinct_keys
+FROM {_KEYED} GROUP BY topic, ROLLUP (receive_date)
+"""
+
+DAILY_LAGS = f"""
+WITH {_RECORDS}
+SELECT topic, {_RECEIVE_DATE}, list(epoch_us(received_at) - epoch_us(msg_time)) AS lags
+FROM records WHERE msg_time IS NOT NULL GROUP BY ALL
+"""
+
+ROWS_PER_KEY = f"SELECT topic, lower(hex(msg_key)) AS key_hex, count(*) AS row_count FROM {_KEYED} GROUP BY ALL"

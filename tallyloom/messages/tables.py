@@ -36,7 +36,8 @@ class CompactedRecords:
 
     def load(self, polls: DataFrame, load_id: str) -> None:
         deliveries = messages_with(polls, *RECORD)
-        new = deliveries.dropDuplicates(_DELIVERY).join(self._receipts.read(), _DELIVERY, "left_anti")
+        merged_before = self._receipts.read(only=deliveries.select(*_DELIVERY).distinct())
+        new = deliveries.dropDuplicates(_DELIVERY).join(merged_before, _DELIVERY, "left_anti")
         # Receipts go last: a load that is cut off between the two writes is then completed by its replay.
         self._records.upsert(new.withColumn("deliveries", F.lit(1)), load_id)
         self._receipts.upsert(deliveries, load_id)

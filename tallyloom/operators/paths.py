@@ -2,6 +2,7 @@
 
 import heapq
 from collections import defaultdict
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,7 +35,7 @@ def fewest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
         return reached.where("fresh").join(homes, ["graph", "node"]).where(F.col("block") != F.col("via"))
 
     best = starts.selectExpr("graph", "origin", "node", "0 AS hops", "-1L AS via", "true AS fresh")
-    entries, active = handed_on(best), blocks
+    entries, active, finished = handed_on(best), blocks, []
     while True:
         # Renaming gives the two sides of the cogroup separate columns, though both derive from ``blocks``.
         sides = entries.groupBy("graph", "block").cogroup(active.toDF(*active.columns).groupBy("graph", "block"))
@@ -43,8 +44,12 @@ def fewest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
         best = stage(first_per_key(known.unionByName(found), ["graph", "origin", "node"], ["hops", "fresh", "via"]))
         entries = stage(handed_on(best))
         if entries.isEmpty():
-            return best.select("graph", "origin", "node", "hops")
-        active = blocks.join(entries.select("graph", "block").distinct(), ["graph", "block"], "left_semi")
+            return reduce(DataFrame.unionByName, finished, best).select("graph", "origin", "node", "hops")
+        # Only a graph that crosses the edge of a block can go on, which leaves at most two rows per block.
+        unfinished = F.broadcast(entries.select("graph", "block").distinct())
+        finished.append(best.join(unfinished, "graph", "left_anti"))
+        best = best.join(unfinished, "graph", "left_semi")
+        active = blocks.join(unfinished, ["graph", "block"], "left_semi")
 
 
 def _search_block(key: tuple[pa.Scalar, ...], entries: pa.Table, edges: pa.Table) -> pa.Table:

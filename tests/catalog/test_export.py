@@ -1,4 +1,5 @@
 import json
+from collections import defaultdict
 from datetime import date
 
 import pandas as pd
@@ -10,7 +11,7 @@ from tallyloom.sources.record_files import read_csv_cells
 from tallyloom.sources.tables import read_table
 from tests.catalog import brute_force
 from tests.crawl.brute_force import by_run, load_captures
-from tests.support import assert_same_rows, database, rows_of
+from tests.support import assert_same_rows, rows_of, sql_rows
 
 DAY = date(2023, 3, 5)
 
@@ -37,7 +38,8 @@ def test_layout_a_files(spark, odd_crawl, tmp_path):
     assert records_in(export, "unsorted.json", "run-a") == collected
     list_only = [dict(record) for record in records_in(export, "list-only.json", "run-a")]
     # An attribute named like a card's field takes its place only in the enriched record.
-    assert list_only == [dict(record[:11]) | {"list_title": "Paint"} for record in collected]
+    cards = [card for page in run[2:5] for card in brute_force.cards_a(page) if None not in card.values()]
+    assert list_only == cards != [dict(record[:11]) for record in collected]
     assert_tables(export, "run-a", brute_force.sorted_a(run))
     rejects = spark.read.parquet(f"{export}/rejects.parquet").where("run_id = 'run-a'")
     assert rows_of(rejects, "capture_id", "pos", "problem") == [
@@ -62,7 +64,9 @@ def test_layout_b_files_survive_a_later_export(spark, odd_crawl, tmp_path):
 
 def test_stored_records_come_back_from_csv(spark, odd_records):
     stored = {row["record_id"]: row for row in pq.read_table(f"{odd_records}/product_records.parquet").to_pylist()}
-    order = f"SELECT shop, list(record_id ORDER BY run_at, layout, row_index) FROM ({sql.EXPORT_ORDER}) GROUP BY shop"
+    by_shop = defaultdict(list)
+    for record_id, shop, *_ in sorted(sql_rows(sql.EXPORT_ORDER, odd_records), key=lambda row: row[1:]):
+        by_shop[shop].append(stored[record_id])
 
     def fields(row):
         trail = " > ".join(crumb for crumb in row["breadcrumbs"] or [] if crumb is not None)
@@ -74,9 +78,5 @@ def test_stored_records_come_back_from_csv(spark, odd_records):
         attributes = [(one["attr_key"] or "", one["attr_value"]) if one else ("", None) for one in row["attrs"] or []]
         return brute_force.with_free_names(fixed + attributes)
 
-    expected = [
-        cell
-        for shop, ids in database(odd_records).execute(order).fetchall()
-        for cell in brute_force.cells(shop, [fields(stored[record_id]) for record_id in ids])
-    ]
+    expected = [cell for shop, rows in by_shop.items() for cell in brute_force.cells(shop, list(map(fields, rows)))]
     assert_same_rows(queries.catalog_csv_export(spark, odd_records), expected)

@@ -15,7 +15,7 @@ from tallyloom.catalog.records import LISTING, listings
 from tallyloom.catalog.sql import MONTHLY_PRICES
 from tallyloom.sources.tables import read_table
 from tests.crawl.odd_pages import capture, numbered, product_a, product_b
-from tests.support import assert_quantiles, assert_same_rows, at, database, frame, rows_of
+from tests.support import assert_quantiles, assert_same_rows, at, frame, rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +64,24 @@ def test_held_out_prices_beat_the_mean_of_their_category(spark, records, tmp_pat
     assert 0 < predict_prices(undescribed, PipelineModel.load(f"{tmp_path}/model")).first().predicted_price < inf
 
 
+def test_both_models_learn_a_known_rule_from_odd_rows(spark, tmp_path):
+    kinds = [("Лак", "Краски", 100), ("Пила", "Инструмент", 900), ("Шланг", "Сад", 30)]
+
+    def record(i):
+        (noun, title, price), (line, factor) = kinds[i % 3], [("мини", 1), ("ЛЮКС", 4)][i // 3 % 2]
+        described = {"product_name": f"{noun}, {line} N{i}", "attrs": [None, (None, None), ("", "")] if i % 2 else None}
+        if i % 7 == 0:
+            described = {"attrs": [("Вид", noun), ("Линейка", line)] * 2, "breadcrumbs": [None]}
+        labels = {"list_title": title, "price": f" {price * factor},0"} if i % 11 else {"price": "NaN"}
+        return {"record_id": i, "shop": "s", "url": f"/я/{i}", "run_at": at("2023-01-01"), **described, **labels}
+
+    records = frame(spark, "product_records", map(record, range(400)))
+    _, test = by_subset(learn_categories(records, f"{tmp_path}/categories"), "list_title")
+    assert len(test) >= 50 and all(row.predicted_title == row.list_title for row in test)
+    _, test = by_subset(learn_prices(records, f"{tmp_path}/prices"), "price_value")
+    assert mean(abs(log(row.predicted_price / row.price_value)) for row in test) < 0.1
+
+
 def test_nothing_is_predicted_without_training_rows(spark, tmp_path):
     unlabelled = frame(
         spark, "product_records", [{"record_id": 1, "shop": "s", "url": "/a", "run_at": at("2023-01-01")}]
@@ -129,7 +147,7 @@ def test_selectors_are_found_for_a_renamed_element_and_a_moved_attribute(spark):
 @pytest.mark.parametrize("folder", ["data_dir", "odd_records"])
 def test_price_quantiles(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    groups = {row[:2]: row[2] for row in database(folder).execute(MONTHLY_PRICES).fetchall()}
+    groups = {row[:2]: row[2] for row in sql_rows(MONTHLY_PRICES, folder)}
     result = catalog_price_quantiles(spark, folder)
     assert_quantiles(result, groups)
     assert {row[:2]: row.offer_count for row in result.collect()} == {

@@ -75,9 +75,9 @@ def product_b(price: str = "12.5", article: str = " A1", trail: tuple[str, ...]
 
 
 def odd_captures() -> list[dict]:
-    specs = "".join(
-        f"<div><dt>{name}</dt><dd>{i}</dd></div>" for i, name in enumerate(["a", "a", "name", "list_title", ""])
-    )
+    names = ["a", "a", "name", "list_title", "", "prod_list_sku"]
+    specs = "".join(f"<div><dt>{name}</dt><dd>{i}</dd></div>" for i, name in enumerate(names))
+    nested_specs = f"<dl>{specs}</dl>".replace("5", "8")
     first_cards = [("/p/1", "9", _REGULAR.format("12,5")), ("/p/2", "10", _DISCOUNTED), (None, "3", _REGULAR.format(1))]
     later_cards = [("/p/1", "9", _REGULAR.format(price)) for price in ("NaN", "2", "12.5")]
     broken_cards = [("/p/3", "4", _REGULAR.format(1)), ("../p/4", "5", _REGULAR.format(1)), ("/p/5", "6", "")]
@@ -92,7 +92,7 @@ def odd_captures() -> list[dict]:
         capture("list_a", "/orphan/", list_a(*first_cards, next_page="/never/")),
         capture("product_a", "/p/1", product_a(specs="<div><dt>alone</dt></div>")),
         capture("product_a", "/p/1", product_a(specs=specs), attempt=2, status=None, final_url=f"{HOST}/p/1-1"),
-        capture("product_a", "/p/2", product_a(_MARKDOWN.format(_OFFER), f"<dl>{specs}</dl>", sku="")),
+        capture("product_a", "/p/2", product_a(_MARKDOWN.format(_OFFER), nested_specs, sku="")),
         capture("product_a", "/p/3", '<div data-qa="out-of-stock-lable">', attempt=15),
         capture("product_a", "/p/3", product_a(), attempt=16),
         capture("product_a", "/p/4", product_a(prices=_VIEW.format(""))),

@@ -40,6 +40,7 @@ def test_nesting_and_text(html, texts):
         ("<a href>", ""),
         ('<a title="href=x>" href="1"href="2">', "1"),
         ('<a href="?a=1&copy=2&amp;b=&#51;">', "?a=1&copy=2&b=3"),
+        ('<a href="&amp &notit;">', "& &notit;"),
         ('<a href="never closed>', None),
     ],
 )

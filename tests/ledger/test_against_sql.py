@@ -1,7 +1,7 @@
 import pytest
 
 from tallyloom.ledger import queries, sql
-from tests.support import assert_matches_sql, assert_quantiles, database, each_query, run_together
+from tests.support import assert_matches_sql, assert_quantiles, each_query, run_together, sql_rows
 
 STATEMENTS = {
     queries.ledger_scan: sql.TABLE_EXTENTS,
@@ -53,9 +53,7 @@ def test_on_odd_rows_with_the_plans_for_large_tables(on_odd_rows, odd_ledger, qu
 
 
 def test_elapsed_quantiles(spark, data_dir):
-    statement = """SELECT job_tag, date_trunc('month', date_stamp)::DATE, list(elapsed_time) FROM trace_log
-        WHERE job_tag IS NOT NULL AND elapsed_time IS NOT NULL GROUP BY ALL"""
-    groups = {row[:2]: row[2] for row in database(data_dir).execute(statement).fetchall()}
+    groups = {row[:2]: row[2] for row in sql_rows(sql.MONTHLY_ELAPSED_TIMES, data_dir)}
     result = queries.trace_elapsed_quantiles(spark, data_dir)
     assert_quantiles(result, groups)
     assert {row[:2]: row[2:4] for row in result.collect()} == {key: (len(v), sum(v)) for key, v in groups.items()}

@@ -3,24 +3,17 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.ledger.sql import UNMATCHED_POSTINGS
+from tallyloom.ledger.sql import BASELINE_ACCURACIES, UNMATCHED_POSTINGS
 from tallyloom.ledger.suggestions import HOLDOUT_FROM, score, suggest_units
 from tallyloom.ledger.tables import Ledger
 from tests.ledger.conftest import posting
-from tests.support import assert_matches_sql, database, frame, rows_of
+from tests.support import assert_matches_sql, frame, rows_of, sql_rows
 
 
 def test_held_out_accuracy_beats_both_baselines(spark, data_dir, tmp_path):
     ledger = Ledger.read(spark, data_dir)
     suggested = suggest_units(ledger, str(tmp_path))
-    statement = """
-        WITH filled AS (FROM postings WHERE unit_debit IS NOT NULL),
-        uses AS (SELECT {0}, unit_debit AS unit, count(*) AS n FROM filled WHERE op_date < '2023-10-01' GROUP BY ALL),
-        habits AS (SELECT {0}, first(unit ORDER BY n DESC, unit) AS unit FROM uses GROUP BY ALL)
-        SELECT avg((unit IS NOT DISTINCT FROM unit_debit)::INT) FROM filled LEFT JOIN habits USING ({0})
-        WHERE op_date >= '2023-10-01'"""
-    scopes = ("company_id", "company_id, account_id")
-    baselines = [database(data_dir).execute(statement.format(scope)).fetchall()[0][0] for scope in scopes]
+    [baselines] = sql_rows(BASELINE_ACCURACIES, data_dir)
     tested = suggested.where("subset = 'test'").join(ledger.postings, "posting_id").collect()
     accuracy = sum(row.suggested_unit == row.unit_debit for row in tested) / len(tested)
     assert accuracy >= max(baselines)

@@ -3,12 +3,9 @@ from datetime import date
 
 import pytest
 
-from tallyloom.messages import queries
+from tallyloom.messages import queries, sql
 from tallyloom.messages.statistics import daily_key_sketches, distinct_keys, heavy_keys
-from tests.support import assert_quantiles, at, database, frame, rows_of
-
-KEYED = "topic_messages WHERE msg_error IS NULL AND topic IS NOT NULL AND msg_key IS NOT NULL"
-DAY = "make_timestamp(epoch_us(received_at))::DATE"
+from tests.support import assert_quantiles, at, frame, rows_of, sql_rows
 
 
 @pytest.fixture(params=["data_dir", "odd_messages"])
@@ -17,8 +14,7 @@ def folder(request):
 
 
 def test_distinct_keys_are_within_five_percent(spark, folder):
-    statement = f"SELECT topic, {DAY} AS d, count(*), count(DISTINCT msg_key) FROM {KEYED} GROUP BY topic, ROLLUP (d)"
-    exact = {row[:3]: row[3] for row in database(folder).execute(statement).fetchall()}
+    exact = {row[:3]: row[3] for row in sql_rows(sql.DISTINCT_KEYS, folder)}
     estimates = {row[:3]: row[3] for row in queries.message_distinct_keys(spark, folder).collect()}
     assert estimates == pytest.approx(exact, 0.05)
 
@@ -31,12 +27,7 @@ def test_sketches_answer_for_any_range_of_days(spark):
 
 
 def test_lag_quantiles(spark, folder):
-    statement = f"""
-        SELECT topic, {DAY}, list(epoch_us(received_at) - epoch_us(msg_time)) FROM (
-            FROM topic_messages WHERE msg_error IS NULL AND topic IS NOT NULL AND msg_partition + msg_offset IS NOT NULL
-            QUALIFY row_number() OVER (PARTITION BY topic, msg_partition, msg_offset ORDER BY poll_id) = 1
-        ) WHERE msg_time IS NOT NULL GROUP BY ALL"""
-    groups = {row[:2]: row[2] for row in database(folder).execute(statement).fetchall()}
+    groups = {row[:2]: row[2] for row in sql_rows(sql.DAILY_LAGS, folder)}
     result = queries.message_lag_quantiles(spark, folder)
     assert_quantiles(result, groups)
     assert {row[:2]: row[2:4] for row in result.collect()} == {key: (len(v), max(v)) for key, v in groups.items()}
@@ -54,9 +45,8 @@ def assert_heavy_keys(result, counts):
 
 
 def test_heavy_keys(spark, folder):
-    statement = f"SELECT topic, lower(hex(msg_key)), count(*) FROM {KEYED} GROUP BY ALL"
-    counts = database(folder).execute(statement).fetchall()
-    assert_heavy_keys(queries.message_heavy_keys(spark, folder), {row[:2]: row[2] for row in counts})
+    counts = {row[:2]: row[2] for row in sql_rows(sql.ROWS_PER_KEY, folder)}
+    assert_heavy_keys(queries.message_heavy_keys(spark, folder), counts)
 
 
 def test_heavy_keys_at_the_limits_among_far_more_keys_than_the_sketch_holds(spark):

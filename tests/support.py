@@ -67,6 +67,10 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(statement: str, folder: str) -> list[tuple]:
+    return database(folder).execute(statement).fetchall()
+
+
 def assert_same_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     found, wanted = (Counter(tuple(map(_plain, row)) for row in rows) for rows in (result.collect(), expected))
     extra, missing = list((found - wanted).elements()), list((wanted - found).elements())
