@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyloom.catalog import layout_a, layout_b
 from tallyloom.catalog.layout_b import PRODUCT
 from tallyloom.catalog.records import ARTICLE_NUMBER, PRODUCT_CODE, sort_key
-from tallyloom.crawl.extraction import extract
 from tallyloom.crawl.file_names import file_names
 from tallyloom.crawl.navigation import crawled_pages, pagination_walk
 from tallyloom.crawl.triage import is_accepted
@@ -52,7 +51,7 @@ class CrawlA:
 
     def rejects(self) -> DataFrame:
         """The cards and product pages that lack a required element, with the ``problem``. Pages have no ``pos``."""
-        columns = ["run_id", "url", "capture_id", "problem"]
+        columns = ["run_id", "capture_id", "problem"]
         both = self._cards.select(*columns, "pos").union(self._products.select(*columns, F.lit(None)))
         return both.where(F.col("problem").isNotNull())
 
@@ -109,8 +108,7 @@ def archive_names(captures: DataFrame) -> DataFrame:
 
 def all_cards(captures: DataFrame) -> DataFrame:
     """The cards of both layouts in one table, repeats kept. A column that a layout lacks is null."""
-    a = layout_a.cards(extract(captures, {"list_a": layout_a.CARDS}))
-    b = layout_b.cards(extract(captures, {"list_b": layout_b.CARDS}))
+    a, b = layout_a.all_cards(captures), layout_b.all_cards(captures)
     a = a.select(F.lit("A").alias("layout"), "run_id", "capture_id", "pos", *layout_a.CARD_COLUMNS)
     return a.unionByName(b.drop("labelled", "positional").withColumn("layout", F.lit("B")), allowMissingColumns=True)
 

@@ -35,7 +35,7 @@ def watched_values(captures: DataFrame) -> DataFrame:
     watched = F.when(F.col("kind") == "product_a", fields_of(**{name: a[name] for name in WATCHED_A})).otherwise(
         fields_of(**{name: b[name] for name in WATCHED_B})
     )
-    pages = extract(captures, layouts, with_state=True).where(is_usable())
+    pages = extract(captures, layouts, "shop", "run_id", "url", "captured_at", "state").where(is_usable())
     values = pages.select(
         "shop", "run_id", "kind", "url", "capture_id", "captured_at", F.inline(watched).alias("field_name", "value")
     )

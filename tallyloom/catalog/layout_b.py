@@ -106,18 +106,18 @@ DESCRIPTION_NAME = "Описание текст"
 
 def list_cards(captures: DataFrame) -> DataFrame:
     """The product cards of every list page."""
-    return _all_cards(captures).select("capture_id", "pos", "product_url", *CARD_COLUMNS, "list_instock")
+    return all_cards(captures).select("capture_id", "pos", "product_url", *CARD_COLUMNS, "list_instock")
 
 
 def card_attributes(captures: DataFrame, attributes: Column) -> DataFrame:
     """One row per field of ``attributes``, such as ``small_print()``, of every card."""
-    found = _all_cards(captures).withColumnRenamed("pos", "card_pos")
+    found = all_cards(captures).withColumnRenamed("pos", "card_pos")
     return _attribute_rows(found, ["capture_id", "card_pos"], attributes)
 
 
 def distinct_cards(captures: DataFrame) -> DataFrame:
     """The first card of each product of each run, and how often the run lists that product."""
-    return first_cards(_all_cards(captures).select("run_id", "capture_id", "pos", "product_url", "list_name"))
+    return first_cards(all_cards(captures).select("run_id", "capture_id", "pos", "product_url", "list_name"))
 
 
 def product_details(captures: DataFrame) -> DataFrame:
@@ -132,6 +132,10 @@ def product_attributes(captures: DataFrame, attributes: Column) -> DataFrame:
     return _attribute_rows(pages, ["capture_id"], attributes)
 
 
+def all_cards(captures: DataFrame) -> DataFrame:
+    return cards(extract(captures, {"list_b": CARDS}, "run_id"))
+
+
 def cards(pages: DataFrame) -> DataFrame:
     """One row per card of the list pages extracted with ``CARDS``."""
     rows = pages.select("*", F.posexplode("page.cards_b").alias("index", "card"))
@@ -212,10 +216,6 @@ def technical_attributes() -> Column:
     return F.col("page.technical")
 
 
-def _all_cards(captures: DataFrame) -> DataFrame:
-    return cards(extract(captures, {"list_b": CARDS}))
-
-
 def _attribute_rows(rows: DataFrame, keys: list[str], attributes: Column) -> DataFrame:
     exploded = rows.select(*keys, F.posexplode(attributes).alias("index", "attribute"))
     return exploded.selectExpr(*keys, "index + 1 AS pos", "attribute.name AS attr_key", "attribute.value AS attr_value")

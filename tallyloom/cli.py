@@ -13,7 +13,7 @@ from tallyloom.catalog.tables import CurrentCatalog, EnrichedCards, PriceHistory
 from tallyloom.crawl.archive import PageArchive, import_page_tree
 from tallyloom.crawl.fetch import HttpTransport, fetch_outstanding
 from tallyloom.crawl.monitoring import HEALTH_KEYS, PAGES_PER_MINUTE, crawl_health
-from tallyloom.ledger.backfill import apply_changes, backfill, undo_changes
+from tallyloom.ledger.backfill import apply_changes, run_backfill, undo_changes
 from tallyloom.ledger.matching import Rule
 from tallyloom.ledger.store import PostingStore, backfill_store
 from tallyloom.ledger.stream import ArrivingPostings
@@ -125,11 +125,8 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
 )
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fill missing balance units, write the new postings table and log the run."""
-    if args.jdbc_url:
-        ledger = Ledger.read_database(spark, args.jdbc_url, {})
-    else:
-        ledger = Ledger.read(spark, args.tables, check=True)
-    return backfill(ledger.for_companies(args.companies), args.output, Rule(args.cutoff), args.audit_table).counts
+    source = args.tables or args.jdbc_url
+    return run_backfill(spark, source, args.output, args.cutoff, args.companies, args.audit_table).counts
 
 
 @_command(

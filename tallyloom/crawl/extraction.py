@@ -16,12 +16,13 @@ from tallyloom.plans.sizing import spread
 ANY_KIND = "*"
 
 
-def extract(captures: DataFrame, layouts: Mapping[str, Fields], with_state: bool = False) -> DataFrame:
+def extract(captures: DataFrame, layouts: Mapping[str, Fields], *kept: str) -> DataFrame:
     """Read each capture of a kind named in ``layouts`` with that kind's fields.
 
-    ``html`` is replaced by the struct ``page``, in which the fields of other kinds are null. Also adds
-    ``address``, the page's address after redirects, and on request its triage ``state``. Each page is parsed
-    once, where it is scanned, so no later shuffle carries HTML. Null HTML is an empty page.
+    Returns ``capture_id``, ``kind``, ``address`` (after redirects), the ``kept`` columns, of which the triage
+    ``state`` may be one, and the struct ``page``, in which the fields of other kinds are null. Spark cannot
+    prune columns through this pass, hence ``kept``. Each page is parsed once, where it is scanned, so no
+    later shuffle carries HTML. Null HTML is an empty page.
     """
     fields = {name: field for layout in layouts.values() for name, field in layout.items()}
     unused = {name: Field(field.kind, lambda page, element: None) for name, field in fields.items()}
@@ -38,7 +39,6 @@ def extract(captures: DataFrame, layouts: Mapping[str, Fields], with_state: bool
             yield batch.drop_columns("html").append_column("page", pa.array(values, arrow_type))
 
     pages = captures if ANY_KIND in layouts else captures.where(F.col("kind").isin(*layouts))
-    pages = spread(pages).withColumn("address", F.coalesce("final_url", "url"))
-    if with_state:
-        pages = pages.withColumn("state", page_state())
+    derived = {"address": F.coalesce("final_url", "url"), **({"state": page_state()} if "state" in kept else {})}
+    pages = spread(pages).withColumns(derived).select("capture_id", "kind", "address", *kept, "html")
     return pages.mapInArrow(read_pages, StructType([*pages.drop("html").schema]).add("page", page_type))

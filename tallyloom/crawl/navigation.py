@@ -26,7 +26,7 @@ def crawled_pages(captures: DataFrame, layouts: Mapping[str, Fields] | None = No
     """Extract the navigation fields and any further ``layouts`` in one pass."""
     layouts = layouts or {}
     combined = {kind: {**NAVIGATION.get(kind, {}), **layouts.get(kind, {})} for kind in {**NAVIGATION, **layouts}}
-    return extract(captures, combined, with_state=True)
+    return extract(captures, combined, "run_id", "url", "attempt", "state", "is_start", "categories", "page_limit")
 
 
 def category_links(pages: DataFrame) -> DataFrame:

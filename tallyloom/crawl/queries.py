@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyloom.crawl import links, monitoring, navigation
 from tallyloom.crawl.archive import PageArchive
-from tallyloom.crawl.extraction import extract
 from tallyloom.crawl.file_names import file_names, page_paths
 from tallyloom.crawl.triage import best_attempts, triage
 from tallyloom.functions.text import sha256
@@ -44,8 +43,8 @@ def page_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_links(spark: SparkSession, folder: str) -> DataFrame:
     """The link on each run's start page that opens each wanted category."""
-    pages = extract(_captures(spark, folder), {"start_a": links.LINKS}, with_state=True)
-    return navigation.category_links(pages).drop("page_limit")
+    start_pages = _captures(spark, folder).where(F.col("kind") == "start_a")
+    return navigation.category_links(navigation.crawled_pages(start_pages)).drop("page_limit")
 
 
 def pagination_walk(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import defaultdict
 from html import unescape
 from html.entities import html5
 
-from tallyloom.functions.markup import ATTRIBUTES, COMMENT, END_OF_NAME, END_OF_PAGE, RAW_TEXT_TAGS
+from tallyloom.functions.markup import ATTRIBUTES, COMMENT, END_OF_NAME, RAW_TEXT_TAGS
 
 # From the HTML standard: elements without content, and the open elements that a start tag closes.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -23,12 +23,12 @@ _CLOSES = {
 }
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
-_TOKEN = re.compile(
-    r"((?:[^<]++|<(?![a-z/!?]))*+)"
-    rf"(?:<({RAW_TEXT_TAGS}){END_OF_NAME}({ATTRIBUTES})>(.*?)(?=</\2{END_OF_NAME}|{END_OF_PAGE})"
-    rf"|<(/?)([a-z][^\s/>]*+)({ATTRIBUTES})>|{COMMENT}|<.*|{END_OF_PAGE})",
-    _FLAGS,
-)
+_TEXT = r"([^<]*+(?:<(?![a-z/!?])[^<]*+)*+)"
+_END_TAG = rf"</([a-z][^\s/>]*+)(?:>|{ATTRIBUTES}>)"
+_RAW_TEXT = rf"<(?P<raw>{RAW_TEXT_TAGS}){END_OF_NAME}({ATTRIBUTES})>((?:[^<]++|<(?!/(?P=raw){END_OF_NAME}))*+)"
+_START_TAG = rf"<([a-z][^\s/>]*+)(?:>|({ATTRIBUTES})>)"
+_CUT_OFF = r"<.*|\Z"
+_TOKEN = re.compile(f"{_TEXT}(?:{_END_TAG}|{_RAW_TEXT}|{_START_TAG}|{COMMENT}|{_CUT_OFF})", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 # In attribute values a name before ``=`` is no entity, or ``?a=1&copy=2`` would turn into a copyright sign.
 _ENTITY = re.compile(r"&(?:#[a-z0-9]+;?|([a-z0-9]++(?:;|(?!=))))", _FLAGS)
@@ -75,16 +75,15 @@ class Page:
             open_count[element.tag] -= 1
             return element.parent
 
-        for text, raw_tag, raw_attributes, raw_text, is_end, tag, attributes in _TOKEN.findall(html):
+        for text, ended, raw_tag, raw_attributes, raw_text, tag, attributes in _TOKEN.findall(html):
             if text:
                 texts.append((unescape(text), current))
-            tag = (tag or raw_tag).lower()
-            if is_end:
-                if open_count[tag]:
-                    while current.tag != tag:
+            if ended:
+                if open_count[ended := ended.lower()]:
+                    while current.tag != ended:
                         current = close(current)
                     current = close(current)
-            elif tag:
+            elif tag := (tag or raw_tag).lower():
                 while current.tag in _CLOSES.get(tag, ()):
                     current = close(current)
                 element = Element(tag, attributes or raw_attributes, current, len(elements), len(texts))

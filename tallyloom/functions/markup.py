@@ -5,10 +5,9 @@ from pyspark.sql import Column
 # Elements whose content is text up to their end tag, whatever it looks like.
 RAW_TEXT_TAGS = "script|style|title|textarea"
 
-END_OF_PAGE = r"(?!.)"
 END_OF_NAME = r"(?=[\s/>])"
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
-COMMENT = rf"<!--(?:-?>|.*?(?:--!?>|{END_OF_PAGE}))|<(?:[!?]|/(?![a-z]))[^>]*+>?"
+COMMENT = r"<!--(?:-?>|.*?(?:--!?>|(?!.)))|<(?:[!?]|/(?![a-z]))[^>]*+>?"
 
 _ONE_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))?+"""
 _RAW_TEXT = rf"<({RAW_TEXT_TAGS}){END_OF_NAME}{ATTRIBUTES}>(?:[^<]++|<(?!/\1{END_OF_NAME}))*+"

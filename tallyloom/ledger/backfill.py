@@ -1,8 +1,10 @@
 """The backfill as a batch job, and as a change set that can be reviewed, applied and undone."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.ledger.audit import append_audit, audit_lines, company_counts
@@ -22,6 +24,25 @@ class Backfill:
     counts: DataFrame
 
 
+def run_backfill(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    cutoff: date = Rule.cutoff,
+    companies: Sequence[int] | None = None,
+    audit_table: str | None = None,
+) -> Backfill:
+    """``backfill`` the ledger at ``source``, a folder or a JDBC address, for the given companies or for all.
+
+    Fails before anything is written if a table lacks a column or holds it in another type.
+    """
+    if source.startswith("jdbc:"):
+        ledger = Ledger.read_database(spark, source, {})
+    else:
+        ledger = Ledger.read(spark, source, check=True)
+    return backfill(ledger.for_companies(companies), output, Rule(cutoff), audit_table)
+
+
 def backfill(ledger: Ledger, output: str, rule: Rule = Rule(), audit_table: str | None = None) -> Backfill:
     """Write the filled ledger as the new table ``<output>/postings.parquet`` and log what was done.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.ledger import audit, master_data, matching, reports, trace
-from tallyloom.ledger.backfill import backfill, change_set
+from tallyloom.ledger.backfill import change_set, run_backfill
 from tallyloom.ledger.checks import input_findings
 from tallyloom.ledger.store import PostingStore, backfill_store
 from tallyloom.ledger.stream import ArrivingPostings
@@ -61,7 +61,7 @@ def ledger_resolve_unit(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Fill the missing units, log the run and return the new postings table."""
-    return backfill(Ledger.read(spark, folder, check=True), scratch_path(spark, "ledger")).postings
+    return run_backfill(spark, folder, scratch_path(spark, "ledger")).postings
 
 
 def ledger_backfill_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.plans.staging import stage
 from tallyloom.sources.tables import check_tables, read_database_table, read_table
 
 TABLES = ("postings", "companies", "accounts", "balance_units", "prop_values", "doc_props", "operations")
@@ -43,8 +44,10 @@ class Ledger:
 
     @classmethod
     def read_database(cls, spark: SparkSession, url: str, options: Mapping[str, str]) -> Ledger:
-        """Tables or views of the same names and columns in a JDBC database."""
-        return cls(lambda name: read_database_table(spark, url, name, options))
+        """Tables or views of the same names and columns in a JDBC database. A missing one fails at once."""
+        tables = {name: read_database_table(spark, url, name, options) for name in TABLES}
+        # A job scans a table more than once. Copying it spares the database and gives every scan the same rows.
+        return cls(lambda name: stage(tables[name]))
 
     def with_tables(self, **tables: DataFrame) -> Ledger:
         """The same ledger with some of its tables replaced."""

@@ -14,7 +14,7 @@ from tallyloom.sources.merge_table import MergeTable
 
 REPLY_WITHIN = timedelta(hours=1)
 
-_TICKET = ["msg_partition", "msg_offset"]
+_POSITION = ["msg_partition", "msg_offset"]
 
 
 def match_replies(tickets: DataFrame, replies: DataFrame, within: timedelta = REPLY_WITHIN) -> DataFrame:
@@ -25,21 +25,20 @@ def match_replies(tickets: DataFrame, replies: DataFrame, within: timedelta = RE
     """
     opening, reply, closing = 0, 1, 2
     mark = F.col("mark")
-    marks = tickets.select("msg_key", "time", *_TICKET, F.explode(F.lit([opening, closing])).alias("mark"))
-    answers = replies.where(F.col("msg_key").isNotNull()).select("msg_key", "time", F.lit(reply).alias("mark"))
-    line = marks.unionByName(answers, allowMissingColumns=True)
+    marks = tickets.select("msg_key", "time", *_POSITION, F.explode(F.lit([opening, closing])).alias("mark"))
+    line = marks.union(replies.dropna(subset=["msg_key"]).select("msg_key", "time", *_POSITION, F.lit(reply)))
     moment = F.unix_micros("time") + F.when(mark == closing, micros(within)).otherwise(0)
-    line = running_sums(line, ["msg_key"], [moment, mark, *_TICKET], {"seen": (mark == reply).cast("long")})
+    line = running_sums(line, ["msg_key"], [moment, mark, *_POSITION], {"seen": (mark == reply).cast("long")})
     line = stage_if_large(line)
     spans = (
         line.where(mark != reply)
-        .groupBy(*_TICKET, "msg_key", F.col("time").alias("sent_at"))
+        .groupBy(*_POSITION, "msg_key", F.col("time").alias("sent_at"))
         .agg((F.max("seen") - F.min("seen")).alias("reply_count"), (F.min("seen") + 1).alias("reply_no"))
     )
     numbered = line.where(mark == reply).select("msg_key", F.col("seen").alias("reply_no"), "time")
     first_reply_at = F.when(F.col("reply_count") > 0, F.col("time")).alias("first_reply_at")
     matched = join_lookup(stage_if_large(spans), numbered, ["msg_key", "reply_no"])
-    return matched.select(*_TICKET, "sent_at", "reply_count", first_reply_at)
+    return matched.select(*_POSITION, "sent_at", "reply_count", first_reply_at)
 
 
 class TicketReplies:
@@ -57,7 +56,7 @@ class TicketReplies:
         matches = """msg_partition int, msg_offset bigint, sent_at timestamp, reply_count bigint,
             first_reply_at timestamp"""
         self._seen = MergeTable(spark, f"{path}/seen", seen, RECORD, first_deliveries)
-        self._matches = MergeTable(spark, f"{path}/tickets", matches, _TICKET)
+        self._matches = MergeTable(spark, f"{path}/tickets", matches, _POSITION)
         self._ticket_topic, self._reply_topic, self._within = ticket_topic, reply_topic, within
 
     def load(self, polls: DataFrame, load_id: str) -> None:

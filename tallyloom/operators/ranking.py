@@ -77,8 +77,10 @@ def running_sums(rows: DataFrame, keys: Sequence[str], order: Order, sums: Mappi
 
 
 def _grouped_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    if not keys:
+        return sorted_slices(rows.withColumn("_group", F.lit(0)), order)
     # Joining on a struct of the keys lets a null key match itself.
-    return sorted_slices(rows, [*keys, *order]).withColumn("_group", F.struct(*keys) if keys else F.lit(0))
+    return sorted_slices(rows, [*keys, *order]).withColumn("_group", F.struct(*keys))
 
 
 def _sum_of_earlier_slices(subtotal: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tallyloom.plans.sizing import bytes_per_task
 from tallyloom.sources.folders import Folder
+from tallyloom.sources.tables import empty_table
 
 _MAX_CHANGE_PARTS = 200
 
@@ -18,7 +19,7 @@ class MergeTable:
     A load writes only its own rows, as a folder ``<number>.changes.<load id>``, and reading merges the
     folders. Once the changes outweigh the rest, the next load writes a ``full`` folder that replaces all
     earlier ones, so the cost of a load follows the size of the load rather than that of the table.
-    Nothing is ever overwritten or removed.
+    Nothing is ever overwritten or removed; the folders before the last full one are free to be cleared away.
 
     ``merge`` reduces rows to one per key and must give the same result however the rows are grouped into
     loads. Without it, each load holds a key once and the latest load wins.
@@ -59,9 +60,11 @@ class MergeTable:
         return self._merged(rows) if len(live) > 1 else rows.select(*self._schema.names)
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return empty_table(self._spark, self._schema).withColumn("_part", F.lit(0))
         rows = self._spark.read.schema(self._schema).parquet(*(f"{self._folder.path}/{part}" for part in parts))
         number = F.regexp_extract("_metadata.file_path", r"/(\d+)\.[^/]*/[^/]*$", 1).cast("long")
-        return rows.withColumn("_part", number).where(F.lit(bool(parts)))
+        return rows.withColumn("_part", number)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         if self._merge:

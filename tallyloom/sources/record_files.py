@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from tallyloom.functions.text import let, or_empty
 from tallyloom.plans.sizing import shuffle_tasks
 from tallyloom.sources.folders import Folder
+from tallyloom.sources.tables import empty_table
 
 ROWS_PER_FILE = 20_000
 
@@ -162,7 +163,7 @@ def _read_text(spark: SparkSession, path: str, name: str, group: str, whole_file
     schema, folder = f"value string, {group} string, part string", Folder(spark, path)
     written_without_records = folder.exists() and not any(entry.startswith("file=") for entry in folder.names())
     if written_without_records:
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).text(f"{path}/file={name}", wholetext=whole_files).fillna({group: ""})
 
 

@@ -1,11 +1,14 @@
 """The input tables, each read from ``<folder>/<name>.parquet`` or a database with a declared schema."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyloom.plans.branches import side_by_side
+
 ERROR_TYPE = (
     "struct<code: int, fatal: boolean, name: string, retriable: boolean, str: string, txn_requires_abort: boolean>"
 )
@@ -54,9 +57,10 @@ def check_tables(spark: SparkSession, folder: str, *names: str) -> None:
 
     Spark reads a missing column as nulls, so jobs call this before they write anything.
     """
+    tables = side_by_side(spark, *(partial(spark.read.parquet, f"{folder}/{name}.parquet") for name in names))
     problems = []
-    for name in names:
-        stored = dict(spark.read.parquet(f"{folder}/{name}.parquet").dtypes)
+    for name, table in zip(names, tables):
+        stored = dict(table.dtypes)
         for field in StructType.fromDDL(SCHEMAS[name]):
             wanted, found = field.dataType.simpleString(), stored.get(field.name, "missing")
             if found != wanted:
@@ -81,6 +85,12 @@ def read_database_table(spark: SparkSession, url: str, name: str, options: Mappi
     return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in fields))
 
 
+def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table, failing if ``path`` exists, and return it as stored."""
     rows.write.parquet(path)
