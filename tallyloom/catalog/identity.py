@@ -26,11 +26,7 @@ def product_groups(records: DataFrame) -> DataFrame:
     held = stage_if_large(records.select(*LISTING, F.explode(marks).alias("mark")).distinct())
     linked = groups_by_shared_key(join_lookup(held, ids, LISTING, "inner"), "listing_id", ["mark"])
     grouped = ids.join(linked, "listing_id", "left").withColumn("group_id", F.coalesce("group_id", "listing_id"))
-    grouped = stage_if_large(grouped)
-    sizes = grouped.groupBy("group_id").agg(
-        F.count("*").alias("group_listings"), F.count_distinct("shop").alias("group_shops")
-    )
-    return join_lookup(grouped, sizes, ["group_id"]).select(*LISTING, "group_id", "group_listings", "group_shops")
+    return _with_group_sizes(grouped)
 
 
 def name_matches(records: DataFrame, threshold: Fraction = NAME_SIMILARITY) -> DataFrame:
@@ -40,8 +36,7 @@ def name_matches(records: DataFrame, threshold: Fraction = NAME_SIMILARITY) -> D
     spelled out as pairs of shops first and as pairs of listings last, so the work follows the size of the
     result: listings of one shop are never paired.
     """
-    tokens = F.sort_array(words("product_name")).alias("tokens")
-    named = stage(listings(records, "product_name").select("record_id", "shop", tokens).where(F.size("tokens") > 0))
+    named = _named_listings(records)
     shop_name = F.struct(F.min("record_id").alias("id"), "shop").alias("shop_name")
     in_shops = stage_if_large(named.groupBy("tokens", "shop").agg(shop_name))
     names = stage(in_shops.groupBy("tokens").agg(F.min("shop_name.id").alias("set_id")))
@@ -54,6 +49,34 @@ def name_matches(records: DataFrame, threshold: Fraction = NAME_SIMILARITY) -> D
     return _member_pairs(shop_pairs.where("left_id.shop <> right_id.shop"), members)
 
 
+def name_groups(records: DataFrame, threshold: Fraction = NAME_SIMILARITY) -> DataFrame:
+    """Group the listings that have a name by chains of similar names, within and across shops.
+
+    Unlike ``name_matches`` this gives one row per listing, so it stays small where a name is very common.
+    """
+    named = _named_listings(records)
+    names = stage(named.groupBy("tokens").agg(F.min("record_id").alias("set_id")))
+    pair = F.array("large_id", "small_id")
+    links = stage(similar_sets(names, threshold).select(F.explode(pair).alias("set_id"), pair.alias("pair")))
+    grouped = names.join(groups_by_shared_key(links, "set_id", ["pair"]), "set_id", "left")
+    group_ids = grouped.select("tokens", F.coalesce("group_id", "set_id").alias("group_id"))
+    return _with_group_sizes(join_lookup(named, group_ids, ["tokens"], "inner"))
+
+
+def _with_group_sizes(grouped: DataFrame) -> DataFrame:
+    grouped = stage_if_large(grouped.select(*LISTING, "group_id"))
+    sizes = grouped.groupBy("group_id").agg(
+        F.count("*").alias("group_listings"), F.count_distinct("shop").alias("group_shops")
+    )
+    return join_lookup(grouped, sizes, ["group_id"]).select(*LISTING, "group_id", "group_listings", "group_shops")
+
+
+def _named_listings(records: DataFrame) -> DataFrame:
+    """The listings whose names have any words, with these as sorted ``tokens``."""
+    tokens = F.sort_array(words("product_name")).alias("tokens")
+    return stage(listings(records, "product_name").select(*LISTING, "record_id", tokens).where(F.size("tokens") > 0))
+
+
 def _member_pairs(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Turn pairs of groups into the pairs of their members, given as rows of a group's id and a member's."""
     members = stage(members)

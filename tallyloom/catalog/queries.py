@@ -260,6 +260,11 @@ def catalog_name_matches(spark: SparkSession, folder: str) -> DataFrame:
     return identity.name_matches(_records(spark, folder))
 
 
+def catalog_name_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """One identity for listings with nearly the same name, for where barcodes are missing."""
+    return identity.name_groups(_records(spark, folder))
+
+
 def catalog_category_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing's category as learned from names and attributes."""
     return models.learn_categories(_records(spark, folder), scratch_path(spark, "category-model"))

@@ -226,6 +226,13 @@ FROM held JOIN (SELECT list_title, count(*) AS total FROM latest GROUP BY ALL) U
 GROUP BY list_title, attr_key, total
 """
 
+_GROUPS_OF_LINKS = """
+reach(id, other) AS (SELECT id, id FROM identified UNION SELECT id, b FROM reach JOIN links ON a = other),
+member AS (SELECT shop, url, min(other) AS group_id FROM identified JOIN reach USING (id) GROUP BY shop, url)
+SELECT *, count(*) OVER (PARTITION BY group_id) AS group_listings,
+    count(DISTINCT shop) OVER (PARTITION BY group_id) AS group_shops
+FROM member"""
+
 PRODUCT_GROUPS = f"""
 WITH RECURSIVE {_PARSED},
 identified AS (SELECT *, min(record_id) OVER (PARTITION BY shop, url) AS id FROM parsed),
@@ -235,21 +242,28 @@ marks AS (
     UNION SELECT id, [shop, sku] FROM identified WHERE sku <> ''
 ),
 links AS (SELECT DISTINCT a.id AS a, b.id AS b FROM marks a JOIN marks b USING (mark)),
-reach(id, other) AS (SELECT id, id FROM identified UNION SELECT id, b FROM reach JOIN links ON a = other),
-member AS (SELECT shop, url, min(other) AS group_id FROM identified JOIN reach USING (id) GROUP BY shop, url)
-SELECT *, count(*) OVER (PARTITION BY group_id) AS group_listings,
-    count(DISTINCT shop) OVER (PARTITION BY group_id) AS group_shops
-FROM member
+{_GROUPS_OF_LINKS}
 """
 
-NAME_MATCHES = rf"""
-WITH {_PARSED},
+_SIMILAR_NAMES = r"""
 named AS (
-    SELECT record_id, shop, list_distinct(regexp_extract_all(lower(product_name), '[\pL\p{{Nd}}]+')) AS tokens
+    SELECT record_id, shop, url, list_distinct(regexp_extract_all(lower(product_name), '[\pL\p{Nd}]+')) AS tokens
     FROM latest
 ),
-words AS (SELECT record_id, shop, len(tokens) AS size, unnest(tokens) AS word FROM named)
-SELECT a.record_id AS left_id, b.record_id AS right_id, count(*) / (a.size + b.size - count(*)) AS similarity
-FROM words a JOIN words b ON a.word = b.word AND a.record_id < b.record_id AND a.shop <> b.shop
-GROUP BY a.record_id, b.record_id, a.size, b.size HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))
+words AS (SELECT record_id, shop, len(tokens) AS size, unnest(tokens) AS word FROM named),
+links AS (
+    SELECT x.record_id AS a, y.record_id AS b, x.shop <> y.shop AS across_shops,
+        count(*) / (x.size + y.size - count(*)) AS similarity
+    FROM words x JOIN words y USING (word)
+    GROUP BY a, b, across_shops, x.size, y.size HAVING 5 * count(*) >= 4 * (x.size + y.size - count(*))
+)"""
+
+NAME_MATCHES = f"""
+WITH {_PARSED}, {_SIMILAR_NAMES} SELECT a AS left_id, b AS right_id, similarity FROM links WHERE a < b AND across_shops
+"""
+
+NAME_GROUPS = f"""
+WITH RECURSIVE {_PARSED}, {_SIMILAR_NAMES},
+identified AS (SELECT shop, url, record_id AS id FROM named WHERE len(tokens) > 0),
+{_GROUPS_OF_LINKS}
 """

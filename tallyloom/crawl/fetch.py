@@ -82,7 +82,8 @@ def fetch_outstanding(
     Politeness makes a shop's requests a queue, so the queues are worked off in waves of ``wave_size`` per
     shop. Each wave is stored before the next begins: a large shop makes no task long, and a crash loses
     one wave at most. What comes back unusable is tried again ``retries`` times, within its attempt budget.
-    Links are foreign input, so only web addresses on the shop's own host are requested.
+    Links are foreign input, so only web addresses on the shop's own host are requested. The links on the
+    pages fetched here are the frontier of the next call.
     """
     on_own_host = F.col("url").rlike(r"(?i)\Ahttps?://") & (F.lower(authority("url")) == F.lower("shop"))
     requests = frontier(captures).where(on_own_host).withColumn("attempt", (F.col("tries") + 1).cast("int"))

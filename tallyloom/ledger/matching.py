@@ -104,8 +104,9 @@ def eligible_postings(ledger: Ledger, rule: Rule = Rule()) -> DataFrame:
     They belong to a known company, debit a balance account, date from the cut-off or later, are not in
     the external register and have no debit unit.
     """
-    eligible = posting_accounts(ledger, rule).where(awaits_unit(rule) & is_on_balance())
-    return eligible.join(ledger.companies, "company_id", "left_semi").select(*ledger.postings.columns)
+    awaiting = join_lookup(ledger.postings.where(awaits_unit(rule)), ledger.companies, ["company_id"], "left_semi")
+    with_accounts = posting_accounts(ledger.with_tables(postings=awaiting), rule)
+    return with_accounts.where(is_on_balance()).select(*ledger.postings.columns)
 
 
 def account_outcomes(postings: DataFrame, ledger: Ledger, rule: Rule, lookup: DataFrame | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ def selection_funnel(ledger: Ledger, rule: Rule = Rule()) -> DataFrame:
 
     companies = ledger.companies.select("company_id", F.lit(True).alias("known_company"))
     accounts = ledger.accounts.select("account_id", is_on_balance().alias("on_balance"))
-    postings = join_lookup(ledger.postings.join(companies, "company_id", "left"), accounts, ["account_id"])
+    postings = join_lookup(join_lookup(ledger.postings, companies, ["company_id"]), accounts, ["account_id"])
     stage = (
         F.when(F.col("known_company").isNull(), "unknown_company")
         .when(F.col("on_balance").isNull(), "no_account")

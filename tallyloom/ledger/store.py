@@ -7,13 +7,14 @@ from tallyloom.ledger.audit import company_counts, company_order
 from tallyloom.ledger.backfill import fill_units
 from tallyloom.ledger.matching import Rule, selected_accounts
 from tallyloom.ledger.tables import Ledger
+from tallyloom.operators.joins import join_lookup
 from tallyloom.plans.staging import stage
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.tables import SCHEMAS
 
 
 class PostingStore:
-    """A copy of the postings in folders ``owner=<company>/<version>``, of which each company's last counts.
+    """A copy of the postings in folders ``owner=<company>/version=<n>``, of which each company's last counts.
 
     A new version appears by one rename, so readers see all of a company's updates or none. Postings of
     unknown companies share one folder, which keeps the number of folders at that of the companies.
@@ -27,7 +28,7 @@ class PostingStore:
     def create(self, ledger: Ledger) -> None:
         """Copy the ledger's postings into the store, unless that was done before."""
         known = ledger.companies.select("company_id", F.col("company_id").cast("string").alias("owner"))
-        owned = ledger.postings.join(known, "company_id", "left").fillna({"owner": "unknown"})
+        owned = join_lookup(ledger.postings, known, ["company_id"]).fillna({"owner": "unknown"})
         self._root.publish("postings", lambda path: _write_version(owned, 0, path))
 
     def read(self) -> DataFrame:
@@ -35,7 +36,10 @@ class PostingStore:
         return self._spark.read.schema(SCHEMAS["postings"]).parquet(*current)
 
     def commit(self, postings: DataFrame, companies: DataFrame) -> None:
-        """Replace the postings of ``companies``: one Spark job writes them, then each is committed in turn."""
+        """Replace the postings of ``companies``: one Spark job writes them, then each is committed in turn.
+
+        Only the ids of the companies pass through this loop, and a commit is no more than a rename.
+        """
         version = max(self._versions().values(), default=0) + 1
         pending = self._root.pending()
         replaced = postings.join(companies, "company_id", "left_semi")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.plans.branches import side_by_side
-from tallyloom.plans.sizing import is_small, rows_per_task, task_share
+from tallyloom.plans.sizing import is_small, rows_per_task, shuffle_tasks, task_share, will_be_broadcast
 
 # Bounds the broadcast. Any key beyond these holds under 0.01 percent of the rows and is joined unsplit.
 _MAX_HOT_KEYS = 10_000
@@ -33,16 +33,16 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with few rows per key: inner, left, left semi or left anti.
 
-    The rows of each hot key are dealt out over several tasks, each of which gets a copy of that key's
-    lookup rows. Finding the hot keys reads the key columns of ``rows`` once more, so ``rows`` should be a
-    scan or a staged result. Whether the lookup is broadcast is left to Spark's own size check.
+    A lookup within Spark's size limit is broadcast. Beyond it, hot keys are salted: their rows are dealt out
+    over several tasks, each of which gets a copy of that key's lookup rows. Finding the hot keys reads the
+    key columns of ``rows`` once more, so ``rows`` should be a scan or a staged result.
     """
     keys = list(keys)
     if nulls_match:
         packed = F.struct(*keys).alias("_keys")
         rows, lookup = rows.select("*", packed), lookup.select("*", packed).drop(*keys)
         return join_lookup(rows, lookup, ["_keys"], how).drop("_keys")
-    hot = None if is_small(rows) else hot_keys(rows, keys, task_share(rows))
+    hot = None if is_small(rows) or will_be_broadcast(lookup) else hot_keys(rows, keys, task_share(rows))
     if hot is None:
         return rows.join(lookup, keys, how)
     # Unlike a random salt, the number of the source partition is the same when a lost task is rerun.
@@ -68,8 +68,11 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], left_i
         cut = with_pieces(rows, own).withColumn("_own", F.pmod(F.hash(row_id), "_pieces")).drop("_pieces")
         return with_pieces(cut, other).withColumn("_other", _every_piece()).drop("_pieces")
 
-    mirrored = tiled(right, right_id, right_hot, left_hot).toDF(*right.columns, "_other", "_own")
-    return tiled(left, left_id, left_hot, right_hot).join(mirrored, [*keys, "_own", "_other"]).drop("_own", "_other")
+    # A tile's input is small and its output large, so Spark must not merge tiles by the size of their input.
+    tile, tasks = [*keys, "_own", "_other"], shuffle_tasks(left.sparkSession)
+    left_tiles = tiled(left, left_id, left_hot, right_hot)
+    right_tiles = tiled(right, right_id, right_hot, left_hot).toDF(*right.columns, "_other", "_own")
+    return left_tiles.repartition(tasks, *tile).join(right_tiles.repartition(tasks, *tile), tile).drop("_own", "_other")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> HotKeys | None:

@@ -35,6 +35,12 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the result is within its limit for broadcasting one side of a join."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def task_share(rows: DataFrame) -> int:
     """About how many of the rows each task of a shuffle should get, and never more than ``rows_per_task``."""
     spark = rows.sparkSession

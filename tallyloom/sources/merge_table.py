@@ -38,10 +38,11 @@ class MergeTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
         self._merge = merge
+        self._parts_as_written: list[str] | None = None
 
     def upsert(self, rows: DataFrame, load_id: str) -> None:
         """Merge a load into the table, atomically. A ``load_id`` that was merged before is skipped."""
-        parts = self._folder.names()
+        parts = self._parts()
         if any(part.split(".", 2)[2] == load_id for part in parts):
             return
         number = int(parts[-1].split(".")[0]) + 1 if parts else 0
@@ -49,16 +50,22 @@ class MergeTable:
         live, kind = _live(parts), "changes"
         if self._worth_rewriting(live):
             rows, kind = rows.unionByName(self._scan(live)), "full"
-        self._folder.publish(f"{number:010d}.{kind}.{load_id}", self._merged(rows).write.parquet)
+        part = f"{number:010d}.{kind}.{load_id}"
+        self._folder.publish(part, self._merged(rows).write.parquet)
+        self._parts_as_written = [*parts, part]
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, a frame of some of the key columns, just the rows that match it."""
-        live = _live(self._folder.names())
+        live = _live(self._parts())
         rows = self._scan(live)
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
         return self._merged(rows) if len(live) > 1 else rows.select(*self._schema.names)
 
+    def _parts(self) -> list[str]:
+        """The table's only writer knows them without listing a folder that grows with every load."""
+        return self._parts_as_written or self._folder.names()
+
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
             return empty_table(self._spark, self._schema).withColumn("_part", F.lit(0))

@@ -22,7 +22,7 @@ _TRIGGERS = {
     Until.DRAINED: {"availableNow": True},
     # The first trigger fires at once and the second never. Spark's ``once`` would ignore the batch size.
     Until.ONE_BATCH: {"processingTime": "100000 days"},
-    Until.STOPPED: {"processingTime": "10 seconds"},
+    Until.STOPPED: {"processingTime": "1 minute"},
 }
 
 
@@ -48,7 +48,7 @@ def run_loads(
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     query = writer.foreachBatch(on_batch).trigger(**_TRIGGERS[until]).start()
     try:
-        if until is Until.ONE_BATCH:
+        if until == Until.ONE_BATCH:
             _await_first_trigger(query)
         else:
             query.awaitTermination()

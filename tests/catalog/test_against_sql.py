@@ -18,6 +18,7 @@ STATEMENTS = {
     queries.catalog_product_groups: sql.PRODUCT_GROUPS,
     queries.catalog_current_upsert: sql.CURRENT_CATALOG,
     queries.catalog_name_matches: sql.NAME_MATCHES,
+    queries.catalog_name_groups: sql.NAME_GROUPS,
     queries.catalog_unique_attributes: sql.UNIQUE_ATTRIBUTES,
     queries.catalog_wide_table: sql.WIDE_TABLE_COLUMNS,
     queries.catalog_breadcrumbs: sql.BREADCRUMBS,
