@@ -1,4 +1,4 @@
-"""The catalogue jobs on a folder of tables. What they store goes to scratch folders."""
+"""The catalogue jobs on a folder of tables. What they store goes to new output folders."""
 
 from datetime import date
 
@@ -19,7 +19,7 @@ from tallyloom.catalog import (
     records,
 )
 from tallyloom.catalog.tables import CurrentCatalog, EnrichedCards, PriceHistory
-from tallyloom.plans.staging import scratch_path
+from tallyloom.plans.staging import output_path
 from tallyloom.sources.record_files import CsvTable, JsonLines, count_csv_cells, read_csv_cells, read_json_records
 from tallyloom.sources.tables import check_tables, read_table
 from tallyloom.streaming.replay import drain, in_loads, stream_table
@@ -122,14 +122,14 @@ def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_export_a(spark: SparkSession, folder: str) -> DataFrame:
     """Export every layout A run as JSON and CSV, and return the CSV's filled cells as read back."""
     check_tables(spark, folder, "captures")
-    written = export.export_a(_captures(spark, folder), scratch_path(spark, "exports"), date.today())
+    written = export.export_a(_captures(spark, folder), output_path(spark, "exports"), date.today())
     return read_csv_cells(spark, written, export.SORTED_CSV, "run_id")
 
 
 def catalog_export_b(spark: SparkSession, folder: str) -> DataFrame:
     """Export every layout B run as JSON and CSV, and return the CSV's filled cells as read back."""
     check_tables(spark, folder, "captures")
-    written = export.export_b(_captures(spark, folder), scratch_path(spark, "exports"), date.today())
+    written = export.export_b(_captures(spark, folder), output_path(spark, "exports"), date.today())
     return read_csv_cells(spark, written, export.SORTED_CSV, "run_id")
 
 
@@ -145,7 +145,7 @@ def layout_selector_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_enrich_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Layout B cards joined to their product pages while the captures arrive."""
-    return drain(stream_table(spark, folder, "captures"), EnrichedCards)
+    return drain(stream_table(spark, folder, "captures"), EnrichedCards, "enriched-cards")
 
 
 def catalog_normalize_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,21 +170,21 @@ def catalog_sort(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_wide_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write one wide CSV table per shop, and return how well each of its columns is filled."""
-    path = scratch_path(spark, "wide")
+    path = output_path(spark, "wide")
     export.export_shops(_records(spark, folder), path, {export.SORTED_CSV: CsvTable()})
     return count_csv_cells(spark, path, export.SORTED_CSV, "shop")
 
 
 def catalog_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write each shop's stored records as indexed CSV, undated and dated, and return the cells as read back."""
-    path = scratch_path(spark, "csv")
+    path = output_path(spark, "csv")
     export.export_shops(_records(spark, folder), path, export.csv_tables(date.today()))
     return read_csv_cells(spark, path, export.SORTED_CSV, "shop")
 
 
 def catalog_json_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write each shop's stored records as JSON Lines, and count the fields as read back."""
-    path = scratch_path(spark, "json")
+    path = output_path(spark, "json")
     export.export_shops(_records(spark, folder), path, {export.SORTED_JSON: JsonLines()})
     fields = read_json_records(spark, path, export.SORTED_JSON, "shop").select("shop", F.inline("fields"))
     return fields.groupBy("shop", F.col("name").alias("field_name")).agg(
@@ -224,7 +224,7 @@ def catalog_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's prices as validity periods, merged from two loads that both span all runs."""
-    history = PriceHistory(spark, scratch_path(spark, "history"))
+    history = PriceHistory(spark, output_path(spark, "history"))
     for load, load_id in in_loads(_records(spark, folder), "record_id", 2):
         history.load(load, load_id)
     return history.read()
@@ -232,7 +232,7 @@ def catalog_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current catalogue of all shops, kept up to date from the stream of records."""
-    return drain(stream_table(spark, folder, "product_records"), CurrentCatalog)
+    return drain(stream_table(spark, folder, "product_records"), CurrentCatalog, "current-catalog")
 
 
 def catalog_run_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,12 +267,12 @@ def catalog_name_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_category_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing's category as learned from names and attributes."""
-    return models.learn_categories(_records(spark, folder), scratch_path(spark, "category-model"))
+    return models.learn_categories(_records(spark, folder), output_path(spark, "category-model"))
 
 
 def catalog_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing's expected price as learned from descriptions."""
-    return models.learn_prices(_records(spark, folder), scratch_path(spark, "price-model"))
+    return models.learn_prices(_records(spark, folder), output_path(spark, "price-model"))
 
 
 def catalog_attribute_alignment(spark: SparkSession, folder: str) -> DataFrame:

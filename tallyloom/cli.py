@@ -1,6 +1,7 @@
 """The command line: ``python -m tallyloom <command>``, or the same through ``spark-submit``."""
 
 import argparse
+import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -26,6 +27,7 @@ from tallyloom.messages.publish import MAX_MESSAGE_BYTES, publish, reconcile
 from tallyloom.messages.replay import replay_archive
 from tallyloom.messages.replies import TicketReplies
 from tallyloom.messages.tables import CompactedRecords, HourlyTraffic, LatestValues
+from tallyloom.plans.staging import OUTPUT_DIR
 from tallyloom.registry import named_queries
 from tallyloom.session import build_session
 from tallyloom.sources.file_tree import read_file_tree
@@ -61,6 +63,8 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser.parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tallyloom").setLevel(logging.INFO)
     if args.command == "list":
         for name, query in named_queries().items():
             print(f"{name:32}{query.__doc__}")
@@ -108,11 +112,17 @@ _STREAMING = (
     _option("name", "see the list command", choices=named_queries(), metavar="NAME"),
     _TABLES,
     _option("--output", "store the result as this Parquet table instead of showing its first rows"),
+    _option("--files", "the folder for what the query stores on its way, such as exports, logs and models"),
 )
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a named query."""
+    if args.files:
+        spark.conf.set(OUTPUT_DIR, args.files)
     result = named_queries()[args.name](spark, args.tables)
-    return result.write.parquet(args.output) if args.output else result
+    if not args.output:
+        return result
+    write_table(result, args.output)
+    return None
 
 
 @_command(

@@ -17,6 +17,7 @@ from tallyloom.functions.urls import resolve
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.paths import fewest_hops
 from tallyloom.operators.ranking import first_per_key
+from tallyloom.plans.branches import side_by_side
 from tallyloom.plans.staging import stage
 
 NAVIGATION = dict.fromkeys(("start_a", *LIST_KINDS), LINKS)
@@ -49,11 +50,7 @@ def pagination_walk(pages: DataFrame) -> DataFrame:
     A walk ends where a page is missing, where it comes back to a page it has visited, or at the page limit.
     ``pages`` is read several times, so it should be staged.
     """
-    next_href = F.get(F.filter("page.links", lambda link: link_kind(link) == "next"), 0)["href"]
-    lists = pages.where(F.col("kind").isin(*LIST_KINDS) & is_accepted()).withColumn("href", next_href)
-    lists = lists.select("run_id", "url", "capture_id", resolve(F.col("address"), F.col("href")).alias("next_url"))
-    lists = stage(first_per_key(lists, ["run_id", "url"], ["capture_id"]))
-    seeds = stage(_seeds(pages))
+    lists, seeds = side_by_side(pages.sparkSession, lambda: stage(_list_pages(pages)), lambda: stage(_seeds(pages)))
     # With one link per page, the shortest way to a page is the walk itself, and a loop adds nothing.
     reached = fewest_hops(
         lists.dropna(subset=["next_url"]).select("run_id", "url", "next_url").toDF("graph", "src", "dst"),
@@ -64,6 +61,14 @@ def pagination_walk(pages: DataFrame) -> DataFrame:
     return walked.select("run_id", "seed", (F.col("hops") + 1).alias("page_no"), "url", "capture_id")
 
 
+def _list_pages(pages: DataFrame) -> DataFrame:
+    """The first accepted capture of each list address of each run, with the ``next_url`` that it links to."""
+    next_href = F.get(F.filter("page.links", lambda link: link_kind(link) == "next"), 0)["href"]
+    lists = pages.where(F.col("kind").isin(*LIST_KINDS) & is_accepted()).withColumn("href", next_href)
+    lists = lists.select("run_id", "url", "capture_id", resolve(F.col("address"), F.col("href")).alias("next_url"))
+    return first_per_key(lists, ["run_id", "url"], ["capture_id"])
+
+
 def _seeds(pages: DataFrame) -> DataFrame:
     """Where walks begin. A category link has its start page's limit, even if it is a start address too."""
     categories = category_links(pages).select("run_id", F.col("dst").alias("seed"), "page_limit")

@@ -1,4 +1,4 @@
-"""The crawl jobs on a folder of tables. What they store goes to scratch folders."""
+"""The crawl jobs on a folder of tables. What they store goes to new output folders."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from tallyloom.crawl.archive import PageArchive
 from tallyloom.crawl.file_names import file_names, page_paths
 from tallyloom.crawl.triage import best_attempts, triage
 from tallyloom.functions.text import sha256
-from tallyloom.plans.staging import scratch_path, stage
+from tallyloom.plans.staging import output_path, stage
 from tallyloom.sources.tables import check_tables, read_table
 from tallyloom.streaming.replay import drain_aggregation, stream_table
 
@@ -54,7 +54,7 @@ def pagination_walk(spark: SparkSession, folder: str) -> DataFrame:
 
 def crawl_frontier(spark: SparkSession, folder: str) -> DataFrame:
     """Store what each run still has to fetch as a work list, so that it can resume."""
-    stored = links.write_work_lists(_captures(spark, folder), scratch_path(spark, "work-lists"))
+    stored = links.write_work_lists(_captures(spark, folder), output_path(spark, "work-lists"))
     return stored.select("run_id", "url_key", "link_kind", "found_in", "tries")
 
 
@@ -80,7 +80,7 @@ def page_path_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page under its run and host, and list what is stored."""
-    archive = PageArchive(spark, scratch_path(spark, "pages"))
+    archive = PageArchive(spark, output_path(spark, "pages"))
     archive.append(_captures(spark, folder))
     body_bytes = F.octet_length("html").cast("long").alias("body_bytes")
     return archive.read().select("capture_id", "run_id", "host", "filename", body_bytes)
@@ -93,7 +93,8 @@ def crawl_rate_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def crawl_health_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Usable, retried and challenged responses per shop and ten minutes, kept current from the stream."""
-    return drain_aggregation(monitoring.crawl_health(stream_table(spark, folder, "captures")), monitoring.HEALTH_KEYS)
+    health = monitoring.crawl_health(stream_table(spark, folder, "captures"))
+    return drain_aggregation(health, monitoring.HEALTH_KEYS, "crawl-health")
 
 
 def _captures(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The ledger jobs on a folder of tables, with the default rule. What they store goes to scratch folders."""
+"""The ledger jobs on a folder of tables, with the default rule. What they store goes to new output folders."""
 
 from functools import partial
 
@@ -12,7 +12,7 @@ from tallyloom.ledger.store import PostingStore, backfill_store
 from tallyloom.ledger.stream import ArrivingPostings
 from tallyloom.ledger.suggestions import suggest_units
 from tallyloom.ledger.tables import Ledger
-from tallyloom.plans.staging import scratch_path
+from tallyloom.plans.staging import output_path
 from tallyloom.sources.tables import read_table, write_table
 from tallyloom.streaming.replay import drain, stream_table
 
@@ -61,7 +61,7 @@ def ledger_resolve_unit(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Fill the missing units, log the run and return the new postings table."""
-    return run_backfill(spark, folder, scratch_path(spark, "ledger")).postings
+    return run_backfill(spark, folder, output_path(spark, "ledger")).postings
 
 
 def ledger_backfill_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,12 +72,12 @@ def ledger_backfill_summary(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """Append a backfill's log to an audit table and return the new lines."""
     lines = audit.audit_lines(Ledger.read(spark, folder))
-    return audit.append_audit(lines, scratch_path(spark, "audit")).drop("run_at")
+    return audit.append_audit(lines, output_path(spark, "audit")).drop("run_at")
 
 
 def ledger_backfill_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill a stored copy in two runs, the first stopping after half the companies, and count each run."""
-    ledger, path = Ledger.read(spark, folder), scratch_path(spark, "ledger-store")
+    ledger, path = Ledger.read(spark, folder), output_path(spark, "ledger-store")
     PostingStore(spark, path).create(ledger)
     first = backfill_store(PostingStore(spark, path), ledger, stop_after=ledger.companies.count() // 2)
     second = backfill_store(PostingStore(spark, path), ledger)
@@ -86,17 +86,18 @@ def ledger_backfill_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_backfill_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Fill postings as they arrive and return the final counts per company and unit."""
-    return drain(stream_table(spark, folder, "postings"), partial(ArrivingPostings, ledger=Ledger.read(spark, folder)))
+    open_job = partial(ArrivingPostings, ledger=Ledger.read(spark, folder))
+    return drain(stream_table(spark, folder, "postings"), open_job, "ledger-stream")
 
 
 def ledger_change_set(spark: SparkSession, folder: str) -> DataFrame:
     """Store what the backfill would change, without changing it."""
-    return write_table(change_set(Ledger.read(spark, folder)), scratch_path(spark, "changes"))
+    return write_table(change_set(Ledger.read(spark, folder)), output_path(spark, "changes"))
 
 
 def ledger_input_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Store the rows whose ids point nowhere or whose property values cannot match."""
-    return write_table(input_findings(Ledger.read(spark, folder, check=True)), scratch_path(spark, "findings"))
+    return write_table(input_findings(Ledger.read(spark, folder, check=True)), output_path(spark, "findings"))
 
 
 def ledger_selection_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +142,7 @@ def ledger_unit_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_unit_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Units suggested from past bookings, for held-out postings and for the backfill's misses."""
-    return suggest_units(Ledger.read(spark, folder), scratch_path(spark, "unit-model"))
+    return suggest_units(Ledger.read(spark, folder), output_path(spark, "unit-model"))
 
 
 def ledger_trace_report(spark: SparkSession, folder: str) -> DataFrame:

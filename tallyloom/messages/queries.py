@@ -1,4 +1,4 @@
-"""The message jobs on a folder of tables. Streams run until they are drained, into scratch folders."""
+"""The message jobs on a folder of tables. Streams run until they are drained, into new output folders."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from tallyloom.messages.publish import publish, reconcile
 from tallyloom.messages.replay import replay_archive
 from tallyloom.messages.replies import TicketReplies
 from tallyloom.messages.tables import CompactedRecords, HourlyTraffic, LatestValues
-from tallyloom.plans.staging import scratch_path
+from tallyloom.plans.staging import output_path
 from tallyloom.sources.tables import read_table, write_table
 from tallyloom.sources.topics import TopicFolder
 from tallyloom.streaming.replay import drain, drain_aggregation, in_loads, stream_in_batches, stream_table
@@ -21,13 +21,13 @@ from tallyloom.streaming.runner import Until
 
 def message_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every payload file under a fresh key and return the delivery report."""
-    sink = TopicFolder(scratch_path(spark, "topic"))
-    return publish(read_table(spark, folder, "payload_files"), sink, scratch_path(spark, "deliveries"))
+    sink = TopicFolder(output_path(spark, "topic"))
+    return publish(read_table(spark, folder, "payload_files"), sink, output_path(spark, "deliveries"))
 
 
 def message_delivery_check(spark: SparkSession, folder: str) -> DataFrame:
     """Payload files that were lost or sent too often, with a resend list stored beside the result."""
-    return reconcile(read_table(spark, folder, "payload_files"), _polls(spark, folder), scratch_path(spark, "check"))
+    return reconcile(read_table(spark, folder, "payload_files"), _polls(spark, folder), output_path(spark, "check"))
 
 
 def message_envelope(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,13 +37,13 @@ def message_envelope(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all topics as raw bytes and JSON, and return the envelopes as read back."""
-    output, checkpoint = scratch_path(spark, "archive"), scratch_path(spark, "checkpoint")
+    output, checkpoint = output_path(spark, "archive"), output_path(spark, "archive-position")
     return flat_envelopes(archive_messages(_stream(spark, folder), output, checkpoint).envelopes.read())
 
 
 def message_archive_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Archive one batch and stop, resume to the end, start once more, and total what is stored."""
-    output, checkpoint = scratch_path(spark, "archive"), scratch_path(spark, "checkpoint")
+    output, checkpoint = output_path(spark, "archive"), output_path(spark, "archive-position")
     stream = stream_in_batches(spark, folder, "topic_messages", 2)
     for until in (Until.ONE_BATCH, Until.DRAINED, Until.DRAINED):
         archive = archive_messages(stream, output, checkpoint, until=until)
@@ -52,31 +52,31 @@ def message_archive_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_json_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive only the JSON envelopes, without the raw bytes, and return them as read back."""
-    return flat_envelopes(drain(_stream(spark, folder), EnvelopeArchive))
+    return flat_envelopes(drain(_stream(spark, folder), EnvelopeArchive, "envelopes"))
 
 
 def message_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the bytes of every key and value, and list what is stored with its length and hash."""
-    stored = drain(_stream(spark, folder), RawArchive)
+    stored = drain(_stream(spark, folder), RawArchive, "raw-archive")
     return stored.withColumns({"byte_count": F.length("bytes").cast("long"), "sha256": sha256("bytes")}).drop("bytes")
 
 
 def message_error_routing(spark: SparkSession, folder: str) -> DataFrame:
     """Store good messages, transient events and dead letters apart, and list where each row went."""
     error = [F.col("msg_error.code").alias("error_code"), F.col("msg_error.name").alias("error_name")]
-    return drain(_stream(spark, folder), RoutedPolls).select("poll_id", *RECORD, *error, "route")
+    return drain(_stream(spark, folder), RoutedPolls, "routes").select("poll_id", *RECORD, *error, "route")
 
 
 def message_archive_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the poll results as JSON, rebuild the records from that, and tell which came back whole."""
-    archive = EnvelopeArchive(spark, scratch_path(spark, "envelopes"))
+    archive = EnvelopeArchive(spark, output_path(spark, "envelopes"))
     archive.load(_polls(spark, folder), "all")
-    return replay_archive(archive, scratch_path(spark, "replay"))
+    return replay_archive(archive, output_path(spark, "replay"))
 
 
 def message_archive_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the deliveries in two loads into a table that holds each record once."""
-    table = CompactedRecords(spark, scratch_path(spark, "records"))
+    table = CompactedRecords(spark, output_path(spark, "records"))
     for load, load_id in in_loads(_polls(spark, folder), "poll_id", 2):
         table.load(load, load_id)
     payload = [to_hex("msg_key").alias("key_hex"), sha256("msg_value").alias("value_sha256")]
@@ -86,27 +86,29 @@ def message_archive_compaction(spark: SparkSession, folder: str) -> DataFrame:
 def message_latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """The current value of every key, with the stream's updates and deletions applied."""
     key, value = to_hex("msg_key").alias("key_hex"), sha256("msg_value").alias("value_sha256")
-    return drain(_stream(spark, folder), LatestValues).select(*PARTITION, key, "msg_offset", "msg_time", value)
+    latest = drain(_stream(spark, folder), LatestValues, "latest-values")
+    return latest.select(*PARTITION, key, "msg_offset", "msg_time", value)
 
 
 def message_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Records and bytes per topic and hour, free of redeliveries."""
-    return drain(_stream(spark, folder), HourlyTraffic)
+    return drain(_stream(spark, folder), HourlyTraffic, "hourly-traffic")
 
 
 def message_reply_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Each published ticket with the answers that came within an hour."""
-    return drain(_stream(spark, folder), TicketReplies)
+    return drain(_stream(spark, folder), TicketReplies, "ticket-replies")
 
 
 def message_progress(spark: SparkSession, folder: str) -> DataFrame:
     """The running count of good messages and the position to commit, per partition."""
-    return drain_aggregation(monitors.progress(_stream(spark, folder)), PARTITION)
+    return drain_aggregation(monitors.progress(_stream(spark, folder)), PARTITION, "progress")
 
 
 def message_error_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Error events grouped into incidents, so that one outage raises one alert."""
-    return monitors.error_bursts(drain_aggregation(monitors.error_slots(_stream(spark, folder)), monitors.SLOT))
+    slots = drain_aggregation(monitors.error_slots(_stream(spark, folder)), monitors.SLOT, "error-slots")
+    return monitors.error_bursts(slots)
 
 
 def message_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +123,7 @@ def message_blocking_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct keys per topic, daily and overall, estimated from stored daily sketches."""
-    sketches = write_table(statistics.daily_key_sketches(_polls(spark, folder)), scratch_path(spark, "key-sketches"))
+    sketches = write_table(statistics.daily_key_sketches(_polls(spark, folder)), output_path(spark, "key-sketches"))
     return statistics.distinct_keys(sketches)
 
 

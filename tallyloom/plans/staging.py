@@ -1,9 +1,11 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of an executor."""
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import UTC, datetime
 from functools import cache
 from uuid import uuid4
 
@@ -13,6 +15,8 @@ from tallyloom.plans.sizing import is_small
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.tables import write_table
 
+OUTPUT_DIR = "spark.tallyloom.outputDir"
+
 _PROCESS_FOLDER = f"tallyloom-{uuid4().hex}"
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
@@ -22,6 +26,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{(_scope.get() or _process_folder(spark)).path}/{name}-{uuid4().hex}"
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """A new, lasting path for what a named query stores: under ``OUTPUT_DIR``, else in the shared folder."""
+    folder = spark.conf.get(OUTPUT_DIR, None) or f"{_shared_folder(spark)}/tallyloom-output"
+    path = f"{folder}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    logging.getLogger(__name__).info("Writing %s to %s", name, path)
+    return path
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what is staged inside the block when it ends, so that a job that runs for months stays small."""
@@ -48,14 +60,19 @@ def stage_if_large(rows: DataFrame) -> DataFrame:
 
 
 def _process_folder(spark: SparkSession) -> Folder:
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared and not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    own = Folder(spark, f"{shared or _single_machine_folder()}/{_PROCESS_FOLDER}")
+    own = Folder(spark, f"{_shared_folder(spark)}/{_PROCESS_FOLDER}")
     own.create_temporary()
     return own
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return shared.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return _single_machine_folder()
+
+
 @cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="tallyloom-")

@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.plans.staging import scratch_path
+from tallyloom.plans.staging import output_path, scratch_path
 from tallyloom.sources.tables import SCHEMAS, read_table
 from tallyloom.streaming.runner import run_aggregation, run_loads
 
@@ -52,15 +52,15 @@ def in_loads(rows: DataFrame, by: str, count: int) -> Iterator[tuple[DataFrame,
         yield rows.where(F.pmod(F.xxhash64(by), F.lit(count)) == number), f"{number + 1}-of-{count}"
 
 
-def drain(stream: DataFrame, open_table: Callable[[SparkSession, str], LoadedTable]) -> DataFrame:
-    """Feed all that a stream holds now to a new table in a scratch folder, and read that table."""
-    spark = stream.sparkSession
-    table = open_table(spark, scratch_path(spark, "table"))
-    run_loads(stream, scratch_path(spark, "checkpoint"), table.load)
+def drain(stream: DataFrame, open_table: Callable[[SparkSession, str], LoadedTable], name: str) -> DataFrame:
+    """Feed all that a stream holds now to a new table in an output folder called ``name``, and read that table."""
+    output = output_path(stream.sparkSession, name)
+    table = open_table(stream.sparkSession, f"{output}/table")
+    run_loads(stream, f"{output}/checkpoint", table.load)
     return table.read()
 
 
-def drain_aggregation(aggregation: DataFrame, keys: Sequence[str]) -> DataFrame:
+def drain_aggregation(aggregation: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The same for a stateful aggregation."""
-    spark = aggregation.sparkSession
-    return run_aggregation(aggregation, keys, scratch_path(spark, "table"), scratch_path(spark, "checkpoint"))
+    output = output_path(aggregation.sparkSession, name)
+    return run_aggregation(aggregation, keys, f"{output}/table", f"{output}/checkpoint")

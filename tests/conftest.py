@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyloom.plans.sizing import ROWS_PER_TASK
+from tallyloom.plans.staging import OUTPUT_DIR
 from tallyloom.session import build_session
 from tallyloom.sources.folders import Folder
 from tests.crawl.brute_force import Capture, by_run, load_captures
@@ -30,8 +31,8 @@ AS_IF_LARGE = {
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark() -> SparkSession:
-    session = build_session("local[*]", SETTINGS)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    session = build_session("local[*]", {**SETTINGS, OUTPUT_DIR: str(tmp_path_factory.mktemp("output"))})
     session.sparkContext.setLogLevel("OFF")
     return session
 
