@@ -19,6 +19,7 @@ JOB_TAG = "FILL_BALUNIT"
 DATE_FORMAT = "dd.MM.yyyy"
 COMPANY_MARK = "nCOMPANY=%s"
 HEADER_LINE = "==%s=="
+OPERATION_LABEL = "%s-%s, %s"
 MISS_LINE = "ХО %s: Не найдено ПБЕ со значением свойства %s или %s: ???%s"
 SELECTED_LINE = "Количество отобранных проводок с %s: %s."
 NOT_FOUND_LINE = "Сколько раз не удалось найти ПБЕ: %s."
@@ -53,9 +54,9 @@ def unmatched_postings(ledger: Ledger, rule: Rule = Rule(), outcomes: DataFrame
     """The selected postings without a unit, labelled with their operation. The label is null if that is missing."""
     misses = stage_if_large(selected_postings(ledger, rule, outcomes).where(F.col("unit_id").isNull()))
     parts = ("operation_pref", "operation_numb", F.date_format("operation_date", DATE_FORMAT))
-    labels = ledger.operations.select("operation_id", _line("%s-%s, %s", *parts).alias("operation_label"))
-    labelled = join_lookup(misses, labels, ["operation_id"])
-    return labelled.select("posting_id", "company_id", "operation_id", "match_key", "operation_label")
+    label = F.when(F.col("has_operation"), _line(OPERATION_LABEL, *parts)).alias("operation_label")
+    joined = join_lookup(misses, ledger.operations.withColumn("has_operation", F.lit(True)), ["operation_id"])
+    return joined.select("posting_id", "company_id", "operation_id", "match_key", label)
 
 
 def audit_lines(ledger: Ledger, rule: Rule = Rule(), outcomes: DataFrame | None = None) -> DataFrame:

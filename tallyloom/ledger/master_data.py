@@ -41,7 +41,9 @@ def near_miss_units(ledger: Ledger, rule: Rule = Rule()) -> DataFrame:
         .groupBy("company_id", F.col("match_key").alias("candidate_key"))
         .agg(F.min("unit_id").alias("unit_id"))
     )
-    pairs = _gap_patterns(missed, "match_key").join(_gap_patterns(held, "candidate_key"), ["company_id", "gap", "rest"])
+    # No missed key is longer than the key length, so a candidate of full length cannot be one character short.
+    offered = _gap_patterns(held, "candidate_key").where((F.col("blanked") == 1) | (F.length("rest") < rule.key_length))
+    pairs = _gap_patterns(missed, "match_key").join(offered, ["company_id", "gap", "rest"])
     return pairs.select(*MATCH, "candidate_key", "unit_id", "posting_count").distinct()
 
 
@@ -53,7 +55,6 @@ def _gap_patterns(rows: DataFrame, text: str) -> DataFrame:
         .withColumn("blanked", F.explode(F.lit([0, 1])))
         .where(gap + blanked <= F.length(text))
         .withColumn("rest", F.concat(F.left(text, gap), F.substr(text, gap + blanked + 1)))
-        .drop("blanked")
     )
 
 
