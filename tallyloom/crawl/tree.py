@@ -32,10 +32,16 @@ _TOKEN = re.compile(f"{_TEXT}(?:{_END_TAG}|{_RAW_TEXT}|{_START_TAG}|{COMMENT}|{_
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 # In attribute values a name before ``=`` is no entity, or ``?a=1&copy=2`` would turn into a copyright sign.
 _ENTITY = re.compile(r"&(?:#[a-z0-9]+;?|([a-z0-9]++(?:;|(?!=))))", _FLAGS)
+# A number beyond Unicode stands for U+FFFD, but Python raises an error on one with thousands of digits.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
+
+def _decode(text: str) -> str:
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
 def _decode_entity(entity: re.Match) -> str:
-    return html5.get(entity[1], entity[0]) if entity[1] else unescape(entity[0])
+    return html5.get(entity[1], entity[0]) if entity[1] else _decode(entity[0])
 
 
 class Element:
@@ -77,7 +83,7 @@ class Page:
 
         for text, ended, raw_tag, raw_attributes, raw_text, tag, attributes in _TOKEN.findall(html):
             if text:
-                texts.append((unescape(text), current))
+                texts.append((_decode(text), current))
             if ended:
                 if open_count[ended := ended.lower()]:
                     while current.tag != ended:
@@ -90,7 +96,7 @@ class Page:
                 elements.append(element)
                 by_tag[tag].append(element)
                 if raw_text:
-                    texts.append((raw_text if tag in ("script", "style") else unescape(raw_text), element))
+                    texts.append((raw_text if tag in ("script", "style") else _decode(raw_text), element))
                 if tag not in _VOID:
                     current = element
                     open_count[tag] += 1

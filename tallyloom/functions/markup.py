@@ -1,4 +1,4 @@
-"""Finding an element in HTML without building a tree. The patterns read the same in Java and in Python."""
+"""Finding an element in HTML without building a tree. The public patterns read the same in Java and in Python."""
 
 from pyspark.sql import Column
 
@@ -6,7 +6,9 @@ from pyspark.sql import Column
 RAW_TEXT_TAGS = "script|style|title|textarea"
 
 END_OF_NAME = r"(?=[\s/>])"
+# The rest of a tag up to its ``>``. Quotes count only after ``=``; an unclosed one runs to the end of the page.
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
+# A comment, closed or not, or a declaration such as the doctype.
 COMMENT = r"<!--(?:-?>|.*?(?:--!?>|(?!.)))|<(?:[!?]|/(?![a-z]))[^>]*+>?"
 
 _ONE_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))?+"""
@@ -18,10 +20,12 @@ def start_tag(tag: str, attribute: str | None = None, equals: str | None = None,
     """The pattern of a start tag, optionally with an attribute. Names ignore case; values do not."""
     wanted = ""
     if attribute:
+        # Only the first attribute of a name counts, so the others are stepped over until it is reached.
         name = rf"\Q{attribute}\E(?=[\s/>=])"
         wanted = rf"(?:[\s/]*+(?!{name}){_ONE_ATTRIBUTE})*+[\s/]*+{name}"
     if equals or ends_with:
-        value = ("*" if ends_with else "{0}") + rf"(?-i:\Q{equals or ends_with}\E)"
+        characters_before = "*" if ends_with else "{0}"
+        value = rf"{characters_before}(?-i:\Q{equals or ends_with}\E)"
         wanted += rf"""\s*+=\s*+(?:"[^"]{value}"|'[^']{value}'|(?!["'])[^\s>]{value}(?=[\s>]))"""
     return rf"<\Q{tag}\E{END_OF_NAME}{wanted}{ATTRIBUTES}>"
 

@@ -23,16 +23,16 @@ def publish(
     max_bytes: int = MAX_MESSAGE_BYTES,
     publication_id: str | None = None,
 ) -> DataFrame:
-    """Send each ``file_path, file_bytes`` row under a key of its own, and store a delivery report at ``report``.
+    """Send each file under a key of its own, and store a delivery report at ``report``.
 
+    ``files`` is the payload table, or a folder as ``read_file_tree`` gives it.
     The report shows each message as it is read back from the sink. Its ``outcome`` is ``sent``; ``too_large``
     or ``unreadable`` for a file held back; or ``unconfirmed`` if the sink does not show the message. Keys
     are fresh unless the ``publication_id`` of an interrupted run is given, which repeats that run's keys.
     """
     publication_id = publication_id or uuid4().hex
-    keyed = files.select("file_path", _message_key(publication_id).cast("binary"), "file_bytes").toDF(
-        "file_path", "key", "value"
-    )
+    key = _message_key(publication_id).cast("binary")
+    keyed = files.select("file_path", key.alias("key"), F.col("file_bytes").alias("value"))
     stored = sink.send(keyed.where(F.length("value") <= max_bytes), topic, publication_id)
     confirmed = stored.groupBy("key").agg(F.first(_digest("value")).alias("stored"))
     checked = keyed.select("file_path", "key", _digest("value").alias("own")).join(confirmed, "key", "left")

@@ -1,6 +1,7 @@
 """An exact Jaccard similarity join.
 
 Sets are compared only if they share a *signature*, chosen so that every similar pair has one in common.
+Which kind of signature brings a pair together depends on the size of its larger set.
 """
 
 from fractions import Fraction
@@ -10,7 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import join_in_tiles, join_lookup
-from tallyloom.plans.staging import stage
+from tallyloom.plans.staging import stage, stage_if_large
+
+# From this size on, a set would have too many pairs of tokens, and its single tokens are rare enough.
+_VERY_LONG = 50
 
 
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -21,21 +25,73 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     if not Fraction(1, 2) <= threshold < 1:
         raise ValueError("The threshold must be at least 1/2 and below 1.")
+    sets = sets.select("set_id", "tokens", F.size("tokens").alias("size"))
     signed = stage(_short_signatures(sets, threshold).unionByName(_long_signatures(sets, threshold)))
+    large, small = (
+        signed.where(f"as_{role}").selectExpr("signature", f"set_id AS {role}_id", f"size AS {role}_size")
+        for role in ("large", "small")
+    )
+    pairs = (
+        join_in_tiles(large, small, ["signature"], "large_id", "small_id")
+        .where("large_size > small_size OR large_size = small_size AND large_id > small_id")
+        .where(F.col("small_size") >= _at_least(F.col("large_size"), threshold))
+        .drop("signature")
+        .distinct()
+    )
+    for role in ("large", "small"):
+        tokens = sets.selectExpr(f"set_id AS {role}_id", f"tokens AS {role}")
+        pairs = join_lookup(stage_if_large(pairs), tokens, [f"{role}_id"], "inner")
+    shared = F.size(F.array_intersect("large", "small"))
+    in_either = F.col("large_size") + F.col("small_size") - shared
+    similar = pairs.where(shared >= _at_least(in_either, threshold))
+    return similar.select("large_id", "small_id", (shared / in_either).alias("similarity"))
 
-    def side(role: str) -> DataFrame:
-        return signed.where(f"as_{role}").selectExpr("signature", f"set_id AS {role}_id", f"tokens AS {role}")
 
-    large, small, shared = F.size("large"), F.size("small"), F.size(F.array_intersect("large", "small"))
-    in_order = (large > small) | ((large == small) & (F.col("large_id") > F.col("small_id")))
-    candidates = join_in_tiles(side("large"), side("small"), ["signature"], "large_id", "small_id").where(in_order)
-    similar = candidates.where(shared >= _at_least(large + small - shared, threshold))
-    return similar.select("large_id", "small_id", (shared / (large + small - shared)).alias("similarity")).distinct()
+def _short_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """A short set shares all its tokens or all but one, so the signature can be the shared part itself.
 
+    Frequent words then cause no candidates at all: whatever collides is a match.
+    """
+    size, left_out = F.col("size"), F.col("left_out")
+    short = sets.where(size < _long_from(threshold))
+    variants = short.withColumn("left_out", F.explode(_or_none(F.col("tokens"))))
+    return _signed(
+        variants,
+        F.xxhash64(F.coalesce(F.array_remove("tokens", left_out), "tokens")),
+        as_large=left_out.isNotNull() & (size - 1 >= _at_least(size, threshold)),
+        as_small=left_out.isNull() | (size - 1 >= _at_least(size + 1, threshold)),
+    )
 
-def _at_least(size: Column, share: Fraction) -> Column:
-    """``share`` of ``size``, taken up to the next whole number without floating point."""
-    return F.call_function("div", size * share.numerator + share.denominator - 1, F.lit(share.denominator)).cast("int")
+
+def _long_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """With tokens ordered from rare to frequent, similar sets share a token among their first few.
+
+    This is the prefix filter of Xiao et al. (WWW 2008). With one more token they share two (Wang et al.,
+    SIGMOD 2012), and signing pairs keeps the buckets small even where no single token is rare.
+    """
+    size, place, partner = F.col("size"), F.col("place"), F.col("partner")
+    long = sets.where(size >= ceil(threshold * _long_from(threshold)))
+    uses = long.select("set_id", "size", F.explode("tokens").alias("token"))
+    counted = join_lookup(uses, uses.groupBy("token").count(), ["token"], "inner")
+    rare_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+    prefixes = counted.groupBy("set_id", "size").agg(F.slice(rare_first, 1, _spare(threshold) + 2).alias("prefix"))
+    partners = F.slice("prefix", 1, F.when(size < _VERY_LONG, place).otherwise(0))
+    variants = prefixes.select("*", F.posexplode("prefix").alias("place", "token"))
+    variants = variants.withColumn("partner", F.explode(_or_none(partners)))
+    is_pair = partner.isNotNull()
+    skipped = place - is_pair.cast("int")
+    return _signed(
+        variants,
+        F.xxhash64(partner, "token"),
+        as_large=(skipped <= _spare(threshold)) & (size >= _long_from(threshold)) & (is_pair | (size >= _VERY_LONG)),
+        as_small=(skipped <= _spare(2 * threshold / (1 + threshold)))
+        & (is_pair | (size >= ceil(threshold * _VERY_LONG))),
+    )
+
+
+def _signed(variants: DataFrame, signature: Column, as_large: Column, as_small: Column) -> DataFrame:
+    roles = as_large.alias("as_large"), as_small.alias("as_small")
+    return variants.select("set_id", "size", signature.alias("signature"), *roles).where("as_large OR as_small")
 
 
 def _long_from(threshold: Fraction) -> int:
@@ -43,41 +99,15 @@ def _long_from(threshold: Fraction) -> int:
     return ceil(2 / (1 - threshold))
 
 
-def _short_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """A short set shares all its tokens or all but one, so the signature can be the shared part itself.
+def _spare(share: Fraction) -> Column:
+    """How many of its tokens a set can do without and still share ``share`` of them."""
+    return F.col("size") - _at_least(F.col("size"), share)
 
-    Frequent words then cause no candidates at all: whatever collides is a match.
-    """
-    size, left_out = F.size("tokens"), F.col("left_out")
-    short = sets.where(size < _long_from(threshold))
-    variants = short.withColumn("left_out", F.explode(F.array_append("tokens", F.lit(None).cast("string"))))
-    return variants.select(
-        "set_id",
-        "tokens",
-        F.xxhash64(F.coalesce(F.array_remove("tokens", left_out), "tokens")).alias("signature"),
-        (left_out.isNotNull() & (size - 1 >= _at_least(size, threshold))).alias("as_large"),
-        (left_out.isNull() | (size - 1 >= _at_least(size + 1, threshold))).alias("as_small"),
-    ).where("as_large OR as_small")
 
+def _at_least(size: Column, share: Fraction) -> Column:
+    """``share`` of ``size``, taken up to the next whole number without floating point."""
+    return F.call_function("div", size * share.numerator + share.denominator - 1, F.lit(share.denominator)).cast("int")
 
-def _long_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """With tokens ordered from rare to frequent, similar sets share two tokens among their first few.
 
-    This is the prefix filter of Xiao et al. (WWW 2008), taken over two tokens at a time as by Wang et al.
-    (SIGMOD 2012), which keeps the buckets small even where no single token is rare.
-    """
-    long = sets.where(F.size("tokens") >= ceil(threshold * _long_from(threshold)))
-    uses = long.select("set_id", F.explode("tokens").alias("token"))
-    rare_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens")
-    ordered = join_lookup(uses, uses.groupBy("token").count(), ["token"], "inner").groupBy("set_id").agg(rare_first)
-    size, second = F.size("tokens"), F.col("second")
-    prefix = F.least(size, size - _at_least(size, threshold) + 2)
-    pairs = ordered.withColumn("second", F.explode(F.sequence(F.lit(2), prefix)))
-    pairs = pairs.withColumn("first", F.explode(F.slice("tokens", 1, second - 1)))
-    return pairs.select(
-        "set_id",
-        "tokens",
-        F.xxhash64("first", F.element_at("tokens", second)).alias("signature"),
-        (size >= _long_from(threshold)).alias("as_large"),
-        (second <= size - _at_least(size, 2 * threshold / (1 + threshold)) + 2).alias("as_small"),
-    )
+def _or_none(tokens: Column) -> Column:
+    return F.array_append(tokens, F.lit(None).cast("string"))

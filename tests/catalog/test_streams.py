@@ -59,5 +59,5 @@ def test_cards_and_pages_meet_in_either_order(fed_across_a_crash, small_data_dir
 
 
 def test_late_captures_count_towards_crawl_health(shuffled_stream, small_data_dir):
-    health = drain_aggregation(crawl_health(shuffled_stream(small_data_dir, "captures")), HEALTH_KEYS)
+    health = drain_aggregation(crawl_health(shuffled_stream(small_data_dir, "captures")), HEALTH_KEYS, "health")
     assert_matches_sql(health, CRAWL_HEALTH, small_data_dir)

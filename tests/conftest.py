@@ -18,6 +18,12 @@ SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
     "spark.ui.showConsoleProgress": "false",
+    # Thousands of tiny jobs spend their time on compiling code and on bookkeeping, not on rows.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
     # A zone far from UTC, with daylight saving, shows any result that leans on the session's zone.
     "spark.sql.session.timeZone": "Australia/Adelaide",
 }

@@ -52,6 +52,10 @@ def test_deep_and_long_pages_are_read_whole():
     assert read(text_nodes(below("div")), "<div>" * 50_000 + "</b>" * 50_000 + "x" * 10**6 + "<b>end")[-1] == "end"
 
 
+def test_an_absurd_character_number_does_not_stop_the_page():
+    assert read(all_text(), f"&#{'9' * 5_000};&#{'0' * 5_000}65;") == "\ufffdA"
+
+
 def test_only_real_elements_decide_the_state(spark):
     states = {
         "<Div class='a>b'\nDATA-QA-ERROR-BLOCK=\"\"/>": "error_page",

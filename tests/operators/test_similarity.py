@@ -1,6 +1,7 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from math import ceil
 
 import pytest
 
@@ -11,13 +12,16 @@ from tests.support import assert_same_rows, frame
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(7, 10), Fraction(4, 5)], ids=str)
 def test_finds_exactly_the_similar_pairs_of_short_and_long_sets(spark, threshold, any_size):
     rng = random.Random(8)
-    vocabulary = [f"w{i}" for i in range(60)]
-    bases = [set(rng.sample(vocabulary, size)) for size in [*range(1, 16), 20, 35]]
+    vocabulary = [f"w{i}" for i in range(90)]
+    bases = [set(rng.sample(vocabulary, size)) for size in [*range(1, 16), 20, 35, 50, 70]]
     variants = {
         tuple(sorted(set(rng.sample(sorted(base), max(1, len(base) - rng.randrange(4)))) | set(extra)))
         for base in bases
         for extra in (rng.sample(vocabulary[:6], rng.randrange(3)) for _ in range(25))
     }
+    # Subsets right at the threshold, and a set that would have millions of token pairs.
+    variants |= {tuple(sorted(rng.sample(sorted(base), ceil(threshold * len(base))))) for base in bases}
+    variants |= {tuple(sorted(f"x{i}" for i in range(start, 10_000))) for start in (0, 1_500)}
     sets = list(enumerate(sorted(variants, key=lambda tokens: (len(tokens), tokens))))
     scored = [(j, i, Fraction(len({*a} & {*b}), len({*a, *b}))) for (i, a), (j, b) in combinations(sets, 2)]
     expected = [(large, small, float(similarity)) for large, small, similarity in scored if similarity >= threshold]
