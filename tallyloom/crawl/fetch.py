@@ -33,7 +33,10 @@ _REQUEST = ["run_id", "shop", "kind", "url", "attempt"]
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Requests pages under its own name. One task serves a shop and takes its other shops in the pauses."""
+    """Requests pages under its own name. One task serves a shop and takes its other shops in the pauses.
+
+    It does not read ``robots.txt``: it only finishes crawls of shops that the operator has chosen to crawl.
+    """
 
     pause_seconds: float = 60 / PAGES_PER_MINUTE
     timeout_seconds: float = 30

@@ -46,17 +46,16 @@ class Broker:
         """Stream the topics, or all of them, as poll results. A new checkpoint starts at the earliest offset."""
         choice = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": "(?!__).*"}
         settings = self._settings(startingOffsets="earliest", includeHeaders="true", **choice)
-        return as_poll_results(spark.readStream.format("kafka").options(**settings).load())
+        return as_poll_results(spark.readStream.load(format="kafka", **settings))
 
     def send(self, messages: DataFrame, topic: str, publication_id: str) -> DataFrame:
+        """Delivery is at least once: a task that is rerun sends its messages again, under the same keys."""
         since = int(time.time() - _CLOCK_SLACK_SECONDS) * 1000
-        header = F.struct(F.lit("publication").alias("key"), F.lit(publication_id).cast("binary").alias("value"))
-        records = messages.select("key", "value", F.array(header).alias("headers"))
-        records.write.format("kafka").options(**self._settings(topic=topic)).save()
+        messages.select("key", "value").write.save(format="kafka", mode="append", **self._settings(topic=topic))
         recent = self._settings(
             subscribe=topic, startingTimestamp=str(since), startingOffsetsByTimestampStrategy="latest"
         )
-        return messages.sparkSession.read.format("kafka").options(**recent).load().select("topic", "key", "value")
+        return messages.sparkSession.read.load(format="kafka", **recent).select("topic", "key", "value")
 
     def _settings(self, **own: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}

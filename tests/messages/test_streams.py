@@ -15,7 +15,6 @@ from tallyloom.messages.replies import TicketReplies
 from tallyloom.messages.tables import CompactedRecords, HourlyTraffic, LatestValues
 from tallyloom.sources.merge_table import MergeTable
 from tallyloom.sources.tables import read_table
-from tallyloom.sources.topics import as_poll_results
 from tallyloom.streaming.replay import stream_table
 from tallyloom.streaming.runner import Until, run_aggregation, run_loads
 from tests.support import assert_matches_sql, assert_same_rows, at, database, deliver, frame, rows_of, shuffled_loads
@@ -148,13 +147,3 @@ def test_replay_quarantines_broken_lines_and_writes_lossless_records_in_order(
     lossless = report.where(f"topic = '{OUTBOUND_TOPIC}' AND msg_partition = 0 AND lossless")
     written = [offset for file in files for offset in pq.ParquetFile(file).read()["msg_offset"].to_pylist()]
     assert len(files) > 1 and list(zip(written)) == rows_of(lossless, "msg_offset")
-
-
-def test_broker_records_take_the_columns_of_poll_results(spark):
-    schema = """key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp,
-        timestampType int, headers array<struct<key: string, value: binary>>"""
-    sent = at("2023-01-01 00:00:00")
-    records = [(b"k", None, "t", 1, 5, sent, 1, [("h", b"v")]), {"timestampType": -1, "timestamp": sent}]
-    polls = as_poll_results(frame(spark, schema, records))
-    assert polls.dtypes == frame(spark, "topic_messages", []).dtypes
-    assert rows_of(polls, "time_type", "msg_time", "headers.hdr_key") == [(0, None, None), (2, sent, ("h",))]

@@ -1,5 +1,6 @@
 import os
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,3 +61,9 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
         assert os.path.exists(passing)
     assert not os.path.exists(passing)
     assert lasting.count() == 2
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "x")

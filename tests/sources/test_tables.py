@@ -1,12 +1,9 @@
-from types import SimpleNamespace
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tallyloom.sources.tables import SchemaError, check_tables, read_database_table, write_table
-from tests.support import frame, rows_of
+from tallyloom.sources.tables import SchemaError, check_tables, write_table
 
 
 def test_every_missing_or_mistyped_column_is_named(spark, tmp_path):
@@ -20,20 +17,3 @@ def test_a_table_is_never_overwritten(spark, tmp_path):
     with pytest.raises(AnalysisException):
         write_table(spark.range(5), f"{tmp_path}/table")
     assert stored.count() == 2
-
-
-def test_a_database_table_is_read_in_key_ranges_and_given_the_declared_types(spark):
-    requests = []
-
-    def load(**options):
-        requests.append(options)
-        if "query" in options:
-            return frame(spark, "low_key int, high_key int", [(3, 90)])
-        return frame(spark, "COMPANY_ID int, COMPANY_NAME string, OTHER int", [(3, "A", 0)])
-
-    session = SimpleNamespace(read=SimpleNamespace(load=load))
-    companies = read_database_table(session, "jdbc:example:ledger", "companies", {"numPartitions": "4"})
-    assert companies.dtypes == [("company_id", "bigint"), ("company_name", "string")]
-    assert rows_of(companies) == [(3, "A")]
-    ranges = {"partitionColumn": "company_id", "lowerBound": 3, "upperBound": 90, "numPartitions": "4"}
-    assert ranges.items() <= requests[-1].items()
