@@ -1,5 +1,7 @@
 """From the captures of a run to its product records: the cards on its list pages, joined to their own pages."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tallyloom.functions.text import empty_to_null
 from tallyloom.functions.urls import url_key
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.ranking import first_per_key
+from tallyloom.plans.branches import side_by_side
 from tallyloom.plans.staging import stage
 
 _LAYOUT_A_KINDS = ("start_a", "list_a", "product_a")
@@ -38,7 +41,7 @@ class CrawlA:
     def records(self, names: DataFrame) -> DataFrame:
         """One record per sound card, repeats included. A card whose page failed keeps its list fields alone.
 
-        ``names`` are the ``archive_names``. Returns ``run_id``, the card's ``capture_id`` and ``pos``,
+        ``names`` come from ``with_archive_names``. Returns ``run_id``, the card's ``capture_id`` and ``pos``,
         ``page_capture_id``, the card's own ``list_fields``, all ``fields`` and the ``sort_key``.
         """
         listed = F.col("list_fields")
@@ -86,7 +89,7 @@ class CrawlB:
     def records(self, names: DataFrame) -> DataFrame:
         """One record per product that has both a card and a usable page.
 
-        ``names`` are the ``archive_names``. Returns ``run_id, url_key, page_capture_id, fields, sort_key``.
+        ``names`` come from ``with_archive_names``. Returns ``run_id, url_key, page_capture_id, fields, sort_key``.
         """
         products = self._products.join(names, "capture_id").select(
             "run_id",
@@ -101,9 +104,14 @@ class CrawlB:
         return joined.select(*PRODUCT, "page_capture_id", fields).withColumn("sort_key", sort_key(*keys))
 
 
-def archive_names(captures: DataFrame) -> DataFrame:
-    """The ``filename`` under which the page archive holds each ``capture_id``."""
-    return stage(file_names(captures.where(F.col("html").isNotNull())).select("capture_id", "filename"))
+def with_archive_names[Crawl](read: Callable[[DataFrame], Crawl], captures: DataFrame) -> tuple[Crawl, DataFrame]:
+    """Read the runs, and meanwhile work out the ``filename`` that the page archive gives each ``capture_id``."""
+
+    def name_pages() -> DataFrame:
+        return stage(file_names(captures.where(F.col("html").isNotNull())).select("capture_id", "filename"))
+
+    crawl, names = side_by_side(captures.sparkSession, lambda: read(captures), name_pages)
+    return crawl, names
 
 
 def all_cards(captures: DataFrame) -> DataFrame:

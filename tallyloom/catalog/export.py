@@ -6,11 +6,10 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.catalog.assembly import CrawlA, CrawlB, archive_names
+from tallyloom.catalog.assembly import CrawlA, CrawlB, with_archive_names
 from tallyloom.catalog.records import RUN, own_fields, stored_sort_key
 from tallyloom.functions.times import utc_text
 from tallyloom.operators.ranking import number_rows
-from tallyloom.plans.branches import side_by_side
 from tallyloom.plans.sizing import spread
 from tallyloom.plans.staging import stage
 from tallyloom.sources.folders import Folder
@@ -31,7 +30,7 @@ def export_a(captures: DataFrame, output: str, export_date: date) -> str:
     sorted table without and with ``export_date`` as CSV, and the cards and pages that failed extraction.
     """
     spark, collected = captures.sparkSession, ("capture_id", "pos")
-    crawl, names = side_by_side(spark, lambda: CrawlA(captures), lambda: archive_names(captures))
+    crawl, names = with_archive_names(CrawlA, captures)
     files = {
         LIST_ONLY_JSON: JsonLines("list_fields", collected),
         UNSORTED_JSON: JsonLines("fields", collected),
@@ -51,7 +50,7 @@ def export_b(captures: DataFrame, output: str, export_date: date) -> str:
     It holds the records unsorted and sorted as JSON, and the sorted table without and with ``export_date``.
     """
     spark, collected = captures.sparkSession, ("page_capture_id",)
-    crawl, names = side_by_side(spark, lambda: CrawlB(captures), lambda: archive_names(captures))
+    crawl, names = with_archive_names(CrawlB, captures)
     files = {UNSORTED_JSON: JsonLines(order=collected), SORTED_JSON: JsonLines(), **csv_tables(export_date)}
 
     def write(path: str) -> None:

@@ -102,16 +102,15 @@ def catalog_union(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_enrich_left(spark: SparkSession, folder: str) -> DataFrame:
     """Each layout A card as a JSON record, with the fields of its product page if that was read."""
-    captures = _captures(spark, folder)
-    found = assembly.CrawlA(captures).records(assembly.archive_names(captures))
-    return found.select("run_id", "capture_id", "pos", "page_capture_id", JsonLines().line().alias("record"))
+    crawl, names = assembly.with_archive_names(assembly.CrawlA, _captures(spark, folder))
+    record = JsonLines().line().alias("record")
+    return crawl.records(names).select("run_id", "capture_id", "pos", "page_capture_id", record)
 
 
 def catalog_enrich_inner(spark: SparkSession, folder: str) -> DataFrame:
     """Each layout B product that has both a card and a page, as a JSON record."""
-    captures = _captures(spark, folder)
-    found = assembly.CrawlB(captures).records(assembly.archive_names(captures))
-    return found.select("run_id", "url_key", "page_capture_id", JsonLines().line().alias("record"))
+    crawl, names = assembly.with_archive_names(assembly.CrawlB, _captures(spark, folder))
+    return crawl.records(names).select("run_id", "url_key", "page_capture_id", JsonLines().line().alias("record"))
 
 
 def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:

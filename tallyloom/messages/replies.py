@@ -65,8 +65,7 @@ class TicketReplies:
         arrived = stage(records(both, "msg_key", message_time().alias("time")))
         # A late first delivery may carry another key than the one it replaces, which touches both keys.
         versions = arrived.unionByName(self._seen.read(only=arrived.select(*RECORD)))
-        touched = versions.select("msg_key").distinct()
-        related = join_lookup(self._seen.read(), touched, ["msg_key"], "left_semi")
+        related = self._seen.find(versions.select("msg_key").distinct())
         current = stage(first_deliveries(versions.unionByName(related)))
         tickets, replies = current.where(topic == self._ticket_topic), current.where(topic == self._reply_topic)
         # The matches go first, as the keys they replace are known only until ``seen`` has this load.

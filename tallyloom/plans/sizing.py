@@ -32,7 +32,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the whole input is so small that Spark would broadcast it. No key in it can then be a burden."""
-    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= max(0, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
 
 
 def will_be_broadcast(rows: DataFrame) -> bool:

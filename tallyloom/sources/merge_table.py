@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.plans.sizing import bytes_per_task
+from tallyloom.operators.joins import join_lookup
+from tallyloom.plans.sizing import bytes_per_task, is_small
+from tallyloom.plans.staging import stage, stage_if_large
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.tables import empty_table
 
@@ -59,9 +61,17 @@ class MergeTable:
         live = _live(self._parts())
         rows = self._scan(live)
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
+            rows = _matching(rows, only)
         return self._merged(rows) if len(live) > 1 else rows.select(*self._schema.names)
 
+    def find(self, values: DataFrame) -> DataFrame:
+        """The current rows that match the distinct ``values`` of other columns than the keys.
+
+        Only keys that have such a value in some folder are merged, so the rest of the table is not shuffled.
+        """
+        candidates = _matching(self._scan(_live(self._parts())), values)
+        return _matching(stage_if_large(self.read(only=candidates.select(*self._keys))), values)
+
     def _parts(self) -> list[str]:
         """The table's only writer knows them without listing a folder that grows with every load."""
         return self._parts_as_written or self._folder.names()
@@ -86,6 +96,12 @@ class MergeTable:
         return full <= max(sum(changes), bytes_per_task(self._spark))
 
 
+def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    # Staged, ``wanted`` has a known size. Else Spark would start to shuffle the table before it chose to broadcast.
+    wanted = wanted if is_small(rows) else stage(wanted)
+    return join_lookup(rows, wanted, wanted.columns, "left_semi").select(*rows.columns)
+
+
 def _live(parts: Sequence[str]) -> Sequence[str]:
     """The last full folder and the changes after it."""
     return parts[max((i for i, part in enumerate(parts) if part.split(".")[1] == "full"), default=0) :]

@@ -52,6 +52,13 @@ def test_small_loads_do_not_rewrite_a_large_table_until_they_outweigh_it(spark,
     assert rows_of(table.read())[:3] == [(0, 0), (1, -2), (2, -3)]
 
 
+def test_rows_are_found_by_their_current_values_only(spark, tmp_path, as_if_large):
+    table = MergeTable(spark, tmp_path, SCHEMA, ["key"])
+    table.upsert(frame(spark, SCHEMA, [(key, key) for key in range(3_000)]), "first")
+    table.upsert(frame(spark, SCHEMA, [(1, 0), (7, 1)]), "second")
+    assert rows_of(table.find(frame(spark, "amount bigint", [(1,), (2,)]))) == [(2, 2), (7, 1)]
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None)
     assert scratch_path(spark, "x").startswith(shared or "/")
