@@ -6,6 +6,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEY_TYPE = "struct<nameless: boolean, id: bigint, version: bigint>"
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null read as empty."""
@@ -31,8 +33,15 @@ def packed(rows: DataFrame, carry: Sequence[str] | None = None) -> Column:
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns that ``packed`` put away, then ``results``. A result replaces a column of the same name."""
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    carried = (F.col(f"row.{_quoted(name)}") for name in names)
-    return rows.select(*carried, *(value.alias(name) for name, value in results.items()))
+    # In one projection, a result could take a carried column for the working column of the same name.
+    computed = rows.select("row", *(value.alias(name) for name, value in results.items()))
+    return computed.select(*(f"row.{_quoted(name)}" for name in names), *results)
+
+
+def row_key(row_id: str, content: Column) -> Column:
+    """What a row is known by when ids may be null or repeated. Keys join null-safely and sort by id, null last."""
+    row_id = F.col(row_id).cast("long")
+    return F.struct(row_id.isNull(), row_id, F.xxhash64(content)).cast(KEY_TYPE).alias("key")
 
 
 def serial() -> Column:

@@ -4,15 +4,54 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.columns import whole_text, word_count
+from tallyloom.llm.embedding_dedup import embedding_classes
 from tallyloom.llm.exact_dedup import mark_copies
+from tallyloom.llm.jaccard_join import jaccard_classes
+from tallyloom.llm.line_dedup import remove_repeated_lines
 from tallyloom.llm.mixing import cyclic_weights, plan_mix
+from tallyloom.llm.packing import pack_documents
+from tallyloom.llm.quality import score_quality
 from tallyloom.llm.secret_scan import RULES, find_secrets
 from tallyloom.llm.sharding import assign_shards
+from tallyloom.llm.substring_dedup import remove_repeated_substrings
 from tallyloom.llm.tables import read_corpus
+from tallyloom.llm.tokens import Vocabulary
 
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 SOURCE_WEIGHTS = (1, 2, 3)
+LEAST_QUALITY = 0.3
+
+
+def is_held_out() -> Column:
+    """Whether ``doc_id`` is among the fifth of all ids whose labels are kept for judging the classifier."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_corpus(spark, folder, "labels").where(~is_held_out())
+
+
+def training_vocabulary() -> Vocabulary:
+    return Vocabulary.load("word_bpe_49k.json", end_id=2, by_word=True)
+
+
+def embedding_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vector, how many others have a cosine of 0.9 or more with it, and the group that such links form."""
+    return embedding_classes(read_corpus(spark, folder, "embeddings")).select(
+        "vec_id",
+        "n_links",
+        F.col("class_id").alias("component_id"),
+        F.col("vec_id").eqNullSafe(F.col("class_id")).alias("kept"),
+        F.col("class_size").alias("component_size"),
+    )
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in 100-byte strings that occur earlier, and a digest of the rest."""
+    return remove_repeated_substrings(read_corpus(spark, folder), carry=["doc_id"]).select(
+        "doc_id", "n_bytes", *_extent_of_removed("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "removed"
+    )
 
 
 def ring_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +72,26 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return mark_copies(read_corpus(spark, folder), keep="largest", carry=["doc_id"])
 
 
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the runs of three or more lines that occur earlier, and where those stood."""
+    cleaned = remove_repeated_lines(read_corpus(spark, folder), carry=["doc_id"])
+    return cleaned.select("doc_id", "n_lines", *_extent_of_removed("n_runs"), "removed", "text")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, learned from the labels that are not held out."""
+    scored = score_quality(read_corpus(spark, folder), training_labels(spark, folder), carry=["doc_id"])
+    predicted = (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens, with a checksum of its ids."""
+    return pack_documents(read_corpus(spark, folder), training_vocabulary()).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of those that the rules find."""
 
@@ -56,3 +115,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     planned = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), F.col("size"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, how many others have a five-word Jaccard similarity of 0.8 or more with it, and its class."""
+    return jaccard_classes(read_corpus(spark, folder))
+
+
+def _extent_of_removed(count_name: str) -> tuple[Column, Column]:
+    total = F.aggregate("removed", F.lit(0).cast("long"), lambda so_far, span: so_far + span.end - span.start)
+    return total.alias("n_removed"), F.size("removed").cast("long").alias(count_name)
