@@ -47,8 +47,8 @@ def cut_fragments(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterato
         texts = offsets.searchsorted(begin + starts, "right") - 1
         inside = (strings > 0) & (begin + starts < stops[texts])
         texts, starts, strings = texts[inside], starts[inside], strings[inside]
-        anchors = sliding_window_view(block, anchor_bytes)[chosen[starts]] @ weights
-        yield Fragments(texts, begin + starts - offsets[texts], strings, chosen[starts] - starts, anchors.view(np.int64))
+        anchors = (sliding_window_view(block, anchor_bytes)[chosen[starts]] @ weights).view(np.int64)
+        yield Fragments(texts, begin + starts - offsets[texts], strings, chosen[starts] - starts, anchors)
 
 
 def _anchor_positions(block: np.ndarray, anchor_bytes: int, choices: int) -> np.ndarray:

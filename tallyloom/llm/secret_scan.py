@@ -107,7 +107,8 @@ def find_secrets(
     kinds = F.lit([search.kind for search in searches])
     in_order = F.sort_array(F.collect_list(F.struct("start", "search", "end")))
     named = F.transform(in_order, lambda span: F.struct(F.get(kinds, span.search), span.start, span.end)).cast(_SPANS)
-    suspects = scanned.where(F.size("hits") > 0).join(spans.groupBy("serial").agg(named.alias("spans")), "serial", "left")
+    gathered = spans.groupBy("serial").agg(named.alias("spans"))
+    suspects = scanned.where(F.size("hits") > 0).join(gathered, "serial", "left")
     clean = scanned.where(F.size("hits") == 0)
     return unpacked(
         suspects.unionByName(clean, allowMissingColumns=True), secrets=F.coalesce("spans", F.array().cast(_SPANS))
@@ -155,9 +156,10 @@ def _random_stretches(candidates: DataFrame, character_class: CharacterClass) ->
         is_random = (end >= window) & (mass <= most_mass)
         continues = F.coalesce(now.last.stop >= end - window, F.lit(False))
         grown = state(begin=F.when(continues, now.last.begin).otherwise(end - window), stop=end)
+        counts = F.transform(now.counts, lambda n, at: n + (at == entering).cast("int") - (at == leaving).cast("int"))
         return state(
             end=end,
-            counts=F.transform(now.counts, lambda n, at: n + (at == entering).cast("int") - (at == leaving).cast("int")),
+            counts=counts,
             mass=mass,
             last=F.when(is_random, grown).otherwise(now.last),
             earlier=F.when(is_random & ~continues, all_stretches(now)).otherwise(now.earlier),

@@ -39,7 +39,8 @@ def test_one_huge_group_is_sorted_by_all_tasks(spark, monkeypatch):
     staged, stage = [], exact_dedup.stage
     monkeypatch.setattr(exact_dedup, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
     marked = mark_copies(spark.range(8000).select(F.col("id").alias("doc_id"), F.lit("same").alias("text")))
-    assert rows_of(marked.groupBy("keep_id", "group_size", "kept").count()) == [(0, 8000, False, 7999), (0, 8000, True, 1)]
+    outcomes = marked.groupBy("keep_id", "group_size", "kept").count()
+    assert rows_of(outcomes) == [(0, 8000, False, 7999), (0, 8000, True, 1)]
     assert max(size for _, size in rows_of(staged[0].groupBy("range").count())) < 1500
 
 

@@ -33,7 +33,10 @@ def test_bad_documents_go_and_good_ones_stay(outputs, data_dir):
 
 
 def test_one_row_of_equal_texts_stays(outputs):
-    before, after = ([(text or "").encode().lower() for (text,) in rows_of(outputs[name], "text")] for name in ("quality", "exact_dedup"))
+    before, after = (
+        [(text or "").encode().lower() for (text,) in rows_of(outputs[name], "text")]
+        for name in ("quality", "exact_dedup")
+    )
     assert len(after) < len(before) and sorted(after) == sorted(set(before))
 
 
