@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import join_lookup
-from tallyloom.plans.staging import stage, stage_if_large
+from tallyloom.plans.staging import restage, stage, stage_if_large
 
 
 def groups_by_shared_key(holdings: DataFrame, member: str, keys: Sequence[str]) -> DataFrame:
@@ -21,7 +21,8 @@ def groups_by_shared_key(holdings: DataFrame, member: str, keys: Sequence[str])
     links = join_lookup(holdings, smallest, keys, "inner").select(F.col(member).alias("high"), "low")
     links = stage(links.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(links):
-        links = stage(_small_star(stage(_large_star(links))))
+        for step in (_large_star, _small_star):
+            links = restage(step(links), links)
     return links.select(F.col("high").alias(member), F.col("low").alias("group_id"))
 
 

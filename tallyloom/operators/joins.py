@@ -4,7 +4,7 @@ Adaptive execution splits a skewed join only when both sides come straight from
 out the common case of a side that was just aggregated on the join key. These joins do not depend on it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import isqrt
 from typing import NamedTuple
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.plans.branches import side_by_side
 from tallyloom.plans.sizing import is_small, rows_per_task, shuffle_tasks, task_share, will_be_broadcast
+from tallyloom.plans.staging import stage
 
 # Bounds the broadcast. Any key beyond these holds under 0.01 percent of the rows and is joined unsplit.
 _MAX_HOT_KEYS = 10_000
@@ -55,18 +56,24 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], left_i
     """An inner join for keys with many rows on both sides, whose pairs are shared out among tasks in tiles.
 
     Each side of a hot key is cut into pieces by its id column, and every piece is sent to each piece of
-    the other side.
+    the other side. Any number of keys may be hot.
     """
     side_rows = _TILE_SIDE * isqrt(rows_per_task(left.sparkSession))
-    left_hot, right_hot = side_by_side(
-        left.sparkSession, lambda: hot_keys(left, keys, side_rows), lambda: hot_keys(right, keys, side_rows)
-    )
+
+    def all_hot_keys(rows: DataFrame) -> HotKeys | None:
+        key, pieces = _sampled_pieces(rows, keys, side_rows)
+        return None if (pieces := stage(pieces)).isEmpty() else HotKeys(key, pieces)
+
+    left_hot, right_hot = side_by_side(left.sparkSession, lambda: all_hot_keys(left), lambda: all_hot_keys(right))
     if left_hot is None and right_hot is None:
         return left.join(right, list(keys))
 
+    def sized(rows: DataFrame, hot: HotKeys | None) -> DataFrame:
+        return with_pieces(rows, hot, join=lambda keyed, pieces: join_lookup(keyed, pieces, ["_key"]))
+
     def tiled(rows: DataFrame, row_id: str, own: HotKeys | None, other: HotKeys | None) -> DataFrame:
-        cut = with_pieces(rows, own).withColumn("_own", F.pmod(F.hash(row_id), "_pieces")).drop("_pieces")
-        return with_pieces(cut, other).withColumn("_other", _every_piece()).drop("_pieces")
+        cut = sized(rows, own).withColumn("_own", F.pmod(F.hash(row_id), "_pieces")).drop("_pieces")
+        return sized(cut, other).withColumn("_other", _every_piece()).drop("_pieces")
 
     # A tile's input is small and its output large, so Spark must not merge tiles by the size of their input.
     tile, tasks = [*keys, "_own", "_other"], shuffle_tasks(left.sparkSession)
@@ -80,21 +87,30 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> HotKeys |
 
     Sizes are estimated from a sample. They only decide where rows are processed, never which rows.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / piece_rows)
-    pieces = F.ceil(F.count("*") / (fraction * piece_rows)).cast("int")
-    key = F.xxhash64(*(F.col(name).cast(kind) for name, kind in rows.select(*keys).dtypes)).alias("_key")
-    sized = rows.select(key).sample(fraction, seed=0).groupBy("_key").agg(pieces.alias("_pieces"))
-    hot = sized.where(F.col("_pieces") > 1).orderBy(F.desc("_pieces")).limit(_MAX_HOT_KEYS).toArrow()
-    return HotKeys(key, rows.sparkSession.createDataFrame(hot)) if len(hot) else None
+    key, pieces = _sampled_pieces(rows, keys, piece_rows)
+    hottest = pieces.orderBy(F.desc("_pieces")).limit(_MAX_HOT_KEYS).toArrow()
+    return HotKeys(key, F.broadcast(rows.sparkSession.createDataFrame(hottest))) if len(hottest) else None
 
 
-def with_pieces(rows: DataFrame, hot: HotKeys | None) -> DataFrame:
-    """Add the ``_pieces`` of each row's key from ``hot_keys``, which is 1 for ordinary keys. Needs no shuffle."""
+def with_pieces(
+    rows: DataFrame,
+    hot: HotKeys | None,
+    join: Callable[[DataFrame, DataFrame], DataFrame] = lambda keyed, pieces: keyed.join(pieces, "_key", "left"),
+) -> DataFrame:
+    """Add the ``_pieces`` of each row's key, which is 1 for ordinary keys. Those from ``hot_keys`` need no shuffle."""
     if hot is None:
         return rows.withColumn("_pieces", F.lit(1))
-    marked = rows.select("*", hot.key).join(F.broadcast(hot.pieces), "_key", "left")
+    marked = join(rows.select("*", hot.key), hot.pieces)
     return marked.select(*rows.columns, F.coalesce("_pieces", F.lit(1)).alias("_pieces"))
 
 
+def _sampled_pieces(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> HotKeys:
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / piece_rows)
+    pieces = F.ceil(F.count("*") / (fraction * piece_rows)).cast("int")
+    key = F.xxhash64(*(F.col(name).cast(kind) for name, kind in rows.select(*keys).dtypes)).alias("_key")
+    sized = rows.select(key).sample(fraction, seed=0).groupBy("_key").agg(pieces.alias("_pieces"))
+    return HotKeys(key, sized.where(F.col("_pieces") > 1))
+
+
 def _every_piece() -> Column:
     return F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))

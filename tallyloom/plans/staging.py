@@ -8,6 +8,7 @@ from contextvars import ContextVar
 from datetime import UTC, datetime
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ OUTPUT_DIR = "spark.tallyloom.outputDir"
 
 _PROCESS_FOLDER = f"tallyloom-{uuid4().hex}"
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+_staged: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -51,7 +53,16 @@ def stage(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, a Parquet table lets each reader prune columns and tells Spark its true
     size, on which Spark bases the choice to broadcast.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "stage"))
+    path = scratch_path(rows.sparkSession, "stage")
+    _staged[table := write_table(rows, path)] = path
+    return table
+
+
+def restage(rows: DataFrame, spent: DataFrame) -> DataFrame:
+    """Stage the next pass of a loop, and remove ``spent``: a table from ``stage`` that nothing will read again."""
+    table = stage(rows)
+    Folder(rows.sparkSession, _staged.pop(spent)).discard()
+    return table
 
 
 def stage_if_large(rows: DataFrame) -> DataFrame:

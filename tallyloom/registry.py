@@ -1,4 +1,4 @@
-"""The named queries: every public function of the four ``queries`` modules."""
+"""The named queries: the functions of the four ``queries`` modules, less their helpers."""
 
 from collections.abc import Callable
 from inspect import getmembers, isfunction

@@ -42,6 +42,13 @@ class Folder:
     def size(self) -> int:
         return self._files.getContentSummary(self._hadoop_path).getLength()
 
+    def create(self) -> Folder:
+        """Make the folder, which must not exist."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._files.mkdirs(self._hadoop_path)
+        return self
+
     def create_temporary(self) -> None:
         """Make the folder and have it removed at exit. A folder that is already there is left alone."""
         if not self.exists():
@@ -56,7 +63,11 @@ class Folder:
         try:
             yield made
         finally:
-            self._files.delete(made._hadoop_path, True)
+            made.discard()
+
+    def discard(self) -> None:
+        """Remove a scratch folder that this process made."""
+        self._files.delete(self._hadoop_path, True)
 
     def pending(self) -> Folder:
         """A new hidden subfolder in which to prepare output before it is published."""

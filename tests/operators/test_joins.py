@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.operators import joins
 from tallyloom.operators.joins import hot_keys, join_in_tiles, join_lookup, with_pieces
 from tests.support import assert_same_rows, rows_of
 
@@ -43,7 +44,8 @@ def test_only_keys_above_the_piece_size_are_hot(facts):
     assert rows_of(split.drop("id").distinct()) == [(7, 6)]
 
 
-def test_tiles_give_every_pair_once_and_share_out_the_work(facts, as_if_large):
+def test_tiles_give_every_pair_once_and_share_out_the_work(facts, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "_MAX_HOT_KEYS", 0)
     left, right = facts.where("id < 400"), facts.where("id > 900").toDF("other", "key")
     tiled = join_in_tiles(left, right, ["key"], "id", "other")
     assert_same_rows(tiled, left.join(right, "key").collect())

@@ -60,10 +60,8 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
