@@ -3,7 +3,7 @@
 from datetime import UTC, datetime
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import or_empty
@@ -46,8 +46,9 @@ def company_counts(companies: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def backfill_summary(ledger: Ledger, rule: Rule = Rule()) -> DataFrame:
     """Per company, how many postings lack a unit, how many of them the rule fills and how many it cannot."""
-    companies = number_rows(ledger.companies, [], company_order(), "company_order")
-    return company_counts(companies, selected_accounts(ledger, rule))
+    # The companies are a short list that does not grow with the postings, so one task numbers them.
+    turn = F.row_number().over(Window.orderBy(*company_order())).cast("long")
+    return company_counts(ledger.companies.withColumn("company_order", turn), selected_accounts(ledger, rule))
 
 
 def unmatched_postings(ledger: Ledger, rule: Rule = Rule(), outcomes: DataFrame | None = None) -> DataFrame:

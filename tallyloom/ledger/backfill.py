@@ -1,6 +1,6 @@
 """The backfill as a batch job, and as a change set that can be reviewed, applied and undone."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,7 +11,7 @@ from tallyloom.ledger.audit import append_audit, audit_lines, company_counts
 from tallyloom.ledger.matching import Rule, awaits_unit, selected_accounts, selected_postings, with_outcomes
 from tallyloom.ledger.tables import Ledger
 from tallyloom.plans.branches import side_by_side
-from tallyloom.plans.staging import stage
+from tallyloom.plans.staging import stage, stage_if_large
 from tallyloom.sources.tables import write_table
 
 
@@ -31,13 +31,14 @@ def run_backfill(
     cutoff: date = Rule.cutoff,
     companies: Sequence[int] | None = None,
     audit_table: str | None = None,
+    jdbc_options: Mapping[str, str] | None = None,
 ) -> Backfill:
     """``backfill`` the ledger at ``source``, a folder or a JDBC address, for the given companies or for all.
 
     Fails before anything is written if a table lacks a column or holds it in another type.
     """
     if source.startswith("jdbc:"):
-        ledger = Ledger.read_database(spark, source, {})
+        ledger = Ledger.read_database(spark, source, jdbc_options or {})
     else:
         ledger = Ledger.read(spark, source, check=True)
     return backfill(ledger.for_companies(companies), output, Rule(cutoff), audit_table)
@@ -49,11 +50,14 @@ def backfill(ledger: Ledger, output: str, rule: Rule = Rule(), audit_table: str
     The input is never changed. The log goes to ``audit_table``, by default ``<output>/audit_log``, and is
     appended only once the postings are stored. A run on the result updates nothing and logs the same misses.
     """
-    outcomes = stage(selected_accounts(ledger, rule))
+    # The postings are scanned twice: for the few that await a unit, and to copy the rest.
+    awaiting = ledger.with_tables(postings=stage_if_large(ledger.postings.where(awaits_unit(rule))))
+    outcomes = stage(selected_accounts(awaiting, rule))
+    filled = _settled(ledger.postings, rule).unionByName(_filled(awaiting.postings, outcomes))
     postings, lines = side_by_side(
         outcomes.sparkSession,
-        lambda: write_table(fill_units(ledger.postings, outcomes, rule), f"{output}/postings.parquet"),
-        lambda: audit_lines(ledger, rule, outcomes),
+        lambda: write_table(filled, f"{output}/postings.parquet"),
+        lambda: audit_lines(awaiting, rule, outcomes),
     )
     audit = append_audit(lines, audit_table or f"{output}/audit_log")
     return Backfill(postings, audit, company_counts(ledger.companies, outcomes))
@@ -64,10 +68,16 @@ def fill_units(postings: DataFrame, outcomes: DataFrame, rule: Rule = Rule()) ->
 
     A credit unit that was already set is overwritten. Postings that cannot change bypass the join.
     """
-    awaiting = awaits_unit(rule)
-    found = with_outcomes(postings.where(awaiting), outcomes.where(F.col("unit_id").isNotNull()), "left")
-    filled = found.withColumns(_on_both_sides("unit_id")).select(*postings.columns)
-    return postings.where(~awaiting.eqNullSafe(True)).unionByName(filled)
+    return _settled(postings, rule).unionByName(_filled(postings.where(awaits_unit(rule)), outcomes))
+
+
+def _settled(postings: DataFrame, rule: Rule) -> DataFrame:
+    return postings.where(~awaits_unit(rule).eqNullSafe(True))
+
+
+def _filled(awaiting: DataFrame, outcomes: DataFrame) -> DataFrame:
+    found = with_outcomes(awaiting, outcomes.where(F.col("unit_id").isNotNull()), "left")
+    return found.withColumns(_on_both_sides("unit_id")).select(*awaiting.columns)
 
 
 def change_set(ledger: Ledger, rule: Rule = Rule()) -> DataFrame:

@@ -42,6 +42,14 @@ SCHEMAS = {
         breadcrumbs array<string>, attrs array<struct<attr_key: string, attr_value: string>>""",
     "pages": "page_id bigint, url string, html string",
 }
+SCHEMAS |= {"measured_records": SCHEMAS["product_records"], "redesign_captures": SCHEMAS["captures"]}
+
+# The types in which databases hand over what is declared as a whole number, a text or a date.
+_DATABASE_TYPES = {
+    **dict.fromkeys(["integer", "long"], {"byte", "short", "integer", "long", "decimal"}),
+    "string": {"string", "char", "varchar"},
+    "date": {"date", "timestamp", "timestamp_ntz"},
+}
 
 
 class SchemaError(ValueError):
@@ -72,7 +80,8 @@ def check_tables(spark: SparkSession, folder: str, *names: str) -> None:
 def read_database_table(spark: SparkSession, url: str, name: str, options: Mapping[str, str]) -> DataFrame:
     """Read a table or view over JDBC, in parallel ranges of its first column, which is its numeric key.
 
-    ``options`` are those of Spark's JDBC source; ``numPartitions`` limits the number of connections.
+    ``options`` are those of Spark's JDBC source; ``numPartitions`` limits the number of connections. A missing
+    or mistyped column raises a ``SchemaError`` before any row is read.
     """
     fields = StructType.fromDDL(SCHEMAS[name]).fields
     key = fields[0].name
@@ -80,6 +89,14 @@ def read_database_table(spark: SparkSession, url: str, name: str, options: Mappi
     def load(**what: object) -> DataFrame:
         return spark.read.load(format="jdbc", url=url, **{"numPartitions": 32, "fetchsize": 10_000, **options}, **what)
 
+    stored = {field.name.lower(): field.dataType.typeName() for field in load(query=f"SELECT * FROM {name}").schema}
+    problems = []
+    for field in fields:
+        wanted, found = field.dataType.typeName(), stored.get(field.name, "missing")
+        if found not in _DATABASE_TYPES.get(wanted, {wanted}):
+            problems.append(f"{name}.{field.name} is {found}, expected {wanted}")
+    if problems:
+        raise SchemaError("; ".join(problems))
     low, high = load(query=f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {name}").first()
     rows = load(dbtable=name, partitionColumn=key, lowerBound=int(low or 0), upperBound=int(high or 0))
     return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in fields))

@@ -15,6 +15,7 @@ from tallyloom.sources.folders import Folder
 from tallyloom.sources.tables import ERROR_TYPE
 
 _CLOCK_SLACK_SECONDS = 600
+_OFFSETS_PER_CORE_AND_BATCH = 250_000
 
 
 class TopicSink(Protocol):
@@ -43,9 +44,15 @@ class Broker:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
-        """Stream the topics, or all of them, as poll results. A new checkpoint starts at the earliest offset."""
+        """Stream the topics, or all of them, as poll results. A new checkpoint starts at the earliest offset.
+
+        Unless the options give ``maxOffsetsPerTrigger``, a batch takes as many as keep every core busy for a while.
+        """
+        limit = str(spark.sparkContext.defaultParallelism * _OFFSETS_PER_CORE_AND_BATCH)
         choice = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": "(?!__).*"}
-        settings = self._settings(startingOffsets="earliest", includeHeaders="true", **choice)
+        settings = self._settings(
+            startingOffsets="earliest", includeHeaders="true", maxOffsetsPerTrigger=limit, **choice
+        )
         return as_poll_results(spark.readStream.load(format="kafka", **settings))
 
     def send(self, messages: DataFrame, topic: str, publication_id: str) -> DataFrame:

@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.ledger.queries import ledger_unit_suggestions
 from tallyloom.ledger.sql import BASELINE_ACCURACIES, UNMATCHED_POSTINGS
 from tallyloom.ledger.suggestions import HOLDOUT_FROM, score, suggest_units
 from tallyloom.ledger.tables import Ledger
@@ -19,7 +20,7 @@ def test_held_out_accuracy_beats_both_baselines(spark, data_dir, tmp_path):
     assert accuracy >= max(baselines)
     reported = spark.read.parquet(f"{tmp_path}/accuracy").first()
     assert tuple(reported) == pytest.approx((len(tested), accuracy, *baselines))
-    still_open = suggested.where("subset = 'open'").select("posting_id")
+    still_open = ledger_unit_suggestions(spark, data_dir).where("subset = 'open'").select("posting_id")
     assert_matches_sql(still_open, f"SELECT posting_id FROM ({UNMATCHED_POSTINGS})", data_dir)
     assert suggested.where("confidence NOT BETWEEN 0 AND 1 OR isnull(confidence) <> isnull(suggested_unit)").isEmpty()
 

@@ -1,5 +1,6 @@
 """What the jobs ask of Spark's Kafka and JDBC connectors, with stand-ins where those would be called."""
 
+import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -7,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyloom.ledger.backfill import run_backfill
 from tallyloom.ledger.sql import FILLED_POSTINGS
 from tallyloom.messages.publish import publish
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import SchemaError, read_table
 from tallyloom.sources.topics import Broker
 from tests.support import assert_matches_sql, at, frame, rows_of
 
@@ -54,20 +55,45 @@ def test_publishing_to_a_broker_confirms_its_own_messages_among_others(spark, mo
     assert rows_of(report, "file_path", "value_bytes", "outcome") == [("a", 2, "sent")]
 
 
-def test_a_database_ledger_is_read_in_key_ranges_and_in_the_declared_types(
-    spark, small_data_dir, monkeypatch, tmp_path
-):
+def test_a_first_batch_is_not_the_whole_history(spark, monkeypatch):
+    def load(reader, **options):
+        raise LookupError(options["maxOffsetsPerTrigger"])
+
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    with pytest.raises(LookupError, match=r"^\d+$"):
+        Broker(SERVERS).subscribe(spark)
+
+
+@pytest.fixture
+def database_types(spark, small_data_dir, monkeypatch):
+    """Serves the sample ledger as a database would, and gives the types it uses, by column name or by Spark type."""
+    types = {"bigint": "decimal(17, 0)", "int": "decimal(1, 0)"}
+
     def load(reader, query=None, dbtable=None, **options):
+        assert options["fetchsize"] == "7"
         table = read_table(spark, small_data_dir, dbtable or query.split()[-1])
         bounds = table.agg(F.min(table.columns[0]), F.max(table.columns[0]))
-        if query:
+        if query and "MIN(" in query:
             return bounds
-        assert options["partitionColumn"] == table.columns[0]
-        assert (options["lowerBound"], options["upperBound"]) == tuple(bounds.first())
-        as_in_a_database = {"bigint": "decimal(17, 0)", "int": "decimal(1, 0)"}
-        return table.select(*(F.col(c).cast(as_in_a_database.get(t, t)).alias(c.upper()) for c, t in table.dtypes))
+        if dbtable:
+            assert options["partitionColumn"] == table.columns[0]
+            assert (options["lowerBound"], options["upperBound"]) == tuple(bounds.first())
+        return table.select(*(F.col(c).cast(types.get(c, types.get(t, t))).alias(c.upper()) for c, t in table.dtypes))
 
     monkeypatch.setattr(DataFrameReader, "load", load)
-    filled = run_backfill(spark, "jdbc:example:ledger", str(tmp_path)).postings
+    return types
+
+
+def test_a_database_ledger_is_read_in_key_ranges_and_in_the_declared_types(
+    spark, small_data_dir, database_types, tmp_path
+):
+    filled = run_backfill(spark, "jdbc:example:ledger", str(tmp_path), jdbc_options={"fetchsize": "7"}).postings
     assert filled.dtypes == frame(spark, "postings", []).dtypes
     assert_matches_sql(filled, FILLED_POSTINGS, small_data_dir)
+
+
+def test_a_mistyped_database_column_fails_before_any_write(spark, database_types, tmp_path):
+    database_types["acc_number"] = "decimal(26, 0)"
+    with pytest.raises(SchemaError, match="accounts.acc_number is decimal"):
+        run_backfill(spark, "jdbc:example:ledger", f"{tmp_path}/out", jdbc_options={"fetchsize": "7"})
+    assert not (tmp_path / "out").exists()
