@@ -1,5 +1,6 @@
 """The ledger jobs on a folder of tables, with the default rule. What they store goes to new output folders."""
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +85,22 @@ def ledger_backfill_restart(spark: SparkSession, folder: str) -> DataFrame:
     return first.select(F.lit(1).alias("run_no"), "*").union(second.select(F.lit(2), "*"))
 
 
+def ledger_backfill_trace(
+    spark: SparkSession,
+    folder: str,
+    first_start: datetime = datetime(2024, 1, 9, tzinfo=UTC),
+    second_start: datetime = datetime(2024, 1, 10, tzinfo=UTC),
+) -> DataFrame:
+    """Log a stopped and a restarted backfill to a stored copy of the trace, and read the job's whole history back."""
+    ledger, path = Ledger.read(spark, folder), output_path(spark, "traced-store")
+    store, log = PostingStore(spark, path), trace.TraceTable(spark, path)
+    store.create(ledger)
+    log.create(read_table(spark, folder, "trace_log"))
+    backfill_store(store, ledger, stop_after=ledger.companies.count() // 2, trace=log, started_at=first_start)
+    backfill_store(store, ledger, trace=log, started_at=second_start)
+    return trace.trace_report(log.read()).select("line_no", "rn", "date_stamp", "data1", "data2")
+
+
 def ledger_backfill_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Fill postings as they arrive and return the final counts per company and unit."""
     open_job = partial(ArrivingPostings, ledger=Ledger.read(spark, folder))

@@ -140,6 +140,22 @@ UNION ALL
 SELECT 2, company_id, if(early, not_found, selected), not_found, if(early, 0, updated) FROM halves
 """
 
+TRACE_OF_TWO_RUNS = f"""
+WITH logged AS (
+    SELECT (SELECT coalesce(max(rn), 0) FROM trace_log)
+            + row_number() OVER (ORDER BY run_no, company_name NULLS LAST, company_id, line_no) AS rn,
+        DATE '2024-01-08' + run_no AS date_stamp, 0 AS time_stamp, data1,
+        CASE line_no - not_found
+            WHEN 2 THEN regexp_replace(data2, '[0-9]+[.]$', selected || '.')
+            WHEN 4 THEN regexp_replace(data2, '[0-9]+[.]$', updated || '.')
+            ELSE data2 END AS data2
+    FROM ({AUDIT_LINES}) JOIN ({COUNTS_OF_TWO_RUNS}) USING (company_id) JOIN companies USING (company_id)
+    UNION ALL
+    SELECT rn, date_stamp, time_stamp, data1, data2 FROM trace_log WHERE job_tag = 'FILL_BALUNIT'
+)
+SELECT row_number() OVER (ORDER BY date_stamp, time_stamp, rn) AS line_no, rn, date_stamp, data1, data2 FROM logged
+"""
+
 POSTINGS_PER_UNIT = f"""
 WITH {_RULED}
 SELECT company_id, found AS unit_id, count(*) AS posting_count, max(op_date) AS last_date

@@ -1,17 +1,22 @@
 """A backfill that commits company by company, so that it can stop anywhere and be started again."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.ledger.audit import company_counts, company_order
+from tallyloom.ledger.audit import audit_lines, company_counts, company_order
 from tallyloom.ledger.backfill import fill_units
 from tallyloom.ledger.matching import Rule, selected_accounts
 from tallyloom.ledger.tables import Ledger
+from tallyloom.ledger.trace import TraceTable
 from tallyloom.operators.joins import join_lookup
 from tallyloom.plans.staging import stage
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.tables import SCHEMAS
 
+_OUTBOX = "_trace"
+
 
 class PostingStore:
     """A copy of the postings in folders ``owner=<company>/version=<n>``, of which each company's last counts.
@@ -35,18 +40,35 @@ class PostingStore:
         current = [f"{self._owners.path}/{owner}/version={number}" for owner, number in self._versions().items()]
         return self._spark.read.schema(SCHEMAS["postings"]).parquet(*current)
 
-    def commit(self, postings: DataFrame, companies: DataFrame) -> None:
-        """Replace the postings of ``companies``: one Spark job writes them, then each is committed in turn.
+    def commit(self, postings: DataFrame, counts: DataFrame, log: tuple[DataFrame, TraceTable] | None = None) -> None:
+        """Replace the postings of the companies that ``counts`` shows updated, and ``log`` the lines of all of them.
 
-        Only the ids of the companies pass through this loop, and a commit is no more than a rename.
+        One Spark job writes each, and then the companies are committed in turn by renames. A company's lines are
+        committed inside its new version and move on from there, so a crash can neither lose nor repeat them.
         """
         version = max(self._versions().values(), default=0) + 1
-        pending = self._root.pending()
-        replaced = postings.join(companies, "company_id", "left_semi")
+        pending, (lines, trace) = self._root.pending(), log or (None, None)
+        replaced = postings.join(counts.where(F.col("updated") > 0), "company_id", "left_semi")
         _write_version(replaced.withColumn("owner", F.col("company_id")), version, pending.path)
-        for company in companies.orderBy(*company_order()).toLocalIterator():
+        if trace:
+            lines.hint("rebalance", "company_id").write.parquet((pending / _OUTBOX).path, partitionBy="company_id")
+        for company in counts.orderBy(*company_order()).toLocalIterator():
             folder = f"owner={company.company_id}/version={version}"
-            (pending / folder).move_to(self._owners / folder)
+            outbox = pending / _OUTBOX / f"company_id={company.company_id}"
+            if company.updated:
+                if trace:
+                    outbox.move_to(pending / folder / _OUTBOX)
+                (pending / folder).move_to(self._owners / folder)
+                outbox = self._owners / folder / _OUTBOX
+            if trace:
+                trace.take(outbox)
+
+    def finish_logging(self, trace: TraceTable) -> None:
+        """Hand on the lines that a crash left behind in committed versions."""
+        for owner in self._owners.names():
+            for version in (self._owners / owner).names():
+                if (outbox := self._owners / owner / version / _OUTBOX).exists():
+                    trace.take(outbox)
 
     def _versions(self) -> dict[str, int]:
         return {
@@ -56,19 +78,29 @@ class PostingStore:
 
 
 def backfill_store(
-    store: PostingStore, ledger: Ledger, rule: Rule = Rule(), stop_after: int | None = None
+    store: PostingStore,
+    ledger: Ledger,
+    rule: Rule = Rule(),
+    stop_after: int | None = None,
+    trace: TraceTable | None = None,
+    started_at: datetime | None = None,
 ) -> DataFrame:
     """Backfill the stored postings and return the counts of the companies handled.
 
     With ``stop_after``, only that many companies are handled, in name order. A later run needs no record
-    of the earlier one: what that one filled is no longer selected.
+    of the earlier one: what that one filled is no longer selected. Each company's audit lines go to ``trace``,
+    which must lie on the store's file system, with the run's start as their time.
     """
     stored = ledger.with_tables(postings=store.read())
     if stop_after is not None:
         stored = stored.with_tables(companies=ledger.companies.orderBy(*company_order()).limit(stop_after))
     outcomes = stage(selected_accounts(stored, rule))
     counts = stage(company_counts(stored.companies, outcomes))
-    store.commit(fill_units(stored.postings, outcomes, rule), counts.where(F.col("updated") > 0))
+    log = None
+    if trace:
+        store.finish_logging(trace)
+        log = trace.next_lines(audit_lines(stored, rule, outcomes), counts, started_at or datetime.now(UTC)), trace
+    store.commit(fill_units(stored.postings, outcomes, rule), counts, log)
     return counts.select("company_id", "selected", "not_found", "updated")
 
 

@@ -1,18 +1,58 @@
-"""Reading the trace that database jobs leave behind."""
+"""Reading and adding to the trace that database jobs leave behind."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime, timedelta
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.ledger.audit import JOB_TAG
+from tallyloom.ledger.audit import JOB_TAG, company_order
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.quantiles import percentiles
 from tallyloom.operators.ranking import first_per_key, number_rows, running_sums
 from tallyloom.plans.staging import stage_if_large
+from tallyloom.sources.folders import Folder
+from tallyloom.sources.tables import read_table
 
 _TIME_ORDER = ["date_stamp", "time_stamp", "rn"]
 _JOB_AND_COMPANY = ["job_tag", "data1"]
 
 
+class TraceTable:
+    """The table ``trace_log`` in ``folder``, to which one job at a time adds whole subfolders of lines."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._root = spark, Folder(spark, folder)
+
+    def create(self, history: DataFrame) -> None:
+        """Begin the table with the lines of ``history``, unless it exists."""
+        self._root.publish("trace_log.parquet", lambda path: history.write.parquet(f"{path}/load=history"))
+
+    def read(self) -> DataFrame:
+        return read_table(self._spark, self._root.path, "trace_log").drop("load")
+
+    def next_lines(self, audit: DataFrame, companies: DataFrame, started_at: datetime) -> DataFrame:
+        """A run's ``audit_lines`` as trace lines with their ``company_id``, numbered on from all stored ones."""
+        if not (self._root / "trace_log.parquet/load=history").exists():
+            raise ValueError(f"{self._root.path} holds no trace table that lines can be added to")
+        first = (self.read().agg(F.max("rn")).first()[0] or 0) + 1
+        since_midnight = started_at - started_at.replace(hour=0, minute=0, second=0, microsecond=0)
+        named = join_lookup(audit, companies.select("company_id", "company_name"), ["company_id"], "inner")
+        return number_rows(named, [], [*company_order(), "line_no"], "rn", first).select(
+            "company_id",
+            "rn",
+            F.lit(started_at.date()).alias("date_stamp"),
+            F.lit(since_midnight // timedelta(milliseconds=10)).cast("long").alias("time_stamp"),
+            *_JOB_AND_COMPANY,
+            "data2",
+            F.lit(None).cast("long").alias("elapsed_time"),
+        )
+
+    def take(self, lines: Folder) -> None:
+        """Move a folder of ``next_lines`` into the table."""
+        lines.move_to(self._root / f"trace_log.parquet/load={uuid4().hex}")
+
+
 def trace_report(trace: DataFrame, job_tag: str = JOB_TAG) -> DataFrame:
     """One job's lines, numbered in time order, each with the job's total elapsed time."""
     lines = trace.where(F.col("job_tag") == job_tag).drop("job_tag")

@@ -27,6 +27,7 @@ STATEMENTS = {
     queries.ledger_missing_keys: sql.RANKED_MISSED_KEYS,
     queries.ledger_near_miss_units: sql.NEAR_MISS_UNITS,
     queries.ledger_unit_groups: sql.UNIT_GROUPS,
+    queries.ledger_backfill_trace: sql.TRACE_OF_TWO_RUNS,
     queries.ledger_trace_report: sql.TRACE_REPORT,
     queries.trace_company_passes: sql.COMPANY_PASSES,
 }
