@@ -1,8 +1,10 @@
 """Upserts on plain Parquet, which has no MERGE statement."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +15,7 @@ from tallyloom.sources.folders import Folder
 from tallyloom.sources.tables import empty_table
 
 _MAX_CHANGE_PARTS = 200
+_KEY_RANGES = 64
 
 
 class MergeTable:
@@ -21,6 +24,8 @@ class MergeTable:
     A load writes only its own rows, as a folder ``<number>.changes.<load id>``, and reading merges the
     folders. Once the changes outweigh the rest, the next load writes a ``full`` folder that replaces all
     earlier ones, so the cost of a load follows the size of the load rather than that of the table.
+    Many small changes are folded into one ``merged`` folder. Files are sorted by the keys, which should
+    therefore begin with what a load has few of, such as topics, shops or runs: a lookup skips the rest.
     Nothing is ever overwritten or removed; the folders before the last full one are free to be cleared away.
 
     ``merge`` reduces rows to one per key and must give the same result however the rows are grouped into
@@ -52,8 +57,10 @@ class MergeTable:
         live, kind = _live(parts), "changes"
         if self._worth_rewriting(live):
             rows, kind = rows.unionByName(self._scan(live)), "full"
+        elif len(live) > _MAX_CHANGE_PARTS:
+            rows, kind = rows.unionByName(self._scan(live[1:])), "merged"
         part = f"{number:010d}.{kind}.{load_id}"
-        self._folder.publish(part, self._merged(rows).write.parquet)
+        self._folder.publish(part, self._merged(rows).sortWithinPartitions(*self._keys).write.parquet)
         self._parts_as_written = [*parts, part]
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
@@ -90,18 +97,34 @@ class MergeTable:
         return rows.groupBy(*self._keys).agg(latest.alias("_row")).select("_row.*")
 
     def _worth_rewriting(self, live: Sequence[str]) -> bool:
-        if not live or len(live) > _MAX_CHANGE_PARTS:
+        if not live:
             return True
         full, *changes = ((self._folder / part).size() for part in live)
         return full <= max(sum(changes), bytes_per_task(self._spark))
 
 
 def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    # Staged, ``wanted`` has a known size. Else Spark would start to shuffle the table before it chose to broadcast.
-    wanted = wanted if is_small(rows) else stage(wanted)
+    if not is_small(rows):
+        # Staged, ``wanted`` has a known size. Else Spark would start to shuffle the table before it chose to broadcast.
+        wanted = stage(wanted)
+        rows = rows.where(_within_ranges(wanted))
     return join_lookup(rows, wanted, wanted.columns, "left_semi").select(*rows.columns)
 
 
+def _within_ranges(wanted: DataFrame) -> Column:
+    """A condition of bounded size that all wanted rows meet, and by which Parquet skips row groups and pages."""
+    names = [name for name, kind in wanted.dtypes if kind in ("string", "int", "bigint")]
+    if not names:
+        return F.lit(True)
+    leading = F.pmod(F.hash(F.lit(0), *names[: min(len(names) - 1, 2)]), F.lit(_KEY_RANGES))
+    ranges = wanted.dropna().groupBy(leading).agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in names))
+    boxes = (reduce(and_, (F.col(name).between(*bounds[name]) for name in names)) for bounds in ranges.collect())
+    return reduce(or_, boxes, F.lit(False))
+
+
 def _live(parts: Sequence[str]) -> Sequence[str]:
-    """The last full folder and the changes after it."""
-    return parts[max((i for i, part in enumerate(parts) if part.split(".")[1] == "full"), default=0) :]
+    """The last full folder, the last merged one after it, and the changes after those."""
+    live: list[str] = []
+    for part in parts:
+        live[{"full": 0, "merged": 1}.get(part.split(".")[1], len(live)) :] = [part]
+    return live

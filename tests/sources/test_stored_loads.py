@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.plans.staging import scratch_path, scratch_scope, stage
+from tallyloom.plans.staging import restage, scratch_path, scratch_scope, stage
+from tallyloom.sources import merge_table
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.merge_table import MergeTable
 from tests.support import frame, rows_of
@@ -59,6 +60,30 @@ def test_rows_are_found_by_their_current_values_only(spark, tmp_path, as_if_larg
     assert rows_of(table.find(frame(spark, "amount bigint", [(1,), (2,)]))) == [(2, 2), (7, 1)]
 
 
+def test_a_small_load_prunes_the_stored_table(spark, tmp_path, as_if_large, capsys):
+    table = MergeTable(spark, tmp_path, "topic string, n bigint", ["topic", "n"])
+    table.upsert(spark.range(3_000).select(F.lit("t").alias("topic"), F.col("id").alias("n")), "first")
+    found = table.read(only=frame(spark, "topic string, n bigint", [("t", 2_990), ("t", 3_010), (None, 0)]))
+    found.explain("formatted")
+    assert "LessThanOrEqual(topic,t), GreaterThanOrEqual(n,2990), LessThanOrEqual(n,3010)" in capsys.readouterr().out
+    assert rows_of(found) == [("t", 2_990)]
+
+
+def test_many_small_loads_are_folded_without_rewriting_the_table(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(merge_table, "_MAX_CHANGE_PARTS", 2)
+    table = MergeTable(spark, tmp_path, SCHEMA, ["key"], add_up)
+    for number, keys in enumerate([range(9_000), *[[0]] * 4]):
+        table.upsert(frame(spark, SCHEMA, [(key, 1) for key in keys]), str(number))
+    kinds = [name.split(".")[1] for name in Folder(spark, tmp_path).names()]
+    assert kinds == ["full", "changes", "changes", "merged", "changes"] and rows_of(table.read())[0] == (0, 5)
+
+
+def test_a_spent_pass_is_removed(spark):
+    first = stage(spark.range(3))
+    file = first.inputFiles()[0].removeprefix("file://")
+    assert restage(first.where("id > 0"), first).count() == 2 and not os.path.exists(file)
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None)
     assert scratch_path(spark, "x").startswith(shared or "/")
