@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.catalog.assembly import CrawlA, CrawlB, with_archive_names
 from tallyloom.catalog.records import RUN, own_fields, stored_sort_key
 from tallyloom.functions.times import utc_text
-from tallyloom.operators.ranking import number_rows
 from tallyloom.plans.sizing import spread
-from tallyloom.plans.staging import stage
 from tallyloom.sources.folders import Folder
-from tallyloom.sources.record_files import CsvTable, JsonLines, write_records
+from tallyloom.sources.record_files import CsvTable, JsonLines, PartSize, write_records
 
 LIST_ONLY_JSON = "list-only.json"
 UNSORTED_JSON = "unsorted.json"
@@ -23,7 +21,7 @@ DATED_CSV = "sorted-with-date.csv"
 REJECTS = "rejects.parquet"
 
 
-def export_a(captures: DataFrame, output: str, export_date: date) -> str:
+def export_a(captures: DataFrame, output: str, export_date: date, part_size: PartSize = PartSize()) -> str:
     """Export every layout A run into a new folder under ``output``, and return that folder.
 
     It holds the records as the list pages alone give them and with their product pages as JSON, the
@@ -38,13 +36,13 @@ def export_a(captures: DataFrame, output: str, export_date: date) -> str:
     }
 
     def write(path: str) -> None:
-        write_records(_sorted(crawl.records(names), collected), "run_id", path, files)
+        write_records(crawl.records(names), "run_id", ["sort_key", *collected], path, files, part_size)
         crawl.rejects().write.parquet(f"{path}/{REJECTS}")
 
     return _publish(spark, output, f"layout-a-{export_date}", write)
 
 
-def export_b(captures: DataFrame, output: str, export_date: date) -> str:
+def export_b(captures: DataFrame, output: str, export_date: date, part_size: PartSize = PartSize()) -> str:
     """Export every layout B run into a new folder under ``output``, and return that folder.
 
     It holds the records unsorted and sorted as JSON, and the sorted table without and with ``export_date``.
@@ -54,7 +52,7 @@ def export_b(captures: DataFrame, output: str, export_date: date) -> str:
     files = {UNSORTED_JSON: JsonLines(order=collected), SORTED_JSON: JsonLines(), **csv_tables(export_date)}
 
     def write(path: str) -> None:
-        write_records(_sorted(crawl.records(names), collected), "run_id", path, files)
+        write_records(crawl.records(names), "run_id", ["sort_key", *collected], path, files, part_size)
 
     return _publish(spark, output, f"layout-b-{export_date}", write)
 
@@ -69,13 +67,8 @@ def export_shops(records: DataFrame, path: str, files: dict[str, JsonLines | Csv
     """Write all stored runs of each shop together, run after run and in export order within a run."""
     order = ["run_at", "layout", "sort_key", "record_id"]
     fields = own_fields(run_at=utc_text("run_at")).alias("fields")
-    keyed = stage(spread(records).select(*RUN, "layout", stored_sort_key().alias("sort_key"), "record_id", fields))
-    write_records(number_rows(keyed, ["shop"], order, "row_index", start=0), "shop", path, files)
-
-
-def _sorted(records: DataFrame, collected: tuple[str, ...]) -> DataFrame:
-    # Sorting by range reads its input twice, the first time for a sample, and these records are costly to build.
-    return number_rows(stage(records), ["run_id"], ["sort_key", *collected], "row_index", start=0)
+    keyed = spread(records).select(*RUN, "layout", stored_sort_key().alias("sort_key"), "record_id", fields)
+    write_records(keyed, "shop", order, path, files)
 
 
 def _publish(spark: SparkSession, output: str, name: str, write: Callable[[str], None]) -> str:

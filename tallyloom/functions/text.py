@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Unicode white space and the four ASCII separators. Spark's own trim knows only the plain space.
 WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
+# By default Spark's JSON parser takes a record with a string of over 20 million characters for a damaged one.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))

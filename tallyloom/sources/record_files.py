@@ -1,96 +1,185 @@
 """CSV and JSON files of records whose fields differ from group to group.
 
-Spark's CSV source has one set of columns per job. Here each line is rendered as text, so a single job
-writes any number of groups, each with its own columns, and no name has to be a valid column name.
-
-Records are rows of a group column, ``row_index`` (from 0 within the group) and ``fields``. They are written
-to ``file=<name>/<group>=<value>/part=<n>/``. A part holds a bounded number of records, in order.
+Spark's CSV source has one set of columns per job. Here the task that gathers a part of a group writes its
+files, so a single job writes any number of groups, each with its own columns, and no name has to be a valid
+column name. The files are ``file=<name>/<group>=<value>/part-<n>.csv`` or ``.json``. A part holds a bounded
+number of records and bytes, in order.
 """
 
 import csv
 import io
+import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import batched, compress, count
+from itertools import batched, chain, compress, count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tallyloom.functions.text import let, or_empty
+from tallyloom.functions.text import ANY_LENGTH
+from tallyloom.operators.joins import join_lookup
+from tallyloom.operators.ranking import running_sums
 from tallyloom.plans.sizing import shuffle_tasks
+from tallyloom.plans.staging import stage
+from tallyloom.sources.file_tree import write_file
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.tables import empty_table
 
-ROWS_PER_FILE = 20_000
-
 _ROWS_PER_BATCH = 2_000
 
 
+@dataclass(frozen=True)
+class PartSize:
+    """A part ends after so many ``rows``, or with the record that takes it beyond about so many ``bytes``."""
+
+    rows: int = 20_000
+    bytes: int = 32_000_000
+
+
 @dataclass(frozen=True)
 class JsonLines:
-    """One JSON object per record, with only the record's own ``fields``. ``order`` sorts the lines of a part."""
+    """One JSON object per record, with only the record's own ``fields``, and in an ``order`` of its own if given."""
 
     fields: str = "fields"
-    order: tuple[str, ...] = ("row_index",)
+    order: tuple[str, ...] = ()
+    extension = "json"
 
-    def line(self) -> Column:
+    def content(self) -> Column:
         return F.to_json(F.map_from_entries(self.fields))
 
+    def text(self, contents: pa.Array, first_row: int, names: Sequence[str]) -> str:
+        return "".join(f"{line}\n" for line in contents.to_pylist())
+
 
 @dataclass(frozen=True)
 class CsvTable:
     """A table whose columns are the group's field names as first seen. Every part has the header.
 
-    ``with_index`` puts the row index in front, under an empty name; ``constants`` are further columns.
+    ``with_index`` puts the row's number from 0 in front, under an empty name. ``constants`` are further columns;
+    a field with the name of one is headed ``<name>_1``, or by the next number that is free.
     """
 
     with_index: bool = False
     constants: Mapping[str, str] = field(default_factory=dict)
-    order = ("row_index",)
-
-    def line(self) -> Column:
-        def joined(index: Column, own: str, constants: Iterable[str]) -> Column:
-            leading = [F.concat(index, F.lit(","))] if self.with_index else []
-            return F.concat(*leading, own, *(F.concat(F.lit(","), _quoted(F.lit(text))) for text in constants))
-
-        header = joined(F.lit(""), "_header", self.constants)
-        return F.concat_ws("\n", header, joined(F.col("row_index"), "_cells", self.constants.values()))
+    fields, order, extension = "fields", (), "csv"
+
+    def content(self) -> Column:
+        return F.col(self.fields)
+
+    def text(self, contents: pa.Array, first_row: int, names: Sequence[str]) -> str:
+        own_names, values = (part.to_numpy(zero_copy_only=False) for part in contents.flatten().flatten())
+        columns = dict(zip(dict.fromkeys(chain(names, own_names)), count(1)))
+        text, first_cell = io.StringIO(), 0 if self.with_index else 1
+        write = csv.writer(text, lineterminator="\n").writerow
+        write(["", *(self._heading(name, columns) for name in columns), *self.constants][first_cell:])
+        placed = zip(map(columns.get, own_names), values)
+        for row, size in enumerate(contents.value_lengths().to_pylist(), first_row):
+            cells = [row, *[""] * len(columns), *self.constants.values()]
+            for _, (column, value) in zip(range(size), placed):
+                cells[column] = value
+            write(cells[first_cell:])
+        return text.getvalue()
+
+    def _heading(self, name: str, columns: Mapping[str, int]) -> str:
+        if name not in self.constants:
+            return name
+        numbered = (f"{name}_{number}" for number in count(1))
+        return next(free for free in numbered if free not in columns and free not in self.constants)
 
 
 def write_records(
     records: DataFrame,
     group: str,
+    order: Sequence[str],
     path: str,
     files: Mapping[str, JsonLines | CsvTable],
-    rows_per_file: int = ROWS_PER_FILE,
+    part_size: PartSize = PartSize(),
 ) -> None:
-    """Write all the named ``files`` of every group into the new folder ``path``, with one shuffle of the records."""
-    rows = records.withColumn("part", F.expr(f"row_index div {rows_per_file}"))
-    parts = rows.repartition(shuffle_tasks(records.sparkSession), group, "part")
-    if any(isinstance(form, CsvTable) for form in files.values()):
-        begins_part = F.col("row_index") % rows_per_file == 0
-        # Each part gets its own copy of the column names, so the part number spreads a large group like a salt.
-        names = rows.where(begins_part).select(group, "part").join(_column_names(records, group), group)
-        header = F.when(begins_part, F.array_join(F.transform("_names", _quoted), ","))
-        # A merge join keeps the partitioning that the writer needs, even where a side is small enough to broadcast.
-        parts = parts.join(names.hint("merge"), [group, "part"])
-        parts = parts.withColumns({"_header": header, "_cells": _csv_cells()})
-    lines = (
-        F.struct(F.lit(name).alias("file"), F.array(*form.order).alias("place"), form.line().alias("line"))
-        for name, form in files.items()
+    """Write all the named ``files`` of every group into the new folder ``path``. ``order`` must leave no ties.
+
+    A group that fits one part is shuffled once and sorted where it is written. Larger ones are ranked by their keys
+    alone. A file's name and content depend on the records only, so a task that is rerun does no harm.
+    """
+    spark, orders = records.sparkSession, [*dict.fromkeys([(), *(form.order for form in files.values())])]
+    uri = Folder(spark, path).create().uri
+    contents = {f"{form.fields}_{form.extension}": form.content() for form in files.values()}
+    keys = {f"key_{number}": F.struct(*(own or order)) for number, own in enumerate(orders)}
+    size = F.octet_length(F.concat_ws('":"', "fields.name", "fields.value")).cast("long")
+    prepared = {**contents, **keys, "names": F.col("fields.name"), "size": size, "id": F.monotonically_increasing_id()}
+    staged = stage(records.withColumns(prepared).select(F.col(group).alias("owner"), *prepared))
+    placed, columns = _in_parts(staged, len(orders), part_size)
+
+    def write_part(key: tuple[pa.Scalar, ...], rows: pa.Table, known: pa.Table) -> pa.Table:
+        (owner, part), names = (value.as_py() for value in key), known.sort_by("seen")["name"].to_pylist()
+        for name, form in files.items():
+            number = orders.index(form.order)
+            own = rows.select([f"{form.fields}_{form.extension}", f"place_{number}", "row"])
+            if len(own := own.filter(pc.equal(rows[f"part_{number}"], part)).sort_by(f"place_{number}")):
+                text = form.text(own[0].combine_chunks(), own["row"][0].as_py() or 0, names)
+                folder = f"file={name}/{group}={_folder_name(owner)}"
+                write_file(uri, f"{folder}/part-{part:06d}.{form.extension}", text.encode())
+        return pa.table({"records": [len(rows)]})
+
+    its_parts = F.explode(F.array_distinct(F.array(*(f"part_{number}" for number in range(len(orders))))))
+    parts = placed.withColumn("part", its_parts).repartition(shuffle_tasks(spark), "owner", "part")
+    in_part = Window.partitionBy("owner", "part")
+    places = {f"place_{number}": F.row_number().over(in_part.orderBy(key)) for number, key in enumerate(keys)}
+    parts = parts.withColumns(places).drop(*keys, "names", "size", "id").groupBy("owner", "part")
+    written = parts.cogroup(columns.toDF(*columns.columns).groupBy("owner", "part"))
+    written.applyInArrow(write_part, "records bigint").write.save(format="noop", mode="append")
+
+
+def _in_parts(records: DataFrame, orders: int, part_size: PartSize) -> tuple[DataFrame, DataFrame]:
+    """The records with their ``part_<n>`` in each order, and the columns of the groups that have several parts.
+
+    Those groups' records also get their ``row``. Each of their parts has one row per column ``name``, ordered by
+    when it was first ``seen``.
+    """
+    row_bytes = max(part_size.bytes // part_size.rows, 1)
+    part_bytes, part_columns = row_bytes * part_size.rows, [f"part_{number}" for number in range(orders)]
+    uses = records.select("owner", "size", F.posexplode_outer("names").alias("place", "name"))
+    is_record = F.coalesce(F.col("place") == 0, F.lit(True))
+    groups = uses.groupBy("owner").agg(
+        F.approx_count_distinct("name").alias("commas"),
+        F.count_if(is_record).alias("rows"),
+        F.sum(F.when(is_record, F.col("size"))).alias("bytes"),
     )
-    rendered = parts.select(group, F.format_string("%06d", "part").alias("part"), F.inline(F.array(*lines)))
-    ordered = rendered.sortWithinPartitions("file", group, "part", "place").drop("place")
-    ordered.write.partitionBy("file", group, "part").text(path)
+    is_large = (F.col("rows") > part_size.rows) | (F.col("bytes") + F.col("rows") * F.col("commas") > part_bytes)
+    large = stage(groups.where(is_large).select("owner", "commas"))
+    in_one_part = {**dict.fromkeys(part_columns, F.lit(0).cast("long")), "row": F.lit(None).cast("long")}
+    if large.isEmpty():
+        no_columns = empty_table(records.sparkSession, "owner string, part bigint, name string, seen bigint")
+        return records.withColumns(in_one_part), no_columns
+
+    of_large = join_lookup(records, large, ["owner"], "inner")
+    load = F.greatest(F.col("size") + F.col("commas"), F.lit(row_bytes))
+    places = stage(of_large.select("owner", "id", load.alias("load"), *(f"key_{number}" for number in range(orders))))
+    for number in reversed(range(orders)):
+        places = running_sums(places, ["owner"], [f"key_{number}"], {"rows": F.lit(1), "loads": F.col("load")})
+        ranks = {part_columns[number]: F.expr(f"(loads - load) div {part_bytes}"), "row": F.col("rows") - 1}
+        places = stage(places.withColumns(ranks).drop("rows", "loads", f"key_{number}"))
+    of_large = of_large.drop("commas").join(places.drop("owner", "load"), "id")
+    uses = of_large.select("owner", "row", F.posexplode("names").alias("place", "name"))
+    # One number for both coordinates keeps this a hash aggregation; a struct would make Spark sort all fields.
+    names = stage(uses.groupBy("owner", "name").agg(F.min(F.col("row") * 2**24 + F.col("place")).alias("seen")))
+    columns = places.select("owner", F.col("part_0").alias("part")).distinct().join(names, "owner")
+    return join_lookup(records, large, ["owner"], "left_anti").withColumns(in_one_part).unionByName(of_large), columns
+
+
+def _folder_name(value: str) -> str:
+    """A partition value as Spark reads it back."""
+    escaped = re.sub(r"[^-\w.\x80-\U0010ffff]", lambda special: f"%{ord(special[0]):02X}", value)
+    return escaped or "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_json_records(spark: SparkSession, path: str, name: str, group: str) -> DataFrame:
     """The group and the ``fields`` of every record of the JSON files called ``name``."""
-    entries = F.map_entries(F.from_json("value", "map<string, string>", {"mode": "FAILFAST"}))
+    entries = F.map_entries(F.from_json("value", "map<string, string>", {"mode": "FAILFAST", **ANY_LENGTH}))
     fields = entries.cast("array<struct<name: string, value: string>>").alias("fields")
     return _read_text(spark, path, name, group, whole_files=False).select(group, fields)
 
@@ -124,43 +213,8 @@ def count_csv_cells(spark: SparkSession, path: str, name: str, group: str) -> Da
     return columns.agg(F.sum("row_count").alias("row_count"), F.sum("filled_cells").alias("filled_cells"))
 
 
-def _column_names(records: DataFrame, group: str) -> DataFrame:
-    """Each group's ``_names``. The list is as long as a line of its CSV file, which has to fit a task anyway."""
-    uses = records.select(group, "row_index", F.posexplode("fields.name").alias("place", "name"))
-    # One number for both coordinates keeps this a hash aggregation; a struct would make Spark sort all fields.
-    seen = F.min(F.col("row_index") * 2**24 + F.col("place")).alias("seen")
-    names = F.sort_array(F.collect_list(F.struct("seen", "name")))["name"]
-    return uses.groupBy(group, "name").agg(seen).groupBy(group).agg(names.alias("_names"))
-
-
-def _csv_cells() -> Column:
-    """The work follows the record's own fields; the columns that it lacks are just runs of commas."""
-
-    def commas(number: Column) -> Column:
-        return F.repeat(F.lit(","), number.cast("int"))
-
-    def render(cells: Column) -> Column:
-        def with_commas(cell: Column, i: Column) -> Column:
-            previous = F.coalesce(F.get(cells, i - 1)["column"], F.lit(1))
-            return F.concat(commas(cell["column"] - previous), _quoted(or_empty(cell["value"])))
-
-        last = F.coalesce(F.try_element_at(cells, F.lit(-1))["column"], F.lit(1))
-        return F.concat(F.array_join(F.transform(cells, with_commas), ""), commas(F.size("_names") - last))
-
-    def placed(own: Column) -> Column:
-        return F.struct(F.array_position("_names", own["name"]).alias("column"), own["value"].alias("value"))
-
-    return let(F.sort_array(F.transform("fields", placed)), render)
-
-
-def _quoted(text: Column) -> Column:
-    quote = F.lit('"')
-    special = text.contains(",") | text.contains('"') | text.contains("\n") | text.contains("\r")
-    return F.when(special, F.concat(quote, F.replace(text, quote, F.lit('""')), quote)).otherwise(text)
-
-
 def _read_text(spark: SparkSession, path: str, name: str, group: str, whole_files: bool) -> DataFrame:
-    schema, folder = f"value string, {group} string, part string", Folder(spark, path)
+    schema, folder = f"value string, {group} string", Folder(spark, path)
     written_without_records = folder.exists() and not any(entry.startswith("file=") for entry in folder.names())
     if written_without_records:
         return empty_table(spark, schema)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 
 from tallyloom.catalog import queries, sql
 from tallyloom.catalog.export import SORTED_CSV, export_a, export_b
-from tallyloom.sources.record_files import read_csv_cells
+from tallyloom.sources.record_files import PartSize, read_csv_cells
 from tallyloom.sources.tables import read_table
 from tests.catalog import brute_force
 from tests.crawl.brute_force import by_run, load_captures
@@ -17,8 +17,10 @@ DAY = date(2023, 3, 5)
 
 
 def text_of(export, name, run_id):
-    [part] = export.glob(f"file={name}/run_id={run_id}/*/*.txt")
-    return part.read_bytes().decode()
+    """The parts of a file end to end, with a CSV header only once."""
+    extension = name.rpartition(".")[2]
+    first, *rest = (part.read_bytes() for part in sorted(export.glob(f"file={name}/run_id={run_id}/*.{extension}")))
+    return b"".join([first, *(part.partition(b"\n")[2] if extension == "csv" else part for part in rest)]).decode()
 
 
 def records_in(export, name, run_id):
@@ -32,7 +34,8 @@ def assert_tables(export, run_id, records):
 
 
 def test_layout_a_files(spark, odd_crawl, tmp_path):
-    export = tmp_path / export_a(read_table(spark, odd_crawl, "captures"), str(tmp_path), DAY)
+    export = tmp_path / export_a(read_table(spark, odd_crawl, "captures"), str(tmp_path), DAY, PartSize(rows=2))
+    assert len(list(export.glob("file=unsorted.json/run_id=run-a/*"))) >= 3
     run = by_run(load_captures(odd_crawl))["run-a"]
     collected = [list(record.items()) for record in brute_force.records_a(run)]
     assert records_in(export, "unsorted.json", "run-a") == collected
@@ -52,7 +55,8 @@ def test_layout_a_files(spark, odd_crawl, tmp_path):
 
 def test_layout_b_files_survive_a_later_export(spark, odd_crawl, tmp_path):
     captures = read_table(spark, odd_crawl, "captures")
-    export = tmp_path / export_b(captures, str(tmp_path), DAY)
+    export = tmp_path / export_b(captures, str(tmp_path), DAY, PartSize(rows=1))
+    assert len(list(export.glob("file=unsorted.json/run_id=run-b/*"))) >= 3
     later = export_b(captures.limit(0), str(tmp_path), DAY)
     assert later == f"{export}-1" and read_csv_cells(spark, later, SORTED_CSV, "run_id").isEmpty()
     run = by_run(load_captures(odd_crawl))["run-b"]

@@ -6,10 +6,11 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from tallyloom.sources.file_tree import read_file_tree
+from tallyloom.sources.file_tree import file_system, read_file_tree
 from tallyloom.sources.record_files import (
     CsvTable,
     JsonLines,
+    PartSize,
     count_csv_cells,
     read_csv_cells,
     read_json_records,
@@ -32,6 +33,11 @@ def test_a_tree_gives_every_file_whatever_its_name_or_size(spark, tmp_path):
     assert_same_rows(read_file_tree(spark, str(root)).drop("modified_at"), files.items())
 
 
+def test_hadoop_addresses_of_object_stores_resolve():
+    files, path = file_system("s3a://made-up-bucket/pages?region=eu-west-1")
+    assert (files.type_name, path) == ("s3", "made-up-bucket/pages")
+
+
 @pytest.fixture(scope="module")
 def written(spark, tmp_path_factory):
     # Names and values made up to be as awkward for CSV as possible.
@@ -68,7 +74,7 @@ def written(spark, tmp_path_factory):
     groups["007"][0]["long"] = 'x"' * 200_000
     rows = [(owner, i, list(record.items())) for owner in groups for i, record in enumerate(groups[owner])]
     path = tmp_path_factory.mktemp("records") / "out"
-    write_records(frame(spark, RECORDS, rows), "owner", str(path), FILES, rows_per_file=10)
+    write_records(frame(spark, RECORDS, rows), "owner", ["row_index"], str(path), FILES, PartSize(rows=10))
     return path, groups
 
 
@@ -92,14 +98,14 @@ def test_json_keeps_own_fields_their_order_and_their_nulls(spark, written):
     path, groups = written
     expected = [(owner, list(record.items())) for owner, records in groups.items() for record in records]
     assert_same_rows(read_json_records(spark, str(path), "j", "owner"), expected)
-    lines = b"".join(part.read_bytes() for part in sorted(path.glob("file=j/owner=big*/*/*.txt"))).splitlines()
+    lines = b"".join(part.read_bytes() for part in sorted(path.glob("file=j/owner=big*/*.json"))).splitlines()
     assert [json.loads(line) for line in lines] == groups["big/run=1"]
 
 
 def test_a_large_group_is_split_into_ordered_files_that_each_have_the_header(written):
     path, _ = written
     tables = []
-    for part in sorted(path.glob("file=dated/owner=big*/*/*.txt")):
+    for part in sorted(path.glob("file=dated/owner=big*/*.csv")):
         with part.open(newline="", encoding="utf-8") as file:
             tables.append(list(csv.reader(file)))
     assert [len(table) - 1 for table in tables] == [10, 10, 10, 10, 5]
@@ -110,6 +116,28 @@ def test_a_large_group_is_split_into_ordered_files_that_each_have_the_header(wri
 def test_the_csv_text_is_what_pandas_writes(spark, tmp_path):
     records = [{"a": " x ", "b": 'say "hi", ok'}, {"c": "line\nbreak", "a": ""}, {"b": None}]
     rows = frame(spark, RECORDS, [("run", i, list(record.items())) for i, record in enumerate(records)])
-    write_records(rows, "owner", f"{tmp_path}/out", {"t": CsvTable(with_index=True)})
-    [part] = tmp_path.glob("out/file=t/*/*/*.txt")
+    write_records(rows, "owner", ["row_index"], f"{tmp_path}/out", {"t": CsvTable(with_index=True)})
+    [part] = tmp_path.glob("out/file=t/*/*.csv")
     assert part.read_text() == pd.DataFrame(records).to_csv()
+
+
+def test_every_order_holds_across_parts_that_are_cut_by_bytes(large_spark, tmp_path):
+    arrivals = random.Random(3).sample(range(60), 60)
+    rows = [("run", i, [("id", str(i)), ("text", "x" * (500 + 10 * i))], arrivals.index(i)) for i in range(60)]
+    files = {"collected": JsonLines(order=("arrival",)), "sorted": JsonLines(), "table": CsvTable(with_index=True)}
+    records = frame(large_spark, f"{RECORDS}, arrival int", rows)
+    write_records(records, "owner", ["row_index"], f"{tmp_path}/out", files, PartSize(bytes=10_000, rows=100))
+    parts = {name: sorted(tmp_path.glob(f"out/file={name}/owner=run/*")) for name in files}
+    assert all(len(own) >= 3 and max(part.stat().st_size for part in own) < 12_000 for own in parts.values())
+    for name, expected in {"collected": arrivals, "sorted": sorted(arrivals)}.items():
+        lines = "".join(part.read_text() for part in parts[name]).splitlines()
+        assert [int(json.loads(line)["id"]) for line in lines] == expected
+    table = pd.concat(pd.read_csv(part, index_col=0) for part in parts["table"])
+    assert list(table.index) == list(table["id"]) == sorted(arrivals)
+
+
+def test_a_field_gives_way_to_a_constant_of_its_name(spark, tmp_path):
+    rows = frame(spark, RECORDS, [("run", 0, [("day", "own"), ("day_1", "other")])])
+    write_records(rows, "owner", ["row_index"], f"{tmp_path}/out", {"t": CsvTable(constants={"day": "added"})})
+    [part] = tmp_path.glob("out/file=t/*/*.csv")
+    assert part.read_text() == "day_2,day_1,day\nown,other,added\n"
