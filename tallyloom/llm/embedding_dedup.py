@@ -129,7 +129,7 @@ def embedding_classes(
 
     No pair below the threshold is linked, and one right at it is found with the probability ``recall``. Returns for
     every row ``vec_id``; ``n_links``, the other rows that it links with directly; ``class_id``, the smallest id that
-    links lead to; ``class_size``; and ``kept``, true for exactly one row of each class.
+    links lead to; and ``kept``, true for exactly one row of each class.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, nor do vectors
     of different lengths link. Repeated rows link with each other. A null id counts as the largest. Other columns
@@ -137,7 +137,7 @@ def embedding_classes(
     """
     measure = CosineSimilarity(vectors.count(), threshold, recall, cell_size=ceil(block_nodes / 2))
     classes = similarity_classes(vectors, "vec_id", F.col("embedding"), measure, block_nodes)
-    return classes.select(F.col("key.id").alias("vec_id"), "n_links", "class_id", "class_size", "kept")
+    return classes.select(F.col("key.id").alias("vec_id"), "n_links", "class_id", "kept")
 
 
 def _tables_needed(agreement: float, cell_bits: int, recall: float) -> int:

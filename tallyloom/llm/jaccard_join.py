@@ -108,14 +108,14 @@ def jaccard_classes(
     """Link the documents whose ``text``s reach the threshold of ``measure``: by default 0.8, on five-word shingles.
 
     Returns for every row ``doc_id``; ``n_links``, the other rows that it links with directly; ``class_id``, the
-    smallest id that links lead to; ``class_size``; and ``kept``, true for exactly one row of each class.
+    smallest id that links lead to; and ``kept``, true for exactly one row of each class.
 
     A similarity equal to the threshold links. A text with too few words is one shingle, one without words (null
     included) links with nothing, and a long one is compared whole. Repeated rows link with each other. A null id
     counts as the largest. Other columns are ignored. No rows give no rows.
     """
     classes = similarity_classes(docs, "doc_id", whole_text(), measure or ShingleSimilarity(), block_nodes)
-    return classes.select(F.col("key.id").alias("doc_id"), "n_links", "class_id", "class_size", "kept")
+    return classes.select(F.col("key.id").alias("doc_id"), "n_links", "class_id", "kept")
 
 
 def drop_near_copies(docs: DataFrame, measure: ShingleSimilarity | None = None) -> DataFrame:

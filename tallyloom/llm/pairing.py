@@ -6,6 +6,8 @@
 3. A tile screens its pairs by their sketches. A pair belongs to the first table in which it shares a cell.
 4. Only nodes with a pair left get their full value, and the tile checks those pairs exactly.
 5. A tile reports each node's number of links and a spanning forest, whose components are the classes.
+
+Where a cell or a group of copies is joined, the other side is a staged table, so adaptive execution can split it.
 """
 
 from collections.abc import Iterator
@@ -15,14 +17,14 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import flat_bytes, offsets_of, whole_groups
-from tallyloom.llm.columns import packed, row_key, serial, unpacked
+from tallyloom.llm.columns import KEY_TYPE, packed, row_key, serial, unpacked
 from tallyloom.llm.scratch import stage_and_release
 from tallyloom.operators.components import groups_by_shared_key
-from tallyloom.operators.joins import join_lookup
 from tallyloom.plans.sizing import shuffle_tasks
 from tallyloom.plans.staging import stage
 
@@ -30,6 +32,8 @@ BLOCK_NODES = 1024
 
 _BYTES_PER_NODE = 4096
 _TILE = ["table", "cell", "low", "high"]
+_OPEN_PAIRS = f"table int, cell bigint, low int, high int, key {KEY_TYPE}, copies bigint, place int, partners binary"
+_LINKS = f"key {KEY_TYPE}, root {KEY_TYPE}, links bigint"
 
 
 class Sketch(NamedTuple):
@@ -59,7 +63,7 @@ class Similarity(Protocol):
 def similarity_classes(
     rows: DataFrame, row_id: str, value: Column, measure: Similarity, block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
-    """For every row its ``key`` (see ``row_key``), ``n_links``, ``class_id``, ``class_size`` and ``kept``.
+    """For every row its ``key`` (see ``row_key``), ``n_links``, ``class_id`` and ``kept``.
 
     ``class_id`` is the smallest id that links lead to, and ``kept`` is true for exactly one row of each class.
     """
@@ -75,13 +79,10 @@ def similarity_classes(
     nodes = nodes.agg(F.min(F.struct("key", "serial", "code", "size")).alias("first"), F.count("*").alias("copies"))
     nodes = stage_and_release(nodes.select("digest", "first.*", "copies").withColumnRenamed("serial", "node"))
 
-    tiles = _by_tile(_tiles(nodes, measure, block_nodes), "block", "node")
-    tile_schema = "table int, cell bigint, low int, high int, node bigint, place int, partners binary"
-    open_pairs = stage_and_release(tiles.mapInArrow(partial(_screen, measure), tile_schema))
-    filled = open_pairs.join(nodes.select("node", "key", "copies"), "node").join(keyed.dropDuplicates(["key"]), "key")
-    filled = _by_tile(filled.drop("key"), "place")
-    links = stage_and_release(filled.mapInArrow(partial(_verify, measure), "node bigint, root bigint, links bigint"))
-    return _classes(sketched, nodes, links)
+    tiles = _by_tile(_tiles(nodes, measure, block_nodes), "block", "key")
+    open_pairs = stage_and_release(tiles.mapInArrow(partial(_screen, measure), _OPEN_PAIRS))
+    filled = _by_tile(open_pairs.join(keyed.dropDuplicates(["key"]), "key"), "place")
+    return _classes(sketched, nodes, stage_and_release(filled.mapInArrow(partial(_verify, measure), _LINKS)))
 
 
 def kept_rows(rows: DataFrame, row_id: str, value: Column, classes: DataFrame) -> DataFrame:
@@ -103,11 +104,11 @@ def _tiles(nodes: DataFrame, measure: Similarity, block_nodes: int) -> DataFrame
     blocks = F.least(F.ceil(F.sum(F.col("load").cast("decimal(16, 2)")) / block_nodes), F.count("*")).cast("int")
     cells = entries.groupBy("table", "cell").agg(blocks.alias("blocks"), F.count("*").alias("nodes"))
     shared = stage_and_release(cells.where(F.col("nodes") > 1).drop("nodes"))
-    members = join_lookup(entries.drop("load"), shared, ["table", "cell"], "inner")
-    members = members.join(nodes.select("node", "code"), "node").withColumn("block", F.pmod(F.hash("node"), "blocks"))
+    members = entries.drop("load").join(shared, ["table", "cell"]).join(nodes, "node")
+    members = members.withColumn("block", F.pmod(F.hash("key"), "blocks"))
     paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tiled = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return tiled.select(*_TILE, "block", "node", "code")
+    return tiled.select(*_TILE, "block", "key", "copies", "code")
 
 
 def _by_tile(members: DataFrame, *order: str) -> DataFrame:
@@ -138,14 +139,15 @@ def _screen(measure: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[
                 places.extend(involved)
                 partners.extend(map(bytes, np.packbits(square[involved], axis=1)))
         if rows:
-            chosen = batch.select([*_TILE, "node"]).take(rows).append_column("place", pa.array(places, pa.int32()))
+            chosen = batch.select([*_TILE, "key", "copies"]).take(rows)
+            chosen = chosen.append_column("place", pa.array(places, pa.int32()))
             yield chosen.append_column("partners", pa.array(partners, pa.binary()))
 
 
 def _verify(measure: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The nodes with a link, each with the rows that its links reach and the root of its component in the tile."""
+    """The nodes with a link, each with the rows that it links with and the first key of its component in the tile."""
     for batch, bounds in whole_groups(batches, _TILE):
-        node, place, copies = (batch[name].to_numpy() for name in ("node", "place", "copies"))
+        keys, place, copies = batch["key"], batch["place"].to_numpy(), batch["copies"].to_numpy()
         data, offsets = flat_bytes(batch["partners"]), offsets_of(batch["partners"])
         links, roots = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
         for begin, end in pairwise(bounds.tolist()):
@@ -155,8 +157,12 @@ def _verify(measure: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[
             left, right = left[linked], right[linked]
             np.add.at(links, begin + left, copies[begin + right])
             np.add.at(links, begin + right, copies[begin + left])
-            roots[begin:end] = node[begin + _roots(end - begin, left, right)]
-        yield pa.record_batch({"node": node, "root": roots, "links": links}).filter(links > 0)
+            roots[begin:end] = begin + _roots(end - begin, left, right)
+        in_order = pc.sort_indices(keys, [(name, "ascending") for name in keys.type.names]).to_numpy()
+        first = np.full(len(batch), len(batch))
+        np.minimum.at(first, roots[in_order], np.arange(len(batch)))
+        found = pa.record_batch({"key": keys, "root": keys.take(in_order[first[roots]]), "links": links})
+        yield found.filter(links > 0)
 
 
 def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -171,17 +177,16 @@ def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _classes(sketched: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
-    reached = links.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = reached.join(groups_by_shared_key(links, "node", ["root"]), "node", "left")
-    grouped = nodes.drop("code").join(linked, "node", "left")
-    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    grouped = stage(grouped.withColumns({"n_links": n_links, "group_id": F.coalesce("group_id", "node")}))
-    heads = grouped.groupBy("group_id").agg(F.min(F.struct("key", "node")).alias("head"), F.sum("copies").alias("rows"))
-    classed = join_lookup(grouped.select("digest", "group_id", "n_links"), heads, ["group_id"], "inner")
-    return join_lookup(sketched.select("key", "serial", "digest"), classed, ["digest"]).select(
+    facts = nodes.select("key", "digest", "node", (F.col("copies") - 1).alias("links"))
+    for more in (links.drop("root"), groups_by_shared_key(links, "key", ["root"])):
+        facts = facts.unionByName(more, allowMissingColumns=True)
+    linked = facts.groupBy("key").agg(
+        F.sum("links").alias("links"), *(F.max(name).alias(name) for name in ("digest", "node", "group_id"))
+    )
+    linked = stage_and_release(linked.where(F.col("links") > 0).withColumnRenamed("key", "first"))
+    return sketched.select("key", "serial", "digest").join(linked, "digest", "left").select(
         "key",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("head.key.id", "key.id").alias("class_id"),
-        F.coalesce("rows", F.lit(1)).alias("class_size"),
-        F.coalesce(F.col("head.node") == F.col("serial"), F.lit(True)).alias("kept"),
+        F.coalesce("links", F.lit(0)).alias("n_links"),
+        F.coalesce("group_id", "first", "key").id.alias("class_id"),
+        (F.col("group_id").isNull() & (F.coalesce("node", "serial") == F.col("serial"))).alias("kept"),
     )

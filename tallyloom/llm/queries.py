@@ -43,7 +43,6 @@ def embedding_near_copies(spark: SparkSession, folder: str) -> DataFrame:
         "n_links",
         F.col("class_id").alias("component_id"),
         F.col("vec_id").eqNullSafe(F.col("class_id")).alias("kept"),
-        F.col("class_size").alias("component_size"),
     )
 
 

@@ -64,7 +64,7 @@ def null_last(value: object) -> tuple:
 
 
 def linked_classes(ids: list[int | None], links: Iterable[tuple[int, int]]) -> list[tuple]:
-    """(id, links, smallest id of its class, size of its class) for rows linked by their positions."""
+    """(id, links, smallest id of its class) for rows linked by their positions."""
     classes, degrees = [{at} for at in range(len(ids))], [0] * len(ids)
     for a, b in links:
         degrees[a], degrees[b] = degrees[a] + 1, degrees[b] + 1
@@ -72,6 +72,6 @@ def linked_classes(ids: list[int | None], links: Iterable[tuple[int, int]]) -> l
             for member in (merged := classes[a] | classes[b]):
                 classes[member] = merged
     return [
-        (row_id, degree, min((ids[member] for member in members), key=null_last), len(members))
+        (row_id, degree, min((ids[member] for member in members), key=null_last))
         for row_id, degree, members in zip(ids, degrees, classes)
     ]

@@ -30,7 +30,7 @@ def pairs_at(cosine, count, seed, dimension=64):
 
 def test_the_query_matches_brute_force(spark, data_dir):
     expected = brute_force(stored(data_dir, "embeddings", "vec_id", "embedding"))
-    with_kept = [(vec_id, links, first, vec_id == first, size) for vec_id, links, first, size in expected]
+    with_kept = [(vec_id, links, first, vec_id == first) for vec_id, links, first in expected]
     assert_same_rows(queries.embedding_near_copies(spark, data_dir), with_kept)
 
 

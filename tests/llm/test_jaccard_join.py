@@ -45,7 +45,9 @@ def test_tiles_lose_no_link_of_a_large_group_a_chain_or_odd_rows(large_spark):
     classes = jaccard_classes(with_clashes(documents(large_spark, rows)), block_nodes=24)
     expected = brute_force(rows)
     assert_same_rows(classes.drop("kept"), expected)
-    assert sum(size for (size,) in rows_of(classes.where("kept"), "class_size")) == len(rows)
+    firsts = [(doc_id,) for doc_id, _, first in expected if doc_id == first]
+    firsts.remove((9005,))
+    assert_same_rows(classes.where("kept").select("doc_id"), firsts)
 
 
 def test_the_posterior_is_the_tail_of_a_beta_distribution():

@@ -42,7 +42,7 @@ def test_one_row_of_equal_texts_stays(outputs):
 
 def test_the_first_of_near_copies_stays(outputs):
     classes = brute_force(rows_of(outputs["exact_dedup"], "doc_id", "text"))
-    firsts = [(doc_id,) for doc_id, _, first, _ in classes if doc_id == first]
+    firsts = [(doc_id,) for doc_id, _, first in classes if doc_id == first]
     assert len(firsts) < len(classes) and rows_of(outputs["near_dedup"], "doc_id") == firsts
 
 
