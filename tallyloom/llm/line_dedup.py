@@ -59,32 +59,35 @@ def _lines() -> Column:
     return F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array())
 
 
-def _windows(items: str, size: int, value: Callable[[Column, Column], Column]) -> Column:
-    """``value(window, start)`` for every ``size`` consecutive ``items``."""
-    starts = F.when(F.size(items) >= size, F.sequence(F.lit(0), F.size(items) - size)).otherwise(F.array())
-    return F.transform(starts, lambda start: value(F.slice(items, start + 1, size), start))
+def _items(array: str, start: Column, count: int) -> Column:
+    """``count`` items from ``start`` on, null outside the array. ``slice`` would copy the whole array each time."""
+    return F.array(*(F.get(array, start + step) for step in range(count)))
+
+
+def _windows(array: str, size: int, value: Callable[[Column, Column], Column]) -> Column:
+    """``value(window, start)`` for every ``size`` consecutive items."""
+    starts = F.when(F.size(array) >= size, F.sequence(F.lit(0), F.size(array) - size)).otherwise(F.array())
+    return F.transform(starts, lambda start: value(_items(array, start, size), start))
 
 
 def _hashed_lines(keyed: DataFrame) -> DataFrame:
-    """Per document, the ``numbers`` and ``hashes`` of its lines that are not blank."""
+    """Per document, the ``number`` and ``hash`` of its ``lines`` that are not blank."""
     hashed = F.transform(
         _lines(), lambda line, at: F.struct(at.alias("number"), F.xxhash64(F.btrim(line, F.lit(" \t\r"))).alias("hash"))
     )
-    filled = keyed.select("key", F.filter(hashed, lambda line: line.hash != F.xxhash64(F.lit(""))).alias("filled"))
-    distinct = filled.dropDuplicates(["key"])
-    return distinct.select("key", F.col("filled.number").alias("numbers"), F.col("filled.hash").alias("hashes"))
+    filled = F.filter(hashed, lambda line: line.hash != F.xxhash64(F.lit("")))
+    return keyed.select("key", filled.alias("lines")).dropDuplicates(["key"])
 
 
 def _fingerprints(hashed: DataFrame, min_run: int, gram: int) -> DataFrame:
-    """One row per selected gram, with the lines around it as far as a run through it can reach."""
+    """One row per selected gram, with the ``lines`` around it as far as a run through it can reach."""
     reach = min_run - gram
-    grams = hashed.withColumn("grams", _windows("hashes", gram, lambda lines, _: F.xxhash64(lines)))
+    grams = hashed.withColumn("grams", _windows("lines", gram, lambda lines, _: F.xxhash64(lines.hash)))
     minima = _windows("grams", reach + 1, lambda some, start: start + F.array_position(some, F.array_min(some)) - 1)
 
     def with_surroundings(place: Column) -> Column:
-        begin = F.greatest(place - reach, F.lit(0))
-        around = (F.slice(name, begin + 1, place + min_run - begin).alias(name) for name in ("hashes", "numbers"))
-        return F.struct(F.get("grams", place).alias("fingerprint"), *around)
+        around = F.array_compact(_items("lines", place - reach, reach + min_run))
+        return F.struct(F.get("grams", place).alias("fingerprint"), around.alias("lines"))
 
     return grams.select("key", F.inline(F.transform(F.array_distinct(minima).cast("array<int>"), with_surroundings)))
 
@@ -92,8 +95,8 @@ def _fingerprints(hashed: DataFrame, min_run: int, gram: int) -> DataFrame:
 def _extensions(matched: DataFrame, min_run: int) -> DataFrame:
     """Every way of extending a fingerprint to the left and right into a ``run``, with its first and last line."""
 
-    def extension(lines: Column, start: Column) -> Column:
-        first, last = F.get("numbers", start), F.get("numbers", start + min_run - 1)
-        return F.struct(lines.alias("run"), first.alias("first"), last.alias("last"))
+    def extension(lines: Column, _: Column) -> Column:
+        first, last = lines[0].number, lines[min_run - 1].number
+        return F.struct(lines.hash.alias("run"), first.alias("first"), last.alias("last"))
 
-    return matched.select("key", F.inline(_windows("hashes", min_run, extension)))
+    return matched.select("key", F.inline(_windows("lines", min_run, extension)))
