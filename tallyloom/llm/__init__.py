@@ -1 +1,4 @@
-"""Preparing a text corpus for training: filtering, deduplication, mixing, packing and sharding."""
+"""Preparing a text corpus for training: filtering, deduplication, mixing, packing and sharding.
+
+Most operators read their input more than once, so it should be a stored table.
+"""
