@@ -6,23 +6,21 @@ null ids, repeated rows and empty tables are treated as the operator that a stag
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyloom.llm.columns import packed, unpacked
 from tallyloom.llm.exact_dedup import drop_copies
 from tallyloom.llm.jaccard_join import drop_near_copies
 from tallyloom.llm.mixing import cyclic_weights, mix_sources
 from tallyloom.llm.packing import pack_documents
-from tallyloom.llm.quality import score_quality
+from tallyloom.llm.quality import drop_low_quality
 from tallyloom.llm.queries import LEAST_QUALITY, SOURCE_WEIGHTS, training_labels, training_vocabulary
-from tallyloom.llm.scratch import stage_and_release
 from tallyloom.llm.tables import read_corpus
+from tallyloom.plans.staging import scratch_path, scratch_scope
+from tallyloom.sources.tables import write_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. Without labels to learn from, it rejects none."""
-    scored = score_quality(docs.select("doc_id", "text", packed(docs)), training_labels(spark, sf_dir), carry=["row"])
-    return unpacked(scored.where(F.col("score") >= LEAST_QUALITY))
+    return drop_low_quality(docs, training_labels(spark, sf_dir), LEAST_QUALITY)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +55,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read back by the next."""
     docs = read_corpus(spark, sf_dir)
-    for _, apply_stage in STAGES:
-        docs = stage_and_release(apply_stage(spark, docs, sf_dir))
+    for name, apply_stage in STAGES:
+        result = scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = write_table(apply_stage(spark, docs, sf_dir), result)
     return docs
