@@ -16,8 +16,9 @@ ID_BYTES = 4
 
 Encoder = Callable[[pa.Array], pa.Array]
 
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 96 << 20
 _BYTES_PER_ENTRY = 120
+_CLOSING_MARKS = '.,;:!?")'
 _PROBE = " Unhappily,  THE cat's 42 naïve\nkittens sat...\ton mats.\r\n"
 
 
@@ -25,7 +26,7 @@ _PROBE = " Unhappily,  THE cat's 42 naïve\nkittens sat...\ton mats.\r\n"
 class Vocabulary:
     """The JSON ``definition`` of a ``tokenizers`` tokenizer, and the id that ends each document.
 
-    ``by_word`` is for tokenizers that lower-case, drop white space and part letters from punctuation. Their ids
+    ``by_word`` is for tokenizers that drop white space and part letters from punctuation. Their ids
     for a text are those of its words, so each distinct word is encoded once, which is several times faster.
     """
 
@@ -51,33 +52,51 @@ class Vocabulary:
         return lambda texts: pc.binary_join_element_wise(encode(texts), end, b"")
 
 
-class _WordEncoder:
-    """Encodes texts through a bounded memory of the words seen so far."""
+class _WordEncoder(dict[str, bytes]):
+    """Encodes texts through a bounded memory of the ids of the words seen so far."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
-        self._held = 0
+        self._tokenizer, self._model, self._held = tokenizer, tokenizer.model, 0
+        spellings = _letter_spellings(tokenizer)
+        self._spellings, self._letters = str.maketrans(spellings), frozenset(spellings)
+        self._capitals = {c for c in spellings if c != c.lower() and spellings[c] == spellings.get(c.lower())}
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self._held > _REMEMBERED_BYTES:
-            self._known, self._held = {}, 0
-        words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, "([a-z])([.,])", r"\1 \2"))
+            self.clear()
+            self._held = 0
+        words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array([self._known.get(word) or self._learn(word) for word in distinct], pa.binary())
+        ids = pa.array(list(map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
         return pc.binary_join(pa.LargeListArray.from_arrays(offsets_of(words), ids.take(coded.indices)), b"")
 
-    def _learn(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():
-            ids = _packed([token.id for token in self._tokenizer.model.tokenize(word.lower())])
-        else:
+    def __missing__(self, word: str) -> bytes:
+        """Plain letters go straight to the model: normalising and splitting would cost more than it does."""
+        stem = word.rstrip(_CLOSING_MARKS)
+        if not (stem and self._letters.issuperset(stem)):
             ids = _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
-        self._known[word] = ids
+        elif len(stem) < len(word):
+            return self[stem] + self[word[len(stem) :]]
+        elif word[0] in self._capitals:
+            return self[word[0].lower() + word[1:]]
+        else:
+            ids = _packed([token.id for token in self._model.tokenize(word.translate(self._spellings))])
+        self[word] = ids
         self._held += _BYTES_PER_ENTRY + len(word) + len(ids)
         return ids
 
 
+def _letter_spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """How each Latin, Greek or Cyrillic letter that stays within its word is spelt when it reaches the model."""
+    spellings = {}
+    for letter in filter(str.isalpha, map(chr, range(0x500))):
+        word = tokenizer.normalizer.normalize_str(f"a{letter}a") if tokenizer.normalizer else f"a{letter}a"
+        (piece, _), *others = tokenizer.pre_tokenizer.pre_tokenize_str(word)
+        if not others:
+            spellings[letter] = piece[1:-1]
+    return spellings
+
+
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
     return pa.array([_packed(encoding.ids) for encoding in encodings], pa.binary())
