@@ -7,7 +7,7 @@ from collections import defaultdict
 from html import unescape
 from html.entities import html5
 
-from tallyloom.functions.markup import ATTRIBUTES, COMMENT, END_OF_NAME, RAW_TEXT_TAGS
+from tallyloom.functions.markup import ATTRIBUTES, COMMENT, END_OF_NAME, FOREIGN_TAGS, RAW_TEXT_TAGS, SELF_CLOSING
 
 # From the HTML standard: elements without content, and the open elements that a start tag closes.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -18,17 +18,20 @@ _CLOSES = {
     **dict.fromkeys(["td", "th"], {"p", "td", "th"}),
     "tr": {"p", "td", "th", "tr"},
     "li": {"p", "li"},
-    "a": {"a"},
     "option": {"option"},
 }
+# A start tag looks for what it closes past all other elements, but not past these.
+_STRUCTURAL = frozenset([*_CLOSES, *"body button caption fieldset html object select tbody template".split(), ""])
+_FOREIGN = frozenset(FOREIGN_TAGS.split("|"))
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
 _TEXT = r"([^<]*+(?:<(?![a-z/!?])[^<]*+)*+)"
 _END_TAG = rf"</([a-z][^\s/>]*+)(?:>|{ATTRIBUTES}>)"
-_RAW_TEXT = rf"<(?P<raw>{RAW_TEXT_TAGS}){END_OF_NAME}({ATTRIBUTES})>((?:[^<]++|<(?!/(?P=raw){END_OF_NAME}))*+)"
 _START_TAG = rf"<([a-z][^\s/>]*+)(?:>|({ATTRIBUTES})>)"
 _CUT_OFF = r"<.*|\Z"
-_TOKEN = re.compile(f"{_TEXT}(?:{_END_TAG}|{_RAW_TEXT}|{_START_TAG}|{COMMENT}|{_CUT_OFF})", _FLAGS)
+_TOKEN = re.compile(f"{_TEXT}(?:{_END_TAG}|{_START_TAG}|{COMMENT}|{_CUT_OFF})", _FLAGS)
+_RAW_TEXT = {tag: re.compile(rf"(?:[^<]++|<(?!/{tag}{END_OF_NAME}))*+", _FLAGS) for tag in RAW_TEXT_TAGS.split("|")}
+_SELF_CLOSING = re.compile(SELF_CLOSING, _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 # In attribute values a name before ``=`` is no entity, or ``?a=1&copy=2`` would turn into a copyright sign.
 _ENTITY = re.compile(r"&(?:#[a-z0-9]+;?|([a-z0-9]++(?:;|(?!=))))", _FLAGS)
@@ -45,12 +48,17 @@ def _decode_entity(entity: re.Match) -> str:
 
 
 class Element:
-    """Holds the page's elements numbered above ``number`` and below ``end``, and a range of its text nodes."""
+    """Holds the page's elements numbered above ``number`` and below ``end``, and a range of its text nodes.
 
-    __slots__ = ("tag", "parent", "number", "end", "text_start", "text_end", "_attributes")
+    ``block`` is the tag of the nearest structural element at or above it.
+    """
+
+    __slots__ = ("tag", "parent", "block", "is_foreign", "number", "end", "text_start", "text_end", "_attributes")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None, number: int, text_start: int):
         self.tag, self._attributes, self.parent = tag, attributes or {}, parent
+        self.block = tag if tag in _STRUCTURAL else parent.block
+        self.is_foreign = tag in _FOREIGN or parent is not None and parent.is_foreign
         self.number, self.end = number, number + 1
         self.text_start = self.text_end = text_start
 
@@ -76,29 +84,43 @@ class Page:
         self.by_tag = by_tag = defaultdict(list)
         open_count = defaultdict(int)
 
-        def close(element: Element) -> Element:
-            element.end, element.text_end = len(elements), len(texts)
-            open_count[element.tag] -= 1
-            return element.parent
-
-        for text, ended, raw_tag, raw_attributes, raw_text, tag, attributes in _TOKEN.findall(html):
+        def close_through(tag: str, element: Element) -> Element:
+            while True:
+                element.end, element.text_end = len(elements), len(texts)
+                open_count[element.tag] -= 1
+                if element.tag == tag:
+                    return element.parent
+                element = element.parent
+
+        position = 0
+        while position < len(html):
+            token = _TOKEN.match(html, position)
+            (text, ended, tag, attributes), position = token.groups(""), token.end()
             if text:
                 texts.append((_decode(text), current))
             if ended:
                 if open_count[ended := ended.lower()]:
-                    while current.tag != ended:
-                        current = close(current)
-                    current = close(current)
-            elif tag := (tag or raw_tag).lower():
-                while current.tag in _CLOSES.get(tag, ()):
-                    current = close(current)
-                element = Element(tag, attributes or raw_attributes, current, len(elements), len(texts))
+                    current = close_through(ended, current)
+            elif tag := tag.lower():
+                while current.block in _CLOSES.get(tag, ()):
+                    current = close_through(current.block, current)
+                if tag == "a" and open_count[tag] and _in_same_line(by_tag[tag][-1], current):
+                    current = close_through(tag, current)
+                element = Element(tag, attributes, current, len(elements), len(texts))
                 elements.append(element)
                 by_tag[tag].append(element)
-                if raw_text:
+                if tag in _VOID or element.is_foreign and _SELF_CLOSING.fullmatch(attributes):
+                    continue
+                current = element
+                open_count[tag] += 1
+                if tag in _RAW_TEXT and (raw_text := _RAW_TEXT[tag].match(html, position)[0]):
                     texts.append((raw_text if tag in ("script", "style") else _decode(raw_text), element))
-                if tag not in _VOID:
-                    current = element
-                    open_count[tag] += 1
-        while current:
-            current = close(current)
+                    position += len(raw_text)
+        close_through("", current)
+
+
+def _in_same_line(outer: Element, element: Element) -> bool:
+    """Whether ``element`` is ``outer``, or lies in it with no structural element between them."""
+    while element.number > outer.number and element.tag not in _STRUCTURAL:
+        element = element.parent
+    return element is outer

@@ -1,19 +1,29 @@
-"""Finding an element in HTML without building a tree. The public patterns read the same in Java and in Python."""
+"""Finding an element in HTML without building a tree. The exported patterns read the same in Java and in Python."""
 
 from pyspark.sql import Column
 
 # Elements whose content is text up to their end tag, whatever it looks like.
 RAW_TEXT_TAGS = "script|style|title|textarea"
+# Elements that hold XML, in which ``<tag/>`` is a whole element.
+FOREIGN_TAGS = "svg|math"
+
+_VALUE = r"""=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
 
 END_OF_NAME = r"(?=[\s/>])"
 # The rest of a tag up to its ``>``. Quotes count only after ``=``; an unclosed one runs to the end of the page.
-ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
+ATTRIBUTES = rf"(?:[^>=]++|{_VALUE})*+"
+# The same, ending with a slash that is no part of a value.
+SELF_CLOSING = rf"(?:[^>=]*+{_VALUE})*+[^>=]++(?<=/)"
 # A comment, closed or not, or a declaration such as the doctype.
 COMMENT = r"<!--(?:-?>|.*?(?:--!?>|(?!.)))|<(?:[!?]|/(?![a-z]))[^>]*+>?"
 
-_ONE_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))?+"""
-_RAW_TEXT = rf"<({RAW_TEXT_TAGS}){END_OF_NAME}{ATTRIBUTES}>(?:[^<]++|<(?!/\1{END_OF_NAME}))*+"
+_ONE_ATTRIBUTE = rf"[^\s/>][^\s/>=]*+(?:\s*+{_VALUE})?+"
+_RAW_TEXT = "|".join(
+    rf"<{tag}{END_OF_NAME}{ATTRIBUTES}>(?:[^<]++|<(?!/{tag}{END_OF_NAME}))*+" for tag in RAW_TEXT_TAGS.split("|")
+)
 _TOKEN = rf"{COMMENT}|{_RAW_TEXT}|</?[a-z][^\s/>]*+{ATTRIBUTES}|<"
+# A pattern cannot count, so it spells out foreign elements within each other, this deep.
+_FOREIGN_DEPTH = 4
 
 
 def start_tag(tag: str, attribute: str | None = None, equals: str | None = None, ends_with: str | None = None) -> str:
@@ -27,7 +37,7 @@ def start_tag(tag: str, attribute: str | None = None, equals: str | None = None,
         characters_before = "*" if ends_with else "{0}"
         value = rf"{characters_before}(?-i:\Q{equals or ends_with}\E)"
         wanted += rf"""\s*+=\s*+(?:"[^"]{value}"|'[^']{value}'|(?!["'])[^\s>]{value}(?=[\s>]))"""
-    return rf"<\Q{tag}\E{END_OF_NAME}{wanted}{ATTRIBUTES}>"
+    return rf"<\Q{tag}\E{END_OF_NAME}(?={ATTRIBUTES}>){wanted}{ATTRIBUTES}>"
 
 
 def has_element(html: Column, *start_tags: str) -> Column:
@@ -36,5 +46,8 @@ def has_element(html: Column, *start_tags: str) -> Column:
     The pattern steps over the page token by token without backtracking, so look-alikes in comments,
     scripts and attribute values are passed by, in linear time.
     """
-    wanted = "|".join(start_tags)
-    return html.rlike(rf"(?is)\A(?:[^<]++|(?!{wanted})(?:{_TOKEN}))*+(?:{wanted})")
+    wanted, name, foreign = "|".join(start_tags), f"(?:{FOREIGN_TAGS}){END_OF_NAME}", ""
+    for _ in range(_FOREIGN_DEPTH):
+        content = rf"(?:[^<]++|(?!{wanted}|</{name})(?:<[a-z][^\s/>]*+{SELF_CLOSING}>|{foreign}{_TOKEN}))*+"
+        foreign = rf"<{name}(?!{SELF_CLOSING}>){ATTRIBUTES}>{content}(?:</{name}{ATTRIBUTES})?+|"
+    return html.rlike(rf"(?is)\A(?:[^<]++|(?!{wanted})(?:{foreign}{_TOKEN}))*+(?:{wanted})")

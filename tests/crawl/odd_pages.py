@@ -6,6 +6,9 @@ from tests.support import at
 
 HOST = "https://shop.example"
 
+ICONS = '<svg><title/><path d="M0"/></svg><svg><svg></svg><STYLE type="text/css" /></svg><math><script/></math>'
+UNCLOSED_SPECS = "<div><dt><span>Colour<dd><b>white</div><div><dt><i><b>Size<dd><p><em>large</div>"
+
 _CITY_A = '<button data-qa="header-regions-button">\n Town&nbsp;</button>'
 _LOOK_ALIKES = """<!-- <div data-qa-error-block><a href="/no">no</a> -->
     <script>document.write('<div data-qa="out-of-stock-lable"><a href="/no">no</a>')</script>"""

@@ -5,11 +5,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.catalog import layout_a, layout_b
+from tallyloom.crawl.links import link_graph
 from tallyloom.crawl.selectors import all_text, attribute, below, each, text_nodes
 from tallyloom.crawl.tree import Page
 from tallyloom.crawl.triage import triage
 from tallyloom.functions.markup import has_element, start_tag
-from tests.support import assert_same_rows, frame
+from tests.crawl.odd_pages import HOST, ICONS, UNCLOSED_SPECS, capture, list_b, numbered, product_a
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def read(field, html):
@@ -26,6 +29,8 @@ def read(field, html):
         ("<li>a<!-- <li>b --->c<!-->d<!-- <li>e", ["acd"]),
         ("<li><script>'</li>&amp;'</script>a<b title='</li>'>b<i", ["'</li>&amp;'ab"]),
         ("<title><li>a</title><textarea><li>b</textarea>", []),
+        (f"{ICONS}<li>a<svg/><li>b<title/><li>c</title>", ["a", "b<li>c"]),
+        ("<ul><li><b>a<li><span><i>b<ul><li>c</ul><li><p><b>d<li>e</ul>", ["a", "bc", "c", "d", "e"]),
     ],
 )
 def test_nesting_and_text(html, texts):
@@ -48,6 +53,31 @@ def test_attributes(tag, href):
     assert read(attribute("href", below("a")), tag) == href
 
 
+@pytest.mark.parametrize(
+    ("tag", "html", "texts"),
+    [
+        ("p", "<p><b>a<p><span>b<div>c</div><p><button>d<p>e", ["a", "b", "de", "e"]),
+        ("a", "<a><b>x<a>y</a><svg><a href=/p/>z</a><a/>no</svg>", ["x", "y", "z", ""]),
+    ],
+)
+def test_open_inline_elements_do_not_hide_what_a_tag_closes(tag, html, texts):
+    assert [text for (text,) in read(each(below(tag), text=all_text()), html)] == texts
+
+
+def test_the_jobs_read_on_after_icons_and_unclosed_tags(spark):
+    pages = [
+        capture("list_b", "/c", ICONS + list_b("/p")),
+        capture("product_a", "/p", ICONS + product_a(specs=UNCLOSED_SPECS)),
+        capture("product_b", "/q", f'{ICONS}<div data-qa="out-of-stock-lable">'),
+    ]
+    captures = frame(spark, "captures", numbered(pages))
+    assert rows_of(link_graph(captures), "dst", "link_text") == [(f"{HOST}/p", "White")]
+    assert rows_of(layout_b.list_cards(captures), "list_name", "list_price_attr") == [("New: White", "12.5")]
+    specs = rows_of(layout_a.product_specs(captures), "attr_key", "attr_value")
+    assert specs == [("Colour", "white"), ("Size", "large")]
+    assert rows_of(triage(captures), "capture_id", "state") == [(0, "usable"), (1, "usable"), (2, "out_of_stock")]
+
+
 def test_deep_and_long_pages_are_read_whole():
     assert read(text_nodes(below("div")), "<div>" * 50_000 + "</b>" * 50_000 + "x" * 10**6 + "<b>end")[-1] == "end"
 
@@ -75,7 +105,7 @@ def test_only_real_elements_decide_the_state(spark):
 def test_the_pattern_and_the_tree_agree_on_random_markup(spark):
     rng = random.Random(12)
     pieces = ["<div", "<div m=v>", "<b", " m", " x", "=", "v", '"', "'", ">", "/", "<"]
-    pieces += ["<!--", "-->", "<script>", "</script"]
+    pieces += ["<!--", "-->", "<script>", "</script", "<svg>", "</svg>", "<title/>"]
     pages = {"".join(rng.choices(pieces, k=rng.randint(1, 9))) for _ in range(20_000)}
     found = frame(spark, "html string", zip(pages)).select(
         "html", has_element(F.col("html"), start_tag("div", "m", "v"))
