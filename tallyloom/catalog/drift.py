@@ -35,8 +35,8 @@ def watched_values(captures: DataFrame) -> DataFrame:
     watched = F.when(F.col("kind") == "product_a", fields_of(**{name: a[name] for name in WATCHED_A})).otherwise(
         fields_of(**{name: b[name] for name in WATCHED_B})
     )
-    pages = extract(captures, layouts, "shop", "run_id", "url", "captured_at", "state").where(is_usable())
-    values = pages.select(
+    pages = extract(captures, layouts, "shop", "run_id", "url", "captured_at", "state", only=is_usable())
+    values = pages.where(is_usable()).select(
         "shop", "run_id", "kind", "url", "capture_id", "captured_at", F.inline(watched).alias("field_name", "value")
     )
     return values.withColumn("value", empty_to_null("value"))
@@ -66,10 +66,10 @@ def propose_selectors(captures: DataFrame, min_rise: float = 0.3, proposals: int
     lost = lost.select(*_RUN_FIELD, F.col("missing").alias("lost_pages"))
     gaps = stage(join_lookup(values.where(F.col("value").isNull()).drop("value"), lost, _RUN_FIELD, "inner"))
     tried = gaps.join(_selector_readings(captures.join(gaps, "capture_id", "left_semi")), "capture_id")
-    tried = stage_if_large(tried.withColumn("form", _form("value")))
+    tried = stage_if_large(tried)
 
-    known = values.dropna(subset=["value"]).withColumn("value", squeeze("value"))
-    forms = known.groupBy(*_FIELD, _form("value").alias("form")).agg(F.min("captured_at").alias("form_since"))
+    known = values.dropna(subset=["value"]).withColumns(_hashes(squeeze("value")))
+    forms = known.groupBy(*_FIELD, "form").agg(F.min("captured_at").alias("form_since"))
     exact = known.groupBy(*_FIELD, "url", "value").agg(F.min("captured_at").alias("value_since"))
     similar = join_lookup(tried, forms, [*_FIELD, "form"], "inner").where(F.col("form_since") < F.col("captured_at"))
     scored = (
@@ -87,12 +87,13 @@ def propose_selectors(captures: DataFrame, min_rise: float = 0.3, proposals: int
 
 
 def _selector_readings(captures: DataFrame) -> DataFrame:
-    """For each page, every ``selector`` that leads to one of its elements, and the ``value`` of its first match."""
+    """For each page, every ``selector`` that leads to one of its elements, with the hashes of its first match."""
     pages = extract(captures, {ANY_KIND: _ELEMENTS})
     elements = pages.select("capture_id", F.posexplode("page.elements").alias("number", "element"))
-    readings = elements.withColumn("path", F.explode(_paths())).withColumn("reading", F.explode(_readings()))
-    by_selector = readings.groupBy("capture_id", F.concat("path", "reading.name").alias("selector"))
-    return by_selector.agg(squeeze(F.min_by("reading.value", "number")).alias("value"))
+    readings = elements.select("capture_id", "number", _paths().alias("paths"), F.inline(_readings()))
+    readings = readings.withColumns(_hashes(squeeze("value"))).withColumn("path", F.explode("paths"))
+    by_selector = readings.groupBy("capture_id", F.concat("path", "name").alias("selector"))
+    return by_selector.agg(*(F.min_by(hashed, "number").alias(hashed) for hashed in ("value", "form")))
 
 
 def _paths() -> Column:
@@ -114,6 +115,6 @@ def _readings() -> Column:
     return F.array_prepend(values, field(F.lit(""), F.col("element.text")))
 
 
-def _form(value: str) -> Column:
-    """A value with its numbers blanked out."""
-    return F.regexp_replace(value, "[0-9]+", "0")
+def _hashes(value: Column) -> dict[str, Column]:
+    """Stand-ins for a ``value``, which may be a page's whole text, and its ``form``: the same with numbers blanked."""
+    return {"value": F.xxhash64(value), "form": F.xxhash64(F.regexp_replace(value, "[0-9]+", "0"))}

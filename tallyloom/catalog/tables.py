@@ -103,7 +103,8 @@ class EnrichedCards:
     def load(self, captures: DataFrame, load_id: str) -> None:
         details = {name: layout_b.DETAILS[name] for name in ("name", "price")}
         layouts = {"list_b": layout_b.CARDS, "product_b": details}
-        pages = stage(extract(captures, layouts, "run_id", "url", "attempt", "state"))
+        is_used = (F.col("kind") == "list_b") | is_accepted()
+        pages = stage(extract(captures, layouts, "run_id", "url", "attempt", "state", only=is_used))
         card = F.struct(F.col("capture_id").alias("card_capture_id"), "pos", "list_name", "list_price_attr")
         cards = layout_b.cards(pages).select("run_id", url_key("product_url").alias("url_key"), card.alias("card"))
         page = F.struct(F.col("capture_id").alias("page_capture_id"), "page.name", "page.price")

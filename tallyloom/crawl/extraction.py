@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,14 +16,18 @@ from tallyloom.plans.sizing import spread
 ANY_KIND = "*"
 
 
-def extract(captures: DataFrame, layouts: Mapping[str, Fields], *kept: str) -> DataFrame:
+def extract(captures: DataFrame, layouts: Mapping[str, Fields], *kept: str, only: Column | None = None) -> DataFrame:
     """Read each capture of a kind named in ``layouts`` with that kind's fields.
 
     Returns ``capture_id``, ``kind``, ``address`` (after redirects), the ``kept`` columns, of which the triage
     ``state`` may be one, and the struct ``page``, in which the fields of other kinds are null. Spark cannot
     prune columns through this pass, hence ``kept``. Each page is parsed once, where it is scanned, so no
-    later shuffle carries HTML. Null HTML is an empty page.
+    later shuffle carries HTML. Null HTML is an empty page, and so is, unparsed, one that fails the
+    condition ``only``. Pages that were extracted before, with these fields among others, are not parsed again.
     """
+    pages = captures if ANY_KIND in layouts else captures.where(F.col("kind").isin(*layouts))
+    if "page" in pages.columns:
+        return pages.select("capture_id", "kind", "address", *kept, "page")
     fields = {name: field for layout in layouts.values() for name, field in layout.items()}
     unused = {name: Field(field.kind, lambda page, element: None) for name, field in fields.items()}
     readers = {kind: record({**unused, **layout}).read for kind, layout in layouts.items()}
@@ -38,7 +42,7 @@ def extract(captures: DataFrame, layouts: Mapping[str, Fields], *kept: str) -> D
                 values.append((readers.get(kind) or readers[ANY_KIND])(page, page.root))
             yield batch.drop_columns("html").append_column("page", pa.array(values, arrow_type))
 
-    pages = captures if ANY_KIND in layouts else captures.where(F.col("kind").isin(*layouts))
     derived = {"address": F.coalesce("final_url", "url"), **({"state": page_state()} if "state" in kept else {})}
-    pages = spread(pages).withColumns(derived).select("capture_id", "kind", "address", *kept, "html")
+    html = F.col("html") if only is None else F.when(only, F.col("html")).alias("html")
+    pages = spread(pages).withColumns(derived).select("capture_id", "kind", "address", *kept, html)
     return pages.mapInArrow(read_pages, StructType([*pages.drop("html").schema]).add("page", page_type))

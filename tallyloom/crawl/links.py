@@ -62,7 +62,7 @@ def frontier(captures: DataFrame) -> DataFrame:
     the ``tries`` made so far.
     """
     target = ["run_id", "url_key"]
-    lists = extract(captures, dict.fromkeys(LIST_KINDS, LINKS), "run_id", "shop", "state").where(is_usable())
+    lists = extract(captures, dict.fromkeys(LIST_KINDS, LINKS), "run_id", "shop", "state", only=is_usable())
     product_kind = F.replace("kind", F.lit("list"), F.lit("product"))
     wanted = (
         links_of(lists)
@@ -95,18 +95,18 @@ def write_work_lists(captures: DataFrame, path: str) -> DataFrame:
 def link_depths(captures: DataFrame) -> DataFrame:
     """How many clicks each address of a run lies from the run's start pages; null if nothing leads there."""
     hrefs = {"links": each(below("a", "href"), href=attribute("href"))}
-    pages = extract(captures, {ANY_KIND: hrefs}, "run_id", "url", "is_start", "state")
+    pages = extract(captures, {ANY_KIND: hrefs}, "run_id", "url", "is_start", "state", only=is_usable())
     targets = F.transform("page.links.href", lambda href: without_fragment(resolve(F.col("address"), href)))
     pages = stage(
         pages.select(
             F.col("run_id").alias("graph"),
             without_fragment("url").alias("node"),
             "is_start",
-            F.when(is_usable(), F.array_distinct(targets)).alias("targets"),
+            F.array_distinct(targets).alias("targets"),
         )
     )
     edges = pages.select("graph", F.col("node").alias("src"), F.explode("targets").alias("dst")).distinct()
-    starts = pages.where("is_start").select("graph", F.lit("start").alias("origin"), "node").distinct()
+    starts = pages.where("is_start").select("graph", "node").distinct()
     depths = pages.select("graph", "node").distinct().join(fewest_hops(edges, starts), ["graph", "node"], "left")
     return depths.select("graph", "node", "hops").toDF("run_id", "address", "depth")
 

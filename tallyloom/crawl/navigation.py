@@ -14,8 +14,7 @@ from tallyloom.crawl.links import LINKS, link_kind
 from tallyloom.crawl.selectors import Fields
 from tallyloom.crawl.triage import LIST_KINDS, is_accepted
 from tallyloom.functions.urls import resolve
-from tallyloom.operators.joins import join_lookup
-from tallyloom.operators.paths import fewest_hops
+from tallyloom.operators.paths import walks
 from tallyloom.operators.ranking import first_per_key
 from tallyloom.plans.branches import side_by_side
 from tallyloom.plans.staging import stage
@@ -24,10 +23,17 @@ NAVIGATION = dict.fromkeys(("start_a", *LIST_KINDS), LINKS)
 
 
 def crawled_pages(captures: DataFrame, layouts: Mapping[str, Fields] | None = None) -> DataFrame:
-    """Extract the navigation fields and any further ``layouts`` in one pass."""
+    """Extract the navigation fields and any further ``layouts`` of the accepted pages in one pass.
+
+    Of a list page's links only the first to a next page is kept.
+    """
     layouts = layouts or {}
     combined = {kind: {**NAVIGATION.get(kind, {}), **layouts.get(kind, {})} for kind in {**NAVIGATION, **layouts}}
-    return extract(captures, combined, "run_id", "url", "attempt", "state", "is_start", "categories", "page_limit")
+    kept = "run_id", "url", "attempt", "state", "is_start", "categories", "page_limit"
+    next_link = F.slice(F.filter("page.links", lambda link: link_kind(link) == "next"), 1, 1)
+    links = F.when(F.col("kind") == "start_a", F.col("page.links")).otherwise(next_link)
+    pages = extract(captures, combined, *kept, only=is_accepted())
+    return pages.withColumn("page", F.col("page").withField("links", links))
 
 
 def category_links(pages: DataFrame) -> DataFrame:
@@ -51,20 +57,17 @@ def pagination_walk(pages: DataFrame) -> DataFrame:
     ``pages`` is read several times, so it should be staged.
     """
     lists, seeds = side_by_side(pages.sparkSession, lambda: stage(_list_pages(pages)), lambda: stage(_seeds(pages)))
-    # With one link per page, the shortest way to a page is the walk itself, and a loop adds nothing.
-    reached = fewest_hops(
+    reached = walks(
         lists.dropna(subset=["next_url"]).select("run_id", "url", "next_url").toDF("graph", "src", "dst"),
-        seeds.select("run_id", "seed", "seed").toDF("graph", "origin", "node"),
-    ).toDF("run_id", "seed", "url", "hops")
-    walked = join_lookup(reached, seeds, ["run_id", "seed"], "inner").join(lists, ["run_id", "url"])
-    walked = walked.where(F.col("page_limit").isNull() | (F.col("hops") < F.col("page_limit")))
+        seeds.toDF("graph", "seed", "limit"),
+    )
+    walked = reached.toDF("run_id", "seed", "url", "hops").join(lists, ["run_id", "url"])
     return walked.select("run_id", "seed", (F.col("hops") + 1).alias("page_no"), "url", "capture_id")
 
 
 def _list_pages(pages: DataFrame) -> DataFrame:
     """The first accepted capture of each list address of each run, with the ``next_url`` that it links to."""
-    next_href = F.get(F.filter("page.links", lambda link: link_kind(link) == "next"), 0)["href"]
-    lists = pages.where(F.col("kind").isin(*LIST_KINDS) & is_accepted()).withColumn("href", next_href)
+    lists = pages.where(F.col("kind").isin(*LIST_KINDS) & is_accepted()).withColumn("href", F.get("page.links.href", 0))
     lists = lists.select("run_id", "url", "capture_id", resolve(F.col("address"), F.col("href")).alias("next_url"))
     return first_per_key(lists, ["run_id", "url"], ["capture_id"])
 

@@ -2,89 +2,141 @@
 
 import heapq
 from collections import defaultdict
-from functools import reduce
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.ranking import first_per_key, sorted_slices
 from tallyloom.plans.sizing import rows_per_task
-from tallyloom.plans.staging import stage
+from tallyloom.plans.staging import restage, scratch_path, stage
+from tallyloom.sources.tables import write_table
 
-_REACHED = "graph string, origin string, node string, hops int, via bigint"
+_VISIT = ["graph", "seed", "node"]
+
+
+def walks(links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Follow the one link of each node from every seed, within many separate graphs.
+
+    ``links`` has ``graph, src, dst`` and ``seeds`` has ``graph, seed, limit``, all text but the limit. A walk ends
+    at a node without a link, before a node that it has visited, or after ``limit`` nodes if that is not null.
+    Returns ``graph, seed, node, hops``. Both inputs are read more than once.
+
+    A graph whose walks are certain to fit one task is walked there. The others take one pass for every doubling
+    of the longest walk.
+    """
+    seeds = seeds.where(F.col("seed").isNotNull() & F.coalesce(F.col("limit") > 0, F.lit(True)))
+    both = links.select("graph", F.lit(False).alias("is_seed")).union(seeds.select("graph", F.lit(True)))
+    most_visits = F.greatest(F.count_if("is_seed"), F.lit(1)) * (F.count_if(~F.col("is_seed")) + 1)
+    sizes = both.groupBy("graph").agg(most_visits.alias("visits"))
+    large = sizes.where(F.col("visits") > rows_per_task(links.sparkSession)).select("graph")
+    if large.isEmpty():
+        return _walks_in_tasks(links, seeds)
+    large = stage(large)
+    small, rest = ([join_lookup(rows, large, ["graph"], how) for rows in (links, seeds)] for how in ("anti", "semi"))
+    return _walks_in_tasks(*small).unionByName(_walks_by_doubling(*rest))
+
+
+def _walks_in_tasks(links: DataFrame, seeds: DataFrame) -> DataFrame:
+    def walk(own_seeds: pa.Table, own_links: pa.Table) -> pa.Table:
+        onward, visits = dict(zip(own_links["src"].to_pylist(), own_links["dst"].to_pylist())), []
+        for graph, seed, limit in zip(*own_seeds.select(["graph", "seed", "limit"]).to_pydict().values()):
+            node, visited = seed, set()
+            while node is not None and node not in visited and len(visited) != limit:
+                visits.append((graph, seed, node, len(visited)))
+                visited.add(node)
+                node = onward.get(node)
+        kind = pa.struct({**dict.fromkeys(_VISIT, own_seeds["seed"].type), "hops": pa.int32()})
+        return pa.Table.from_struct_array(pa.array(visits, kind))
+
+    # Renaming gives the two sides of a cogroup separate columns, even if they derive from one table.
+    sides = seeds.groupBy("graph").cogroup(links.toDF(*links.columns).groupBy("graph"))
+    return sides.applyInArrow(walk, "graph string, seed string, node string, hops int")
+
+
+def _walks_by_doubling(links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """With the first ``stride`` nodes of a walk known, jumps of that length give the next ``stride``."""
+    visits = latest = stage(seeds.select("graph", "seed", F.col("seed").alias("node"), F.lit(0).alias("hops"), "limit"))
+    jumps, stride = stage(links.select("graph", F.col("src").alias("node"), "dst")), 1
+    while not (going := latest.where(F.col("hops") == stride - 1).select("graph", "seed")).isEmpty():
+        if stride > 1:
+            twice = join_lookup(jumps.toDF("graph", "src", "node"), jumps, ["graph", "node"], "inner")
+            jumps = restage(twice.select("graph", F.col("src").alias("node"), "dst"), jumps)
+        known = join_lookup(visits, going, ["graph", "seed"], "left_semi")
+        allowed = known.where(F.coalesce(F.col("hops") + stride < F.col("limit"), F.lit(True)))
+        ahead = join_lookup(allowed, jumps, ["graph", "node"], "inner").groupBy("graph", "seed", "dst", "limit")
+        ahead = ahead.agg((F.min("hops") + stride).alias("hops")).withColumnRenamed("dst", "node")
+        latest = stage(ahead.join(known, _VISIT, "left_anti"))
+        visits, stride = visits.unionByName(latest), 2 * stride
+    return visits.drop("limit")
 
 
 def fewest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """The shortest distances within many separate graphs.
+    """The shortest distances from the nearest start node, within many separate graphs.
 
-    ``edges`` has ``graph, src, dst`` and ``starts`` has ``graph, origin, node``, all text; start nodes
-    with the same ``origin`` begin one search together. Returns ``graph, origin, node, hops`` for every
-    node that a search reaches.
+    ``edges`` has ``graph, src, dst`` and ``starts`` has ``graph, node``, all text. Returns ``graph, node, hops``
+    for every node that is reached.
 
     The edges are sorted and cut into blocks of bounded size, so a large graph spans many tasks. Each pass
-    searches every block to its end and hands the improved nodes on to the other blocks. Addresses that
-    link to each other mostly sort together, so a chain of thousands of pages takes a few passes.
+    searches the blocks that were entered to their ends, and stores only the nodes that it brought nearer.
+    Addresses that link to each other mostly sort together, so a chain of thousands of pages takes a few passes.
     """
-    block = F.call_function("div", F.col("_position"), F.lit(rows_per_task(edges.sparkSession)))
+    spark, place = edges.sparkSession, ["graph", "node"]
+    block = F.call_function("div", F.col("_position"), F.lit(rows_per_task(spark)))
     blocks = sorted_slices(edges, ["graph", "src", "dst"]).select("graph", "src", "dst", block.alias("block"))
-    homes = blocks.select("graph", F.col("src").alias("node"), "block").distinct()
-
-    def handed_on(reached: DataFrame) -> DataFrame:
-        return reached.where("fresh").join(homes, ["graph", "node"]).where(F.col("block") != F.col("via"))
+    homes = stage(blocks.select("graph", F.col("src").alias("node"), "block").distinct())
 
-    best = starts.selectExpr("graph", "origin", "node", "0 AS hops", "-1L AS via", "true AS fresh")
-    entries, active, finished = handed_on(best), blocks, []
-    while True:
-        # Renaming gives the two sides of the cogroup separate columns, though both derive from ``blocks``.
-        sides = entries.groupBy("graph", "block").cogroup(active.toDF(*active.columns).groupBy("graph", "block"))
-        found = sides.applyInArrow(_search_block, _REACHED).withColumn("fresh", F.lit(True))
-        known = best.withColumn("fresh", F.lit(False))
-        best = stage(first_per_key(known.unionByName(found), ["graph", "origin", "node"], ["hops", "fresh", "via"]))
-        entries = stage(handed_on(best))
+    improved, path = starts.selectExpr(*place, "0 AS hops", "-1L AS via"), scratch_path(spark, "reached")
+    for number in count():
+        latest = write_table(improved, f"{path}/pass={number}")
+        known = spark.read.schema(improved.schema).parquet(path)
+        entries = latest.join(homes, place).where(F.col("block") != F.col("via"))
         if entries.isEmpty():
-            return reduce(DataFrame.unionByName, finished, best).select("graph", "origin", "node", "hops")
-        # Only a graph that crosses the edge of a block can go on, which leaves at most two rows per block.
-        unfinished = F.broadcast(entries.select("graph", "block").distinct())
-        finished.append(best.join(unfinished, "graph", "left_anti"))
-        best = best.join(unfinished, "graph", "left_semi")
-        active = blocks.join(unfinished, ["graph", "block"], "left_semi")
+            return known.groupBy(*place).agg(F.min("hops").alias("hops"))
+        # After the first pass only a graph that crosses the edge of a block goes on: at most two rows per block.
+        entered = F.broadcast(entries.select("graph", "block").distinct())
+        active = blocks.join(entered, ["graph", "block"], "left_semi") if number else blocks
+        sides = entries.groupBy("graph", "block").cogroup(active.toDF(*active.columns).groupBy("graph", "block"))
+        found = sides.applyInArrow(_search_block, "graph string, node string, hops int, via bigint")
+        found, known = first_per_key(found, place, ["hops", "via"]).alias("new"), known.alias("old")
+        no_nearer = F.expr("new.graph = old.graph AND new.node = old.node AND new.hops >= old.hops")
+        improved = found.join(known, no_nearer, "left_anti")
 
 
 def _search_block(key: tuple[pa.Scalar, ...], entries: pa.Table, edges: pa.Table) -> pa.Table:
     targets = defaultdict(list)
     for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist()):
         targets[src].append(dst)
-    queue = sorted(zip(*(entries[column].to_pylist() for column in ("hops", "origin", "node"))))
-    reached = {}
+    queue, reached = sorted(zip(entries["hops"].to_pylist(), entries["node"].to_pylist())), {}
     while queue:
-        hops, origin, node = heapq.heappop(queue)
-        if (origin, node) not in reached:
-            reached[origin, node] = hops
+        hops, node = heapq.heappop(queue)
+        if node not in reached:
+            reached[node] = hops
             for target in targets[node]:
-                if (origin, target) not in reached:
-                    heapq.heappush(queue, (hops + 1, origin, target))
+                if target not in reached:
+                    heapq.heappush(queue, (hops + 1, target))
     graph, block = key
     return pa.table(
         {
             "graph": pa.repeat(graph, len(reached)),
-            "origin": pa.array([origin for origin, _ in reached], graph.type),
-            "node": pa.array([node for _, node in reached], graph.type),
+            "node": pa.array(reached.keys(), graph.type),
             "hops": pa.array(reached.values(), pa.int32()),
             "via": pa.repeat(block, len(reached)),
         }
     )
 
 
-def chain_ends(links: DataFrame) -> DataFrame:
+def chain_ends(links: DataFrame, length: Column | None = None) -> DataFrame:
     """Where each chain of ``src, dst`` links ends, given at most one link per ``src``.
 
     Returns ``src, dst, hops``, with null ``dst`` and ``hops`` for a chain that runs into a loop. Every pass
     doubles the distance covered. A pass that ends no chain proves that only loops are left, because any
-    longer chain would contain a shorter one that ends in it.
+    longer chain would contain a shorter one that ends in it. A link counts as ``length`` hops, by default one.
     """
-    chains = stage(links.select("src", "dst", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended")))
+    hops = (F.lit(1) if length is None else length).cast("long").alias("hops")
+    chains = stage(links.select("src", "dst", hops, F.lit(False).alias("ended")))
     while True:
         onward = chains.selectExpr("src AS dst", "dst AS next_dst", "hops AS next_hops", "ended AS next_ended")
         ended = F.coalesce("next_ended", F.lit(True))
@@ -95,7 +147,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
             ended.alias("ended"),
             ended.alias("just_ended"),
         )
-        chains = stage(moved.unionByName(chains.where("ended").withColumn("just_ended", F.lit(False))))
+        chains = restage(moved.unionByName(chains.where("ended").withColumn("just_ended", F.lit(False))), chains)
         progress, all_ended = chains.agg(F.bool_or("just_ended"), F.bool_and("ended")).first()
         if all_ended or not progress:
             return chains.select("src", *(F.when(F.col("ended"), F.col(end)).alias(end) for end in ("dst", "hops")))

@@ -1,12 +1,17 @@
 import random
 from collections import defaultdict
+from itertools import pairwise
 
+import pytest
+
+from tallyloom.operators import paths
 from tallyloom.operators.components import groups_by_shared_key
-from tallyloom.operators.paths import chain_ends, fewest_hops
+from tallyloom.operators.paths import chain_ends, fewest_hops, walks
 from tallyloom.plans.sizing import ROWS_PER_TASK
 from tests.support import assert_same_rows, frame
 
-EDGES, STARTS = "graph string, src string, dst string", "graph string, origin string, node string"
+EDGES, STARTS = "graph string, src string, dst string", "graph string, node string"
+SEEDS = "graph string, seed string, limit int"
 
 
 def distances(neighbours, starts):
@@ -35,26 +40,51 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, any_size):
 def test_fewest_hops_in_random_graphs(spark, any_size):
     rng = random.Random(7)
     edges = [(graph, str(rng.randrange(25)), str(rng.randrange(28))) for graph in "ab" for _ in range(70)]
-    searches = {("a", "x"): ["0", "1"], ("a", "y"): ["2"], ("b", "x"): ["3"], ("without edges", "x"): ["0"]}
+    searches = {"a": ["0", "1"], "b": ["3"], "without edges": ["0"]}
     expected = []
-    for (graph, origin), nodes in searches.items():
+    for graph, nodes in searches.items():
         neighbours = defaultdict(set)
         for _, src, dst in filter(lambda edge, graph=graph: edge[0] == graph, edges):
             neighbours[src].add(dst)
-        expected += [(graph, origin, *reached) for reached in distances(neighbours, nodes).items()]
-    starts = frame(spark, STARTS, [(*search, node) for search, nodes in searches.items() for node in nodes])
+        expected += [(graph, *reached) for reached in distances(neighbours, nodes).items()]
+    starts = frame(spark, STARTS, [(graph, node) for graph, nodes in searches.items() for node in nodes])
     assert_same_rows(fewest_hops(frame(spark, EDGES, edges), starts), expected)
 
 
+def test_walks_end_at_gaps_loops_and_limits(spark, any_size):
+    rng = random.Random(8)
+    onward = {("big", str(node)): str(rng.randrange(33)) for node in range(30)} | {("tiny", "0"): "0"}
+    seeds = [("big", str(node), rng.choice([None, None, -1, 0, 1, 2, 5])) for node in range(33)]
+    seeds += [("tiny", "0", None), ("tiny", None, None), ("without links", "0", 3)]
+    expected = []
+    for graph, seed, limit in seeds:
+        path = [seed]
+        while path[-1] is not None and path[-1] not in path[:-1]:
+            path.append(onward.get((graph, path[-1])))
+        expected += [(graph, seed, node, hops) for hops, node in enumerate(path[:-1]) if limit is None or hops < limit]
+    links = frame(spark, EDGES, [(*src, dst) for src, dst in onward.items()])
+    assert_same_rows(walks(links, frame(spark, SEEDS, seeds)), expected)
+
+
+@pytest.mark.parametrize(("limit", "most_passes"), [(None, 11), (4, 3)])
+def test_randomly_named_pages_are_walked_in_few_passes(large_spark, monkeypatch, limit, most_passes):
+    pages, doublings, restage = list(map(hex, random.Random(9).sample(range(10**9), 2_000))), [], paths.restage
+    monkeypatch.setattr(paths, "restage", lambda *tables: doublings.append(1) or restage(*tables))
+    links = frame(large_spark, EDGES, [("g", *link) for link in pairwise(pages)])
+    walked = walks(links, frame(large_spark, SEEDS, [("g", pages[0], limit)]))
+    assert_same_rows(walked, [("g", pages[0], page, hops) for hops, page in enumerate(pages[:limit])])
+    assert len(doublings) < most_passes
+
+
 def test_a_ring_of_thousands_is_walked_across_blocks(spark):
     size = 5_000
     edges = frame(spark, EDGES, [("g", f"?page={i}", f"?page={(i + 1) % size}") for i in range(size)])
     spark.conf.set(ROWS_PER_TASK, 2_000)
     try:
-        reached = fewest_hops(edges, frame(spark, STARTS, [("g", "o", "?page=0")]))
+        reached = fewest_hops(edges, frame(spark, STARTS, [("g", "?page=0")]))
     finally:
         spark.conf.unset(ROWS_PER_TASK)
-    assert_same_rows(reached, [("g", "o", f"?page={i}", i) for i in range(size)])
+    assert_same_rows(reached, [("g", f"?page={i}", i) for i in range(size)])
 
 
 def test_chains_end_or_loop(spark, any_size):
@@ -68,4 +98,5 @@ def test_chains_end_or_loop(spark, any_size):
 def test_empty_graphs(spark):
     assert chain_ends(frame(spark, "src int, dst int", [])).isEmpty()
     assert fewest_hops(frame(spark, EDGES, []), frame(spark, STARTS, [])).isEmpty()
+    assert walks(frame(spark, EDGES, []), frame(spark, SEEDS, [])).isEmpty()
     assert groups_by_shared_key(frame(spark, "member int, key int", []), "member", ["key"]).isEmpty()
