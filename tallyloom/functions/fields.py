@@ -43,7 +43,7 @@ def _free_names(names: Column) -> Column:
 
         def first_free(lowest: Column) -> Column:
             later = F.transform(F.sequence(lowest, F.size(taken)), numbered)
-            return F.when(is_free(numbered(lowest)), numbered(lowest)).otherwise(F.filter(later, is_free)[0])
+            return F.when(is_free(numbered(lowest)), numbered(lowest)).otherwise(F.array_except(later, taken)[0])
 
         # After n fields of this name, every number below n is known to be taken.
         repeats = F.size(taken) - F.size(F.array_remove(F.slice(names, 1, F.size(taken)), name))

@@ -179,7 +179,8 @@ def file_names(run: list[Capture]) -> dict[int, tuple[str, str]]:
     for capture in run:
         if capture.html is not None:
             host, folder, stem = page_path(capture.address)
-            options = ((host, folder, f"{stem}-{n}.html" if n else f"{stem}.html") for n in count())
+            base = f"{folder}/{stem}" if folder else stem
+            options = ((host, f"{base}-{n}.html" if n else f"{base}.html") for n in count())
             taken.add(choice := next(option for option in options if option not in taken))
-            named[capture.capture_id] = host, "/".join(filter(None, choice[1:]))
+            named[capture.capture_id] = choice
     return named

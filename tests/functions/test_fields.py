@@ -1,4 +1,5 @@
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -27,6 +28,13 @@ def test_random_records_keep_every_value_under_its_first_free_name(spark):
     assert_same_rows(result, [(list(brute_force.with_free_names(record).items()),) for record in records])
 
 
+def test_thousands_of_names_that_block_each_other_are_renamed_quickly(spark):
+    _, result = renamed(spark, [[f"a_{number}" for number in range(1, 1_001)] + ["a"] * 1_000])
+    started = time.monotonic()
+    assert result.select("f.name").first()[0][1_000:] == ["a", *(f"a_{number}" for number in range(1_001, 2_000))]
+    assert time.monotonic() - started < 15
+
+
 def test_an_update_replaces_in_place_and_appends_the_rest(spark):
     old, new = [("a", "1"), ("b", "2"), ("c", "3")], [("d", "4"), ("b", None), ("a", "5")]
     result = frame(spark, f"old {FIELDS}, new {FIELDS}", [(old, new)]).select(updated_with(F.col("old"), F.col("new")))
