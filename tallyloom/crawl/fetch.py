@@ -1,13 +1,14 @@
-"""Fetching what the crawls left outstanding, at a polite rate per host."""
+"""Fetching what the crawls left outstanding, at a polite rate per site."""
 
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from http.client import HTTPException
+from http.client import HTTPException, HTTPResponse
+from itertools import count
 from urllib.error import HTTPError
-from urllib.parse import quote
-from urllib.request import Request, urlopen
+from urllib.parse import quote, urlsplit
+from urllib.request import HTTPRedirectHandler, Request, build_opener
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,33 +16,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tallyloom.crawl.links import frontier
-from tallyloom.crawl.monitoring import PAGES_PER_MINUTE
+from tallyloom.crawl.schedule import DELAY_SECONDS, schedule_requests
 from tallyloom.crawl.triage import attempt_budget, is_usable, triage
-from tallyloom.functions.urls import authority
 from tallyloom.operators.ranking import number_rows
-from tallyloom.plans.staging import stage
+from tallyloom.plans.staging import scratch_path, stage
 from tallyloom.sources.tables import SCHEMAS
 
-# Adds ``RESPONSE`` to requests that carry ``shop``, ``url`` and ``turn``, their place in the shop's queue.
+# Adds ``RESPONSE`` to requests that carry ``site``, ``url`` and ``turn``, their place in the site's queue.
 Transport = Callable[[DataFrame], DataFrame]
 
 RESPONSE = "final_url string, status int, html string, captured_at timestamp"
 
-_REQUEST = ["run_id", "shop", "kind", "url", "attempt"]
+_REQUEST = ["run_id", "shop", "site", "kind", "url", "attempt"]
+
+
+class SameSiteRedirects(HTTPRedirectHandler):
+    """Follows a redirect only to a web address on the same site. Any other is recorded as the response."""
+
+    def redirect_request(self, request: Request, *response: object) -> Request | None:
+        old, new = urlsplit(request.full_url), urlsplit(str(response[-1]))
+        sites = {(address.hostname or "").removeprefix("www.") for address in (old, new)}
+        stays = new.scheme in ("http", "https") and len(sites) == 1
+        return super().redirect_request(request, *response) if stays else None
+
+
+def _open_on_site(request: Request, timeout: float) -> HTTPResponse:
+    return build_opener(SameSiteRedirects).open(request, timeout=timeout)
 
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Requests pages under its own name. One task serves a shop and takes its other shops in the pauses.
+    """Requests pages under its own name. One task serves a site and takes its other sites in the pauses.
 
     It does not read ``robots.txt``: it only finishes crawls of shops that the operator has chosen to crawl.
     """
 
-    pause_seconds: float = 60 / PAGES_PER_MINUTE
+    pause_seconds: float = DELAY_SECONDS
     timeout_seconds: float = 30
     user_agent: str = "tallyloom"
-    open_url: Callable = urlopen
+    open_url: Callable = _open_on_site
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         response_type = StructType.fromDDL(RESPONSE)
@@ -52,14 +65,14 @@ class HttpTransport:
             started, last_request = time.monotonic(), {}
             for batch in batches:
                 responses = []
-                for shop, url in zip(batch["shop"].to_pylist(), batch["url"].to_pylist()):
-                    time.sleep(max(0.0, last_request.get(shop, started) + self.pause_seconds - time.monotonic()))
+                for site, url in zip(batch["site"].to_pylist(), batch["url"].to_pylist()):
+                    time.sleep(max(0.0, last_request.get(site, started) + self.pause_seconds - time.monotonic()))
                     responses.append((*self._get(url), datetime.now(UTC)))
-                    last_request[shop] = time.monotonic()
+                    last_request[site] = time.monotonic()
                 yield batch.append_column("response", pa.array(responses, arrow_type))
 
         tasks = requests.sparkSession.sparkContext.defaultParallelism
-        queued = requests.repartition(tasks, "shop").sortWithinPartitions("turn", "shop")
+        queued = requests.repartition(tasks, "site").sortWithinPartitions("turn", "site")
         answered = queued.mapInArrow(fetch_in_turn, StructType([*queued.schema]).add("response", response_type))
         return answered.select(*requests.columns, "response.*")
 
@@ -71,42 +84,54 @@ class HttpTransport:
             except HTTPError as error:
                 response = error
             with response:
-                html = response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
+                html = _decoded(response.read(), response.headers.get_content_charset("utf-8"))
                 return response.url, response.status, html
-        except (OSError, HTTPException, LookupError, ValueError):
+        except (OSError, HTTPException, ValueError):
             return None, None, None
 
 
+def _decoded(body: bytes, charset: str) -> str:
+    """A page in a charset that Python does not know is read as UTF-8."""
+    try:
+        return body.decode(charset, "replace")
+    except (LookupError, ValueError):
+        return body.decode("utf-8", "replace")
+
+
 def fetch_outstanding(
-    captures: DataFrame, target: str, transport: Transport = HttpTransport(), retries: int = 2, wave_size: int = 900
-) -> None:
-    """Fetch every run's ``frontier`` and append each response to the captures table at ``target``.
-
-    Politeness makes a shop's requests a queue, so the queues are worked off in waves of ``wave_size`` per
-    shop. Each wave is stored before the next begins: a large shop makes no task long, and a crash loses
-    one wave at most. What comes back unusable is tried again ``retries`` times, within its attempt budget.
-    Links are foreign input, so only web addresses on the shop's own host are requested. The links on the
-    pages fetched here are the frontier of the next call.
+    captures: DataFrame,
+    target: str,
+    transport: Transport = HttpTransport(),
+    retries: int | None = None,
+    wave_size: int = 900,
+) -> DataFrame:
+    """Make the requests of ``schedule_requests``, and append each response to the captures table at ``target``.
+
+    Politeness makes a site's requests a queue, so the queues are worked off in waves of ``wave_size`` per
+    site. Each wave is stored before the next begins: a large shop makes no task long, and a crash loses
+    one wave at most. What comes back unusable is tried again until its attempt budget is spent, or just
+    ``retries`` times. The links on the pages fetched here are the frontier of the next call. Returns the
+    addresses that were skipped, with the ``decision`` why.
     """
-    on_own_host = F.col("url").rlike(r"(?i)\Ahttps?://") & (F.lower(authority("url")) == F.lower("shop"))
-    requests = frontier(captures).where(on_own_host).withColumn("attempt", (F.col("tries") + 1).cast("int"))
-    first_id = next_id = (captures.agg(F.max("capture_id")).first()[0] or 0) + 1
-    for _ in range(retries + 1):
-        allowed = stage(requests.select(*_REQUEST).where(F.col("attempt") <= attempt_budget()))
-        queued = stage(number_rows(allowed, ["shop"], ["attempt", "run_id", "url"], "turn", start=0))
-        last_turn = queued.agg(F.max("turn")).first()[0]
-        if last_turn is None:
-            return
-        for start in range(0, last_turn + 1, wave_size):
+    queued, skipped = schedule_requests(captures)
+    queued = queued.withColumn("attempt", (F.col("tries") + 1).cast("int"))
+    next_id = (captures.agg(F.max("capture_id")).first()[0] or 0) + 1
+    for _ in count() if retries is None else range(retries + 1):
+        queued, failures = stage(queued.select(*_REQUEST, "turn")), scratch_path(captures.sparkSession, "failures")
+        if (last_turn := queued.agg(F.max("turn")).first()[0]) is None:
+            break
+        for start in range(1, last_turn + 1, wave_size):
             responses = stage(transport(queued.where(F.col("turn").between(start, start + wave_size - 1))))
             next_id += _append_captures(responses, next_id, target)
-        stored = captures.sparkSession.read.schema(SCHEMAS["captures"]).parquet(target)
-        failed = triage(stored.where(F.col("capture_id") >= first_id)).where(~is_usable())
-        requests, first_id = failed.withColumn("attempt", F.col("attempt") + 1), next_id
+            triage(responses).where(~is_usable()).write.parquet(failures, mode="append")
+        again = captures.sparkSession.read.parquet(failures).where(F.col("attempt") < attempt_budget())
+        again = again.select(*_REQUEST).withColumn("attempt", F.col("attempt") + 1)
+        queued = number_rows(again, ["site"], ["attempt", "run_id", "url"], "turn")
+    return skipped
 
 
 def _append_captures(responses: DataFrame, first_id: int, target: str) -> int:
-    numbered = number_rows(responses, [], ["captured_at", "shop", "turn"], "capture_id", first_id)
+    numbered = number_rows(responses, [], ["captured_at", "site", "turn"], "capture_id", first_id)
     rows = numbered.withColumn("is_start", F.lit(False)).to(StructType.fromDDL(SCHEMAS["captures"]))
     rows.write.parquet(target, mode="append")
     return responses.count()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.crawl import links, monitoring, navigation
 from tallyloom.crawl.archive import PageArchive
 from tallyloom.crawl.file_names import file_names, page_paths
+from tallyloom.crawl.schedule import write_schedule
 from tallyloom.crawl.triage import best_attempts, triage
 from tallyloom.functions.text import sha256
 from tallyloom.plans.staging import output_path, stage
@@ -58,6 +59,12 @@ def crawl_frontier(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("run_id", "url_key", "link_kind", "found_in", "tries")
 
 
+def crawl_request_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each outstanding address with its turn in its site's queue, or with the reason to skip it."""
+    planned = write_schedule(_captures(spark, folder), output_path(spark, "schedule"))
+    return planned.select("run_id", "url_key", "site", "tries", "tries_left", "decision", "turn", "wait_seconds")
+
+
 def crawl_link_depth(spark: SparkSession, folder: str) -> DataFrame:
     """The clicks from a run's start pages to each of its pages."""
     return links.link_depths(_captures(spark, folder))

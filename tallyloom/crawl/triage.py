@@ -1,5 +1,7 @@
 """Which captures can be used, and which attempt stands for each requested address."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,8 +48,9 @@ def triage(captures: DataFrame) -> DataFrame:
     return spread(captures).withColumn("state", page_state()).drop("html")
 
 
-def attempt_budget() -> Column:
-    special = (F.when(F.col("kind") == kind, budget) for kind, budget in ATTEMPT_BUDGETS.items())
+def attempt_budget(overrides: Mapping[str, int] | None = None) -> Column:
+    budgets = {**ATTEMPT_BUDGETS, **(overrides or {})}
+    special = (F.when(F.col("kind") == kind, budget) for kind, budget in budgets.items())
     return F.coalesce(*special, F.lit(DEFAULT_ATTEMPT_BUDGET))
 
 

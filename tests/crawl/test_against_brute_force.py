@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from tallyloom.crawl import queries
@@ -11,6 +13,7 @@ QUERIES = [
     queries.pagination_walk,
     queries.crawl_link_depth,
     queries.crawl_frontier,
+    queries.crawl_request_schedule,
     queries.page_archive_paths,
     queries.page_path_versions,
     queries.page_archive,
@@ -72,3 +75,14 @@ def test_page_archive(result, runs):
     pages = [page for run in runs.values() for page in run if page.html is not None]
     expected = [(page.capture_id, page.run_id, *names[page.capture_id], len(page.html.encode())) for page in pages]
     assert_same_rows(result(queries.page_archive), expected)
+
+
+def test_the_schedule_covers_the_frontier_in_turns(result, runs):
+    planned = result(queries.crawl_request_schedule)
+    outstanding = {(run, key): link for run in runs for key, link in brute_force.frontier(runs[run]).items()}
+    assert_same_rows(planned.select("run_id", "url_key", "tries"), [(*at, link[2]) for at, link in outstanding.items()])
+    turns, queued = Counter(), planned.where("decision = 'scheduled'").collect()
+    for row in sorted(queued, key=lambda row: (row.tries, outstanding[row.run_id, row.url_key][1], row.url_key)):
+        turns[row.site] += 1
+        assert (row.turn, row.wait_seconds) == (turns[row.site], 2 * turns[row.site] - 2) and row.tries_left > 0
+    assert turns

@@ -3,13 +3,17 @@ from email.message import Message
 from io import BytesIO
 from itertools import pairwise
 from urllib.error import HTTPError
+from urllib.request import Request
 from urllib.response import addinfourl
 
-from tallyloom.crawl.fetch import HttpTransport, fetch_outstanding
+import pytest
+
+from tallyloom.crawl.fetch import HttpTransport, SameSiteRedirects, fetch_outstanding
 from tallyloom.crawl.links import frontier
+from tallyloom.crawl.schedule import write_schedule
 from tallyloom.sources.tables import read_table
 from tests.crawl.odd_pages import HOST, capture, list_b, numbered
-from tests.support import deliver, rows_of
+from tests.support import deliver, frame, rows_of
 
 PAUSE = 0.2
 
@@ -22,8 +26,9 @@ def test_the_frontier_is_fetched_politely_with_retries(spark, tmp_path):
             raise TimeoutError
         if url.endswith("/busy"):
             raise HTTPError(url, 503, "busy", headers, BytesIO(b"later"))
-        headers["Content-Type"] = "text/html; charset=cp1251"
-        return addinfourl(BytesIO("<p>Товар".encode("cp1251")), headers, url, 200)
+        declared, used = ("no-such-charset", "utf-8") if "other" in url else ("cp1251", "cp1251")
+        headers["Content-Type"] = f"text/html; charset={declared}"
+        return addinfourl(BytesIO("<p>Товар".encode(used)), headers, url, 200)
 
     foreign = ["file:///etc/hostname", "http://elsewhere.example/p"]
     stored = [
@@ -34,10 +39,12 @@ def test_the_frontier_is_fetched_politely_with_retries(spark, tmp_path):
     ]
     deliver(tmp_path, "captures", numbered(stored))
     transport = HttpTransport(pause_seconds=PAUSE, open_url=open_url)
-    fetch_outstanding(
+    skipped = fetch_outstanding(
         read_table(spark, tmp_path, "captures"), f"{tmp_path}/captures.parquet", transport, 1, wave_size=3
     )
 
+    reasons = {foreign[0]: "bad_address", foreign[1]: "foreign_host", f"{HOST}/spent": "spent"}
+    assert dict(rows_of(skipped, "url", "decision")) == reasons
     captures = read_table(spark, tmp_path, "captures")
     added = captures.where(f"capture_id >= {len(stored)}")
     assert rows_of(added, "url", "kind", "attempt", "status", "html") == [
@@ -56,3 +63,32 @@ def test_the_frontier_is_fetched_politely_with_retries(spark, tmp_path):
     assert min((b - a).total_seconds() for a, b in pairwise(times["shop.example"])) >= PAUSE
     left = {row.url for row in frontier(captures).collect()}
     assert left == {*foreign, *(HOST + path for path in ("/slow", "/busy", "/spent"))}
+
+
+@pytest.mark.parametrize(
+    ("target", "followed"),
+    [("http://WWW.shop.example:8080/b", True), ("https://elsewhere.example/", False), ("ftp://shop.example/", False)],
+)
+def test_redirects_stay_on_the_site(target, followed):
+    onward = SameSiteRedirects().redirect_request(Request(f"{HOST}/a"), None, 302, "Found", Message(), target)
+    assert (onward is not None) == followed
+
+
+def test_all_runs_of_a_site_share_one_queue(spark, tmp_path):
+    links = ["/b", "HTTP://me@WWW.Shop.example:81/a", "/tried", "/spent", "//www.www.shop.example/", "https:///x"]
+    stored = [
+        capture("list_b", "/c", list_b(*links)),
+        capture("list_b", "/c", list_b("/a"), run_id="second", shop="www.shop.example"),
+        *(capture("product_b", path, None) for path in ("/tried", "/spent", "/spent")),
+    ]
+    planned = write_schedule(frame(spark, "captures", numbered(stored)), str(tmp_path), 5, {"product_b": 2})
+    assert rows_of(planned, "turn", "decision", "wait_seconds", "url_key", "tries_left") == [
+        (None, "bad_address", None, "https:///x", 2),
+        (None, "foreign_host", None, "https://www.www.shop.example/", 2),
+        (None, "spent", None, f"{HOST}/spent", 0),
+        (1, "scheduled", 0, links[1], 2),
+        (2, "scheduled", 5, f"{HOST}/b", 2),
+        (3, "scheduled", 10, f"{HOST}/a", 2),
+        (4, "scheduled", 15, f"{HOST}/tried", 1),
+    ]
+    assert spark.read.parquet(f"{tmp_path}/requests/site=shop.example").count() == 4
