@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.text import ANY_LENGTH
 from tallyloom.messages.envelopes import ENVELOPE_SCHEMA, RAW_SCHEMA, envelopes, raw_entries
 from tallyloom.messages.polls import PARTITION, of_topics, route
 from tallyloom.sources.folders import Folder
@@ -35,9 +36,15 @@ class EnvelopeArchive:
         self._folder.publish(f"load={load_id}", envelopes(polls).write.option("ignoreNullFields", False).json)
 
     def read(self) -> DataFrame:
-        """The envelopes. A line that is not one has its text in the further column ``unparsable``."""
-        reader = self._spark.read.schema(f"{ENVELOPE_SCHEMA}, unparsable string")
-        return reader.json(self._folder.path, columnNameOfCorruptRecord="unparsable").drop("load")
+        """The envelopes, however long they are. A damaged line fails the job that reads it."""
+        return self._parse(ENVELOPE_SCHEMA, mode="FAILFAST")
+
+    def read_lines(self) -> DataFrame:
+        """The envelopes, and for each damaged line a row with its text in the further column ``unparsable``."""
+        return self._parse(f"{ENVELOPE_SCHEMA}, unparsable string", columnNameOfCorruptRecord="unparsable")
+
+    def _parse(self, schema: str, **options: str) -> DataFrame:
+        return self._spark.read.schema(schema).options(**ANY_LENGTH, **options).json(self._folder.path).drop("load")
 
 
 class MessageArchive:

@@ -1,17 +1,21 @@
-"""Stateful streaming aggregations that watch a consumer. They keep state per partition or error, not per message."""
+"""Watching a consumer: its position in each partition, and its errors as incidents."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import micros, period_number
 from tallyloom.messages.polls import END_OF_PARTITION, PARTITION, messages_with
+from tallyloom.plans.staging import stage
+from tallyloom.sources.merge_table import MergeTable
 
 BURST_GAP = timedelta(seconds=600)
 
 _INCIDENT = ["topic", "error_name"]
-SLOT = [*_INCIDENT, "slot"]
+_SLOT = ["slot", *_INCIDENT]
+_EVENT = [*_SLOT, "msg_partition", "poll_id", "received_at"]
+_BURST = [*_INCIDENT, "first_at"]
 
 
 def progress(polls: DataFrame) -> DataFrame:
@@ -27,21 +31,8 @@ def progress(polls: DataFrame) -> DataFrame:
     )
 
 
-def error_slots(polls: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
-    """Error events summed up in time slots as long as ``gap``, within which no burst can end.
-
-    A session window would send all events of one outage to one task; slots are reduced before the shuffle.
-    """
-    name = F.col("msg_error.name")
-    errors = polls.where(F.col("msg_error").isNotNull() & ~name.eqNullSafe(END_OF_PARTITION))
-    events = errors.select(*PARTITION, "poll_id", "received_at", name.alias("error_name")).dropDuplicates()
-    return events.groupBy(*_INCIDENT, period_number("received_at", gap).alias("slot")).agg(
-        F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"), F.count("*").alias("event_count")
-    )
-
-
 def error_bursts(slots: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
-    """Join ``error_slots`` into incidents, which end at a pause longer than ``gap``.
+    """Join the errors of time slots as long as ``gap`` into incidents, which end at a longer pause.
 
     The window sees one row per slot, 144 a day at most, however many events there are.
     """
@@ -54,3 +45,36 @@ def error_bursts(slots: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
         F.sum("event_count").alias("event_count"),
     )
     return bursts.drop("burst")
+
+
+class ErrorBursts:
+    """A table of incidents that is current after each load, however late an event comes.
+
+    A session window would send all events of one outage to one task. Here they are summed up in slots, within
+    which no incident can end, and a load counts anew only the slots that it touches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, gap: timedelta = BURST_GAP):
+        incident = "topic string, error_name string"
+        extent = "first_at timestamp, last_at timestamp, event_count bigint"
+        event = f"slot bigint, {incident}, msg_partition int, poll_id bigint, received_at timestamp"
+        self._events = MergeTable(spark, f"{path}/events", event, _EVENT, DataFrame.distinct)
+        self._slots = MergeTable(spark, f"{path}/slots", f"slot bigint, {incident}, {extent}", _SLOT)
+        self._bursts = MergeTable(spark, f"{path}/bursts", f"{incident}, {extent}", _BURST)
+        self._gap = gap
+
+    def load(self, polls: DataFrame, load_id: str) -> None:
+        name = F.col("msg_error.name")
+        errors = polls.where(F.col("msg_error").isNotNull() & ~name.eqNullSafe(END_OF_PARTITION))
+        errors = errors.withColumns({"error_name": name, "slot": period_number("received_at", self._gap)})
+        self._events.upsert(errors, load_id)
+        touched = self._events.read(only=errors.select("slot").distinct()).groupBy(*_SLOT)
+        extent = F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
+        self._slots.upsert(touched.agg(*extent, F.count("*").alias("event_count")), load_id)
+        before, after = self.read(), stage(error_bursts(self._slots.read(), self._gap))
+        # An incident that a late event has joined to an earlier one is overwritten with nulls, which withdraws it.
+        withdrawn = before.select(*_BURST).subtract(after.select(*_BURST))
+        self._bursts.upsert(after.subtract(before).unionByName(withdrawn, allowMissingColumns=True), load_id)
+
+    def read(self) -> DataFrame:
+        return self._bursts.read().where(F.col("event_count").isNotNull())

@@ -107,8 +107,7 @@ def message_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_error_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Error events grouped into incidents, so that one outage raises one alert."""
-    slots = drain_aggregation(monitors.error_slots(_stream(spark, folder)), monitors.SLOT, "error-slots")
-    return monitors.error_bursts(slots)
+    return drain(_stream(spark, folder), monitors.ErrorBursts, "error-bursts")
 
 
 def message_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ def replay_archive(archive: EnvelopeArchive, output: str) -> DataFrame:
     follow the offsets. The others need the raw archive. Lines that are no envelopes go to
     ``<output>/quarantine``.
     """
-    lines = stage(archive.read().drop("headers", "latency", "timestamp", "file_name"))
+    lines = stage(archive.read_lines().drop("headers", "latency", "timestamp", "file_name"))
     write_table(lines.select("unparsable").dropna(), f"{output}/quarantine")
     polls = lines.where(F.col("unparsable").isNull()).withColumnsRenamed(
         {"partition": "msg_partition", "offset": "msg_offset", "error": "msg_error"}

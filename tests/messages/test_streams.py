@@ -41,8 +41,9 @@ def assert_table_matches(table, statement, folder):
         (LatestValues, sql.LATEST_VALUES, 2),
         (HourlyTraffic, sql.HOURLY_TRAFFIC, 4),
         (TicketReplies, sql.TICKET_REPLIES, 4),
+        (monitors.ErrorBursts, sql.ERROR_BURSTS, 6),
     ],
-    ids=["compacted", "latest", "hourly", "replies"],
+    ids=["compacted", "latest", "hourly", "replies", "bursts"],
 )
 def test_stored_tables(
     spark, stream, odd_messages, tmp_path, crash_before_write, open_table, statement, fatal_write, any_size
@@ -61,17 +62,7 @@ def test_stored_tables(
     assert_table_matches(table.read(), statement, odd_messages)
 
 
-@pytest.mark.parametrize(
-    ("aggregate", "keys", "finish", "statement"),
-    [
-        (monitors.progress, PARTITION, lambda table: table, sql.PROGRESS),
-        (monitors.error_slots, monitors.SLOT, monitors.error_bursts, sql.ERROR_BURSTS),
-    ],
-    ids=["progress", "bursts"],
-)
-def test_state_survives_a_crash_after_the_write(
-    stream, odd_messages, tmp_path, monkeypatch, aggregate, keys, finish, statement
-):
+def test_state_survives_a_crash_after_the_write(stream, odd_messages, tmp_path, monkeypatch):
     upsert, loads = MergeTable.upsert, []
 
     def killed_after_second(table, rows, load_id):
@@ -81,10 +72,10 @@ def test_state_survives_a_crash_after_the_write(
             raise OSError("killed for the test")
 
     monkeypatch.setattr(MergeTable, "upsert", killed_after_second)
-    arguments = aggregate(stream), keys, f"{tmp_path}/table", f"{tmp_path}/checkpoint"
+    arguments = monitors.progress(stream), PARTITION, f"{tmp_path}/table", f"{tmp_path}/checkpoint"
     with pytest.raises(StreamingQueryException, match="killed for the test"):
         run_aggregation(*arguments)
-    assert_matches_sql(finish(run_aggregation(*arguments)), statement, odd_messages)
+    assert_matches_sql(run_aggregation(*arguments), sql.PROGRESS, odd_messages)
 
 
 def test_the_archive_resumes_from_a_stop_and_from_a_crash(spark, stream, odd_messages, tmp_path, crash_before_write):
