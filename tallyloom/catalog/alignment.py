@@ -9,42 +9,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.catalog.records import LISTING, barcodes, listings
-from tallyloom.functions.prices import valid_price
+from tallyloom.functions.prices import parse_number
 from tallyloom.functions.text import empty_to_null, squeeze
 from tallyloom.operators.joins import join_lookup
-from tallyloom.operators.ranking import first_per_key, greatest_first
+from tallyloom.operators.paths import chain_ends
+from tallyloom.operators.ranking import first_per_key, greatest_first, top_per_key
 from tallyloom.plans.staging import stage, stage_if_large
 
-# A unit follows a number in the value, or ends the name after a comma or in brackets.
-_NUMBER_AND_UNIT = r"\A([0-9]+(?:[.,][0-9]+)?) ?([^0-9 ,.][^ ]{0,7})?\z"
-_UNIT_IN_NAME = r"(?:, ?|\()([^ ,()]{1,8})\)?\z"
+# A unit follows a number in the value, or ends the name after a comma or in brackets. Ranges and sizes have none.
+_NUMBER_AND_UNIT = r"\A([-+−]?[0-9]++(?:[.,][0-9]++)?) ?((?![-–xх×*/] ?[0-9])[^0-9 ,.][^ ]*+(?: [^0-9]++)?)?\z"
+_UNIT_IN_NAME = r"(?:, ?|\()([^ ,()]++)\)?\z"
 
 _VARIANT = ["attr_key", "unit"]
+_PAIR = ["name", "leader"]
+_NOMINEES = 3
+_MOST_LUCK = 0.01
 
 
 def attribute_readings(records: DataFrame) -> DataFrame:
-    """Each filled attribute of each listing as ``attr_key, unit, text`` and, if it is a positive one, ``number``."""
-    latest = listings(records, "attrs").select(*LISTING, F.array_min(barcodes()).alias("article"), F.inline("attrs"))
+    """Each filled attribute of each listing as ``attr_key, unit, text``, with the listing's ``barcodes``.
+
+    A text that is a number, with or without a unit, also gives that ``number`` and its ``numeral`` as written.
+    """
+    latest = listings(records, "attrs").select(*LISTING, barcodes().alias("barcodes"), F.inline("attrs"))
     filled = latest.withColumn("text", squeeze("attr_value")).where("attr_key IS NOT NULL AND text <> ''")
-    number = valid_price(F.regexp_extract("text", _NUMBER_AND_UNIT, 1))
+    numeral = F.translate(F.regexp_extract("text", _NUMBER_AND_UNIT, 1), "\N{MINUS SIGN}+", "-")
     own_unit = empty_to_null(F.regexp_extract("text", _NUMBER_AND_UNIT, 2))
     unit = F.coalesce(own_unit, F.regexp_extract(squeeze("attr_key"), _UNIT_IN_NAME, 1))
-    return filled.select(*LISTING, "article", "attr_key", unit.alias("unit"), "text", number.alias("number"))
+    return filled.drop("attr_value").withColumns({"unit": unit, "numeral": numeral, "number": parse_number(numeral)})
 
 
 def align_attributes(records: DataFrame, min_articles: int = 3, min_agreement: float = 0.7) -> DataFrame:
     """Map every shop's ``attr_key`` and ``unit`` to a ``common_key`` and ``common_unit``, with the ``factor`` between.
 
-    Among the names that hold one value for one article, each votes for the most widespread only, so names
-    are never compared pairwise. A name is merged into the one it voted for on at least ``min_articles``
-    articles and on ``min_agreement`` of the articles that have both. Every other name maps to itself.
+    Among the names that hold one value for one article, each votes for the most widespread only, and a name is
+    compared with just the few that it voted for most. It is merged into one with which it agrees on at least
+    ``min_articles`` articles, and on ``min_agreement`` of those on which chance would not make them agree; and on
+    into the name that this one is merged into. Every other name maps to itself.
     """
     readings = stage(attribute_readings(records))
     variants = readings.groupBy(*_VARIANT).agg(F.count("*").alias("uses"))
     shop_names = readings.groupBy("shop", *_VARIANT).agg(F.count("*").alias("value_count"))
-    candidates = _scored_votes(_sightings(readings, variants))
-    accepted = candidates.where((F.col("articles") >= min_articles) & (F.col("agreement") >= min_agreement))
-    mapping = accepted.select("name.attr_key", "name.unit", "leader", "factor", "articles", "agreement")
+    articles, chance = F.col("articles"), F.col("chance")
+    beyond_chance = F.try_divide(F.col("agreement") - chance, 1 - chance) >= min_agreement
+    is_proven = (articles >= min_articles) & beyond_chance & (F.pow(chance, articles) <= _MOST_LUCK)
+    proven = _scored_nominees(_sightings(readings, variants)).where(is_proven)
+    accepted = stage(first_per_key(proven, ["name"], [greatest_first("articles"), "leader"]))
+    roots = chain_ends(accepted.withColumnsRenamed({"name": "src", "leader": "dst"}), F.col("power"))
+    mapping = roots.toDF("name", "leader", "power").join(accepted.select("name", "articles", "agreement"), "name")
+    factor = F.concat(F.lit("1e"), "power").try_cast("double").alias("factor")
+    mapping = mapping.select("name.attr_key", "name.unit", "leader", factor, "articles", "agreement")
     return join_lookup(stage_if_large(shop_names), mapping, _VARIANT).select(
         "shop",
         *_VARIANT,
@@ -72,26 +86,49 @@ def aligned_attributes(records: DataFrame, alignment: DataFrame) -> DataFrame:
 def _sightings(readings: DataFrame, variants: DataFrame) -> DataFrame:
     """One row per article, value and ``name``. Names compare so that the most widespread is the smallest."""
     name = F.struct(greatest_first("uses").alias("rarity"), *_VARIANT).alias("name")
-    known = join_lookup(readings.dropna(subset=["article"]), variants, _VARIANT, "inner")
+    known = join_lookup(readings, variants, _VARIANT, "inner").withColumn("article", F.explode("barcodes"))
     return stage(known.groupBy("article", _value_signature(), name).agg(F.min("number").alias("number")))
 
 
 def _value_signature() -> Column:
-    digits = F.substring_index(F.format_string("%.5e", "number"), "e", 1)
+    """A number's sign and all its significant digits, of which zero has none; any other text in lower case."""
+    sign = F.when(F.col("number") < 0, "-").otherwise("")
+    digits = F.concat(sign, F.btrim(F.translate("numeral", "-.,", ""), F.lit("0")))
     return F.when(F.col("number").isNotNull(), digits).otherwise(F.lower("text")).alias("value")
 
 
-def _scored_votes(sightings: DataFrame) -> DataFrame:
-    """The ``leader`` that each ``name`` voted for most: on how many ``articles``, ``agreement`` and ``factor``."""
-    leaders = sightings.groupBy("article", "value").agg(
-        F.min("name").alias("leader"), F.min_by("number", "name").alias("leader_number")
-    )
+def _nominees(sightings: DataFrame) -> DataFrame:
+    """The ``leader``s that each ``name`` voted for most."""
+    leaders = sightings.groupBy("article", "value").agg(F.min("name").alias("leader"))
     votes = join_lookup(sightings, leaders, ["article", "value"], "inner").where(F.col("name") != F.col("leader"))
-    power = F.coalesce(F.rint(F.log10("leader_number") - F.log10("number")), F.lit(0.0))
-    tallies = votes.groupBy("name", "leader", F.pow(F.lit(10.0), power).alias("factor"))
-    tallies = tallies.agg(F.count_distinct("article").alias("articles"))
-    chosen = stage(first_per_key(tallies, ["name"], [greatest_first("articles"), "leader", "factor"]))
-    present = stage_if_large(sightings.select("article", "name").distinct())
-    with_leader = join_lookup(present, chosen.select("name", "leader"), ["name"], "inner")
-    together = with_leader.join(present.toDF("article", "leader"), ["article", "leader"]).groupBy("name").count()
-    return chosen.join(together, "name").withColumn("agreement", F.col("articles") / F.col("count")).drop("count")
+    most_votes = [F.desc("count"), "leader"]
+    return stage(top_per_key(votes.groupBy(*_PAIR).count(), ["name"], most_votes, _NOMINEES, "place").select(*_PAIR))
+
+
+def _scored_nominees(sightings: DataFrame) -> DataFrame:
+    """On how many ``articles`` a name agrees with a nominee, what share that is, and what share ``chance`` explains.
+
+    ``power`` is the power of ten between their numbers. Zeros and texts agree with any.
+    """
+    nominees = _nominees(sightings)
+
+    def in_common(rows: DataFrame, *keys: str) -> DataFrame:
+        theirs = rows.withColumnsRenamed({"name": "leader", "number": "leader_number", "share": "leader_share"})
+        return join_lookup(rows, nominees, ["name"], "inner").join(theirs, ["leader", *keys])
+
+    power = F.rint(F.log10(F.abs("leader_number")) - F.log10(F.abs("number"))).try_cast("int").alias("found_power")
+    by_power = in_common(sightings, "article", "value").groupBy(*_PAIR, power)
+    telling = F.when(F.col("found_power").isNotNull(), F.col("equal")).otherwise(0)
+    agreed = by_power.agg(F.count_distinct("article").alias("equal")).groupBy(*_PAIR)
+    agreed = agreed.agg(
+        F.coalesce(F.max_by("found_power", F.struct(telling, "found_power")), F.lit(0)).alias("power"),
+        (F.max(telling) + F.sum(F.col("equal") - telling)).alias("articles"),
+    )
+    together = in_common(stage_if_large(sightings.select("article", "name").distinct()), "article")
+    uses = sightings.groupBy("name").agg(F.count("*").alias("uses"))
+    shares = join_lookup(stage_if_large(sightings.groupBy("name", "value").count()), uses, ["name"], "inner")
+    shares = shares.select("name", "value", (F.col("count") / F.col("uses")).alias("share"))
+    chance = F.sum(F.col("share") * F.col("leader_share")).alias("chance")
+    scored = agreed.join(in_common(shares, "value").groupBy(*_PAIR).agg(chance), _PAIR)
+    agreement = F.least(F.col("articles") / F.col("count"), F.lit(1.0))
+    return scored.join(together.groupBy(*_PAIR).count(), _PAIR).withColumn("agreement", agreement)

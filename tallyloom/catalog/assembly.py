@@ -1,7 +1,5 @@
 """From the captures of a run to its product records: the cards on its list pages, joined to their own pages."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,27 +10,24 @@ from tallyloom.crawl.file_names import file_names
 from tallyloom.crawl.navigation import crawled_pages, pagination_walk
 from tallyloom.crawl.triage import is_accepted
 from tallyloom.functions.fields import fields_of, first_value, updated_with, with_free_names
-from tallyloom.functions.text import empty_to_null
 from tallyloom.functions.urls import url_key
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.ranking import first_per_key
 from tallyloom.plans.branches import side_by_side
-from tallyloom.plans.staging import stage
-
-_LAYOUT_A_KINDS = ("start_a", "list_a", "product_a")
+from tallyloom.plans.staging import stage, stage_if_large
 
 
 class CrawlA:
     """The layout A runs of a captures table, with every page parsed once."""
 
+    kinds = ("start_a", "list_a", "product_a")
+
     def __init__(self, captures: DataFrame):
         layouts = {"list_a": layout_a.CARDS, "product_a": layout_a.DETAILS | layout_a.PRICES | layout_a.SPECS}
         read = layout_a.detail_columns() | layout_a.price_columns()
         read["priceCurrency"] = read.pop("price_currency")
-        problems = F.concat_ws("; ", layout_a.detail_problem(), layout_a.price_problem(), layout_a.spec_problem())
-        product = F.struct(
-            F.concat(fields_of(**read), layout_a.specs()).alias("read_fields"), empty_to_null(problems).alias("problem")
-        )
+        read_fields = F.concat(fields_of(**read), layout_a.specs()).alias("read_fields")
+        product = F.struct(read_fields, layout_a.page_problem().alias("problem"))
         self._pages = _staged(crawled_pages(captures, layouts), "product_a", product, list(layouts["product_a"]))
         self._products = _products(self._pages)
         cards = stage(layout_a.cards(_walked(self._pages, "list_a")))
@@ -62,7 +57,7 @@ class CrawlA:
         """Per run, how many of its records got their product page. A run without records is wholly done."""
         counts = self._cards_with(self._products).groupBy("run_id")
         counts = counts.agg(F.count("*").alias("total"), F.count("page_capture_id").alias("done"))
-        runs = self._pages.where(F.col("kind").isin(*_LAYOUT_A_KINDS)).select("run_id").distinct()
+        runs = self._pages.where(F.col("kind").isin(*self.kinds)).select("run_id").distinct()
         total, done = F.col("total"), F.col("done")
         percent = F.coalesce(F.bround(F.try_divide(done * 100, total)), F.lit(100)).cast("int")
         covered = runs.join(counts, "run_id", "left").fillna(0)
@@ -79,6 +74,8 @@ class CrawlA:
 class CrawlB:
     """The layout B runs of a captures table, with every page parsed once."""
 
+    kinds = ("list_b", "product_b")
+
     def __init__(self, captures: DataFrame):
         layouts = {"list_b": layout_b.CARDS, "product_b": layout_b.DETAILS | layout_b.ATTRIBUTES}
         read = F.concat(fields_of(**layout_b.detail_columns()), layout_b.page_attributes()).alias("read_fields")
@@ -104,8 +101,15 @@ class CrawlB:
         return joined.select(*PRODUCT, "page_capture_id", fields).withColumn("sort_key", sort_key(*keys))
 
 
-def with_archive_names[Crawl](read: Callable[[DataFrame], Crawl], captures: DataFrame) -> tuple[Crawl, DataFrame]:
-    """Read the runs, and meanwhile work out the ``filename`` that the page archive gives each ``capture_id``."""
+def runs_with(captures: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """All captures of the runs that have a page of these kinds."""
+    runs = captures.where(F.col("kind").isin(*kinds)).select("run_id").distinct()
+    return join_lookup(captures, stage_if_large(runs), ["run_id"], "left_semi")
+
+
+def with_archive_names[Crawl: (CrawlA, CrawlB)](read: type[Crawl], captures: DataFrame) -> tuple[Crawl, DataFrame]:
+    """Read a layout's runs, and meanwhile work out the ``filename`` that the archive gives each ``capture_id``."""
+    captures = runs_with(captures, read.kinds)
 
     def name_pages() -> DataFrame:
         return stage(file_names(captures.where(F.col("html").isNotNull())).select("capture_id", "filename"))

@@ -103,19 +103,19 @@ def catalog_union(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_enrich_left(spark: SparkSession, folder: str) -> DataFrame:
     """Each layout A card as a JSON record, with the fields of its product page if that was read."""
     crawl, names = assembly.with_archive_names(assembly.CrawlA, _captures(spark, folder))
-    record = JsonLines().line().alias("record")
+    record = JsonLines().content().alias("record")
     return crawl.records(names).select("run_id", "capture_id", "pos", "page_capture_id", record)
 
 
 def catalog_enrich_inner(spark: SparkSession, folder: str) -> DataFrame:
     """Each layout B product that has both a card and a page, as a JSON record."""
     crawl, names = assembly.with_archive_names(assembly.CrawlB, _captures(spark, folder))
-    return crawl.records(names).select("run_id", "url_key", "page_capture_id", JsonLines().line().alias("record"))
+    return crawl.records(names).select("run_id", "url_key", "page_capture_id", JsonLines().content().alias("record"))
 
 
 def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per layout A run, how many listed products got their product page."""
-    return assembly.CrawlA(_captures(spark, folder)).coverage()
+    return assembly.CrawlA(assembly.runs_with(_captures(spark, folder), assembly.CrawlA.kinds)).coverage()
 
 
 def catalog_export_a(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,6 +285,16 @@ def catalog_aligned_attributes(spark: SparkSession, folder: str) -> DataFrame:
     return alignment.aligned_attributes(stored, alignment.align_attributes(stored))
 
 
+def catalog_measure_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """The common name and unit for each attribute of the shops that give measures in their own units."""
+    return alignment.align_attributes(read_table(spark, folder, "measured_records"))
+
+
+def layout_redesign_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """New selectors for the fields that were lost in the shops whose markup changes from run to run."""
+    return drift.propose_selectors(read_table(spark, folder, "redesign_captures"))
+
+
 def _captures(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "captures")
 

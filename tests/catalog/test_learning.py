@@ -7,15 +7,14 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tallyloom.catalog import queries
 from tallyloom.catalog.alignment import align_attributes, aligned_attributes
-from tallyloom.catalog.drift import propose_selectors
 from tallyloom.catalog.models import learn_categories, learn_prices, predict_categories, predict_prices
-from tallyloom.catalog.queries import catalog_price_quantiles
 from tallyloom.catalog.records import LISTING, listings
 from tallyloom.catalog.sql import MONTHLY_PRICES
 from tallyloom.sources.tables import read_table
 from tests.crawl.odd_pages import capture, numbered, product_a, product_b
-from tests.support import assert_quantiles, assert_same_rows, at, frame, rows_of, sql_rows
+from tests.support import assert_quantiles, assert_same_rows, at, frame, rows_of, sql_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -75,10 +74,10 @@ def test_both_models_learn_a_known_rule_from_odd_rows(spark, tmp_path):
         labels = {"list_title": title, "price": f" {price * factor},0"} if i % 11 else {"price": "NaN"}
         return {"record_id": i, "shop": "s", "url": f"/я/{i}", "run_at": at("2023-01-01"), **described, **labels}
 
-    records = frame(spark, "product_records", map(record, range(400)))
-    _, test = by_subset(learn_categories(records, f"{tmp_path}/categories"), "list_title")
+    folder = write_tables(tmp_path, product_records=map(record, range(400)))
+    _, test = by_subset(queries.catalog_category_model(spark, folder), "list_title")
     assert len(test) >= 50 and all(row.predicted_title == row.list_title for row in test)
-    _, test = by_subset(learn_prices(records, f"{tmp_path}/prices"), "price_value")
+    _, test = by_subset(queries.catalog_price_model(spark, folder), "price_value")
     assert mean(abs(log(row.predicted_price / row.price_value)) for row in test) < 0.1
 
 
@@ -118,15 +117,59 @@ def test_names_and_units_are_aligned_by_their_values(spark):
     assert rows_of(weights, "number", "common_unit") == [(2.25, "kg")] * 3
 
 
-def test_the_synonyms_of_the_sample_shops_are_found_and_no_false_ones(records):
-    merged = align_attributes(records).where("lower(attr_key) <> lower(common_key)")
+def test_chains_of_names_end_in_one_and_every_kind_of_evidence_counts(spark, tmp_path):
+    def describe(shop, i):
+        level = f"{(1 - i) * (i % 2) / 10}"
+        return {
+            "metres": [("Length, m", f"{1 + i}.011"), ("Code", f"{77_000_000 + i}"), ("Level, m", level)],
+            "centimetres": [("Extent", f"{101 + 100 * i},1 сантиметров"), ("Depth", f"{float(level) * 100:.0f}cm")],
+            "millimetres": [("Size (миллиметры)", f"{1011 + 1000 * i}")],
+            "codes": [("Штрихкод", f"10{i:011d}"), ("Ref", f"{77_000_010 + i}"), ("Same", f"{77_000_000 + i}")],
+        }[shop] + [("Штрихкод", f"46{i:011d}")]
+
+    articles = {"metres": range(30), "centimetres": range(20, 40), "millimetres": range(30, 40), "codes": range(10)}
+    listed = enumerate((shop, i) for shop in articles for i in articles[shop])
+    rows = [
+        {"record_id": n, "shop": shop, "url": f"/{i}", "run_at": at("2023-01-01"), "attrs": describe(shop, i)}
+        for n, (shop, i) in listed
+    ]
+    folder = write_tables(tmp_path, product_records=rows, measured_records=rows)
+    for query in (queries.catalog_attribute_alignment, queries.catalog_measure_alignment):
+        assert rows_of(query(spark, folder).where("attr_key <> common_key"), "attr_key", "common_key", "factor") == [
+            ("Depth", "Level, m", 0.01),
+            ("Extent", "Length, m", 0.01),
+            ("Same", "Code", 1.0),
+            ("Size (миллиметры)", "Length, m", 0.001),
+        ]
+    aligned = queries.catalog_aligned_attributes(spark, folder).where("url IN ('/30', '/31') AND common_unit = 'm'")
+    assert rows_of(aligned, "number") == [(-3.0,), (0.0,), (31.011,), (31.011,), (32.011,), (32.011,)]
+
+
+def test_flags_that_are_mostly_equal_by_chance_stay_apart(spark):
+    flags = {"first": {"Fragile": 11, "Outdoor": 13}, "second": {"Breaks": 11, "Garden": 13}}
+    listed = enumerate([("first", i) for i in range(300)] + [("second", i) for i in range(200)])
+
+    def describe(shop, i):
+        return [("Штрихкод", f"46{i:011d}"), *((name, str(i % period == 0)) for name, period in flags[shop].items())]
+
+    rows = [
+        {"record_id": n, "shop": shop, "url": f"/{i}", "run_at": at("2023-01-01"), "attrs": describe(shop, i)}
+        for n, (shop, i) in listed
+    ]
+    merged = align_attributes(frame(spark, "product_records", rows)).where("attr_key <> common_key")
+    assert rows_of(merged, "attr_key", "common_key") == [("Breaks", "Fragile"), ("Garden", "Outdoor")]
+
+
+def test_the_synonyms_of_the_sample_shops_are_found_and_no_false_ones(spark, data_dir):
+    merged = queries.catalog_attribute_alignment(spark, data_dir).where("lower(attr_key) <> lower(common_key)")
     pairs = {frozenset(pair) for pair in rows_of(merged, "attr_key", "common_key")}
     # Some sample shops give the article number in an attribute called "name".
     synonyms = [("Масса", "Вес, кг"), ("Страна", "Страна производства"), ("Артикул", "name")]
     assert pairs == set(map(frozenset, synonyms))
 
 
-def test_selectors_are_found_for_a_renamed_element_and_a_moved_attribute(spark):
+@pytest.mark.parametrize("query", [queries.layout_selector_repair, queries.layout_redesign_repair])
+def test_selectors_are_found_for_a_renamed_element_and_a_moved_attribute(spark, tmp_path, query):
     def run(run_id, page_a, page_b):
         pages = [("product_a", page_a(str(i))) for i in range(4)] + [("product_b", page_b(f"{i}.5")) for i in range(4)]
         return [capture(kind, f"/p/{i}", html, run_id=run_id) for i, (kind, html) in enumerate(pages)]
@@ -137,7 +180,7 @@ def test_selectors_are_found_for_a_renamed_element_and_a_moved_attribute(spark):
     before = run("before", lambda sku: product_a(sku=sku), product_b)
     after = run("after", lambda sku: product_a(sku=sku, stock="stock"), moved_price)
     captures = numbered(before + [page | {"captured_at": at("2023-04-01")} for page in after])
-    best = propose_selectors(frame(spark, "captures", captures)).where("proposal_no = 1")
+    best = query(spark, write_tables(tmp_path, captures=captures, redesign_captures=captures)).where("proposal_no = 1")
     assert rows_of(best, "run_id", "field_name", "selector", "score") == [
         ("after", "availability", "//div[@data-testid='stock_mf-pdp']", 1.0),
         ("after", "price", "//div[@class='cost']/@data-amount", 1.0),
@@ -148,7 +191,7 @@ def test_selectors_are_found_for_a_renamed_element_and_a_moved_attribute(spark):
 def test_price_quantiles(spark, request, folder):
     folder = request.getfixturevalue(folder)
     groups = {row[:2]: row[2] for row in sql_rows(MONTHLY_PRICES, folder)}
-    result = catalog_price_quantiles(spark, folder)
+    result = queries.catalog_price_quantiles(spark, folder)
     assert_quantiles(result, groups)
     assert {row[:2]: row.offer_count for row in result.collect()} == {
         key: len(values) for key, values in groups.items()
