@@ -4,24 +4,28 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.catalog.export import export_a, export_b
 from tallyloom.catalog.models import learn_categories, learn_prices
+from tallyloom.catalog.saved_pages import extract_saved_pages
 from tallyloom.catalog.tables import CurrentCatalog, EnrichedCards, PriceHistory
 from tallyloom.crawl.archive import PageArchive, import_page_tree
 from tallyloom.crawl.fetch import HttpTransport, fetch_outstanding
 from tallyloom.crawl.monitoring import HEALTH_KEYS, PAGES_PER_MINUTE, crawl_health
+from tallyloom.crawl.schedule import DELAY_SECONDS, write_schedule
 from tallyloom.ledger.backfill import apply_changes, run_backfill, undo_changes
 from tallyloom.ledger.matching import Rule
 from tallyloom.ledger.store import PostingStore, backfill_store
 from tallyloom.ledger.stream import ArrivingPostings
 from tallyloom.ledger.suggestions import suggest_units
 from tallyloom.ledger.tables import Ledger
+from tallyloom.ledger.trace import TraceTable
 from tallyloom.messages import monitors
 from tallyloom.messages.archive import EnvelopeArchive, RoutedPolls, archive_messages
+from tallyloom.messages.folder_import import import_message_folder
 from tallyloom.messages.polls import OUTBOUND_TOPIC, PARTITION, of_topics
 from tallyloom.messages.publish import MAX_MESSAGE_BYTES, publish, reconcile
 from tallyloom.messages.replay import replay_archive
@@ -42,13 +46,13 @@ _LOADED_TABLES = {
     "latest-values": ("topic_messages", LatestValues),
     "hourly-traffic": ("topic_messages", HourlyTraffic),
     "ticket-replies": ("topic_messages", TicketReplies),
+    "error-bursts": ("topic_messages", monitors.ErrorBursts),
     "enriched-cards": ("captures", EnrichedCards),
     "current-catalog": ("product_records", CurrentCatalog),
     "price-history": ("product_records", PriceHistory),
 }
 _AGGREGATIONS = {
     "progress": ("topic_messages", monitors.progress, PARTITION),
-    "error-slots": ("topic_messages", monitors.error_slots, monitors.SLOT),
     "crawl-health": ("captures", crawl_health, HEALTH_KEYS),
 }
 
@@ -76,6 +80,16 @@ def _option(name: str, meaning: str, **settings: object) -> Option:
     return name, {"help": meaning, **settings}
 
 
+def _pairs(name: str, meaning: str, form: str, value: Callable[[str], object] = str) -> Option:
+    """An option that may be repeated, each time with a name and a value."""
+
+    def pair(text: str) -> tuple[str, object]:
+        key, given = text.split("=", 1)
+        return key, value(given)
+
+    return _option(name, meaning, type=pair, action="append", default=[], metavar=form)
+
+
 def _command(name: str, *options: Option | list[Option]) -> Callable[[Command], Command]:
     """Register a command. Of a list of options, exactly one must be given."""
 
@@ -99,6 +113,7 @@ _COMPANIES = _option("--companies", "the ids of the companies to fill; all by de
 _TOPIC = _option("--topic", "the destination topic", default=OUTBOUND_TOPIC)
 _TOPICS = _option("--topics", "the topics to consume; all by default", nargs="+")
 _BROKERS = _option("--brokers", "Kafka bootstrap servers")
+_CONNECTOR = _pairs("--option", "an option of Spark's Kafka or JDBC connector", "NAME=VALUE")
 _SOURCE = [_option("--tables", "the folder of the input tables"), _BROKERS]
 _STREAMING = (
     _OUTPUT,
@@ -132,11 +147,12 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     _CUTOFF,
     _COMPANIES,
     _option("--audit-table", "where the log is appended; <output>/audit_log by default"),
+    _CONNECTOR,
 )
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fill missing balance units, write the new postings table and log the run."""
-    source = args.tables or args.jdbc_url
-    return run_backfill(spark, source, args.output, args.cutoff, args.companies, args.audit_table).counts
+    source, options = args.tables or args.jdbc_url, dict(args.option)
+    return run_backfill(spark, source, args.output, args.cutoff, args.companies, args.audit_table, options).counts
 
 
 @_command(
@@ -145,12 +161,16 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     _option("--store", "the stored copy of the postings, made on the first run", required=True),
     _CUTOFF,
     _option("--stop-after", "handle only this many companies", type=int),
+    _option("--trace", "the folder of the stored trace, made on the first run; that of the store by default"),
+    _option("--started-at", "the time that the trace lines carry; now by default", type=datetime.fromisoformat),
 )
 def _backfill_store(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Fill a stored copy of the postings, committing company by company."""
+    """Fill a stored copy of the postings, committing and logging company by company."""
     ledger, store = Ledger.read(spark, args.tables, check=True), PostingStore(spark, args.store)
+    trace = TraceTable(spark, args.trace or args.store)
+    trace.create(_checked(spark, args, "trace_log"))
     store.create(ledger)
-    return backfill_store(store, ledger, Rule(args.cutoff), args.stop_after)
+    return backfill_store(store, ledger, Rule(args.cutoff), args.stop_after, trace, args.started_at)
 
 
 @_command("backfill-stream", _TABLES, _CUTOFF, *_STREAMING)
@@ -182,11 +202,12 @@ def _apply_changes(spark: SparkSession, args: Namespace) -> None:
     _option("--report", "where the delivery report is written", required=True),
     _option("--max-bytes", "larger files are reported, not sent", type=int, default=MAX_MESSAGE_BYTES),
     _option("--publication-id", "name the run, so that it can be repeated with the same keys"),
+    _CONNECTOR,
 )
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Send each file as one message and report its delivery."""
     files = read_file_tree(spark, args.files) if args.files else _checked(spark, args, "payload_files")
-    sink = Broker(args.brokers) if args.brokers else TopicFolder(args.sink)
+    sink = Broker(args.brokers, dict(args.option)) if args.brokers else TopicFolder(args.sink)
     return publish(files, sink, args.report, args.topic, args.max_bytes, args.publication_id).groupBy("outcome").count()
 
 
@@ -197,7 +218,7 @@ def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     return reconcile(files, polls, args.output, args.topic).groupBy("outcome").count()
 
 
-@_command("archive-messages", _SOURCE, _TOPICS, *_STREAMING)
+@_command("archive-messages", _SOURCE, _CONNECTOR, _TOPICS, *_STREAMING)
 def _archive_messages(spark: SparkSession, args: Namespace) -> None:
     """Archive topics as raw bytes and JSON envelopes."""
     archive_messages(_stream(spark, args, "topic_messages"), args.output, args.checkpoint, args.topics, args.until)
@@ -206,6 +227,7 @@ def _archive_messages(spark: SparkSession, args: Namespace) -> None:
 @_command(
     "route-messages",
     _SOURCE,
+    _CONNECTOR,
     _TOPICS,
     _option("--fail-on-fatal", "stop once a fatal error is stored", action="store_true"),
     *_STREAMING,
@@ -216,6 +238,12 @@ def _route_messages(spark: SparkSession, args: Namespace) -> None:
     run_loads(_stream(spark, args, "topic_messages"), args.checkpoint, routed.load, args.until)
 
 
+@_command("import-messages", _option("--files", "the folder that a consumer wrote", required=True), _OUTPUT)
+def _import_messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load key, value and envelope files into a message table, and count those that were half written."""
+    return import_message_folder(spark, args.files, args.output).read("set_aside").groupBy("envelope").count()
+
+
 @_command("replay", _option("--envelopes", "the JSON archive", required=True), _OUTPUT)
 def _replay(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild publishable records from the JSON archive."""
@@ -226,6 +254,7 @@ def _replay(spark: SparkSession, args: Namespace) -> DataFrame:
     "maintain",
     _option("table", "what to keep current", choices=_LOADED_TABLES | _AGGREGATIONS),
     _SOURCE,
+    _CONNECTOR,
     _TOPICS,
     *_STREAMING,
 )
@@ -252,16 +281,36 @@ def _import_pages(spark: SparkSession, args: Namespace) -> None:
     import_page_tree(spark, args.files, args.output)
 
 
+@_command("extract-saved", _option("--files", "a folder tree of saved pages, by run and host", required=True), _OUTPUT)
+def _extract_saved(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Extract the products from saved HTML files, and count what could not be read."""
+    return extract_saved_pages(spark, args.files, args.output).read("rejects").groupBy("problem").count()
+
+
+@_command(
+    "schedule",
+    _TABLES,
+    _OUTPUT,
+    _option("--delay", "the seconds between two requests to a site", type=int, default=DELAY_SECONDS),
+    _pairs("--budget", "the attempts allowed for a kind of page", "KIND=ATTEMPTS", int),
+)
+def _schedule(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Plan the requests that would finish the open crawls."""
+    planned = write_schedule(_checked(spark, args, "captures"), args.output, args.delay, dict(args.budget))
+    return planned.groupBy("decision").count()
+
+
 @_command(
     "fetch",
     _TABLES,
     _option("--pages-per-minute", "the ceiling for each shop", type=float, default=PAGES_PER_MINUTE),
-    _option("--retries", "how often an unusable response is requested again", type=int, default=2),
+    _option("--retries", "how often an unusable response is requested again; its budget by default", type=int),
 )
-def _fetch(spark: SparkSession, args: Namespace) -> None:
+def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch what the runs left outstanding and append it to the captures table, which must be a folder."""
     transport = HttpTransport(pause_seconds=60 / args.pages_per_minute)
-    fetch_outstanding(_checked(spark, args, "captures"), f"{args.tables}/captures.parquet", transport, args.retries)
+    captures, target = _checked(spark, args, "captures"), f"{args.tables}/captures.parquet"
+    return fetch_outstanding(captures, target, transport, args.retries).select("run_id", "url", "decision")
 
 
 @_command(
@@ -297,5 +346,5 @@ def _stream(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
     if name != "topic_messages" and (args.brokers or args.topics):
         _parser.error(f"this job reads the table {name}, not topics")
     if args.brokers:
-        return Broker(args.brokers).subscribe(spark, args.topics)
+        return Broker(args.brokers, dict(args.option)).subscribe(spark, args.topics)
     return of_topics(stream_table(spark, args.tables, name), args.topics)
