@@ -42,7 +42,8 @@ def remove_repeated_lines(
     doomed = repeats.select("key", F.explode(F.sequence("first", "last")).alias("line"))
     doomed = stage_and_release(doomed.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("doomed")))
 
-    marked = join_lookup(keyed, doomed, ["key"]).withColumn("lines", _lines())
+    # The line numbers grow with the corpus and take far more room in memory than on disk, so they are never broadcast.
+    marked = join_lookup(keyed, doomed.hint("merge"), ["key"]).withColumn("lines", _lines())
     spared = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "doomed")
     left = F.array_join(F.transform(spared, lambda line: F.get("lines", line)), "\n")
     following = F.transform("doomed", lambda line: line + 1)
