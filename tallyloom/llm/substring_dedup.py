@@ -56,7 +56,8 @@ def remove_repeated_substrings(
     shares = _bounded_shares(fragments, length, share_fragments)
     shares = shares.repartition(shuffle_tasks(docs.sparkSession), "share").sortWithinPartitions("share", "key", "start")
     originals = shares.mapInArrow(partial(_originals, length), f"key {KEY_TYPE}, start int, stop int")
-    removals = stage_and_release(_removals(suspects, originals, length))
+    # The removals grow with the corpus, so they are never broadcast.
+    removals = stage_and_release(_removals(suspects, originals, length)).hint("merge")
 
     marked = join_lookup(keyed, removals, ["key"]).withColumn("removed", F.coalesce("removed", F.array()))
     return unpacked(
