@@ -4,7 +4,7 @@ Adaptive execution splits a skewed join only when both sides come straight from
 out the common case of a side that was just aggregated on the join key. These joins do not depend on it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from math import isqrt
 from typing import NamedTuple
 
@@ -69,7 +69,10 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], left_i
         return left.join(right, list(keys))
 
     def sized(rows: DataFrame, hot: HotKeys | None) -> DataFrame:
-        return with_pieces(rows, hot, join=lambda keyed, pieces: join_lookup(keyed, pieces, ["_key"]))
+        if hot is None:
+            return with_pieces(rows, None)
+        marked = join_lookup(rows.withColumn("_hot", hot.key), hot.pieces.toDF("_hot", "_cuts"), ["_hot"])
+        return marked.select(*rows.columns, F.coalesce("_cuts", F.lit(1)).alias("_pieces"))
 
     def tiled(rows: DataFrame, row_id: str, own: HotKeys | None, other: HotKeys | None) -> DataFrame:
         cut = sized(rows, own).withColumn("_own", F.pmod(F.hash(row_id), "_pieces")).drop("_pieces")
@@ -89,18 +92,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> HotKeys |
     """
     key, pieces = _sampled_pieces(rows, keys, piece_rows)
     hottest = pieces.orderBy(F.desc("_pieces")).limit(_MAX_HOT_KEYS).toArrow()
-    return HotKeys(key, F.broadcast(rows.sparkSession.createDataFrame(hottest))) if len(hottest) else None
+    return HotKeys(key, rows.sparkSession.createDataFrame(hottest)) if len(hottest) else None
 
 
-def with_pieces(
-    rows: DataFrame,
-    hot: HotKeys | None,
-    join: Callable[[DataFrame, DataFrame], DataFrame] = lambda keyed, pieces: keyed.join(pieces, "_key", "left"),
-) -> DataFrame:
-    """Add the ``_pieces`` of each row's key, which is 1 for ordinary keys. Those from ``hot_keys`` need no shuffle."""
+def with_pieces(rows: DataFrame, hot: HotKeys | None) -> DataFrame:
+    """Add the ``_pieces`` of each row's key from ``hot_keys``, which is 1 for ordinary keys. Needs no shuffle."""
     if hot is None:
         return rows.withColumn("_pieces", F.lit(1))
-    marked = join(rows.select("*", hot.key), hot.pieces)
+    marked = rows.select("*", hot.key).join(F.broadcast(hot.pieces), "_key", "left")
     return marked.select(*rows.columns, F.coalesce("_pieces", F.lit(1)).alias("_pieces"))
 
 
