@@ -2,11 +2,13 @@
 
 Rules find the well-known forms. Besides them, every long run of one character class is a candidate: a window
 slides over it, and wherever the window's Shannon entropy reaches the threshold of the class, that stretch is
-reported, unless the candidate is on the allow-list.
+reported, unless the candidate is on the allow-list. Candidates are cut into short overlapping segments that are
+shared out among all tasks, so neither a dump of keys nor one huge encoded file holds up the task that read it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
 from math import log2
 from operator import or_
 from string import ascii_letters, ascii_uppercase, digits, hexdigits
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.columns import constant_array, packed, serial, unpacked, whole_text
+from tallyloom.plans.sizing import shuffle_tasks
 from tallyloom.plans.staging import stage
 
 
@@ -29,7 +32,7 @@ class Rule(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """``window`` characters of ``alphabet`` look random from an entropy of ``bits`` per character."""
+    """``window`` characters of ``alphabet``, 1 to 255, look random from an entropy of ``bits`` per character."""
 
     kind: str
     alphabet: str
@@ -43,6 +46,11 @@ class CharacterClass(NamedTuple):
         ranges = "".join(rf"\x{{{first:x}}}-\x{{{last:x}}}" for first, last in zip(firsts, lasts))
         return Rule(self.kind, f"[{ranges}]{{{self.window},}}")
 
+    @property
+    def most_mass(self) -> int:
+        """The greatest sum of c log c over the counts c of a random window, with room for the terms' rounding."""
+        return round(self.window * (log2(self.window) - self.bits) * _UNITS_PER_BIT) + self.window
+
 
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
 RULES = (
@@ -71,6 +79,7 @@ ALLOW_LIST = (
 
 # Entropy sums are whole numbers of this unit, so that adding and taking away counts leaves no rounding error.
 _UNITS_PER_BIT = 2**30
+_LONGEST_WINDOW = 255
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 
@@ -87,9 +96,12 @@ def find_secrets(
     then by kind as listed. Matches of one kind are leftmost and do not overlap; those of different kinds may.
     ``allow_list`` holds patterns that clear a candidate of the entropy test. It never clears what a rule finds.
 
-    A null or empty text has an empty array. Rows are scanned one by one, so repeated rows get equal results and
-    ids play no part. An input column named ``secrets`` is replaced. No rows give no rows.
+    A null or empty text has an empty array, and a long one is scanned whole. Rows are scanned one by one, so
+    repeated rows get equal results and ids play no part. An input column named ``secrets`` is replaced. No rows
+    give no rows.
     """
+    if not all(1 <= character_class.window <= _LONGEST_WINDOW for character_class in classes):
+        raise ValueError(f"a window must hold 1 to {_LONGEST_WINDOW} characters")
     searches = [*rules, *(character_class.candidates for character_class in classes)]
     hits = F.concat(*(_hits(whole_text(), search, number) for number, search in enumerate(searches)))
     scanned = stage(docs.select(packed(docs, carry), serial(), hits.alias("hits")))
@@ -101,13 +113,15 @@ def find_secrets(
     spans = found.where((F.col("search") < len(rules)) & (F.length("value") >= min_length))
     spans = spans.select("serial", "search", "start", "end")
     is_allowed = reduce(or_, (F.col("value").rlike(pattern) for pattern in allow_list), F.lit(False))
-    for number, character_class in enumerate(classes, len(rules)):
-        spans = spans.union(_random_stretches(found.where((F.col("search") == number) & ~is_allowed), character_class))
+    if classes:
+        candidates = found.where((F.col("search") >= len(rules)) & ~is_allowed)
+        spans = spans.union(_random_stretches(candidates, classes, F.col("search") - len(rules)))
 
     kinds = F.lit([search.kind for search in searches])
-    in_order = F.sort_array(F.collect_list(F.struct("start", "search", "end")))
+    pieces = F.sort_array(F.collect_list(F.struct("search", "start", "end"))).alias("pieces")
+    in_order = F.sort_array(_rejoined("pieces", len(rules)))
     named = F.transform(in_order, lambda span: F.struct(F.get(kinds, span.search), span.start, span.end)).cast(_SPANS)
-    gathered = spans.groupBy("serial").agg(named.alias("spans"))
+    gathered = spans.groupBy("serial").agg(pieces).select("serial", named.alias("spans"))
     suspects = scanned.where(F.size("hits") > 0).join(gathered, "serial", "left")
     clean = scanned.where(F.size("hits") == 0)
     return unpacked(
@@ -131,49 +145,78 @@ def _hits(text: Column, rule: Rule, number: int) -> Column:
     return F.when(text.rlike(rule.pattern), hits).otherwise(F.array())
 
 
-def _random_stretches(candidates: DataFrame, character_class: CharacterClass) -> DataFrame:
-    """The stretches of each candidate that windows of high entropy cover.
+def _random_stretches(candidates: DataFrame, classes: Sequence[CharacterClass], class_number: Column) -> DataFrame:
+    """For each segment of each candidate, the stretch that its windows of high entropy cover.
+
+    A segment is two windows long, and the next begins with the first window that does not fit. So every window is
+    in one segment, and any two windows of a segment overlap or touch.
+    """
+
+    def of_class(values: Iterable[object]) -> Column:
+        return F.get(F.lit(list(values)), class_number)
+
+    cut = of_class(f"(?s)(?=(.{{{kind.window},{2 * kind.window}}})).{{1,{kind.window + 1}}}" for kind in classes)
+    segments = candidates.select(
+        "serial", "search", "start", F.posexplode(F.regexp_extract_all("value", cut, 1)).alias("number", "segment")
+    )
+    # A segment is little input for much work, so the number of tasks is fixed rather than chosen by size.
+    shared_out = segments.repartition(shuffle_tasks(candidates.sparkSession), "serial", "start", "number")
+    alphabet = of_class(kind.alphabet for kind in classes)
+    prepared = shared_out.select(
+        "*",
+        of_class(kind.window for kind in classes).alias("window"),
+        of_class(kind.most_mass for kind in classes).alias("most_mass"),
+        F.transform(F.split("segment", ""), lambda character: F.instr(alphabet, character) + 1).alias("symbols"),
+    )
+    stretch = _covered_stretch(max(len(kind.alphabet) for kind in classes), max(kind.window for kind in classes))
+    origin = (F.col("start") + F.col("number") * (F.col("window") + 1)).alias("origin")
+    covered = prepared.select("serial", "search", origin, F.inline(stretch))
+    return covered.select("serial", "search", F.col("origin") + F.col("begin"), F.col("origin") + F.col("stop"))
+
+
+def _covered_stretch(longest_alphabet: int, longest_window: int) -> Column:
+    """Slide a ``window`` over ``symbols``, and give the (begin, stop) of its random positions as zero or one item.
 
     A window of w characters with counts c has the entropy log w - (sum of c log c) / w. One step changes two
-    counts, and that sum, the ``mass``, by two differences from a table.
+    counts, and that sum, the ``mass``, by two differences from a table. The counts are the code points of a string,
+    in which one can be replaced without evaluating the others. Symbol 1 is a filler, of which the window starts full.
     """
-    _, alphabet, window, bits = character_class
-    masses = [round(count * log2(max(count, 1)) * _UNITS_PER_BIT) for count in range(window + 2)]
-    gains = constant_array([more - less for less, more in zip(masses, masses[1:])], "bigint")
-    most_mass = round(window * (log2(window) - bits) * _UNITS_PER_BIT) + window
+    window, filler = F.col("window"), F.lit(1)
+    table = [round(count * log2(max(count, 1)) * _UNITS_PER_BIT) for count in range(longest_window + 1)]
+    masses, gains = constant_array(table, "bigint"), constant_array([b - a for a, b in pairwise(table)], "bigint")
 
     def state(**fields: Column) -> Column:
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    def all_stretches(now: Column) -> Column:
-        return F.when(now.last.isNull(), now.earlier).otherwise(F.array_append(now.earlier, now.last))
-
     def slide(now: Column, entering: Column) -> Column:
-        leaving, end = F.coalesce(F.get("symbols", now.end - window), F.lit(-1)), now.end + 1
-        gain = F.get(gains, F.get(now.counts, entering))
-        loss = F.coalesce(F.get(gains, F.get(now.counts, leaving) - 1), F.lit(0))
-        mass = now.mass + F.when(entering == leaving, 0).otherwise(gain - loss)
-        is_random = (end >= window) & (mass <= most_mass)
-        continues = F.coalesce(now.last.stop >= end - window, F.lit(False))
-        grown = state(begin=F.when(continues, now.last.begin).otherwise(end - window), stop=end)
-        counts = F.transform(now.counts, lambda n, at: n + (at == entering).cast("int") - (at == leaving).cast("int"))
+        leaving, end = F.coalesce(F.get("symbols", now.end - window), filler), now.end + 1
+        rising, falling = (F.ascii(F.substring(now.counts, symbol, 1)) for symbol in (entering, leaving))
+        counts = F.overlay(F.overlay(now.counts, F.char(rising + 1), entering), F.char(falling - 1), leaving)
+        mass = now.mass + F.when(entering == leaving, 0).otherwise(F.get(gains, rising) - F.get(gains, falling - 1))
+        is_random = (end >= window) & (mass <= F.col("most_mass"))
         return state(
             end=end,
-            counts=counts,
+            counts=F.when(entering == leaving, now.counts).otherwise(counts),
             mass=mass,
-            last=F.when(is_random, grown).otherwise(now.last),
-            earlier=F.when(is_random & ~continues, all_stretches(now)).otherwise(now.earlier),
+            begin=F.coalesce(now.begin, F.when(is_random, end - window)),
+            stop=F.when(is_random, end).otherwise(now.stop),
         )
 
-    before = state(
-        end=F.lit(0),
-        counts=F.array_repeat(F.lit(0), len(alphabet)),
-        mass=F.lit(0).cast("long"),
-        last=F.lit(None).cast("struct<begin: int, stop: int>"),
-        earlier=F.array().cast("array<struct<begin: int, stop: int>>"),
-    )
-    symbols = F.transform(F.split("value", ""), lambda character: F.instr(F.lit(alphabet), character) - 1)
-    stretches = candidates.withColumn("symbols", symbols).select(
-        "serial", "search", "start", F.inline(F.aggregate("symbols", before, slide, all_stretches))
-    )
-    return stretches.select("serial", "search", F.col("start") + F.col("begin"), F.col("start") + F.col("stop"))
+    def finish(now: Column) -> Column:
+        return F.when(now.begin.isNotNull(), F.array(state(begin=now.begin, stop=now.stop)))
+
+    unset, full = F.lit(None).cast("int"), F.concat(F.char(window), F.repeat(F.char(F.lit(0)), longest_alphabet))
+    before = state(end=F.lit(0), counts=full, mass=F.get(masses, window), begin=unset, stop=unset)
+    return F.aggregate("symbols", before, slide, finish)
+
+
+def _rejoined(pieces: str, first_class: int) -> Column:
+    """The sorted ``pieces`` as (start, search, end), with the stretches of neighbouring segments joined up."""
+
+    def are_one(left: Column, right: Column) -> Column:
+        same_class = (left.search == right.search) & (left.search >= first_class)
+        return F.coalesce(same_class & (left.end >= right.start), F.lit(False))
+
+    firsts = F.filter(pieces, lambda piece, at: ~are_one(F.get(pieces, at - 1), piece))
+    lasts = F.filter(pieces, lambda piece, at: ~are_one(piece, F.get(pieces, at + 1)))
+    return F.arrays_zip(firsts.start.alias("start"), firsts.search.alias("search"), lasts.end.alias("end"))
