@@ -1,12 +1,16 @@
 """Removing repeated runs of lines by winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003).
 
-Consecutive lines are hashed in short grams, and in every window as long as the shortest run to remove, the
+Consecutive lines are hashed in short grams, and in every window of ``min_run`` lines, the
 smallest gram hash is a fingerprint. Two equal runs are therefore certain to share one. Only positions with a
 shared fingerprint go on: they are extended to both sides, and an extension that was also reached earlier in the
 corpus is a repeat. Overlapping repeats join up to maximal runs. Positions meet in aggregates, never in pairs.
+
+A run shorter than the window may hold no fingerprint, yet one line can be a whole paragraph. So all shorter runs
+are listed too, and a repeat among them stays only if it is brief and rare enough to be chance.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +21,18 @@ from tallyloom.operators.joins import join_lookup
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_run: int = 3, gram: int = 2, carry: Sequence[str] | None = None
+    docs: DataFrame,
+    min_run: int = 3,
+    gram: int = 2,
+    carry: Sequence[str] | None = None,
+    min_length: int = 50,
+    min_count: int = 10,
 ) -> DataFrame:
     """Delete every run of ``min_run`` or more lines that also starts earlier, in this or a smaller ``doc_id``.
 
+    A run of fewer lines that also starts earlier is deleted if its lines hold ``min_length`` or more characters, if
+    it occurs ``min_count`` or more times in the corpus, or if it is the whole of its text.
+
     Lines are compared by 64-bit hashes, without the blanks around them. Blank lines do not count, and go with a
     run that encloses them. Runs are judged on the input and may overlap. ``gram`` changes the cost only.
 
@@ -33,13 +45,13 @@ def remove_repeated_lines(
     if not 1 <= gram <= min_run:
         raise ValueError("gram must lie between 1 and min_run")
     keyed = docs.select(packed(docs, carry), row_key("doc_id", whole_text()), F.col("text").cast("string"))
-    fingerprints = stage_and_release(_fingerprints(_hashed_lines(keyed), min_run, gram))
+    hashed = stage_and_release(_hashed_lines(keyed))
+    fingerprints = stage_and_release(_fingerprints(hashed, min_run, gram))
     shared = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
     matched = join_lookup(fingerprints, shared, ["fingerprint"], "left_semi")
-    runs = stage_and_release(_extensions(matched, min_run))
-    earliest = runs.groupBy("run").agg(F.min(F.struct("key", "first")).alias("earliest"))
-    repeats = join_lookup(runs, earliest, ["run"], "inner").where(F.struct("key", "first") > F.col("earliest"))
-    doomed = repeats.select("key", F.explode(F.sequence("first", "last")).alias("line"))
+    short_runs = (_short_runs(hashed, size, min_length) for size in range(1, min_run))
+    runs = stage_and_release(reduce(DataFrame.unionByName, short_runs, _extensions(matched, min_run)))
+    doomed = _repeats(runs, min_count).select("key", F.explode(F.sequence("first", "last")).alias("line"))
     doomed = stage_and_release(doomed.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("doomed")))
 
     # The line numbers grow with the corpus and take far more room in memory than on disk, so they are never broadcast.
@@ -72,11 +84,12 @@ def _windows(array: str, size: int, value: Callable[[Column, Column], Column]) -
 
 
 def _hashed_lines(keyed: DataFrame) -> DataFrame:
-    """Per document, the ``number`` and ``hash`` of its ``lines`` that are not blank."""
+    """Per document, the ``number``, ``hash`` and ``length`` of its ``lines`` that are not blank."""
     hashed = F.transform(
-        _lines(), lambda line, at: F.struct(at.alias("number"), F.xxhash64(F.btrim(line, F.lit(" \t\r"))).alias("hash"))
+        F.transform(_lines(), lambda line: F.btrim(line, F.lit(" \t\r"))),
+        lambda line, at: F.struct(at.alias("number"), F.xxhash64(line).alias("hash"), F.length(line).alias("length")),
     )
-    filled = F.filter(hashed, lambda line: line.hash != F.xxhash64(F.lit("")))
+    filled = F.filter(hashed, lambda line: line.length > 0)
     return keyed.select("key", filled.alias("lines")).dropDuplicates(["key"])
 
 
@@ -95,9 +108,32 @@ def _fingerprints(hashed: DataFrame, min_run: int, gram: int) -> DataFrame:
 
 def _extensions(matched: DataFrame, min_run: int) -> DataFrame:
     """Every way of extending a fingerprint to the left and right into a ``run``, with its first and last line."""
+    return _runs(matched, min_run, lambda _: F.lit(True))
+
+
+def _short_runs(hashed: DataFrame, size: int, min_length: int) -> DataFrame:
+    """Every ``run`` of ``size`` lines, each occurrence once, so that occurrences can be counted."""
+
+    def is_telling(lines: Column) -> Column:
+        length = F.aggregate(lines, F.lit(0), lambda so_far, line: so_far + line.length)
+        return (length >= min_length) | (F.size("lines") == size)
+
+    return _runs(hashed, size, is_telling)
+
+
+def _runs(rows: DataFrame, size: int, is_telling: Callable[[Column], Column]) -> DataFrame:
+    """One row per ``size`` consecutive ``lines``. A run is ``telling`` if even one repeat of it is no chance."""
+
+    def run(lines: Column, _: Column) -> Column:
+        first, last = lines[0].number.alias("first"), lines[size - 1].number.alias("last")
+        return F.struct(lines.hash.alias("run"), first, last, is_telling(lines).alias("telling"))
+
+    return rows.select("key", F.inline(_windows("lines", size, run)))
 
-    def extension(lines: Column, _: Column) -> Column:
-        first, last = lines[0].number, lines[min_run - 1].number
-        return F.struct(lines.hash.alias("run"), first.alias("first"), last.alias("last"))
 
-    return matched.select("key", F.inline(_windows("lines", min_run, extension)))
+def _repeats(runs: DataFrame, min_count: int) -> DataFrame:
+    """The occurrences after the earliest of each run that are telling, or whose run is frequent."""
+    place = F.struct("key", "first")
+    counted = runs.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
+    later = join_lookup(runs, counted.where(F.col("count") > 1), ["run"], "inner").where(place > F.col("earliest"))
+    return later.where(F.col("telling") | (F.col("count") >= min_count))

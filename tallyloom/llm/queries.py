@@ -72,7 +72,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occur earlier, and where those stood."""
+    """Each document without the lines that occur earlier, brief and rare ones apart, and where those stood."""
     cleaned = remove_repeated_lines(read_corpus(spark, folder), carry=["doc_id"])
     return cleaned.select("doc_id", "n_lines", *_extent_of_removed("n_runs"), "removed", "text")
 

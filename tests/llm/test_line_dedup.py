@@ -1,23 +1,31 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from tallyloom.llm import queries
 from tallyloom.llm.line_dedup import remove_repeated_lines
-from tests.llm.corpus import assert_clashes_carried, documents, null_last, odd_documents, stored, with_clashes
+from tests.llm.corpus import assert_clashes_carried, documents, null_last, odd_documents, prose, stored, with_clashes
 from tests.support import assert_same_rows, rows_of
 
 
-def brute_force(rows, min_run):
+def runs_of(text, longest):
+    lines = (line.strip(" \t\r") for line in (text or "").split("\n"))
+    filled = [(number, line) for number, line in enumerate(lines) if line]
+    for size in range(1, longest + 1):
+        for start in range(len(filled) - size + 1):
+            yield *zip(*filled[start : start + size]), size == len(filled)
+
+
+def brute_force(rows, min_run, min_count=10):
     seen, results = set(), {}
+    counts = Counter(run for _, text in set(rows) for _, run, _ in runs_of(text, min_run))
     for doc_id, text in sorted(set(rows), key=lambda row: null_last(row[0])):
         lines = text.split("\n") if text else []
-        filled = [(number, line.strip(" \t\r")) for number, line in enumerate(lines) if line.strip(" \t\r")]
         doomed = bytearray(len(lines))
-        for start in range(len(filled) - min_run + 1):
-            numbers, run = zip(*filled[start : start + min_run])
-            if run in seen:
+        for numbers, run, is_whole in runs_of(text, min_run):
+            if run in seen and (len(run) == min_run or len("".join(run)) >= 50 or counts[run] >= min_count or is_whole):
                 doomed[numbers[0] : numbers[-1] + 1] = b"x" * (numbers[-1] + 1 - numbers[0])
             seen.add(run)
         left = text and "\n".join(line for line, gone in zip(lines, doomed) if not gone)
@@ -40,13 +48,37 @@ def test_a_run_goes_even_if_its_fingerprint_first_stood_in_another_setting(spark
     assert [text for _, text in rows_of(cleaned, "doc_id", "text")] == [*texts[:2], "top\nend", texts[3]]
 
 
-@pytest.mark.parametrize("min_run, gram", [(1, 1), (3, 2), (6, 2)])
-def test_odd_rows_and_random_lines_match_brute_force(large_spark, min_run, gram):
+def left_of(spark, texts):
+    cleaned = remove_repeated_lines(documents(spark, enumerate(texts)))
+    return [row.text for row in sorted(cleaned.collect())]
+
+
+def test_a_passage_of_one_line_goes_in_any_script(spark):
+    passage, unspaced, brief = prose(60, "passage"), "文" * 50, "字" * 49
+    texts = [f"{passage}\none\n{unspaced}\ntwo\n{brief}", f"top\n {passage}\nend", f"{unspaced}\nthree\n{brief}"]
+    assert left_of(spark, texts) == [texts[0], "top\nend", f"three\n{brief}"]
+
+
+def test_a_boilerplate_line_stays_once_and_a_rare_brief_one_everywhere(spark):
+    bodies = [f"Yes.\nbody {number}" for number in range(9)] + ["body 9"]
+    texts = [f"{body}\nAll rights reserved." for body in bodies]
+    assert left_of(spark, texts) == [texts[0], *bodies[1:]]
+
+
+def test_copies_of_one_or_two_lines_go(spark):
+    pair = f"{'x' * 25}\n\n{'y' * 25}"
+    texts = [pair, "Hello.\nBye.", "Hi.", pair, "Hello.\nBye.", "Hi.", f"top\n{pair}\nend"]
+    assert left_of(spark, texts) == [*texts[:3], "", "", "", "top\nend"]
+
+
+# With so few different lines nearly all are frequent, which alone would hide a run that winnowing misses.
+@pytest.mark.parametrize("min_run, gram, min_count", [(1, 1, 10**6), (3, 2, 10**6), (6, 2, 10**6), (3, 2, 10)])
+def test_odd_rows_and_random_lines_match_brute_force(large_spark, min_run, gram, min_count):
     choose, lines = random.Random(min_run), ["a", "b", " a\t", "c", "é", "", " "]
     texts = ["\n".join(choose.choices(lines, k=count)) for count in [*range(80), 20_000]]
     rows = [*odd_documents(), *enumerate(texts), (70, texts[70]), (None, texts[60])]
-    cleaned = remove_repeated_lines(with_clashes(documents(large_spark, rows)), min_run, gram)
-    assert_same_rows(cleaned.select("doc_id", "text", "n_lines", "removed"), brute_force(rows, min_run))
+    cleaned = remove_repeated_lines(with_clashes(documents(large_spark, rows)), min_run, gram, min_count=min_count)
+    assert_same_rows(cleaned.select("doc_id", "text", "n_lines", "removed"), brute_force(rows, min_run, min_count))
     assert_clashes_carried(cleaned, "removed")
 
 
