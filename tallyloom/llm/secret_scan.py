@@ -2,7 +2,7 @@
 
 Rules find the well-known forms. Besides them, every long run of one character class is a candidate: a window
 slides over it, and wherever the window's Shannon entropy reaches the threshold of the class, that stretch is
-reported, unless the candidate is on the allow-list. Candidates are cut into short overlapping segments that are
+reported, but for what the allow-list clears. Candidates are cut into short overlapping segments that are
 shared out among all tasks, so neither a dump of keys nor one huge encoded file holds up the task that read it.
 """
 
@@ -11,7 +11,7 @@ from functools import reduce
 from itertools import pairwise
 from math import log2
 from operator import or_
-from string import ascii_letters, ascii_uppercase, digits, hexdigits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, hexdigits
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,10 +59,11 @@ RULES = (
     Rule("hex", "[0-9a-f]{24,}"),
 )
 
-# Random windows of 24 characters average about 3.5, 4.0 and 4.25 bits.
+# Random windows of 24 characters average about 3.5, 4.0, 4.0 and 4.25 bits.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", hexdigits, 24, 3.0),
     CharacterClass("entropy_base32", ascii_uppercase + "234567", 24, 3.6),
+    CharacterClass("entropy_base36", ascii_lowercase + digits, 24, 3.6),
     CharacterClass("entropy_base64", ascii_letters + digits + "+/_-", 24, 4.0),
 )
 
@@ -80,6 +81,7 @@ ALLOW_LIST = (
 # Entropy sums are whole numbers of this unit, so that adding and taking away counts leaves no rounding error.
 _UNITS_PER_BIT = 2**30
 _LONGEST_WINDOW = 255
+_PART_EDGE = "(?<=[/_-])|(?=[/_-])"
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 
@@ -94,7 +96,8 @@ def find_secrets(
 
     ``secrets`` is an array of (kind, start, end) in code points from 0, the end exclusive, ordered by start and
     then by kind as listed. Matches of one kind are leftmost and do not overlap; those of different kinds may.
-    ``allow_list`` holds patterns that clear a candidate of the entropy test. It never clears what a rule finds.
+    ``allow_list`` holds patterns that exempt from the entropy test. A match clears only the parts of a candidate
+    that it touches, as divided by ``/``, ``_`` and ``-``. It never clears what a rule finds.
 
     A null or empty text has an empty array, and a long one is scanned whole. Rows are scanned one by one, so
     repeated rows get equal results and ids play no part. An input column named ``secrets`` is replaced. No rows
@@ -112,9 +115,10 @@ def find_secrets(
     min_length = F.get(constant_array([rule.min_length for rule in rules], "int"), F.col("search"))
     spans = found.where((F.col("search") < len(rules)) & (F.length("value") >= min_length))
     spans = spans.select("serial", "search", "start", "end")
-    is_allowed = reduce(or_, (F.col("value").rlike(pattern) for pattern in allow_list), F.lit(False))
+    is_allowed = reduce(or_, (F.col("value").rlike(rf"\A(?:{pattern})\z") for pattern in allow_list), F.lit(False))
     if classes:
         candidates = found.where((F.col("search") >= len(rules)) & ~is_allowed)
+        candidates = candidates.withColumn("value", _blanked(F.col("value"), allow_list, classes))
         spans = spans.union(_random_stretches(candidates, classes, F.col("search") - len(rules)))
 
     kinds = F.lit([search.kind for search in searches])
@@ -145,6 +149,22 @@ def _hits(text: Column, rule: Rule, number: int) -> Column:
     return F.when(text.rlike(rule.pattern), hits).otherwise(F.array())
 
 
+def _blanked(candidate: Column, allow_list: Sequence[str], classes: Sequence[CharacterClass]) -> Column:
+    """The candidate, of unchanged length, with a character of no class over every part that a pattern touches."""
+    taken = {ord(character) for kind in classes for character in kind.alphabet}
+    blank, fence = map(chr, sorted(set(range(32, 34 + len(taken))) - taken)[:2])
+
+    def blanks(piece: Column, is_cleared: Column) -> Column:
+        return F.when(is_cleared, F.repeat(F.lit(blank), F.length(piece))).otherwise(piece)
+
+    for pattern in allow_list:
+        fenced = F.regexp_replace(candidate, pattern, f"\\{fence}$0\\{fence}")
+        pieces = F.split(fenced, rf"\x{{{ord(fence):x}}}")
+        candidate = F.array_join(F.transform(pieces, lambda piece, at: blanks(piece, at % 2 == 1)), "")
+    parts = F.split(candidate, _PART_EDGE)
+    return F.array_join(F.transform(parts, lambda part: blanks(part, part.contains(blank))), "")
+
+
 def _random_stretches(candidates: DataFrame, classes: Sequence[CharacterClass], class_number: Column) -> DataFrame:
     """For each segment of each candidate, the stretch that its windows of high entropy cover.
 
@@ -180,6 +200,7 @@ def _covered_stretch(longest_alphabet: int, longest_window: int) -> Column:
     A window of w characters with counts c has the entropy log w - (sum of c log c) / w. One step changes two
     counts, and that sum, the ``mass``, by two differences from a table. The counts are the code points of a string,
     in which one can be replaced without evaluating the others. Symbol 1 is a filler, of which the window starts full.
+    It also stands for cleared characters, and a window that holds any is not judged.
     """
     window, filler = F.col("window"), F.lit(1)
     table = [round(count * log2(max(count, 1)) * _UNITS_PER_BIT) for count in range(longest_window + 1)]
@@ -193,7 +214,8 @@ def _covered_stretch(longest_alphabet: int, longest_window: int) -> Column:
         rising, falling = (F.ascii(F.substring(now.counts, symbol, 1)) for symbol in (entering, leaving))
         counts = F.overlay(F.overlay(now.counts, F.char(rising + 1), entering), F.char(falling - 1), leaving)
         mass = now.mass + F.when(entering == leaving, 0).otherwise(F.get(gains, rising) - F.get(gains, falling - 1))
-        is_random = (end >= window) & (mass <= F.col("most_mass"))
+        fillers = F.ascii(now.counts) + (entering == filler).cast("int") - (leaving == filler).cast("int")
+        is_random = (fillers == 0) & (mass <= F.col("most_mass"))
         return state(
             end=end,
             counts=F.when(entering == leaving, now.counts).otherwise(counts),
