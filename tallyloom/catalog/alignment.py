@@ -13,7 +13,7 @@ from tallyloom.functions.prices import parse_number
 from tallyloom.functions.text import empty_to_null, squeeze
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.paths import chain_ends
-from tallyloom.operators.ranking import first_per_key, greatest_first, top_per_key
+from tallyloom.operators.ranking import first_per_key, greatest_first
 from tallyloom.plans.staging import stage, stage_if_large
 
 # A unit follows a number in the value, or ends the name after a comma or in brackets. Ranges and sizes have none.
@@ -22,7 +22,6 @@ _UNIT_IN_NAME = r"(?:, ?|\()([^ ,()]++)\)?\z"
 
 _VARIANT = ["attr_key", "unit"]
 _PAIR = ["name", "leader"]
-_NOMINEES = 3
 _MOST_LUCK = 0.01
 
 
@@ -43,7 +42,7 @@ def align_attributes(records: DataFrame, min_articles: int = 3, min_agreement: f
     """Map every shop's ``attr_key`` and ``unit`` to a ``common_key`` and ``common_unit``, with the ``factor`` between.
 
     Among the names that hold one value for one article, each votes for the most widespread only, and a name is
-    compared with just the few that it voted for most. It is merged into one with which it agrees on at least
+    compared with every one that it voted for. It is merged into one with which it agrees on at least
     ``min_articles`` articles, and on ``min_agreement`` of those on which chance would not make them agree; and on
     into the name that this one is merged into. Every other name maps to itself.
     """
@@ -98,11 +97,10 @@ def _value_signature() -> Column:
 
 
 def _nominees(sightings: DataFrame) -> DataFrame:
-    """The ``leader``s that each ``name`` voted for most."""
+    """The ``leader``s that each ``name`` voted for. Few votes rule none out, as chance can give others more."""
     leaders = sightings.groupBy("article", "value").agg(F.min("name").alias("leader"))
     votes = join_lookup(sightings, leaders, ["article", "value"], "inner").where(F.col("name") != F.col("leader"))
-    most_votes = [F.desc("count"), "leader"]
-    return stage(top_per_key(votes.groupBy(*_PAIR).count(), ["name"], most_votes, _NOMINEES, "place").select(*_PAIR))
+    return stage(votes.select(*_PAIR).distinct())
 
 
 def _scored_nominees(sightings: DataFrame) -> DataFrame:

@@ -160,6 +160,21 @@ def test_flags_that_are_mostly_equal_by_chance_stay_apart(spark):
     assert rows_of(merged, "attr_key", "common_key") == [("Breaks", "Fragile"), ("Garden", "Outdoor")]
 
 
+def test_a_synonym_is_found_behind_chance_matches_with_more_votes(spark):
+    bits = {"first": {"Gift": 0, "New": 1, "Sale": 2, "Washable": 3}, "second": {"Can be washed": 3}}
+    listed = enumerate([("first", i) for i in range(80)] + [("second", i) for i in range(64)])
+
+    def describe(shop, i):
+        return [("Штрихкод", f"46{i:011d}"), *((name, ["no", "yes"][i >> bit & 1]) for name, bit in bits[shop].items())]
+
+    rows = [
+        {"record_id": n, "shop": shop, "url": f"/{i}", "run_at": at("2023-01-01"), "attrs": describe(shop, i)}
+        for n, (shop, i) in listed
+    ]
+    merged = align_attributes(frame(spark, "product_records", rows)).where("attr_key <> common_key")
+    assert rows_of(merged, "attr_key", "common_key") == [("Can be washed", "Washable")]
+
+
 def test_the_synonyms_of_the_sample_shops_are_found_and_no_false_ones(spark, data_dir):
     merged = queries.catalog_attribute_alignment(spark, data_dir).where("lower(attr_key) <> lower(common_key)")
     pairs = {frozenset(pair) for pair in rows_of(merged, "attr_key", "common_key")}
