@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tallyloom.crawl.marks import label_of, may_be_marked
 from tallyloom.crawl.selectors import Field, Fields, record
 from tallyloom.crawl.tree import Page
-from tallyloom.crawl.triage import page_state
+from tallyloom.crawl.triage import STATE_MARKS, is_usable, response_state
 from tallyloom.plans.sizing import spread
 
 ANY_KIND = "*"
@@ -22,8 +23,9 @@ def extract(captures: DataFrame, layouts: Mapping[str, Fields], *kept: str, only
     Returns ``capture_id``, ``kind``, ``address`` (after redirects), the ``kept`` columns, of which the triage
     ``state`` may be one, and the struct ``page``, in which the fields of other kinds are null. Spark cannot
     prune columns through this pass, hence ``kept``. Each page is parsed once, where it is scanned, so no
-    later shuffle carries HTML. Null HTML is an empty page, and so is, unparsed, one that fails the
-    condition ``only``. Pages that were extracted before, with these fields among others, are not parsed again.
+    later shuffle carries HTML; the state comes from the same tree as the fields. Null HTML is an empty page.
+    ``page`` is null for a capture that fails the condition ``only``, which may ask for a usable state.
+    Pages that were extracted before, with these fields among others, are not parsed again.
     """
     pages = captures if ANY_KIND in layouts else captures.where(F.col("kind").isin(*layouts))
     if "page" in pages.columns:
@@ -36,13 +38,21 @@ def extract(captures: DataFrame, layouts: Mapping[str, Fields], *kept: str, only
 
     def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = []
-            for kind, html in zip(batch["kind"].to_pylist(), batch["html"]):
+            values, marks = [], []
+            for kind, is_suspect, html in zip(batch["kind"].to_pylist(), batch["suspect"].to_pylist(), batch["html"]):
                 page = Page(html.as_py() or "")
                 values.append((readers.get(kind) or readers[ANY_KIND])(page, page.root))
-            yield batch.drop_columns("html").append_column("page", pa.array(values, arrow_type))
-
-    derived = {"address": F.coalesce("final_url", "url"), **({"state": page_state()} if "state" in kept else {})}
-    html = F.col("html") if only is None else F.when(only, F.col("html")).alias("html")
-    pages = spread(pages).withColumns(derived).select("capture_id", "kind", "address", *kept, html)
-    return pages.mapInArrow(read_pages, StructType([*pages.drop("html").schema]).add("page", page_type))
+                marks.append(label_of(page, STATE_MARKS) if is_suspect else None)
+            read = batch.drop_columns(["suspect", "html"]).append_column("page", pa.array(values, arrow_type))
+            yield read.append_column("mark", pa.array(marks, pa.string()))
+
+    wanted, has_state = F.lit(True) if only is None else only, "state" in kept
+    suspect = is_usable() & may_be_marked(F.col("html"), STATE_MARKS) if has_state else F.lit(False)
+    pages = spread(pages).withColumns({"address": F.coalesce("final_url", "url"), "state": response_state()})
+    html = F.when(wanted | F.col("suspect"), F.col("html")).alias("html")
+    pages = pages.withColumn("suspect", suspect).select("capture_id", "kind", "address", *kept, "suspect", html)
+    schema = StructType([*pages.drop("suspect", "html").schema]).add("page", page_type).add("mark", "string")
+    pages = pages.mapInArrow(read_pages, schema)
+    if has_state:
+        pages = pages.withColumn("state", F.coalesce("mark", "state"))
+    return pages.withColumn("page", F.when(wanted, F.col("page"))).drop("mark")

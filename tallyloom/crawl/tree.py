@@ -7,8 +7,6 @@ from collections import defaultdict
 from html import unescape
 from html.entities import html5
 
-from tallyloom.functions.markup import ATTRIBUTES, COMMENT, END_OF_NAME, FOREIGN_TAGS, RAW_TEXT_TAGS, SELF_CLOSING
-
 # From the HTML standard: elements without content, and the open elements that a start tag closes.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = "address article aside blockquote div dl footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section"
@@ -22,16 +20,21 @@ _CLOSES = {
 }
 # A start tag looks for what it closes past all other elements, but not past these.
 _STRUCTURAL = frozenset([*_CLOSES, *"body button caption fieldset html object select tbody template".split(), ""])
-_FOREIGN = frozenset(FOREIGN_TAGS.split("|"))
+# Elements that hold XML, in which ``<tag/>`` is a whole element, and those that hold text up to their end tag.
+_FOREIGN = frozenset(["svg", "math"])
+_RAW_TEXT_TAGS = ("script", "style", "title", "textarea")
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
 _TEXT = r"([^<]*+(?:<(?![a-z/!?])[^<]*+)*+)"
-_END_TAG = rf"</([a-z][^\s/>]*+)(?:>|{ATTRIBUTES}>)"
-_START_TAG = rf"<([a-z][^\s/>]*+)(?:>|({ATTRIBUTES})>)"
+# Quotes count only after ``=``; an unclosed one runs to the end of the page.
+_VALUE = r"""=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
+_END_TAG = rf"</([a-z][^\s/>]*+)(?:>|(?:[^>=]++|{_VALUE})*+>)"
+_START_TAG = rf"<([a-z][^\s/>]*+)(?:>|((?:[^>=]++|{_VALUE})*+)>)"
+_COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-z]))[^>]*+>?"
 _CUT_OFF = r"<.*|\Z"
-_TOKEN = re.compile(f"{_TEXT}(?:{_END_TAG}|{_START_TAG}|{COMMENT}|{_CUT_OFF})", _FLAGS)
-_RAW_TEXT = {tag: re.compile(rf"(?:[^<]++|<(?!/{tag}{END_OF_NAME}))*+", _FLAGS) for tag in RAW_TEXT_TAGS.split("|")}
-_SELF_CLOSING = re.compile(SELF_CLOSING, _FLAGS)
+_TOKEN = re.compile(f"{_TEXT}(?:{_END_TAG}|{_START_TAG}|{_COMMENT}|{_CUT_OFF})", _FLAGS)
+_RAW_TEXT = {tag: re.compile(rf"(?:[^<]++|<(?!/{tag}[\s/>]))*+", _FLAGS) for tag in _RAW_TEXT_TAGS}
+_SELF_CLOSING = re.compile(rf"(?:[^>=]*+{_VALUE})*+[^>=]++(?<=/)", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 # In attribute values a name before ``=`` is no entity, or ``?a=1&copy=2`` would turn into a copyright sign.
 _ENTITY = re.compile(r"&(?:#[a-z0-9]+;?|([a-z0-9]++(?:;|(?!=))))", _FLAGS)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.markup import has_element, start_tag
+from tallyloom.crawl.marks import Mark, first_label
 from tallyloom.functions.text import or_empty
 from tallyloom.operators.ranking import first_per_key, greatest_first
 from tallyloom.plans.sizing import spread
@@ -18,34 +18,31 @@ ATTEMPT_BUDGETS = {"list_b": 100, "product_b": 101}
 DEFAULT_ATTEMPT_BUDGET = 15
 
 # How the shops mark error pages, bot challenges and sold-out products. The spelling is theirs.
-ERROR_ATTRIBUTE = "data-qa-error-block"
-ERROR_TAG = "uc-502-error-page"
-CHALLENGE_SCRIPT = "/qauth_utm_v2.js"
-OUT_OF_STOCK_LABEL = "out-of-stock-lable"
+STATE_MARKS = {
+    "error_page": [Mark("div", "data-qa-error-block"), Mark("uc-502-error-page")],
+    "challenge": [Mark("script", "src", ends_with="/qauth_utm_v2.js")],
+    "out_of_stock": [Mark("div", "data-qa", equals="out-of-stock-lable")],
+}
 
 
-def page_state() -> Column:
-    """``retry_status``, ``failed``, ``error_page``, ``challenge``, ``out_of_stock`` or ``usable``.
-
-    A plain search for each mark comes first, so only the few pages that mention one are looked at closely.
-    """
-    html, status = F.col("html"), F.col("status")
-    error_tags = start_tag("div", ERROR_ATTRIBUTE), start_tag(ERROR_TAG)
-    challenge_tag = start_tag("script", "src", ends_with=CHALLENGE_SCRIPT)
-    sold_out_tag = start_tag("div", "data-qa", equals=OUT_OF_STOCK_LABEL)
+def response_state() -> Column:
+    """The state of a capture as far as it can be told without parsing: ``retry_status``, ``failed`` or ``usable``."""
+    status = F.col("status")
     return (
         F.when(status.isin(*RETRY_STATUSES), "retry_status")
-        .when(~status.between(200, 299) | (or_empty(html) == ""), "failed")
-        .when(html.rlike("-(?i:error)-") & has_element(html, *error_tags), "error_page")
-        .when(html.contains(CHALLENGE_SCRIPT) & has_element(html, challenge_tag), "challenge")
-        .when(html.contains(OUT_OF_STOCK_LABEL) & has_element(html, sold_out_tag), "out_of_stock")
+        .when(~status.between(200, 299) | (or_empty("html") == ""), "failed")
         .otherwise("usable")
     )
 
 
 def triage(captures: DataFrame) -> DataFrame:
-    """The captures with their ``state`` in place of their HTML."""
-    return spread(captures).withColumn("state", page_state()).drop("html")
+    """The captures with their ``state`` in place of their HTML.
+
+    It is the ``response_state``, except that a response that looks usable gets the label of its ``STATE_MARKS``.
+    """
+    marked = first_label(F.when(is_usable(), F.col("html")), STATE_MARKS)
+    responses = spread(captures).withColumn("state", response_state())
+    return responses.withColumn("state", F.coalesce(marked, "state")).drop("html")
 
 
 def attempt_budget(overrides: Mapping[str, int] | None = None) -> Column:

@@ -1,16 +1,12 @@
 """Pages made up for the tests, malformed on purpose."""
 
-import random
-
 import pytest
-from pyspark.sql import functions as F
 
 from tallyloom.catalog import layout_a, layout_b
 from tallyloom.crawl.links import link_graph
 from tallyloom.crawl.selectors import all_text, attribute, below, each, text_nodes
 from tallyloom.crawl.tree import Page
 from tallyloom.crawl.triage import triage
-from tallyloom.functions.markup import has_element, start_tag
 from tests.crawl.odd_pages import HOST, ICONS, UNCLOSED_SPECS, capture, list_b, numbered, product_a
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -100,14 +96,3 @@ def test_only_real_elements_decide_the_state(spark):
     }
     pages = frame(spark, "captures", [{"capture_id": i, "html": html} for i, html in enumerate(states)])
     assert_same_rows(triage(pages).select("capture_id", "state"), enumerate(states.values()))
-
-
-def test_the_pattern_and_the_tree_agree_on_random_markup(spark):
-    rng = random.Random(12)
-    pieces = ["<div", "<div m=v>", "<b", " m", " x", "=", "v", '"', "'", ">", "/", "<"]
-    pieces += ["<!--", "-->", "<script>", "</script", "<svg>", "</svg>", "<title/>"]
-    pages = {"".join(rng.choices(pieces, k=rng.randint(1, 9))) for _ in range(20_000)}
-    found = frame(spark, "html string", zip(pages)).select(
-        "html", has_element(F.col("html"), start_tag("div", "m", "v"))
-    )
-    assert_same_rows(found, [(html, bool(read(each(below("div", "m", "v")), html))) for html in pages])
