@@ -7,10 +7,11 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
 from functools import cache
+from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyloom.plans.sizing import is_small
 from tallyloom.sources.folders import Folder
@@ -58,6 +59,12 @@ def stage(rows: DataFrame) -> DataFrame:
     return table
 
 
+def stage_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Stage ``rows`` and give an ``aggregate`` of them too. It is taken while they are written, at no further job."""
+    observation = Observation()
+    return stage(rows.observe(observation, aggregate.alias("value"))), observation.get["value"]
+
+
 def restage(rows: DataFrame, spent: DataFrame) -> DataFrame:
     """Stage the next pass of a loop, and remove ``spent``: a table from ``stage`` that nothing will read again."""
     table = stage(rows)

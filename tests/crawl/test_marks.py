@@ -68,7 +68,8 @@ def test_the_search_hides_no_spelling_of_a_mark(spark):
             char, zeros = value[place], "0" * rng.randrange(3)
             references = [f"&#{zeros}{ord(char)}", f"&#x{zeros}{ord(char):x}", f"&#X{ord(char):X}"]
             unprinted = f"&#{rng.choice([1, 0x7F, 0xFDD0, 0x2FFFF])};{char}"
-            letters[place] = rng.choice([rng.choice(references) + rng.choice(["", ";"]), unprinted, *named.get(char, [])])
+            numbered = rng.choice(references) + rng.choice(["", ";"])
+            letters[place] = rng.choice([numbered, unprinted, *named.get(char, [])])
         return "".join(letters)
 
     pages = {f'<div data-qa="{spelled("out-of-stock-lable")}">' for _ in range(2_000)}
