@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_CONCURRENT_RENAMES = 8
+
 
 class Folder:
     """A folder addressed through Hadoop's file system API.
@@ -39,8 +43,33 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self) -> int:
-        return self._files.getContentSummary(self._hadoop_path).getLength()
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """The relative path, size and time of change in milliseconds of every file below, fetched page by page."""
+        open_folders = [("", self._files.listStatusIterator(self._hadoop_path))]
+        while open_folders:
+            prefix, entries = open_folders[-1]
+            if not entries.hasNext():
+                open_folders.pop()
+                continue
+            path = (entry := entries.next()).getPath()
+            if entry.isDirectory():
+                open_folders.append((f"{prefix}{path.getName()}/", self._files.listStatusIterator(path)))
+            else:
+                yield prefix + path.getName(), entry.getLen(), entry.getModificationTime()
+
+    def number_parts(self, extension: str) -> None:
+        """In each subfolder, rename what one Spark job wrote to ``part-000000.<extension>`` and so on, by task."""
+        if not self.exists():
+            return
+
+        def rename_in(subfolder: JavaObject) -> None:
+            parts = (entry.getPath() for entry in self._files.listStatus(subfolder))
+            for number, part in enumerate(sorted(parts, key=lambda part: int(part.getName().split("-")[1]))):
+                if not self._files.rename(part, subfolder.suffix(f"/part-{number:06d}.{extension}")):
+                    raise OSError(f"Could not rename {part}")
+
+        with ThreadPoolExecutor(_CONCURRENT_RENAMES) as threads:
+            list(threads.map(rename_in, (entry.getPath() for entry in self._files.listStatus(self._hadoop_path))))
 
     def create(self) -> Folder:
         """Make the folder, which must not exist."""

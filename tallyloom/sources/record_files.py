@@ -1,35 +1,35 @@
 """CSV and JSON files of records whose fields differ from group to group.
 
-Spark's CSV source has one set of columns per job. Here the task that gathers a part of a group writes its
-files, so a single job writes any number of groups, each with its own columns, and no name has to be a valid
-column name. The files are ``file=<name>/<group>=<value>/part-<n>.csv`` or ``.json``. A part holds a bounded
-number of records and bytes, in order.
+Spark's CSV source has one set of columns per job. Here the lines are built by Spark expressions and written by its
+text source, so a single job writes any number of groups, each with any number of columns of its own, and no name has
+to be a valid column name. The files are ``file=<name>/<group>=<value>/part-<n>.csv`` or ``.json``. A part holds a
+bounded number of records and bytes, in order.
 """
 
 import csv
 import io
-import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import batched, chain, compress, count
+from itertools import batched, compress, count
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tallyloom.functions.text import ANY_LENGTH
+from tallyloom.functions.csv_lines import csv_cell, sparse_cells
+from tallyloom.functions.text import ANY_LENGTH, empty_to_null, let
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.ranking import running_sums
 from tallyloom.plans.sizing import shuffle_tasks
-from tallyloom.plans.staging import stage
-from tallyloom.sources.file_tree import write_file
+from tallyloom.plans.staging import stage, stage_and_measure
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.tables import empty_table
 
+# Spark searches a map from end to end, so a table's column numbers are kept in this many maps.
+_COLUMN_MAPS = 32
 _ROWS_PER_BATCH = 2_000
 
 
@@ -52,8 +52,11 @@ class JsonLines:
     def content(self) -> Column:
         return F.to_json(F.map_from_entries(self.fields))
 
-    def text(self, contents: pa.Array, first_row: int, names: Sequence[str]) -> str:
-        return "".join(f"{line}\n" for line in contents.to_pylist())
+    def line(self, content: Column) -> Column:
+        return content
+
+    def header(self) -> Column:
+        return F.lit(None)
 
 
 @dataclass(frozen=True)
@@ -69,27 +72,30 @@ class CsvTable:
     fields, order, extension = "fields", (), "csv"
 
     def content(self) -> Column:
-        return F.col(self.fields)
-
-    def text(self, contents: pa.Array, first_row: int, names: Sequence[str]) -> str:
-        own_names, values = (part.to_numpy(zero_copy_only=False) for part in contents.flatten().flatten())
-        columns = dict(zip(dict.fromkeys(chain(names, own_names)), count(1)))
-        text, first_cell = io.StringIO(), 0 if self.with_index else 1
-        write = csv.writer(text, lineterminator="\n").writerow
-        write(["", *(self._heading(name, columns) for name in columns), *self.constants][first_cell:])
-        placed = zip(map(columns.get, own_names), values)
-        for row, size in enumerate(contents.value_lengths().to_pylist(), first_row):
-            cells = [row, *[""] * len(columns), *self.constants.values()]
-            for _, (column, value) in zip(range(size), placed):
-                cells[column] = value
-            write(cells[first_cell:])
-        return text.getvalue()
-
-    def _heading(self, name: str, columns: Mapping[str, int]) -> str:
-        if name not in self.constants:
-            return name
-        numbered = (f"{name}_{number}" for number in count(1))
-        return next(free for free in numbered if free not in columns and free not in self.constants)
+        return F.transform(F.col(self.fields)["value"], csv_cell)
+
+    def line(self, content: Column) -> Column:
+        numbers = F.transform("names", lambda name: F.col("table.numbers")[_column_map(name)][name])
+        cells = sparse_cells(numbers, content, F.col("table.width"))
+        return self._framed(F.col("row").cast("string"), cells, list(self.constants.values()))
+
+    def header(self) -> Column:
+        taken = F.concat("names", F.array(*map(F.lit, self.constants)))
+
+        def heading(name: Column) -> Column:
+            numbered = F.transform(F.sequence(F.lit(1), F.size(taken)), lambda n: F.format_string("%s_%d", name, n))
+            own = F.when(name.isin(*self.constants), F.array_except(numbered, taken)[0]).otherwise(name)
+            return F.concat(F.lit(","), csv_cell(own))
+
+        return self._framed(F.lit(""), F.array_join(F.transform("names", heading), ""), list(self.constants))
+
+    def _framed(self, index: Column, cells: Column, last: Sequence[str]) -> Column:
+        """Put the ``index`` and the ``last`` values around ``cells``, each of which follows a comma."""
+        cells = F.concat_ws(",", cells, *(csv_cell(F.lit(value)) for value in last))
+        if self.with_index:
+            return F.concat(index, cells)
+        # Readers skip a blank line, so a lone empty cell is quoted.
+        return let(F.substr(cells, F.lit(2)), lambda line: F.coalesce(empty_to_null(line), F.lit('""')))
 
 
 def write_records(
@@ -102,43 +108,75 @@ def write_records(
 ) -> None:
     """Write all the named ``files`` of every group into the new folder ``path``. ``order`` must leave no ties.
 
-    A group that fits one part is shuffled once and sorted where it is written. Larger ones are ranked by their keys
-    alone. A file's name and content depend on the records only, so a task that is rerun does no harm.
+    Spark writes and commits the parts. They then get their numbers and endings by renaming.
+    """
+    lines = record_lines(records, group, order, files, part_size)
+    lines.write.partitionBy("file", group).option("maxRecordsPerFile", 0).text(path, compression="none")
+    for name, form in files.items():
+        (Folder(records.sparkSession, path) / f"file={name}").number_parts(form.extension)
+
+
+def record_lines(
+    records: DataFrame,
+    group: str,
+    order: Sequence[str],
+    files: Mapping[str, JsonLines | CsvTable],
+    part_size: PartSize = PartSize(),
+) -> DataFrame:
+    """Every ``line`` of every ``file`` and group, in order. A task holds one part of a group at most.
+
+    However many files there are, a record is shuffled to its part once, and each task sorts once.
     """
-    spark, orders = records.sparkSession, [*dict.fromkeys([(), *(form.order for form in files.values())])]
-    uri = Folder(spark, path).create().uri
-    contents = {f"{form.fields}_{form.extension}": form.content() for form in files.values()}
+    orders = [*dict.fromkeys([(), *(form.order for form in files.values())])]
+    order_of = {name: orders.index(form.order) for name, form in files.items()}
+    content_of = {name: f"{form.fields}_{form.extension}" for name, form in files.items()}
     keys = {f"key_{number}": F.struct(*(own or order)) for number, own in enumerate(orders)}
-    size = F.octet_length(F.concat_ws('":"', "fields.name", "fields.value")).cast("long")
-    prepared = {**contents, **keys, "names": F.col("fields.name"), "size": size, "id": F.monotonically_increasing_id()}
+    prepared = {
+        **{content_of[name]: form.content() for name, form in files.items()},
+        **keys,
+        "names": F.col("fields.name"),
+        "size": F.octet_length(F.concat_ws('":"', "fields.name", "fields.value")).cast("long"),
+        "id": F.monotonically_increasing_id(),
+    }
     staged = stage(records.withColumns(prepared).select(F.col(group).alias("owner"), *prepared))
-    placed, columns = _in_parts(staged, len(orders), part_size)
-
-    def write_part(key: tuple[pa.Scalar, ...], rows: pa.Table, known: pa.Table) -> pa.Table:
-        (owner, part), names = (value.as_py() for value in key), known.sort_by("seen")["name"].to_pylist()
-        for name, form in files.items():
-            number = orders.index(form.order)
-            own = rows.select([f"{form.fields}_{form.extension}", f"place_{number}", "row"])
-            if len(own := own.filter(pc.equal(rows[f"part_{number}"], part)).sort_by(f"place_{number}")):
-                text = form.text(own[0].combine_chunks(), own["row"][0].as_py() or 0, names)
-                folder = f"file={name}/{group}={_folder_name(owner)}"
-                write_file(uri, f"{folder}/part-{part:06d}.{form.extension}", text.encode())
-        return pa.table({"records": [len(rows)]})
-
-    its_parts = F.explode(F.array_distinct(F.array(*(f"part_{number}" for number in range(len(orders))))))
-    parts = placed.withColumn("part", its_parts).repartition(shuffle_tasks(spark), "owner", "part")
-    in_part = Window.partitionBy("owner", "part")
-    places = {f"place_{number}": F.row_number().over(in_part.orderBy(key)) for number, key in enumerate(keys)}
-    parts = parts.withColumns(places).drop(*keys, "names", "size", "id").groupBy("owner", "part")
-    written = parts.cogroup(columns.toDF(*columns.columns).groupBy("owner", "part"))
-    written.applyInArrow(write_part, "records bigint").write.save(format="noop", mode="append")
-
-
-def _in_parts(records: DataFrame, orders: int, part_size: PartSize) -> tuple[DataFrame, DataFrame]:
-    """The records with their ``part_<n>`` in each order, and the columns of the groups that have several parts.
-
-    Those groups' records also get their ``row``. Each of their parts has one row per column ``name``, ordered by
-    when it was first ``seen``.
+    placed, last_part = _in_parts(staged, len(orders), part_size)
+    if any(isinstance(form, CsvTable) for form in files.values()):
+        placed = placed.unionByName(_headers(_column_numbers(placed)), allowMissingColumns=True)
+
+    # Parts go to consecutive tasks, so each becomes a file of its own, and the files are named in their order.
+    tasks, parts = shuffle_tasks(records.sparkSession), [F.col(f"part_{number}") for number in range(len(orders))]
+    sent = placed.withColumn("part", F.explode(F.array_distinct(F.array_compact(F.array(*parts)))))
+    sent = sent.withColumn("task", (F.pmod(F.hash("owner"), F.lit(tasks)) + F.col("part")).cast("int"))
+    its_files = F.array(*(F.when(parts[order_of[name]] == F.col("part"), name) for name in files))
+    copies = sent.repartitionById(tasks + last_part, "task").withColumn("file", F.explode_outer(its_files))
+
+    file, is_record = F.col("file"), F.col("id").isNotNull()
+    its_order = F.coalesce(*(F.when(file == name, number) for name, number in order_of.items()))
+    its_key = (F.when(its_order == number, F.col(key)) for number, key in enumerate(keys))
+    # A header has no key, so it comes first.
+    in_file = Window.partitionBy("file", "owner", "task").orderBy(*its_key)
+    ordered = copies.where(file.isNotNull()).withColumns(
+        {
+            "table": F.nth_value("table", 1).over(in_file.rowsBetween(Window.unboundedPreceding, 0)),
+            "row": F.coalesce("row", F.row_number().over(in_file) - 2),
+            "has_records": is_record | F.lead("id").over(in_file).isNotNull(),
+        }
+    )
+    line = F.coalesce(
+        *(
+            F.when(file == name, F.when(is_record, form.line(F.col(content_of[name]))).otherwise(form.header()))
+            for name, form in files.items()
+        )
+    )
+    has_line = is_record | file.isin([name for name, form in files.items() if isinstance(form, CsvTable)])
+    lines = ordered.where(F.col("has_records") & has_line).select(file, "owner", line.alias("line"))
+    return lines.sortWithinPartitions("file", "owner").withColumnRenamed("owner", group)
+
+
+def _in_parts(records: DataFrame, orders: int, part_size: PartSize) -> tuple[DataFrame, int]:
+    """The records with their ``part_<n>`` in each order, and the highest number of any part.
+
+    Groups of several parts are ranked by their keys alone, and their records also get their ``row`` in the first order.
     """
     row_bytes = max(part_size.bytes // part_size.rows, 1)
     part_bytes, part_columns = row_bytes * part_size.rows, [f"part_{number}" for number in range(orders)]
@@ -150,31 +188,55 @@ def _in_parts(records: DataFrame, orders: int, part_size: PartSize) -> tuple[Dat
         F.sum(F.when(is_record, F.col("size"))).alias("bytes"),
     )
     is_large = (F.col("rows") > part_size.rows) | (F.col("bytes") + F.col("rows") * F.col("commas") > part_bytes)
-    large = stage(groups.where(is_large).select("owner", "commas"))
+    large, large_groups = stage_and_measure(groups.where(is_large).select("owner", "commas"), F.count("*"))
     in_one_part = {**dict.fromkeys(part_columns, F.lit(0).cast("long")), "row": F.lit(None).cast("long")}
-    if large.isEmpty():
-        no_columns = empty_table(records.sparkSession, "owner string, part bigint, name string, seen bigint")
-        return records.withColumns(in_one_part), no_columns
+    if not large_groups:
+        return records.withColumns(in_one_part), 0
 
-    of_large = join_lookup(records, large, ["owner"], "inner")
+    of_large, last_part = join_lookup(records, large, ["owner"], "inner"), 0
     load = F.greatest(F.col("size") + F.col("commas"), F.lit(row_bytes))
     places = stage(of_large.select("owner", "id", load.alias("load"), *(f"key_{number}" for number in range(orders))))
-    for number in reversed(range(orders)):
+    for number, part in reversed(list(enumerate(part_columns))):
         places = running_sums(places, ["owner"], [f"key_{number}"], {"rows": F.lit(1), "loads": F.col("load")})
-        ranks = {part_columns[number]: F.expr(f"(loads - load) div {part_bytes}"), "row": F.col("rows") - 1}
-        places = stage(places.withColumns(ranks).drop("rows", "loads", f"key_{number}"))
-    of_large = of_large.drop("commas").join(places.drop("owner", "load"), "id")
-    uses = of_large.select("owner", "row", F.posexplode("names").alias("place", "name"))
+        places = places.withColumns({part: F.expr(f"(loads - load) div {part_bytes}"), "row": F.col("rows") - 1})
+        places, highest = stage_and_measure(places.drop("rows", "loads", f"key_{number}"), F.max(part))
+        last_part = max(last_part, highest)
+    of_small = join_lookup(records, large, ["owner"], "left_anti").withColumns(in_one_part)
+    return of_small.unionByName(of_large.drop("commas").join(places.drop("owner", "load"), "id")), last_part
+
+
+def _column_numbers(records: DataFrame) -> DataFrame:
+    """One row per ``owner`` and field ``name``, with the ``number`` of its column from 1, by first appearance.
+
+    Only names and keys are read. The last window holds one row per column of a table, as its header does.
+    A record without fields leaves a null name, so that every part is counted in ``last_part``.
+    """
+    in_part = Window.partitionBy("owner", "part_0").orderBy("key_0")
+    ranked = records.withColumn("row", F.coalesce("row", F.row_number().over(in_part)))
+    uses = ranked.select("owner", "part_0", "row", F.posexplode_outer("names").alias("place", "name"))
     # One number for both coordinates keeps this a hash aggregation; a struct would make Spark sort all fields.
-    names = stage(uses.groupBy("owner", "name").agg(F.min(F.col("row") * 2**24 + F.col("place")).alias("seen")))
-    columns = places.select("owner", F.col("part_0").alias("part")).distinct().join(names, "owner")
-    return join_lookup(records, large, ["owner"], "left_anti").withColumns(in_one_part).unionByName(of_large), columns
+    seen = F.min(F.col("row") * 2**24 + F.col("place")).alias("seen")
+    names = uses.groupBy("owner", "name").agg(seen, F.max("part_0").alias("last_part"))
+    in_header = Window.partitionBy("owner").orderBy(F.asc_nulls_last("seen"))
+    return names.withColumn("number", F.row_number().over(in_header))
+
+
+def _headers(columns: DataFrame) -> DataFrame:
+    """A row to lead each part: the ``names`` of the columns, and the ``table`` by which the records find them."""
+    column = F.when(F.col("name").isNotNull(), F.struct("number", "name"))
+    maps = columns.groupBy("owner", _column_map(F.col("name")).alias("map"))
+    maps = maps.agg(F.collect_list(column).alias("columns"), F.max("last_part").alias("last_part"))
+    numbers = F.map_from_entries(F.collect_list(F.struct("map", F.map_from_arrays("columns.name", "columns.number"))))
+    tables = maps.groupBy("owner").agg(
+        F.sort_array(F.flatten(F.collect_list("columns")))["name"].alias("names"),
+        F.struct(numbers.alias("numbers"), F.sum(F.size("columns")).cast("int").alias("width")).alias("table"),
+        F.max("last_part").alias("last_part"),
+    )
+    return tables.withColumn("part_0", F.explode(F.sequence(F.lit(0), "last_part"))).drop("last_part")
 
 
-def _folder_name(value: str) -> str:
-    """A partition value as Spark reads it back."""
-    escaped = re.sub(r"[^-\w.\x80-\U0010ffff]", lambda special: f"%{ord(special[0]):02X}", value)
-    return escaped or "__HIVE_DEFAULT_PARTITION__"
+def _column_map(name: Column) -> Column:
+    return F.pmod(F.hash(name), F.lit(_COLUMN_MAPS))
 
 
 def read_json_records(spark: SparkSession, path: str, name: str, group: str) -> DataFrame:

@@ -35,7 +35,7 @@ def assert_tables(export, run_id, records):
 
 def test_layout_a_files(spark, odd_crawl, tmp_path):
     export = tmp_path / export_a(read_table(spark, odd_crawl, "captures"), str(tmp_path), DAY, PartSize(rows=2))
-    assert len(list(export.glob("file=unsorted.json/run_id=run-a/*"))) >= 3
+    assert len(list(export.glob("file=unsorted.json/run_id=run-a/*.json"))) >= 3
     run = by_run(load_captures(odd_crawl))["run-a"]
     collected = [list(record.items()) for record in brute_force.records_a(run)]
     assert records_in(export, "unsorted.json", "run-a") == collected
@@ -56,7 +56,7 @@ def test_layout_a_files(spark, odd_crawl, tmp_path):
 def test_layout_b_files_survive_a_later_export(spark, odd_crawl, tmp_path):
     captures = read_table(spark, odd_crawl, "captures")
     export = tmp_path / export_b(captures, str(tmp_path), DAY, PartSize(rows=1))
-    assert len(list(export.glob("file=unsorted.json/run_id=run-b/*"))) >= 3
+    assert len(list(export.glob("file=unsorted.json/run_id=run-b/*.json"))) >= 3
     later = export_b(captures.limit(0), str(tmp_path), DAY)
     assert later == f"{export}-1" and read_csv_cells(spark, later, SORTED_CSV, "run_id").isEmpty()
     run = by_run(load_captures(odd_crawl))["run-b"]

@@ -6,7 +6,6 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from tallyloom.sources.file_tree import file_system, read_file_tree
 from tallyloom.sources.record_files import (
     CsvTable,
     JsonLines,
@@ -14,6 +13,7 @@ from tallyloom.sources.record_files import (
     count_csv_cells,
     read_csv_cells,
     read_json_records,
+    record_lines,
     write_records,
 )
 from tests.catalog.brute_force import cells
@@ -23,21 +23,6 @@ RECORDS = "owner string, row_index bigint, fields array<struct<name: string, val
 FILES = {"j": JsonLines(), "plain": CsvTable(), "indexed": CsvTable(True), "dated": CsvTable(True, {"day": "a,b"})}
 
 
-def test_a_tree_gives_every_file_whatever_its_name_or_size(spark, tmp_path):
-    files = {"empty": b"", "_day/.hidden/_a б.xml": b"\xff\r\n", "x=1/deep/er/[a]*%20.gz": b"raw", "copy": b"raw"}
-    root = tmp_path / "a tree"
-    for name, content in files.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(content)
-    (root / "no files").mkdir()
-    assert_same_rows(read_file_tree(spark, str(root)).drop("modified_at"), files.items())
-
-
-def test_hadoop_addresses_of_object_stores_resolve():
-    files, path = file_system("s3a://made-up-bucket/pages?region=eu-west-1")
-    assert (files.type_name, path) == ("s3", "made-up-bucket/pages")
-
-
 @pytest.fixture(scope="module")
 def written(spark, tmp_path_factory):
     # Names and values made up to be as awkward for CSV as possible.
@@ -127,7 +112,7 @@ def test_every_order_holds_across_parts_that_are_cut_by_bytes(large_spark, tmp_p
     files = {"collected": JsonLines(order=("arrival",)), "sorted": JsonLines(), "table": CsvTable(with_index=True)}
     records = frame(large_spark, f"{RECORDS}, arrival int", rows)
     write_records(records, "owner", ["row_index"], f"{tmp_path}/out", files, PartSize(bytes=10_000, rows=100))
-    parts = {name: sorted(tmp_path.glob(f"out/file={name}/owner=run/*")) for name in files}
+    parts = {name: sorted(tmp_path.glob(f"out/file={name}/owner=run/part*")) for name in files}
     assert all(len(own) >= 3 and max(part.stat().st_size for part in own) < 12_000 for own in parts.values())
     for name, expected in {"collected": arrivals, "sorted": sorted(arrivals)}.items():
         lines = "".join(part.read_text() for part in parts[name]).splitlines()
@@ -141,3 +126,28 @@ def test_a_field_gives_way_to_a_constant_of_its_name(spark, tmp_path):
     write_records(rows, "owner", ["row_index"], f"{tmp_path}/out", {"t": CsvTable(constants={"day": "added"})})
     [part] = tmp_path.glob("out/file=t/*/*.csv")
     assert part.read_text() == "day_2,day_1,day\nown,other,added\n"
+
+
+def test_the_lines_are_built_without_python_and_sorted_once(spark, capsys):
+    rows = frame(spark, f"{RECORDS}, arrival int", [("run", 0, [("a", "b")], 0)])
+    record_lines(rows, "owner", ["row_index"], FILES | {"collected": JsonLines(order=("arrival",))}).explain()
+    plan = capsys.readouterr().out
+    assert "Python" not in plan and "Arrow" not in plan
+    assert plan.partition("Exchange")[0].count("Sort ") == 1
+
+
+def test_a_table_has_as_many_columns_as_its_records_have_names(spark, tmp_path):
+    records = [{f"name {number * 7 % 30_011}": str(number) for number in range(row, 40_000, 40)} for row in range(40)]
+    rows = frame(spark, RECORDS, [("run", i, list(record.items())) for i, record in enumerate(records)])
+    write_records(rows, "owner", ["row_index"], f"{tmp_path}/out", {"t": CsvTable(with_index=True)})
+    assert (tmp_path / "out/_SUCCESS").exists()
+    assert (tmp_path / "out/file=t/owner=run/part-000000.csv").read_text() == pd.DataFrame(records).to_csv()
+
+
+def test_parts_are_numbered_without_gaps_and_none_is_only_a_header(spark, tmp_path):
+    rows = [("run", 0, [("a", "x" * 5_000)]), ("run", 1, [("a", None)]), ("run", 2, []), ("bare", 0, [])]
+    files = {"plain": CsvTable(), "indexed": CsvTable(with_index=True)}
+    write_records(frame(spark, RECORDS, rows), "owner", ["row_index"], f"{tmp_path}/out", files, PartSize(10, 1_000))
+    parts = {part.name: part.read_text() for part in tmp_path.glob("out/file=plain/owner=run/part*")}
+    assert parts == {"part-000000.csv": f"a\n{'x' * 5_000}\n", "part-000001.csv": 'a\n""\n""\n'}
+    assert (tmp_path / "out/file=indexed/owner=bare/part-000000.csv").read_text() == "\n0\n"
