@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from tallyloom.plans.sizing import ROWS_PER_TASK
 from tallyloom.plans.staging import OUTPUT_DIR
 from tallyloom.session import build_session
+from tallyloom.sources import file_tree
 from tallyloom.sources.folders import Folder
 from tests.crawl.brute_force import Capture, by_run, load_captures
 from tests.crawl.odd_pages import odd_captures
@@ -102,6 +103,26 @@ def crash_before_write(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]
     return arm
 
 
+@pytest.fixture
+def opened_files(monkeypatch: pytest.MonkeyPatch, tmp_path_factory: pytest.TempPathFactory) -> Callable[[], list[str]]:
+    """Gives a function that names the files of any tree that tasks have opened since it was last called."""
+    log, content = tmp_path_factory.mktemp("opened") / "names", file_tree._content
+    log.touch()
+
+    def logged(files: object, path: str) -> bytes | None:
+        with log.open("a") as names:
+            names.write(f"{os.path.basename(path)}\n")
+        return content(files, path)
+
+    def since_last_call() -> list[str]:
+        names = sorted(log.read_text().splitlines())
+        log.write_text("")
+        return names
+
+    monkeypatch.setattr(file_tree, "_content", logged)
+    return since_last_call
+
+
 @pytest.fixture(scope="session")
 def odd_crawl(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("crawl"), captures=odd_captures())

@@ -65,6 +65,22 @@ def test_a_consumers_folder_is_imported_once(spark, tmp_path):
     assert len(imports) == 1 and set_aside == [("broken", None), ("broken", None), ("missing", b"\xff")]
 
 
+def test_a_later_import_opens_only_new_and_completed_messages(spark, tmp_path, opened_files):
+    def import_with(files):
+        for name, text in files.items():
+            (tmp_path / "files" / f"message-2022-03-11-040506.00000{name}").write_text(text)
+        imports = import_message_folder(spark, f"{tmp_path}/files", f"{tmp_path}/tables")
+        opened = [name.partition(".00000")[2] for name in opened_files()]
+        return opened, rows_of(imports.read("messages"), "msg_offset", "msg_value")
+
+    (tmp_path / "files").mkdir()
+    # Files made up for the test: one whole message, one without an envelope, and one with half of it.
+    first = {"1-value.bin": "a", "1.json": '{"offset": 1}', "2-value.bin": "b", "3.json": '{"off'}
+    assert import_with(first) == (list(first), [(1, b"a")])
+    assert import_with({}) == ([], [(1, b"a")])
+    assert import_with({"2.json": '{"offset": 2}'}) == (["2-value.bin", "2.json"], [(1, b"a"), (2, b"b")])
+
+
 def test_incidents_are_current_after_each_load(spark, tmp_path):
     bursts = ErrorBursts(spark, str(tmp_path))
     for number, (minute, sizes) in enumerate([(0, [(1,)]), (20, [(1,), (1,)]), (10, [(3,)])]):
