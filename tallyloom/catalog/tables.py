@@ -5,16 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyloom.catalog import layout_b
 from tallyloom.catalog.layout_b import PRODUCT
-from tallyloom.catalog.records import LISTING, OFFER, latest_first, offers, price_value
+from tallyloom.catalog.records import LISTING, latest_first, offers, price_value
 from tallyloom.crawl.extraction import extract
 from tallyloom.crawl.triage import is_accepted
 from tallyloom.functions.urls import url_key
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.ranking import first_per_key
-from tallyloom.plans.staging import stage
-from tallyloom.sources.merge_table import MergeTable
-
-_PERIOD = [*LISTING, "valid_from"]
+from tallyloom.plans.staging import stage, stage_if_large
+from tallyloom.sources.loads import Loads, corrections, standing
 
 
 class CurrentCatalog:
@@ -23,20 +21,23 @@ class CurrentCatalog:
     def __init__(self, spark: SparkSession, path: str):
         schema = """shop string, url string, record_id bigint, first_seen timestamp, last_seen timestamp,
             product_name string, price string"""
-        self._table = MergeTable(spark, path, schema, LISTING, self._merge)
+        self._sightings = Loads(spark, path, schema, by="shop")
 
     def load(self, records: DataFrame, load_id: str) -> None:
-        self._table.upsert(records.withColumns(dict.fromkeys(["first_seen", "last_seen"], F.col("run_at"))), load_id)
+        seen = (F.col("run_at").alias(name) for name in ("first_seen", "last_seen"))
+        sightings = records.select(*LISTING, "record_id", *seen, "product_name", "price")
+        self._sightings.append(self._latest(sightings), load_id)
 
     def read(self) -> DataFrame:
         """``listed`` is derived here; stored, it would make each new run rewrite all products of its shop."""
-        products = self._table.read()
+        sightings = self._sightings.read()
+        products = stage_if_large(self._latest(sightings))
         latest_runs = products.groupBy("shop").agg(F.max("last_seen").alias("latest_run"))
         listed = (F.col("last_seen") == F.col("latest_run")).alias("listed")
-        return join_lookup(products, latest_runs, ["shop"], "inner").select(*products.columns, listed)
+        return join_lookup(products, latest_runs, ["shop"], "inner").select(*sightings.columns, listed)
 
     @staticmethod
-    def _merge(rows: DataFrame) -> DataFrame:
+    def _latest(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, LISTING, latest_first("last_seen"), first_seen=F.min("first_seen"))
 
 
@@ -65,25 +66,27 @@ class PriceHistory:
     """Each listing's prices as validity periods.
 
     A late run can split a period, which takes knowing the runs inside it. So the offers are kept beside
-    the periods, and each load works out the periods anew for the listings it touches.
+    the periods, and each load corrects the periods of the listings it touches, reading only their shops.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         seen = "shop string, run_at timestamp, url string, record_id bigint, price_value double"
         periods = """shop string, url string, valid_from timestamp, valid_to timestamp, price_value double,
-            observations bigint"""
-        self._offers = MergeTable(spark, f"{path}/offers", seen, OFFER, lambda rows: offers(rows, "price_value"))
-        self._periods = MergeTable(spark, f"{path}/periods", periods, _PERIOD)
+            observations bigint, change bigint"""
+        self._offers = Loads(spark, f"{path}/offers", seen, by="shop")
+        self._periods = Loads(spark, f"{path}/periods", periods)
 
     def load(self, records: DataFrame, load_id: str) -> None:
-        self._offers.upsert(records.select("*", price_value()), load_id)
-        touched = records.select(*LISTING).distinct()
-        # A stored period that the new ones no longer include is overwritten with nulls, which withdraws it.
-        stored = self._periods.read(only=touched).select(*_PERIOD)
-        self._periods.upsert(price_periods(self._offers.read(only=touched)).join(stored, _PERIOD, "full"), load_id)
+        arrived = stage(offers(records, price_value()))
+        earlier = self._offers.read(arrived).join(arrived.select(*LISTING).distinct(), LISTING, "left_semi")
+        before = stage_if_large(offers(earlier, "price_value"))
+        after = offers(before.unionByName(arrived), "price_value")
+        # The periods go first, as they are worked out from the offers that were stored before this load.
+        self._periods.append(corrections(price_periods(before), price_periods(after)), load_id)
+        self._offers.append(arrived, load_id)
 
     def read(self) -> DataFrame:
-        return self._periods.read().where(F.col("observations").isNotNull())
+        return standing(self._periods.read())
 
 
 class EnrichedCards:
@@ -97,8 +100,8 @@ class EnrichedCards:
         schema = """run_id string, url_key string,
             card struct<card_capture_id: bigint, pos: int, list_name: string, list_price_attr: string>,
             page struct<page_capture_id: bigint, name: string, price: string>"""
-        self._halves = MergeTable(spark, f"{path}/halves", schema, PRODUCT, self._merge)
-        self._joined = MergeTable(spark, f"{path}/joined", schema, PRODUCT, self._merge)
+        self._halves = Loads(spark, f"{path}/halves", schema, by="run_id")
+        self._joined = Loads(spark, f"{path}/joined", schema)
 
     def load(self, captures: DataFrame, load_id: str) -> None:
         details = {name: layout_b.DETAILS[name] for name in ("name", "price")}
@@ -110,13 +113,14 @@ class EnrichedCards:
         page = F.struct(F.col("capture_id").alias("page_capture_id"), "page.name", "page.price")
         products = pages.where((F.col("kind") == "product_b") & is_accepted())
         products = products.select("run_id", url_key("url").alias("url_key"), page.alias("page"))
-        arrived = stage(cards.unionByName(products, allowMissingColumns=True)).dropna(subset=["url_key"])
-        self._halves.upsert(arrived, load_id)
-        self._joined.upsert(self._halves.read(only=arrived.select(*PRODUCT).distinct()).dropna(), load_id)
+        arrived = stage(self._best(cards.unionByName(products, allowMissingColumns=True))).dropna(subset=["url_key"])
+        earlier = self._halves.read(arrived).join(arrived, PRODUCT, "left_semi")
+        self._joined.append(self._best(arrived.unionByName(earlier)).dropna(), load_id)
+        self._halves.append(arrived, load_id)
 
     def read(self) -> DataFrame:
-        return self._joined.read().select(*PRODUCT, "card.*", "page.*").drop("pos")
+        return self._best(self._joined.read()).select(*PRODUCT, "card.*", "page.*").drop("pos")
 
     @staticmethod
-    def _merge(rows: DataFrame) -> DataFrame:
+    def _best(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*PRODUCT).agg(F.min("card").alias("card"), F.min("page").alias("page"))

@@ -14,7 +14,7 @@ from tallyloom.catalog.saved_pages import extract_saved_pages
 from tallyloom.catalog.tables import CurrentCatalog, EnrichedCards, PriceHistory
 from tallyloom.crawl.archive import PageArchive, import_page_tree
 from tallyloom.crawl.fetch import HttpTransport, fetch_outstanding
-from tallyloom.crawl.monitoring import HEALTH_KEYS, PAGES_PER_MINUTE, crawl_health
+from tallyloom.crawl.monitoring import PAGES_PER_MINUTE, CrawlHealth
 from tallyloom.crawl.schedule import DELAY_SECONDS, write_schedule
 from tallyloom.ledger.backfill import apply_changes, run_backfill, undo_changes
 from tallyloom.ledger.matching import Rule
@@ -26,7 +26,7 @@ from tallyloom.ledger.trace import TraceTable
 from tallyloom.messages import monitors
 from tallyloom.messages.archive import EnvelopeArchive, RoutedPolls, archive_messages
 from tallyloom.messages.folder_import import import_message_folder
-from tallyloom.messages.polls import OUTBOUND_TOPIC, PARTITION, of_topics
+from tallyloom.messages.polls import OUTBOUND_TOPIC, of_topics
 from tallyloom.messages.publish import MAX_MESSAGE_BYTES, publish, reconcile
 from tallyloom.messages.replay import replay_archive
 from tallyloom.messages.replies import TicketReplies
@@ -47,14 +47,12 @@ _LOADED_TABLES = {
     "hourly-traffic": ("topic_messages", HourlyTraffic),
     "ticket-replies": ("topic_messages", TicketReplies),
     "error-bursts": ("topic_messages", monitors.ErrorBursts),
+    "crawl-health": ("captures", CrawlHealth),
     "enriched-cards": ("captures", EnrichedCards),
     "current-catalog": ("product_records", CurrentCatalog),
     "price-history": ("product_records", PriceHistory),
 }
-_AGGREGATIONS = {
-    "progress": ("topic_messages", monitors.progress, PARTITION),
-    "crawl-health": ("captures", crawl_health, HEALTH_KEYS),
-}
+_AGGREGATIONS = {"progress": ("topic_messages", monitors.progress)}
 
 _parser = argparse.ArgumentParser(prog="tallyloom", description="Spark jobs for ledgers, messages and catalogues.")
 _parser.add_argument("--master", help="the Spark master, unless spark-submit gives one")
@@ -261,8 +259,8 @@ def _replay(spark: SparkSession, args: Namespace) -> DataFrame:
 def _maintain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a derived table current from a stream."""
     if args.table in _AGGREGATIONS:
-        source, aggregate, keys = _AGGREGATIONS[args.table]
-        return run_aggregation(aggregate(_stream(spark, args, source)), keys, args.output, args.checkpoint, args.until)
+        source, aggregate = _AGGREGATIONS[args.table]
+        return run_aggregation(aggregate(_stream(spark, args, source)), args.output, args.checkpoint, args.until)
     source, open_table = _LOADED_TABLES[args.table]
     table = open_table(spark, args.output)
     run_loads(_stream(spark, args, source), args.checkpoint, table.load, args.until)

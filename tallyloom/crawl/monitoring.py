@@ -2,14 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.crawl.triage import is_usable, triage
 from tallyloom.functions.times import micros, utc_date
+from tallyloom.sources.loads import Loads
 
 PAGES_PER_MINUTE = 30
-HEALTH_KEYS = ["shop", "window_start"]
+
+_HEALTH_COUNTS = ["capture_count", "retries", "usable", "challenges"]
 
 
 def request_rates(
@@ -35,12 +37,9 @@ def request_rates(
     )
 
 
-def crawl_health(captures: DataFrame, window: str = "10 minutes") -> DataFrame:
-    """Usable, retried and challenged responses per shop and window, of a table or a stream.
-
-    There is no watermark, so a late capture still counts; the state is one row per shop and window.
-    """
-    windows = (
+def response_counts(captures: DataFrame, window: str = "10 minutes") -> DataFrame:
+    """All, retried, usable and challenged responses per shop and window."""
+    return (
         triage(captures)
         .groupBy("shop", F.window("captured_at", window)["start"].alias("window_start"))
         .agg(
@@ -50,4 +49,22 @@ def crawl_health(captures: DataFrame, window: str = "10 minutes") -> DataFrame:
             F.count_if(F.col("state") == "challenge").alias("challenges"),
         )
     )
-    return windows.withColumn("usable_share", F.col("usable") / F.col("capture_count"))
+
+
+class CrawlHealth:
+    """Keeps ``response_counts`` current over a stream, with the share of usable responses.
+
+    Each load appends its own counts. So a capture counts however late it comes, and no state grows with time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, window: str = "10 minutes"):
+        counts = ", ".join(f"{name} bigint" for name in _HEALTH_COUNTS)
+        self._counts, self._window = Loads(spark, path, f"shop string, window_start timestamp, {counts}"), window
+
+    def load(self, captures: DataFrame, load_id: str) -> None:
+        self._counts.append(response_counts(captures, self._window), load_id)
+
+    def read(self) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in _HEALTH_COUNTS)
+        windows = self._counts.read().groupBy("shop", "window_start").agg(*totals)
+        return windows.withColumn("usable_share", F.col("usable") / F.col("capture_count"))

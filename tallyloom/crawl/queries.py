@@ -11,7 +11,7 @@ from tallyloom.crawl.triage import best_attempts, triage
 from tallyloom.functions.text import sha256
 from tallyloom.plans.staging import output_path, stage
 from tallyloom.sources.tables import check_tables, read_table
-from tallyloom.streaming.replay import drain_aggregation, stream_table
+from tallyloom.streaming.replay import drain, stream_table
 
 
 def page_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,8 +100,7 @@ def crawl_rate_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def crawl_health_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Usable, retried and challenged responses per shop and ten minutes, kept current from the stream."""
-    health = monitoring.crawl_health(stream_table(spark, folder, "captures"))
-    return drain_aggregation(health, monitoring.HEALTH_KEYS, "crawl-health")
+    return drain(stream_table(spark, folder, "captures"), monitoring.CrawlHealth, "crawl-health")
 
 
 def _captures(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tallyloom.ledger.matching import Rule, selected_accounts, selected_postings
 from tallyloom.ledger.tables import Ledger
 from tallyloom.plans.staging import stage
 from tallyloom.sources.folders import Folder
-from tallyloom.sources.merge_table import MergeTable
+from tallyloom.sources.loads import Loads
 
 _UNIT = ["company_id", "unit_id"]
 
@@ -24,7 +24,7 @@ class ArrivingPostings:
         self._folder, self._ledger, self._rule = Folder(spark, path), ledger, rule
         self._lookup = stage(unit_lookup(ledger, rule))
         schema = "company_id bigint, unit_id bigint, posting_count bigint, last_date date"
-        self._counts = MergeTable(spark, f"{path}/counts", schema, _UNIT, _add_up)
+        self._counts = Loads(spark, f"{path}/counts", schema)
 
     def load(self, postings: DataFrame, load_id: str) -> None:
         ledger = self._ledger.with_tables(postings=postings)
@@ -33,11 +33,11 @@ class ArrivingPostings:
         misses = selected_postings(ledger, self._rule, outcomes).where(F.col("unit_id").isNull())
         (self._folder / "postings").publish(f"load={load_id}", filled.write.parquet)
         (self._folder / "misses").publish(f"load={load_id}", misses.drop("unit_id", "matched_by").write.parquet)
-        self._counts.upsert(outcomes, load_id)
+        self._counts.append(_add_up(outcomes), load_id)
 
     def read(self) -> DataFrame:
         """The selected postings so far per company and unit found, the misses under a null unit."""
-        return self._counts.read()
+        return _add_up(self._counts.read())
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

@@ -5,17 +5,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.times import micros, period_number
+from tallyloom.functions.times import micros, period_number, utc_date
 from tallyloom.messages.polls import END_OF_PARTITION, PARTITION, messages_with
+from tallyloom.operators.joins import join_lookup
 from tallyloom.plans.staging import stage
-from tallyloom.sources.merge_table import MergeTable
+from tallyloom.sources.loads import Loads
 
 BURST_GAP = timedelta(seconds=600)
 
 _INCIDENT = ["topic", "error_name"]
 _SLOT = ["slot", *_INCIDENT]
 _EVENT = [*_SLOT, "msg_partition", "poll_id", "received_at"]
-_BURST = [*_INCIDENT, "first_at"]
 
 
 def progress(polls: DataFrame) -> DataFrame:
@@ -58,23 +58,23 @@ class ErrorBursts:
         incident = "topic string, error_name string"
         extent = "first_at timestamp, last_at timestamp, event_count bigint"
         event = f"slot bigint, {incident}, msg_partition int, poll_id bigint, received_at timestamp"
-        self._events = MergeTable(spark, f"{path}/events", event, _EVENT, DataFrame.distinct)
-        self._slots = MergeTable(spark, f"{path}/slots", f"slot bigint, {incident}, {extent}", _SLOT)
-        self._bursts = MergeTable(spark, f"{path}/bursts", f"{incident}, {extent}", _BURST)
+        self._events = Loads(spark, f"{path}/events", f"{event}, day string", by="day")
+        self._slots = Loads(spark, f"{path}/slots", f"slot bigint, {incident}, {extent}")
         self._gap = gap
 
     def load(self, polls: DataFrame, load_id: str) -> None:
         name = F.col("msg_error.name")
         errors = polls.where(F.col("msg_error").isNotNull() & ~name.eqNullSafe(END_OF_PARTITION))
         errors = errors.withColumns({"error_name": name, "slot": period_number("received_at", self._gap)})
-        self._events.upsert(errors, load_id)
-        touched = self._events.read(only=errors.select("slot").distinct()).groupBy(*_SLOT)
+        day = utc_date(F.timestamp_micros(F.col("slot") * micros(self._gap))).cast("string").alias("day")
+        errors = stage(errors.select(*_EVENT, day))
+        self._events.append(errors, load_id)
+        touched = join_lookup(self._events.read(errors), errors.select("slot").distinct(), ["slot"], "left_semi")
         extent = F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
-        self._slots.upsert(touched.agg(*extent, F.count("*").alias("event_count")), load_id)
-        before, after = self.read(), stage(error_bursts(self._slots.read(), self._gap))
-        # An incident that a late event has joined to an earlier one is overwritten with nulls, which withdraws it.
-        withdrawn = before.select(*_BURST).subtract(after.select(*_BURST))
-        self._bursts.upsert(after.subtract(before).unionByName(withdrawn, allowMissingColumns=True), load_id)
+        self._slots.append(touched.distinct().groupBy(*_SLOT).agg(*extent, F.count("*").alias("event_count")), load_id)
 
     def read(self) -> DataFrame:
-        return self._bursts.read().where(F.col("event_count").isNotNull())
+        """A slot only ever gains events, so its widest extent and its highest count are the current ones."""
+        extent = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+        slots = self._slots.read().groupBy(*_SLOT).agg(*extent, F.max("event_count").alias("event_count"))
+        return error_bursts(slots, self._gap)

@@ -102,7 +102,7 @@ def message_reply_matching(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_progress(spark: SparkSession, folder: str) -> DataFrame:
     """The running count of good messages and the position to commit, per partition."""
-    return drain_aggregation(monitors.progress(_stream(spark, folder)), PARTITION, "progress")
+    return drain_aggregation(monitors.progress(_stream(spark, folder)), "progress")
 
 
 def message_error_bursts(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyloom.messages.polls import INBOUND_TOPIC, OUTBOUND_TOPIC, RECORD, firs
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.ranking import running_sums
 from tallyloom.plans.staging import stage, stage_if_large
-from tallyloom.sources.merge_table import MergeTable
+from tallyloom.sources.loads import Loads, corrections, standing
 
 REPLY_WITHIN = timedelta(hours=1)
 
@@ -54,23 +54,26 @@ class TicketReplies:
     ):
         seen = "topic string, msg_partition int, msg_offset bigint, poll_id bigint, msg_key binary, time timestamp"
         matches = """msg_partition int, msg_offset bigint, sent_at timestamp, reply_count bigint,
-            first_reply_at timestamp"""
-        self._seen = MergeTable(spark, f"{path}/seen", seen, RECORD, first_deliveries)
-        self._matches = MergeTable(spark, f"{path}/tickets", matches, _POSITION)
+            first_reply_at timestamp, change bigint"""
+        self._seen = Loads(spark, f"{path}/seen", seen)
+        self._matches = Loads(spark, f"{path}/tickets", matches)
         self._ticket_topic, self._reply_topic, self._within = ticket_topic, reply_topic, within
 
     def load(self, polls: DataFrame, load_id: str) -> None:
-        topic = F.col("topic")
+        topic, seen = F.col("topic"), self._seen.read()
         both = polls.where(topic.isin(self._ticket_topic, self._reply_topic))
         arrived = stage(records(both, "msg_key", message_time().alias("time")))
         # A late first delivery may carry another key than the one it replaces, which touches both keys.
-        versions = arrived.unionByName(self._seen.read(only=arrived.select(*RECORD)))
-        related = self._seen.find(versions.select("msg_key").distinct())
-        current = stage(first_deliveries(versions.unionByName(related)))
+        versions = stage_if_large(arrived.unionByName(seen.join(arrived, RECORD, "left_semi")))
+        touched = versions.select("msg_key").distinct()
+        related = seen.join(join_lookup(seen, touched, ["msg_key"], "left_semi").select(*RECORD), RECORD, "left_semi")
+        # A record whose first delivery has an untouched key is left alone, as the rest of that key was not read.
+        current = stage_if_large(first_deliveries(versions.unionByName(related)))
+        current = stage(join_lookup(current, touched, ["msg_key"], "left_semi", nulls_match=True))
         tickets, replies = current.where(topic == self._ticket_topic), current.where(topic == self._reply_topic)
-        # The matches go first, as the keys they replace are known only until ``seen`` has this load.
-        self._matches.upsert(match_replies(tickets, replies, self._within), load_id)
-        self._seen.upsert(arrived, load_id)
+        before = standing(self._matches.read().join(tickets, _POSITION, "left_semi"))
+        self._matches.append(corrections(before, match_replies(tickets, replies, self._within)), load_id)
+        self._seen.append(arrived, load_id)
 
     def read(self) -> DataFrame:
-        return self._matches.read()
+        return standing(self._matches.read())

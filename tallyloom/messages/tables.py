@@ -1,7 +1,8 @@
 """Tables kept current from poll results, load by load.
 
 No row may be dropped for being late, so there is no watermark. What has to be remembered per record or
-key therefore lies in stored tables, not in stream state that would grow for ever.
+key therefore lies in stored tables, not in stream state that would grow for ever. A load appends what it adds, and
+reading groups the loads, so their order never matters.
 """
 
 from datetime import timedelta
@@ -13,11 +14,12 @@ from tallyloom.functions.times import micros, period_start
 from tallyloom.messages.polls import PARTITION, RECORD, first_deliveries, message_time, messages_with, records
 from tallyloom.operators.ranking import first_per_key, greatest_first
 from tallyloom.plans.staging import stage
-from tallyloom.sources.merge_table import MergeTable
+from tallyloom.sources.loads import Loads
 
 _KEY = [*PARTITION, "msg_key"]
 _DELIVERY = [*RECORD, "poll_id"]
 _DELIVERY_SCHEMA = "topic string, msg_partition int, msg_offset bigint, poll_id bigint"
+_CONTENT = ["received_at", "msg_time", "msg_key", "msg_value", "headers"]
 _HOUR = ["topic", "hour_start"]
 _TRAFFIC = ["record_count", "value_bytes", "late_records"]
 
@@ -31,22 +33,21 @@ class CompactedRecords:
     def __init__(self, spark: SparkSession, path: str):
         schema = f"""{_DELIVERY_SCHEMA}, received_at timestamp, msg_time timestamp, msg_key binary, msg_value binary,
             headers array<struct<hdr_key: string, hdr_value: binary>>, deliveries bigint"""
-        self._records = MergeTable(spark, f"{path}/records", schema, RECORD, self._merge)
-        self._receipts = MergeTable(spark, f"{path}/receipts", _DELIVERY_SCHEMA, _DELIVERY, DataFrame.distinct)
+        self._records = Loads(spark, f"{path}/records", schema, by="topic")
+        self._receipts = Loads(spark, f"{path}/receipts", _DELIVERY_SCHEMA, by="topic")
 
     def load(self, polls: DataFrame, load_id: str) -> None:
-        deliveries = messages_with(polls, *RECORD)
-        merged_before = self._receipts.read(only=deliveries.select(*_DELIVERY).distinct())
-        new = deliveries.dropDuplicates(_DELIVERY).join(merged_before, _DELIVERY, "left_anti")
+        deliveries = messages_with(polls, *RECORD).select(*_DELIVERY, *_CONTENT, F.lit(1).alias("deliveries"))
+        new = deliveries.dropDuplicates(_DELIVERY).join(self._receipts.read(deliveries), _DELIVERY, "left_anti")
         # Receipts go last: a load that is cut off between the two writes is then completed by its replay.
-        self._records.upsert(new.withColumn("deliveries", F.lit(1)), load_id)
-        self._receipts.upsert(deliveries, load_id)
+        self._records.append(self._once_each(new), load_id)
+        self._receipts.append(new, load_id)
 
     def read(self) -> DataFrame:
-        return self._records.read()
+        return self._once_each(self._records.read())
 
     @staticmethod
-    def _merge(rows: DataFrame) -> DataFrame:
+    def _once_each(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, RECORD, ["poll_id"], deliveries=F.sum("deliveries"))
 
 
@@ -58,16 +59,17 @@ class LatestValues:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{_DELIVERY_SCHEMA}, msg_key binary, msg_time timestamp, msg_value binary"
-        self._table = MergeTable(spark, path, schema, _KEY, self._merge)
+        self._updates = Loads(spark, path, schema, by="topic")
 
     def load(self, polls: DataFrame, load_id: str) -> None:
-        self._table.upsert(messages_with(polls, *RECORD, "msg_key"), load_id)
+        updates = messages_with(polls, *RECORD, "msg_key").select(*_DELIVERY, "msg_key", "msg_time", "msg_value")
+        self._updates.append(self._latest(updates), load_id)
 
     def read(self) -> DataFrame:
-        return self._table.read().where(F.col("msg_value").isNotNull())
+        return self._latest(self._updates.read()).where(F.col("msg_value").isNotNull())
 
     @staticmethod
-    def _merge(rows: DataFrame) -> DataFrame:
+    def _latest(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, _KEY, [greatest_first("msg_offset"), "poll_id"])
 
 
@@ -80,8 +82,8 @@ class HourlyTraffic:
 
     def __init__(self, spark: SparkSession, path: str, late_after: timedelta = timedelta(seconds=600)):
         amounts = "hour_start timestamp, record_count bigint, value_bytes bigint, late_records bigint"
-        self._counted = MergeTable(spark, f"{path}/counted", f"{_DELIVERY_SCHEMA}, {amounts}", RECORD, first_deliveries)
-        self._hours = MergeTable(spark, f"{path}/hours", f"topic string, {amounts}", _HOUR, self._add_up)
+        self._counted = Loads(spark, f"{path}/counted", f"{_DELIVERY_SCHEMA}, {amounts}", by="topic")
+        self._hours = Loads(spark, f"{path}/hours", f"topic string, {amounts}")
         self._late_after = late_after
 
     def load(self, polls: DataFrame, load_id: str) -> None:
@@ -95,15 +97,15 @@ class HourlyTraffic:
                 (delay > micros(self._late_after)).cast("long").alias("late_records"),
             )
         )
-        before = self._counted.read(only=arrived.select(*RECORD))
+        before = first_deliveries(self._counted.read(arrived).join(arrived, RECORD, "left_semi"))
         after = first_deliveries(arrived.unionByName(before))
         taken_back = before.withColumns({amount: -F.col(amount) for amount in _TRAFFIC})
         # The hours go first, as they are worked out from what ``counted`` held before this load.
-        self._hours.upsert(after.unionByName(taken_back), load_id)
-        self._counted.upsert(arrived, load_id)
+        self._hours.append(self._add_up(after.unionByName(taken_back)), load_id)
+        self._counted.append(arrived, load_id)
 
     def read(self) -> DataFrame:
-        return self._hours.read().where(F.col("record_count") > 0)
+        return self._add_up(self._hours.read()).where(F.col("record_count") > 0)
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:

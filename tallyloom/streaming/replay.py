@@ -1,6 +1,6 @@
 """Stored tables as streams or as a series of loads, to run an incremental job over history."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from math import ceil
 from typing import Protocol
 
@@ -60,7 +60,7 @@ def drain(stream: DataFrame, open_table: Callable[[SparkSession, str], LoadedTab
     return table.read()
 
 
-def drain_aggregation(aggregation: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """The same for a stateful aggregation."""
+def drain_aggregation(aggregation: DataFrame, name: str) -> DataFrame:
+    """The same for a streaming aggregation that has few groups."""
     output = output_path(aggregation.sparkSession, name)
-    return run_aggregation(aggregation, keys, f"{output}/table", f"{output}/checkpoint")
+    return run_aggregation(aggregation, f"{output}/table", f"{output}/checkpoint")

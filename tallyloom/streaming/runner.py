@@ -1,13 +1,14 @@
 """Hands each micro-batch to a job under an id that stays the same when the batch is replayed."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.plans.staging import scratch_scope, stage
-from tallyloom.sources.merge_table import MergeTable
+from tallyloom.plans.staging import scratch_scope
+from tallyloom.sources.folders import Folder
+from tallyloom.sources.tables import empty_table
 
 
 class Until(StrEnum):
@@ -56,14 +57,25 @@ def run_loads(
         query.stop()
 
 
-def run_aggregation(
-    aggregation: DataFrame, keys: Sequence[str], output: str, checkpoint: str, until: Until = Until.DRAINED
-) -> DataFrame:
-    """Run a stateful streaming aggregation, upsert the rows that each batch changes, and return the table."""
-    table = MergeTable(aggregation.sparkSession, output, aggregation.schema, keys)
-    # Staging runs every batch, even a replayed one that the table will skip: only then does Spark save its state.
-    run_loads(aggregation, checkpoint, lambda changed, load_id: table.upsert(stage(changed), load_id), until, "update")
-    return table.read()
+def run_aggregation(aggregation: DataFrame, output: str, checkpoint: str, until: Until = Until.DRAINED) -> DataFrame:
+    """Run a streaming aggregation that has few groups, publish its whole result after each batch, and return the last.
+
+    Spark keeps the groups in its state, across restarts too. Each result appears whole under ``output``, in a folder
+    with the next number, so a reader takes the highest. A replayed batch publishes the same result once more.
+    """
+    spark = aggregation.sparkSession
+    folder = Folder(spark, output)
+    latest = max(map(int, folder.names()), default=0)
+
+    def publish(result: DataFrame, load_id: str) -> None:
+        nonlocal latest
+        folder.publish(f"{latest + 1:010d}", result.write.parquet)
+        latest += 1
+
+    run_loads(aggregation, checkpoint, publish, until, "complete")
+    if not latest:
+        return empty_table(spark, aggregation.schema)
+    return spark.read.schema(aggregation.schema).parquet(f"{folder.path}/{latest:010d}")
 
 
 def _await_first_trigger(query: StreamingQuery) -> None:

@@ -6,10 +6,10 @@ from pyspark.errors import StreamingQueryException
 
 from tallyloom.catalog.sql import CURRENT_CATALOG, PRICE_PERIODS
 from tallyloom.catalog.tables import CurrentCatalog, EnrichedCards, PriceHistory
-from tallyloom.crawl.monitoring import HEALTH_KEYS, crawl_health
+from tallyloom.crawl.monitoring import CrawlHealth
 from tallyloom.crawl.sql import CRAWL_HEALTH
 from tallyloom.sources.tables import read_table
-from tallyloom.streaming.replay import drain_aggregation, stream_table
+from tallyloom.streaming.replay import drain, stream_table
 from tallyloom.streaming.runner import run_loads
 from tests.catalog.brute_force import enriched_cards
 from tests.crawl.brute_force import load_captures
@@ -59,5 +59,5 @@ def test_cards_and_pages_meet_in_either_order(fed_across_a_crash, small_data_dir
 
 
 def test_late_captures_count_towards_crawl_health(shuffled_stream, small_data_dir):
-    health = drain_aggregation(crawl_health(shuffled_stream(small_data_dir, "captures")), HEALTH_KEYS, "health")
+    health = drain(shuffled_stream(small_data_dir, "captures"), CrawlHealth, "health")
     assert_matches_sql(health, CRAWL_HEALTH, small_data_dir)

@@ -9,11 +9,11 @@ from pyspark.errors import StreamingQueryException
 from tallyloom.functions.text import sha256, to_hex
 from tallyloom.messages import monitors, sql
 from tallyloom.messages.archive import EnvelopeArchive, MessageArchive, RoutedPolls, archive_messages
-from tallyloom.messages.polls import OUTBOUND_TOPIC, PARTITION
+from tallyloom.messages.polls import OUTBOUND_TOPIC
 from tallyloom.messages.replay import replay_archive
 from tallyloom.messages.replies import TicketReplies
 from tallyloom.messages.tables import CompactedRecords, HourlyTraffic, LatestValues
-from tallyloom.sources.merge_table import MergeTable
+from tallyloom.sources.folders import Folder
 from tallyloom.sources.tables import read_table
 from tallyloom.streaming.replay import stream_table
 from tallyloom.streaming.runner import Until, run_aggregation, run_loads
@@ -63,21 +63,35 @@ def test_stored_tables(
 
 
 def test_state_survives_a_crash_after_the_write(stream, odd_messages, tmp_path, monkeypatch):
-    upsert, loads = MergeTable.upsert, []
+    publish, published = Folder.publish, []
 
-    def killed_after_second(table, rows, load_id):
-        upsert(table, rows, load_id)
-        loads.append(load_id)
-        if len(loads) == 2:
+    def killed_after_second(folder, name, write):
+        published.append(publish(folder, name, write))
+        if len(published) == 2:
             raise OSError("killed for the test")
 
-    monkeypatch.setattr(MergeTable, "upsert", killed_after_second)
-    arguments = monitors.progress(stream), PARTITION, f"{tmp_path}/table", f"{tmp_path}/checkpoint"
+    monkeypatch.setattr(Folder, "publish", killed_after_second)
+    arguments = monitors.progress(stream), f"{tmp_path}/table", f"{tmp_path}/checkpoint"
     with pytest.raises(StreamingQueryException, match="killed for the test"):
         run_aggregation(*arguments)
     assert_matches_sql(run_aggregation(*arguments), sql.PROGRESS, odd_messages)
 
 
+def test_all_positions_are_published_after_each_batch_and_never_go_back(spark, tmp_path):
+    def positions_after(*places):
+        polls = [{"topic": "t", "msg_partition": partition, "msg_offset": offset} for partition, offset in places]
+        if polls:
+            deliver(tmp_path, "topic_messages", polls)
+        progress = monitors.progress(stream_table(spark, str(tmp_path), "topic_messages"))
+        result = run_aggregation(progress, f"{tmp_path}/positions", f"{tmp_path}/checkpoint")
+        return rows_of(result, "msg_partition", "good_messages", "next_offset")
+
+    assert positions_after() == []
+    assert positions_after((0, 7), (1, 3)) == [(0, 1, 8), (1, 1, 4)]
+    assert positions_after((0, 2)) == positions_after() == [(0, 2, 8), (1, 1, 4)]
+    assert [len(pq.read_table(folder)) for folder in sorted(tmp_path.glob("positions/0*"))] == [2, 2]
+
+
 def test_the_archive_resumes_from_a_stop_and_from_a_crash(spark, stream, odd_messages, tmp_path, crash_before_write):
     output, checkpoint = f"{tmp_path}/archive", f"{tmp_path}/checkpoint"
     archive_messages(stream, output, checkpoint, until=Until.ONE_BATCH)

@@ -5,10 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.plans.staging import restage, scratch_path, scratch_scope, stage
-from tallyloom.sources import merge_table
+from tallyloom.plans.staging import restage, scratch_path, scratch_scope, stage, stage_and_measure
 from tallyloom.sources.folders import Folder
-from tallyloom.sources.merge_table import MergeTable
+from tallyloom.sources.loads import Loads, corrections, standing
 from tests.support import frame, rows_of
 
 SCHEMA = "key int, amount bigint"
@@ -32,50 +31,40 @@ def test_a_failed_write_publishes_nothing_and_a_repeat_writes_nothing(spark, tmp
     assert spark.read.parquet(folder.path).count() == 3
 
 
-def test_loads_merge_once_each(spark, tmp_path, any_size):
+def test_loads_count_once_each(spark, tmp_path):
     expected = Counter()
-    assert MergeTable(spark, tmp_path, SCHEMA, ["key"], add_up).read().isEmpty()
+    assert Loads(spark, tmp_path, SCHEMA).read().isEmpty()
     for number, keys in enumerate([range(3_000), [1, 1, None], [None, 5_000], [], range(9_000), [2]]):
         for _ in range(2):
-            table = MergeTable(spark, tmp_path, SCHEMA, ["key"], add_up)
-            table.upsert(frame(spark, SCHEMA, [(key, 1) for key in keys]), f"load.{number}")
+            table = Loads(spark, tmp_path, SCHEMA)
+            table.append(frame(spark, SCHEMA, [(key, 1) for key in keys]), f"load.{number}")
         expected.update(keys)
-        assert dict(rows_of(table.read())) == expected
-    assert rows_of(table.read(only=frame(spark, "key int", [(1,), (1,), (-1,)]))) == [(1, 4)]
-
-
-def test_small_loads_do_not_rewrite_a_large_table_until_they_outweigh_it(spark, tmp_path, as_if_large):
-    table = MergeTable(spark, tmp_path, SCHEMA, ["key"])
-    for number, keys in enumerate([range(3_000), [1], range(1, 9_000), [2]]):
-        table.upsert(frame(spark, SCHEMA, [(key, -number) for key in keys]), str(number))
-        assert dict(rows_of(table.read()))[keys[0]] == -number
-    assert [name.split(".")[1] for name in Folder(spark, tmp_path).names()] == ["full", "changes", "changes", "full"]
-    assert rows_of(table.read())[:3] == [(0, 0), (1, -2), (2, -3)]
-
-
-def test_rows_are_found_by_their_current_values_only(spark, tmp_path, as_if_large):
-    table = MergeTable(spark, tmp_path, SCHEMA, ["key"])
-    table.upsert(frame(spark, SCHEMA, [(key, key) for key in range(3_000)]), "first")
-    table.upsert(frame(spark, SCHEMA, [(1, 0), (7, 1)]), "second")
-    assert rows_of(table.find(frame(spark, "amount bigint", [(1,), (2,)]))) == [(2, 2), (7, 1)]
-
-
-def test_a_small_load_prunes_the_stored_table(spark, tmp_path, as_if_large, capsys):
-    table = MergeTable(spark, tmp_path, "topic string, n bigint", ["topic", "n"])
-    table.upsert(spark.range(3_000).select(F.lit("t").alias("topic"), F.col("id").alias("n")), "first")
-    found = table.read(only=frame(spark, "topic string, n bigint", [("t", 2_990), ("t", 3_010), (None, 0)]))
-    found.explain("formatted")
-    assert "LessThanOrEqual(topic,t), GreaterThanOrEqual(n,2990), LessThanOrEqual(n,3010)" in capsys.readouterr().out
-    assert rows_of(found) == [("t", 2_990)]
-
-
-def test_many_small_loads_are_folded_without_rewriting_the_table(spark, tmp_path, as_if_large, monkeypatch):
-    monkeypatch.setattr(merge_table, "_MAX_CHANGE_PARTS", 2)
-    table = MergeTable(spark, tmp_path, SCHEMA, ["key"], add_up)
-    for number, keys in enumerate([range(9_000), *[[0]] * 4]):
-        table.upsert(frame(spark, SCHEMA, [(key, 1) for key in keys]), str(number))
-    kinds = [name.split(".")[1] for name in Folder(spark, tmp_path).names()]
-    assert kinds == ["full", "changes", "changes", "merged", "changes"] and rows_of(table.read())[0] == (0, 5)
+        assert dict(rows_of(add_up(table.read()))) == expected
+
+
+def test_a_load_reads_only_the_folders_that_it_touches(spark, tmp_path):
+    schema = "shop string, amount bigint"
+    table = Loads(spark, tmp_path, schema, by="shop")
+    table.append(frame(spark, schema, [("007", 1), ("", 2), ("a/b=c", 3), ("other", 4)]), "first")
+    table.append(frame(spark, schema, []), "second")
+    assert rows_of(table.read()) == [("", 2), ("007", 1), ("a/b=c", 3), ("other", 4)]
+    for file in tmp_path.glob("load=first/shop=other/*.parquet"):
+        file.write_bytes(b"damaged for the test")
+    touched = frame(spark, schema, [("007", 0), ("", 0), ("new", 0)])
+    assert rows_of(table.read(touched)) == [("", 2), ("007", 1)]
+
+
+def test_corrections_hold_only_what_changed_and_add_up_to_the_last_version(spark):
+    versions = [frame(spark, SCHEMA, rows) for rows in ([], [(1, None), (2, 5)], [(1, None), (2, 6)], [(2, 5)])]
+    first, second, third = map(corrections, versions, versions[1:])
+    assert rows_of(second) == [(2, 5, -1), (2, 6, 1)]
+    assert rows_of(standing(third.union(first).union(second))) == [(2, 5)]
+
+
+def test_rows_are_measured_while_they_are_staged(spark):
+    for rows, total in [(spark.range(4), 6), (spark.range(4).where("id < 0").distinct(), None)]:
+        table, measured = stage_and_measure(rows, F.sum("id"))
+        assert (rows_of(table), measured) == (rows_of(rows), total)
 
 
 def test_a_spent_pass_is_removed(spark):
