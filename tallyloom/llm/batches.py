@@ -80,6 +80,12 @@ def hashed_parts(parts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return hashes[codes[filled]], np.searchsorted(filled, offsets_of(parts))
 
 
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``hashed_parts`` of the texts' words, lower-cased and split at white space."""
+    # At final white space Arrow's split looks past the text, and what happens to lie there can join it to the word.
+    return hashed_parts(pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(pc.utf8_lower(texts))))
+
+
 def hashed_shingles(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every ``width`` consecutive words of each text, or of all its words if it has fewer, with offsets."""
     lengths = np.diff(offsets)
