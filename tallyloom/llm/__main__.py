@@ -16,6 +16,9 @@ QUERIES = {
         queries.embedding_near_copies,
         queries.repeated_lines,
         queries.repeated_substrings,
+        queries.text_fingerprints,
+        queries.whitened_embeddings,
+        queries.repaired_conversations,
         queries.source_mix,
         queries.packed_pieces,
         queries.ring_shards,

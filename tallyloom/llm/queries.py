@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.columns import whole_text, word_count
+from tallyloom.llm.conversations import repair_conversations, repaired_turns
 from tallyloom.llm.embedding_dedup import embedding_classes
 from tallyloom.llm.exact_dedup import mark_copies
+from tallyloom.llm.fingerprints import fingerprint_documents
 from tallyloom.llm.jaccard_join import jaccard_classes
 from tallyloom.llm.line_dedup import remove_repeated_lines
 from tallyloom.llm.mixing import cyclic_weights, plan_mix
@@ -16,6 +18,7 @@ from tallyloom.llm.sharding import assign_shards
 from tallyloom.llm.substring_dedup import remove_repeated_substrings
 from tallyloom.llm.tables import read_corpus
 from tallyloom.llm.tokens import Vocabulary
+from tallyloom.llm.whitening import whiten_embeddings
 
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
@@ -121,6 +124,21 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_classes(read_corpus(spark, folder))
 
 
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's 128 weighted samples of its words, by which it can be compared with any other."""
+    return fingerprint_documents(read_corpus(spark, folder), carry=["doc_id"])
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector on the principal axes of all, centred and scaled so that the covariance is the identity."""
+    return whiten_embeddings(read_corpus(spark, folder, "embeddings"), carry=["vec_id"])
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The turns of all conversations after the cheapest edits that make user and assistant alternate."""
+    return repaired_turns(repair_conversations(read_corpus(spark, folder, "conversations")))
+
+
 def _extent_of_removed(count_name: str) -> tuple[Column, Column]:
     total = F.aggregate("removed", F.lit(0).cast("long"), lambda so_far, span: so_far + span.end - span.start)
     return total.alias("n_removed"), F.size("removed").cast("long").alias(count_name)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
     "labels": "doc_id bigint, quality int, toxic int",
 }
 
