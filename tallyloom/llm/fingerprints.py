@@ -20,7 +20,7 @@ from tallyloom.llm.batches import hashed_shingles, hashed_words, offsets_of, own
 from tallyloom.llm.columns import packed, unpacked, whole_text
 
 _SAMPLE_DIGITS = 8
-_PORTION_BYTES = 1 << 22
+_PORTION_BYTES = 1 << 23
 _TERMS_AT_ONCE = 1 << 14
 # The odd factors of MurmurHash3's 32-bit finaliser.
 _MIXERS = np.array([0x85EBCA6B, 0xC2B2AE35], np.uint32)
@@ -43,14 +43,13 @@ class WeightedSampler:
 
     def fingerprint(self, text: Column) -> Column:
         """The samples of each whole text as a string, eight hexadecimal digits apiece. Null is the empty text."""
+        return F.arrow_udf(self.fingerprint_batch, "string")(F.coalesce(text, F.lit("")))
 
-        @F.arrow_udf("binary")
-        def sample_texts(texts: pa.Array) -> pa.Array:
-            parts = portions(offsets_of(texts), _PORTION_BYTES)
-            signatures = (self.signatures(*self.weighted_terms(texts[part])) for part in parts)
-            return pa.array([row.tobytes() for rows in signatures for row in rows.astype(">u4")], pa.binary())
-
-        return F.lower(F.hex(sample_texts(F.coalesce(text, F.lit("")))))
+    def fingerprint_batch(self, texts: pa.Array) -> pa.Array:
+        """The same for non-null texts inside a task. Texts that share words cost least when they lie side by side."""
+        parts = portions(offsets_of(texts), _PORTION_BYTES)
+        signatures = (self.signatures(*self.weighted_terms(texts[part])) for part in parts)
+        return pa.array([row.tobytes().hex() for rows in signatures for row in rows.astype(">u4")], pa.string())
 
     def weighted_terms(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The hashes of the distinct terms of all texts end to end, their counts, and each text's offset among them."""
