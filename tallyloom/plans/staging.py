@@ -11,7 +11,7 @@ from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyloom.plans.sizing import is_small
 from tallyloom.sources.folders import Folder
@@ -60,9 +60,12 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def stage_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Stage ``rows`` and give an ``aggregate`` of them too. It is taken while they are written, at no further job."""
-    observation = Observation()
-    return stage(rows.observe(observation, aggregate.alias("value"))), observation.get["value"]
+    """Stage ``rows`` and give an ``aggregate`` of them too, by which a job can decide on its next step.
+
+    An ``Observation`` would save this job, but it waits for an event that a busy driver may drop.
+    """
+    table = stage(rows)
+    return table, (table.coalesce(1) if is_small(table) else table).agg(aggregate).first()[0]
 
 
 def restage(rows: DataFrame, spent: DataFrame) -> DataFrame:

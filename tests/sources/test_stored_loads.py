@@ -61,7 +61,7 @@ def test_corrections_hold_only_what_changed_and_add_up_to_the_last_version(spark
     assert rows_of(standing(third.union(first).union(second))) == [(2, 5)]
 
 
-def test_rows_are_measured_while_they_are_staged(spark):
+def test_staged_rows_are_measured(spark, any_size):
     for rows, total in [(spark.range(4), 6), (spark.range(4).where("id < 0").distinct(), None)]:
         table, measured = stage_and_measure(rows, F.sum("id"))
         assert (rows_of(table), measured) == (rows_of(rows), total)

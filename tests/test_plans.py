@@ -49,12 +49,18 @@ def test_bulky_columns_are_not_read_without_need(plan_of, name, table, bulky):
 
 
 @pytest.mark.parametrize(
-    "name", ["page_best_attempt", "message_envelope", "catalog_normalize_prices", "catalog_unique_attributes"]
+    "name", ["page_path_versions", "message_envelope", "catalog_normalize_prices", "catalog_unique_attributes"]
 )
 def test_no_python_runs_per_row(plan_of, name):
     assert not re.search("Python|InArrow|InPandas", plan_of(name))
 
 
+def test_triage_parses_in_one_batched_pass_behind_a_native_search(plan_of):
+    plan = plan_of("page_best_attempt")
+    assert re.findall(r"\) (\w*(?:Python|InArrow|InPandas))", plan) == ["ArrowEvalPython"]
+    assert re.search(r"label_pages\(CASE WHEN .*Contains\(", plan)
+
+
 def test_top_rows_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("category_cheapest"))
 
