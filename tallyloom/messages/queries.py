@@ -7,6 +7,7 @@ from tallyloom.functions.text import sha256, to_hex
 from tallyloom.messages import completeness, monitors, statistics
 from tallyloom.messages.archive import EnvelopeArchive, RawArchive, RoutedPolls, archive_messages
 from tallyloom.messages.envelopes import envelopes, flat_envelopes
+from tallyloom.messages.payloads import write_payload_fields
 from tallyloom.messages.polls import PARTITION, RECORD
 from tallyloom.messages.publish import publish, reconcile
 from tallyloom.messages.replay import replay_archive
@@ -83,6 +84,11 @@ def message_archive_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return table.read().select(*RECORD, "poll_id", "received_at", *payload, "deliveries")
 
 
+def message_payload_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every element and attribute of the XML payloads as a row, with unreadable payloads set aside."""
+    return write_payload_fields(_polls(spark, folder), output_path(spark, "payload-fields")).drop("reason", "msg_value")
+
+
 def message_latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """The current value of every key, with the stream's updates and deletions applied."""
     key, value = to_hex("msg_key").alias("key_hex"), sha256("msg_value").alias("value_sha256")
