@@ -140,7 +140,7 @@ def record_lines(
     }
     staged = stage(records.withColumns(prepared).select(F.col(group).alias("owner"), *prepared))
     placed, last_part = _in_parts(staged, len(orders), part_size)
-    if any(isinstance(form, CsvTable) for form in files.values()):
+    if tables := [name for name, form in files.items() if isinstance(form, CsvTable)]:
         placed = placed.unionByName(_headers(_column_numbers(placed)), allowMissingColumns=True)
 
     # Parts go to consecutive tasks, so each becomes a file of its own, and the files are named in their order.
@@ -152,12 +152,13 @@ def record_lines(
 
     file, is_record = F.col("file"), F.col("id").isNotNull()
     its_order = F.coalesce(*(F.when(file == name, number) for name, number in order_of.items()))
-    its_key = (F.when(its_order == number, F.col(key)) for number, key in enumerate(keys))
+    copies = copies.withColumns({key: F.when(its_order == number, F.col(key)) for number, key in enumerate(keys)})
     # A header has no key, so it comes first.
-    in_file = Window.partitionBy("file", "owner", "task").orderBy(*its_key)
+    in_file = Window.partitionBy("file", "owner", "task").orderBy(*keys)
+    so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
     ordered = copies.where(file.isNotNull()).withColumns(
         {
-            "table": F.nth_value("table", 1).over(in_file.rowsBetween(Window.unboundedPreceding, 0)),
+            "table": F.nth_value("table", 1).over(so_far) if tables else F.lit(None),
             "row": F.coalesce("row", F.row_number().over(in_file) - 2),
             "has_records": is_record | F.lead("id").over(in_file).isNotNull(),
         }
@@ -168,9 +169,10 @@ def record_lines(
             for name, form in files.items()
         )
     )
-    has_line = is_record | file.isin([name for name, form in files.items() if isinstance(form, CsvTable)])
-    lines = ordered.where(F.col("has_records") & has_line).select(file, "owner", line.alias("line"))
-    return lines.sortWithinPartitions("file", "owner").withColumnRenamed("owner", group)
+    has_line = F.col("has_records") & (is_record | file.isin(tables))
+    # This is the order of the window. Spark skips the sort where the window has run, and the window where it is unused.
+    lines = ordered.where(has_line).sortWithinPartitions("file", "owner", "task", *keys)
+    return lines.select(file, F.col("owner").alias(group), line.alias("line"))
 
 
 def _in_parts(records: DataFrame, orders: int, part_size: PartSize) -> tuple[DataFrame, int]:

@@ -2,6 +2,7 @@ import csv
 import json
 import random
 from collections import Counter
+from itertools import batched
 
 import pandas as pd
 import pytest
@@ -151,3 +152,13 @@ def test_parts_are_numbered_without_gaps_and_none_is_only_a_header(spark, tmp_pa
     parts = {part.name: part.read_text() for part in tmp_path.glob("out/file=plain/owner=run/part*")}
     assert parts == {"part-000000.csv": f"a\n{'x' * 5_000}\n", "part-000001.csv": 'a\n""\n""\n'}
     assert (tmp_path / "out/file=indexed/owner=bare/part-000000.csv").read_text() == "\n0\n"
+
+
+@pytest.mark.parametrize("rows_per_part", [100, 30])
+def test_json_alone_is_written_in_order(spark, tmp_path, rows_per_part):
+    rows = [(owner, i, [("id", str(i))]) for i in random.Random(1).sample(range(100), 100) for owner in "abcdefghij"]
+    files, size = {"j": JsonLines()}, PartSize(rows=rows_per_part)
+    write_records(frame(spark, RECORDS, rows), "owner", ["row_index"], f"{tmp_path}/out", files, size)
+    for owner in "abcdefghij":
+        parts = [part.read_text().splitlines() for part in sorted(tmp_path.glob(f"out/file=j/owner={owner}/*.json"))]
+        assert parts == [[f'{{"id":"{i}"}}' for i in part] for part in batched(range(100), rows_per_part)]
