@@ -9,6 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.catalog.export import export_a, export_b
+from tallyloom.catalog.export_import import import_exports
 from tallyloom.catalog.models import learn_categories, learn_prices
 from tallyloom.catalog.saved_pages import extract_saved_pages
 from tallyloom.catalog.tables import CurrentCatalog, EnrichedCards, PriceHistory
@@ -26,6 +27,7 @@ from tallyloom.ledger.trace import TraceTable
 from tallyloom.messages import monitors
 from tallyloom.messages.archive import EnvelopeArchive, RoutedPolls, archive_messages
 from tallyloom.messages.folder_import import import_message_folder
+from tallyloom.messages.payloads import write_payload_fields
 from tallyloom.messages.polls import OUTBOUND_TOPIC, of_topics
 from tallyloom.messages.publish import MAX_MESSAGE_BYTES, publish, reconcile
 from tallyloom.messages.replay import replay_archive
@@ -242,6 +244,13 @@ def _import_messages(spark: SparkSession, args: Namespace) -> DataFrame:
     return import_message_folder(spark, args.files, args.output).read("set_aside").groupBy("envelope").count()
 
 
+@_command("parse-payloads", _TABLES, _TOPICS, _OUTPUT)
+def _parse_payloads(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Turn XML payloads into a table of fields, and set aside those that cannot be read."""
+    polls = of_topics(_checked(spark, args, "topic_messages"), args.topics)
+    return write_payload_fields(polls, args.output).groupBy("state").count()
+
+
 @_command("replay", _option("--envelopes", "the JSON archive", required=True), _OUTPUT)
 def _replay(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild publishable records from the JSON archive."""
@@ -324,6 +333,12 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     print(export(_checked(spark, args, "captures"), args.output, args.export_date or date.today()))
 
 
+@_command("import-exports", _option("--files", "the folder that holds the run folders", required=True), _OUTPUT)
+def _import_exports(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the JSON and CSV exports of old crawls as product records, and list those that could not be read."""
+    return import_exports(spark, args.files, args.output).read("set_aside")
+
+
 @_command("learn", _option("model", "what to learn", choices=["units", "categories", "prices"]), _TABLES, _OUTPUT)
 def _learn(spark: SparkSession, args: Namespace) -> None:
     """Train a model, and store it with its held-out score and its predictions."""

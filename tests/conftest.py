@@ -5,6 +5,7 @@ from itertools import count
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyloom.catalog import export_import
 from tallyloom.plans.sizing import ROWS_PER_TASK
 from tallyloom.plans.staging import OUTPUT_DIR
 from tallyloom.session import build_session
@@ -106,20 +107,21 @@ def crash_before_write(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]
 @pytest.fixture
 def opened_files(monkeypatch: pytest.MonkeyPatch, tmp_path_factory: pytest.TempPathFactory) -> Callable[[], list[str]]:
     """Gives a function that names the files of any tree that tasks have opened since it was last called."""
-    log, content = tmp_path_factory.mktemp("opened") / "names", file_tree._content
+    log, open_file = tmp_path_factory.mktemp("opened") / "names", file_tree.open_file
     log.touch()
 
-    def logged(files: object, path: str) -> bytes | None:
+    def logged(files: object, path: str) -> object:
         with log.open("a") as names:
             names.write(f"{os.path.basename(path)}\n")
-        return content(files, path)
+        return open_file(files, path)
 
     def since_last_call() -> list[str]:
         names = sorted(log.read_text().splitlines())
         log.write_text("")
         return names
 
-    monkeypatch.setattr(file_tree, "_content", logged)
+    for module in (file_tree, export_import):
+        monkeypatch.setattr(module, "open_file", logged)
     return since_last_call
 
 
