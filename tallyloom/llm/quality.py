@@ -73,15 +73,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, carry: Sequence[str] | Non
     ``score`` is replaced. No rows give no rows.
     """
     measured = stage(docs.select(packed(docs, carry), "doc_id", text_statistics(whole_text()).alias("statistics")))
-    return unpacked(measured, score=_learn(measured, labels).score(F.col("statistics")))
+    model = fit_quality_model(_labelled(measured.select("doc_id", "statistics"), labels))
+    return unpacked(measured, score=model.score(F.col("statistics")))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, least_score: float) -> DataFrame:
     """The rows to which ``score_quality`` gives ``least_score`` or more, with their own columns.
 
-    The texts are measured twice, once to learn and once to filter, which saves storing a copy of them.
+    The labelled texts are measured to learn, and then all texts to filter, which saves storing a copy of them.
     """
-    model = _learn(stage(docs.select("doc_id", text_statistics(whole_text()).alias("statistics"))), labels)
+    examples = _labelled(docs.select("doc_id", "text"), labels)
+    model = fit_quality_model(examples.select(text_statistics(whole_text()).alias("statistics"), "label"))
     return docs.where(model.score(text_statistics(whole_text())) >= least_score)
 
 
@@ -115,9 +117,10 @@ def isotonic_means(sums: Sequence[float], counts: Sequence[float]) -> np.ndarray
     return np.repeat([total / count for total, count, _ in pools], [int(members) for *_, members in pools])
 
 
-def _learn(measured: DataFrame, labels: DataFrame) -> QualityModel:
-    known = labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).dropna()
-    return fit_quality_model(join_lookup(measured.select("doc_id", "statistics"), known, ["doc_id"], "inner"))
+def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Staged, the labels have a known size, so Spark can tell beforehand whether the rows need a shuffle."""
+    known = stage(labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).dropna())
+    return join_lookup(rows, known, ["doc_id"], "inner")
 
 
 def _normal_equations(examples: DataFrame, fourier: FourierFeatures) -> np.ndarray:
