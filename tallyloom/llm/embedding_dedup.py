@@ -5,11 +5,15 @@ product of x with the unit vector that the signs stand for. That vector over the
 which is orthogonal to x, points in a uniformly random direction and has a known length. Each vector gets two
 such codes under independent rotations, so the first of one vector and the second of another estimate their
 cosine without bias. A pair is recomputed exactly only if its upper confidence bound reaches the threshold.
+
+Real embeddings share a direction, and signs that mostly tell that direction separate nothing. So what is coded is the
+*residual* from a centre near their mean. Residuals lie as far apart as their vectors, so with its norm as a further
+correction factor, the cosine of two residuals gives that of the vectors.
 """
 
-from collections.abc import Iterator
-from itertools import count
-from math import acos, ceil, comb, log2, pi
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from math import acos, ceil, comb, cos, pi, radians, sin, tan
 
 import numpy as np
 import pyarrow as pa
@@ -17,21 +21,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tallyloom.llm.batches import flat_bytes, offsets_of
+from tallyloom.llm.batches import flat_bytes, offsets_of, ranges
 from tallyloom.llm.pairing import BLOCK_NODES, Sketch, similarity_classes
 
 _LEAST_CODE_BITS = 256
 _MOST_CELL_BITS = 40
+_MOST_TABLES = 2**14
 _VECTORS_AT_ONCE = 2048
-_HEADER = np.dtype([("dimension", "<i4"), ("factors", "<f4", 2)])
+_TABLES_AT_ONCE = 16
+_NORM_STEPS = 64
+# The centre keeps so far inside the sphere that no linked pair is seen from it at a wider angle than this.
+_WIDEST_ANGLE = radians(80)
+_HEADER = np.dtype([("dimension", "<i4"), ("factors", "<f4", 2), ("norm", "<f4")])
+_BINOMIALS = np.array([comb(2 * _LEAST_CODE_BITS, n) for n in range(2 * _LEAST_CODE_BITS + 1)], float)
 
 
 class CosineSimilarity:
-    """Cosine similarity among so many ``vectors``.
+    """Cosine similarity among so many ``vectors``, whose directions have this ``mean``.
 
-    A cell holds the vectors that agree in some sign bits: as many as leave about ``cell_size`` vectors in it. There
-    are as many tables of cells as bring a pair at the ``threshold`` together with the probability ``recall``;
-    closer pairs meet more surely. Confidence bounds lie ``deviations`` standard deviations from the estimate.
+    A cell holds the vectors that agree in some sign bits: at most as many as leave about ``cell_size`` vectors in it.
+    A vector enters as many tables of cells as bring it together with any partner at the ``threshold`` with the
+    probability ``recall``; closer pairs meet more surely. The mean thus affects the cost only. Confidence bounds lie
+    ``deviations`` standard deviations from the estimate.
     """
 
     def __init__(
@@ -42,58 +53,84 @@ class CosineSimilarity:
         deviations: float = 5.0,
         cell_size: int = 512,
         seed: int = 0,
+        mean: Sequence[float] = (),
     ):
         if not (0 < threshold <= 1 and 0 < recall < 1):
             raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
         self.threshold, self.deviations, self._seed = threshold, deviations, seed
-        self.cell_bits = min(ceil(log2(max(vectors / cell_size, 1))), _MOST_CELL_BITS)
-        self.tables = _tables_needed(1 - acos(threshold) / pi, self.cell_bits, recall)
-        random = np.random.default_rng(seed)
-        self._sampled_bits = np.array(
-            [random.choice(2 * _LEAST_CODE_BITS, self.cell_bits, replace=False) for _ in range(self.tables)]
-        )
+        half_angle, mean_length = acos(threshold) / 2, min(float(np.linalg.norm(mean)), 1.0)
+        length = max(min(mean_length, cos(half_angle) - sin(half_angle) / tan(_WIDEST_ANGLE / 2), 0.9), 0.0)
+        self._centre = np.array(mean) * (length / (mean_length or 1))
+
+        self._norms = np.linspace(1 - length, 1 + length, _NORM_STEPS)
+        usual_norm = (1 - 2 * length * mean_length + length**2) ** 0.5
+        linked, *cosines = (_least_cosine(norm, length, threshold) for norm in (usual_norm, *self._norms))
+        unrelated = ((mean_length - length) / usual_norm) ** 2
+        self.cell_bits = _cell_bits(vectors / cell_size, unrelated, linked, min(cosines), recall)
+        self._tables = np.array([_tables_needed(cosine, self.cell_bits, recall) for cosine in cosines])
+        self._uncentred_tables = _tables_needed(threshold, self.cell_bits, recall)
+        choose, tables = np.random.default_rng(seed).choice, range(max(*self._tables, self._uncentred_tables))
+        self._sampled_bits = np.array([choose(2 * _LEAST_CODE_BITS, self.cell_bits, False) for _ in tables], np.int16)
         self._rotations: dict[int, np.ndarray] = {}
 
     def sketch(self, values: pa.Array) -> list[Sketch | None]:
         sketches: list[Sketch | None] = [None] * len(values)
         for places in _equally_long(values):
             vectors = _matrix(values.take(places))
-            usable = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
+            usable = _usable(vectors)
             for place, vector, code in zip(places[usable], vectors[usable], self.encode(vectors[usable])):
                 sketches[place] = Sketch(xxh3_128_digest(vector), code.tobytes(), vector.nbytes)
         return sketches
 
     def encode(self, vectors: np.ndarray) -> np.ndarray:
-        """One row of bytes per vector: its dimension, both correction factors and both sets of sign bits."""
-        vectors = _rescaled(vectors)
-        rotated = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ self._rotation_pair(vectors.shape[1])
+        """One row of bytes per vector: its dimension, its correction factors and both sets of sign bits."""
+        residuals = _directions(vectors) - (self._centre if vectors.shape[1] == len(self._centre) else 0)
+        norms = np.linalg.norm(residuals, axis=1, keepdims=True)
+        rotated = residuals / norms @ self._rotation_pair(vectors.shape[1])
         header = np.zeros((len(vectors), 1), _HEADER)
-        header["dimension"] = vectors.shape[1]
+        header["dimension"], header["norm"] = vectors.shape[1], norms
         header["factors"][:, 0] = np.abs(rotated).sum(axis=2).T / np.sqrt(rotated.shape[2])
         return np.hstack([header.view(np.uint8), *np.packbits(rotated > 0, axis=2)])
 
     def estimate(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Unbiased cosines of all pairs of codes, and their standard deviations were they at the threshold."""
-        (own, own_variance), (other, other_variance) = self._decode(left, 0), self._decode(right, 1)
-        single = (1 - self.threshold**2) * (own_variance[:, None] + other_variance)
-        joint = np.outer(own_variance * max(own.shape[1] - 2 + self.threshold**2, 0), other_variance)
-        return own @ other.T, np.sqrt(single + joint)
-
-    def cells(self, codes: pa.Array) -> np.ndarray:
-        cells = np.zeros((len(codes), self.tables), np.int64)
+        own, own_norms, own_variance = self._decode(left, 0)
+        other, other_norms, other_variance = self._decode(right, 1)
+        scale, offset = np.outer(own_norms, other_norms), (1 - own_norms**2 / 2)[:, None] - other_norms**2 / 2
+        squared_cosines = np.minimum(((self.threshold - offset) / scale) ** 2, 1)
+        single = (1 - squared_cosines) * (own_variance[:, None] + other_variance)
+        joint = np.outer(own_variance, other_variance) * np.maximum(own.shape[1] - 2 + squared_cosines, 0)
+        return offset + scale * (own @ other.T), scale * np.sqrt(single + joint)
+
+    def cells(self, codes: pa.Array) -> pa.ListArray:
+        cells: list[np.ndarray | None] = [None] * len(codes)
         for places in _equally_long(codes):
-            cells[places] = self._cells(flat_bytes(codes.take(places)).reshape(len(places), -1))
-        return cells
+            header, bits = _fields(flat_bytes(codes.take(places)).reshape(len(places), -1))
+            by_norm = self._tables[self._norms[1:].searchsorted(header["norm"])]
+            counts = np.where(header["dimension"] == len(self._centre), by_norm, self._uncentred_tables)
+            owners, tables = np.repeat(np.arange(len(places)), counts), ranges(np.zeros_like(counts), counts)
+            numbers = header["dimension"].astype(np.int64)[owners]
+            for sampled in self._sampled_bits.T:
+                numbers = numbers << 1 | bits[owners, sampled[tables]]
+            for place, own in zip(places, np.split(numbers, counts.cumsum())):
+                cells[place] = own
+        return pa.array(cells, pa.list_(pa.int64()))
 
     def screen(self, left: np.ndarray, right: np.ndarray, pairs: np.ndarray, table: int) -> np.ndarray:
         cosines, deviation = self.estimate(left, right)
         pairs &= cosines + self.deviations * deviation >= self.threshold - np.finfo(np.float16).eps
-        rows, columns = np.flatnonzero(pairs.any(axis=1)), np.flatnonzero(pairs.any(axis=0))
-        first_meeting = pairs[np.ix_(rows, columns)]
-        for own, other in zip(self._cells(left[rows]).T[:table], self._cells(right[columns]).T):
-            first_meeting &= own[:, None] != other
-        pairs[np.ix_(rows, columns)] = first_meeting
-        return pairs
+        (rows, columns), sides = pairs.nonzero(), (_fields(left)[1], _fields(right)[1])
+        for begin in range(0, table, _TABLES_AT_ONCE):
+            if not len(rows):
+                break
+            earlier = self._sampled_bits[begin : min(begin + _TABLES_AT_ONCE, table)]
+            own, other = (bits[:, earlier] @ (1 << np.arange(self.cell_bits)) for bits in sides)
+            for own_cells, other_cells in zip(own.T, other.T):
+                apart = own_cells[rows] != other_cells[columns]
+                rows, columns = rows[apart], columns[apart]
+        first_meeting = np.zeros_like(pairs)
+        first_meeting[rows, columns] = True
+        return first_meeting
 
     def verify(self, values: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         vectors, first_right = _rescaled(_matrix(values)), right.min()
@@ -109,17 +146,13 @@ class CosineSimilarity:
             self._rotations[dimension] = (q * np.sign(np.linalg.diagonal(r))[:, None, :]).mT
         return self._rotations[dimension]
 
-    def _decode(self, codes: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
-        """The corrected vectors that one of the two codes stands for, and the variance of their error per direction."""
+    def _decode(self, codes: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The corrected directions that one of the two codes stands for, the norms, and the variance of the errors."""
         header, bits = _fields(codes)
         signs, factors = np.hsplit(bits, 2)[side].astype(np.float32) * 2 - 1, header["factors"][:, side]
         back = self._rotation_pair(int(header["dimension"][0]))[side].T.astype(np.float32)
-        return signs @ back / (factors[:, None] * len(back) ** 0.5), (1 / factors**2 - 1) / (len(back) - 1)
-
-    def _cells(self, codes: np.ndarray) -> np.ndarray:
-        header, bits = _fields(codes)
-        sampled = bits[:, self._sampled_bits] @ (1 << np.arange(self.cell_bits))
-        return sampled | header["dimension"].astype(np.int64)[:, None] << _MOST_CELL_BITS
+        directions = signs @ back / (factors[:, None] * len(back) ** 0.5)
+        return directions, header["norm"], (1 / factors**2 - 1) / (len(back) - 1)
 
 
 def embedding_classes(
@@ -135,17 +168,67 @@ def embedding_classes(
     of different lengths link. Repeated rows link with each other. A null id counts as the largest. Other columns
     are ignored. No rows give no rows.
     """
-    measure = CosineSimilarity(vectors.count(), threshold, recall, cell_size=ceil(block_nodes / 2))
+    count, mean = _mean_direction(vectors)
+    measure = CosineSimilarity(count, threshold, recall, cell_size=ceil(block_nodes / 2), mean=mean)
     classes = similarity_classes(vectors, "vec_id", F.col("embedding"), measure, block_nodes)
     return classes.select(F.col("key.id").alias("vec_id"), "n_links", "class_id", "kept")
 
 
-def _tables_needed(agreement: float, cell_bits: int, recall: float) -> int:
+def _mean_direction(vectors: DataFrame) -> tuple[int, list[float]]:
+    """How many usable vectors have the commonest length, and the mean of their directions, rounded so reruns agree."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for values in (batch["embedding"] for batch in batches):
+            for some in (_matrix(values.take(places)) for places in _equally_long(values)):
+                count, length = (some := _directions(some[_usable(some)])).shape
+                yield pa.record_batch({"length": [length], "count": [count], "sums": [some.sum(axis=0)]})
+
+    sums = vectors.select("embedding").mapInArrow(partial_sums, "length bigint, count bigint, sums array<double>")
+    axes = sums.where(F.col("count") > 0).select("*", F.posexplode("sums")).groupBy("length", "pos")
+    axes = axes.agg(F.sum("count").alias("vectors"), F.round(F.sum("col") / F.sum("count"), 4).alias("mean"))
+    means = axes.groupBy("vectors", "length").agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"])
+    count, _, mean = means.orderBy(F.desc("vectors"), "length").first() or (0, 0, [])
+    return count, mean
+
+
+def _least_cosine(norm: float, centre_length: float, threshold: float) -> float:
+    """The smallest cosine that a residual with this ``norm`` can have with the residual of any linked vector."""
+    if not centre_length:
+        return threshold
+    latitude = acos(np.clip((1 + centre_length**2 - norm**2) / (2 * centre_length), -1, 1))
+    shortest_square = 1 + centre_length**2 - 2 * centre_length * cos(max(latitude - acos(threshold), 0))
+    excess = norm**2 - 2 * (1 - threshold)
+    partner = max(excess, shortest_square) ** 0.5
+    return max((excess + partner**2) / (2 * norm * partner), cos(_WIDEST_ANGLE))
+
+
+def _cell_bits(cells: float, unrelated: float, linked: float, hardest: float, recall: float) -> int:
+    """The cheapest number of bits, up to that which makes so many ``cells``.
+
+    The cosines are those of residuals: of a usual unrelated pair, a usual linked one, and the hardest linked one. In
+    each table a vector is shuffled and meets its cell, which is taken to cost alike in a cell of the wanted size. For
+    few vectors the cheapest is no bit at all: one table, in which every pair of codes is screened once.
+    """
+    costs = []
+    while (bits := len(costs)) <= _MOST_CELL_BITS and _tables_needed(hardest, bits, recall) <= _MOST_TABLES:
+        crowding = cells * _agreement(unrelated) ** bits
+        costs.append(_tables_needed(linked, bits, recall) * (1 + crowding))
+        if crowding <= 1:
+            break
+    return costs.index(min(costs))
+
+
+def _tables_needed(cosine: float, cell_bits: int, recall: float) -> int:
     """All tables sample the same stored bits, so a pair's chance is averaged over how many of those agree."""
-    bits = 2 * _LEAST_CODE_BITS
-    chances = np.array([comb(bits, n) * agreement**n * (1 - agreement) ** (bits - n) for n in range(bits + 1)])
-    apart = 1 - np.array([comb(n, cell_bits) / comb(bits, cell_bits) for n in range(bits + 1)])
-    return next(tables for tables in count(1) if chances @ apart**tables <= 1 - recall)
+    agreeing, bits, drawn = np.arange(len(_BINOMIALS)), len(_BINOMIALS) - 1, np.arange(cell_bits)
+    chances = _BINOMIALS * _agreement(cosine) ** agreeing * (1 - _agreement(cosine)) ** (bits - agreeing)
+    apart = 1 - ((agreeing[:, None] - drawn) / (bits - drawn)).prod(axis=1)
+    return bisect_left(range(2**40), True, key=lambda tables: chances @ apart**tables <= 1 - recall)
+
+
+def _agreement(cosine: float) -> float:
+    """The chance that a sign bit is the same for two residuals."""
+    return 1 - acos(min(cosine, 1.0)) / pi
 
 
 def _fields(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,11 +245,19 @@ def _equally_long(values: pa.Array) -> Iterator[np.ndarray]:
         yield from np.array_split(places, ceil(len(places) / _VECTORS_AT_ONCE))
 
 
+def _usable(vectors: np.ndarray) -> np.ndarray:
+    return np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Equally long vectors in double precision. Null components become NaN."""
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
 
 
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    return (vectors := _rescaled(vectors)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
     """Scaled by powers of two, which rounds nothing, so that squares neither overflow nor vanish."""
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])

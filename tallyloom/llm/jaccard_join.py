@@ -3,20 +3,26 @@
 Documents that agree in one band of their MinHash values are candidates. Their values are then compared a few
 at a time, and after each step a pair is dropped if the posterior probability that its similarity reaches the
 threshold is below a tolerance. The pairs that are left are verified on their whole sets of n-grams.
+
+Pages made from one template agree in many bands without being similar. Where a band is that crowded, only documents
+that are connected through their rarest n-grams are candidates, which by the prefix principle loses no pair.
 """
 
+from functools import partial
 from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tallyloom.llm.batches import flat_bytes, hashed_parts, hashed_shingles, offsets_of, portions, run_starts, scramble
+from tallyloom.llm.batches import flat_bytes, hashed_shingles, hashed_words, offsets_of, portions, run_starts, scramble
 from tallyloom.llm.columns import whole_text
 from tallyloom.llm.pairing import BLOCK_NODES, Sketch, kept_rows, similarity_classes
+from tallyloom.llm.scratch import stage_and_release
+from tallyloom.operators.components import groups_by_shared_key
+from tallyloom.operators.joins import join_lookup
 
 _BAND_VALUES = 5
 _STEP_VALUES = 32
@@ -64,8 +70,9 @@ class ShingleSimilarity:
                 sketches[portion.start + at] = Sketch(digest, code.tobytes(), sizes[portion.start + at])
         return sketches
 
-    def cells(self, codes: pa.Array) -> np.ndarray:
-        return _bands(flat_bytes(codes).reshape(-1, self.values))
+    def cells(self, codes: pa.Array) -> pa.ListArray:
+        bands = _bands(flat_bytes(codes).reshape(-1, self.values))
+        return pa.ListArray.from_arrays(np.arange(len(bands) + 1) * bands.shape[1], bands.ravel())
 
     def screen(self, left: np.ndarray, right: np.ndarray, pairs: np.ndarray, table: int) -> np.ndarray:
         for own, other in zip(_bands(left).T[:table], _bands(right).T):
@@ -79,13 +86,17 @@ class ShingleSimilarity:
         return likely
 
     def verify(self, values: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        shingles, offsets = self._shingles(values)
-        sets = [ordered[run_starts(ordered)] for ordered in map(np.sort, np.split(shingles, offsets[1:-1]))]
+        sets = self.sets(values)
         sizes, shared = np.array([len(members) for members in sets]), _intersections(sets, left, right)
         return shared / (sizes[left] + sizes[right] - shared) >= self.threshold
 
+    def sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """The distinct shingles of each text."""
+        shingles, offsets = self._shingles(texts)
+        return [ordered[run_starts(ordered)] for ordered in map(np.sort, np.split(shingles, offsets[1:-1]))]
+
     def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return hashed_shingles(*hashed_parts(pc.utf8_split_whitespace(pc.utf8_lower(texts))), self.words)
+        return hashed_shingles(*hashed_words(texts), self.words)
 
     def _min_hashes(self, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
         short = shingles.astype(np.uint32)
@@ -114,14 +125,40 @@ def jaccard_classes(
     included) links with nothing, and a long one is compared whole. Repeated rows link with each other. A null id
     counts as the largest. Other columns are ignored. No rows give no rows.
     """
-    classes = similarity_classes(docs, "doc_id", whole_text(), measure or ShingleSimilarity(), block_nodes)
+    classes = _classes(docs, measure or ShingleSimilarity(), block_nodes)
     return classes.select(F.col("key.id").alias("doc_id"), "n_links", "class_id", "kept")
 
 
 def drop_near_copies(docs: DataFrame, measure: ShingleSimilarity | None = None) -> DataFrame:
     """The rows that ``jaccard_classes`` keeps, with their own columns."""
-    classes = similarity_classes(docs, "doc_id", whole_text(), measure or ShingleSimilarity())
-    return kept_rows(docs, "doc_id", whole_text(), classes)
+    return kept_rows(docs, "doc_id", whole_text(), _classes(docs, measure or ShingleSimilarity(), BLOCK_NODES))
+
+
+def _classes(docs: DataFrame, measure: ShingleSimilarity, block_nodes: int) -> DataFrame:
+    return similarity_classes(docs, "doc_id", whole_text(), measure, block_nodes, partial(_prefix_families, measure))
+
+
+def _prefix_families(measure: ShingleSimilarity, texts: DataFrame) -> DataFrame:
+    """Group the texts that share, directly or through others, a shingle of their *prefixes*.
+
+    A prefix is a text's rarest shingles among these texts, one more than a linked text could lack. The prefixes
+    of linked texts therefore overlap, while a text with enough shingles of its own has nothing else in it.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def shingles_of(values: pa.Array) -> pa.Array:
+        sets = (own for part in portions(offsets_of(values), _PORTION_BYTES) for own in measure.sets(values[part]))
+        return pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))
+
+    sets = stage_and_release(texts.select("node", shingles_of("value").alias("shingles")))
+    needed = F.ceil(F.size("shingles") * measure.threshold - 1e-6).alias("needed")
+    held = sets.select("node", needed, "shingles").select("node", "needed", F.explode("shingles").alias("shingle"))
+    repeated = stage_and_release(held.groupBy("shingle").count().where(F.col("count") > 1))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared")
+    shared = join_lookup(held, repeated, ["shingle"], "inner").groupBy("node", "needed").agg(by_rarity)
+    prefix = F.slice("shared", 1, F.greatest(F.size("shared") - F.col("needed") + 1, F.lit(0)).cast("int"))
+    prefixes = stage_and_release(shared.select("node", F.explode(prefix).alias("shingle")))
+    return groups_by_shared_key(prefixes, "node", ["shingle"]).toDF("node", "family")
 
 
 def _bands(codes: np.ndarray) -> np.ndarray:

@@ -59,6 +59,11 @@ def stored(folder: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values()))
 
 
+def store(rows: DataFrame, folder: object, name: str) -> str:
+    rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def null_last(value: object) -> tuple:
     return value is None, value
 

@@ -1,11 +1,12 @@
 from math import inf, nan
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyloom.llm import queries
 from tallyloom.llm.embedding_dedup import CosineSimilarity, embedding_classes
-from tests.llm.corpus import linked_classes, stored, with_clashes
+from tests.llm.corpus import linked_classes, store, stored, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -28,6 +29,11 @@ def pairs_at(cosine, count, seed, dimension=64):
     return planes[:, :, 0], planes @ [cosine, np.sqrt(1 - cosine**2)]
 
 
+def meetings(own, other):
+    tables = min(len(own), len(other))
+    return np.sum(own.values.to_numpy()[:tables] == other.values.to_numpy()[:tables])
+
+
 def test_the_query_matches_brute_force(spark, data_dir):
     expected = brute_force(stored(data_dir, "embeddings", "vec_id", "embedding"))
     with_kept = [(vec_id, links, first, vec_id == first) for vec_id, links, first in expected]
@@ -49,11 +55,49 @@ def test_the_bounds_spare_distant_pairs_the_exact_check():
     assert measure.screen(*map(measure.encode, pairs_at(0.4, 1000, 2)), same_place(), 0).sum() == 0
 
 
-def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
+def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, pairs_in_cells):
     vectors = np.concatenate([*pairs_at(0.9001, 2000, 3), *pairs_at(0.8999, 2000, 4)])
-    links = rows_of(embedding_classes(frame(spark, VECTORS, enumerate(vectors.tolist()))), "vec_id", "n_links")
+    classes = embedding_classes(frame(spark, VECTORS, enumerate(vectors.tolist())), block_nodes=512)
+    links = rows_of(classes, "vec_id", "n_links")
     assert sum(count for _, count in links[:4000]) >= 0.99 * 4000
     assert not any(count for _, count in links[4000:])
+    assert pairs_in_cells[0] < 8000 * 7999 / 4
+
+
+def test_the_query_finds_planted_pairs_and_chains(spark, tmp_path):
+    own, across = pairs_at(0.0, 100, 6)
+    chains = [own * np.cos(angle) + across * np.sin(angle) for angle in (0.0, 0.2, 0.4, 0.6, 1.06)]
+    rows = list(enumerate(np.vstack([*chains, own[:20], *pairs_at(0.89, 100, 7)]).tolist()))
+    expected = [(*row, row[0] == row[2]) for row in brute_force(rows)]
+    assert {links for _, links, _, _ in expected} == {0, 2, 3, 4}
+    folder = store(frame(spark, VECTORS, rows), tmp_path, "embeddings")
+    assert_same_rows(queries.embedding_near_copies(spark, folder), expected)
+
+
+def test_few_pairs_of_vectors_that_share_a_direction_are_recomputed(spark, pairs_in_cells):
+    random, planted = np.random.default_rng(8), 2_000
+    vectors = 3**0.5 + random.standard_normal((18_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    # Half of the partners lie towards the mean, where the residuals of a linked pair are furthest apart.
+    across = 3**0.5 + 0.2 * random.standard_normal((planted, 64)) * random.choice([1, 50], (planted, 1))
+    across -= vectors[:planted] * (across * vectors[:planted]).sum(axis=1, keepdims=True)
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    partners = 0.9001 * vectors[:planted] + (1 - 0.9001**2) ** 0.5 * across
+    assert (vectors[:500] @ vectors[500:1_000].T).mean() == pytest.approx(0.75, abs=0.01)
+
+    measure = CosineSimilarity(10**7, mean=vectors.mean(axis=0))
+    codes, partner_codes = measure.encode(vectors[:planted]), measure.encode(partners)
+    assert measure.screen(codes[:1_000], codes[1_000:], np.ones((1_000, 1_000), bool), 0).mean() < 0.05
+    assert measure.screen(codes, partner_codes, np.eye(planted, dtype=bool), 0).sum() == planted
+    cells, partner_cells = (measure.cells(pa.array(map(bytes, side[:500]))) for side in (codes, partner_codes))
+    assert np.count_nonzero(list(map(meetings, cells, partner_cells))) >= 0.99 * 500
+    assert np.mean(list(map(meetings, cells, cells[1:]))) < 1
+
+    apart = np.flatnonzero(partners.sum(axis=1) < 0.85 * 8)
+    rows = enumerate(np.vstack([partners[apart], vectors]).tolist())
+    links = rows_of(embedding_classes(frame(spark, VECTORS, rows)), "vec_id", "n_links")
+    assert sum(count > 0 for _, count in links[: len(apart)]) >= 0.99 * len(apart) > 500
+    assert pairs_in_cells[0] <= len(links) * (len(links) - 1) / 2
 
 
 def test_a_large_group_and_odd_vectors_match_brute_force(large_spark):
