@@ -2,9 +2,7 @@
 
 1. Each row is sketched, and copies are folded into one node.
 2. Each node goes into one cell of each of several hash tables. A large cell is cut into blocks of bounded size,
-   and every two of its blocks form a tile, so no task holds a whole cell. Before that, a measure that can tell
-   *families* of nodes with no link between them does so for the nodes of crowded cells, and every cell that holds
-   only such nodes is divided by family.
+   and every two of its blocks form a tile, so no task holds a whole cell.
 3. A tile screens its pairs by their sketches. A pair belongs to the first table in which it shares a cell.
 4. Only nodes with a pair left get their full value, and the tile checks those pairs exactly.
 5. A tile reports each node's number of links and a spanning forest, whose components are the classes.
@@ -12,7 +10,7 @@
 Where a cell or a group of copies is joined, the other side is a staged table, so adaptive execution can split it.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple, Protocol
@@ -33,7 +31,6 @@ from tallyloom.plans.staging import stage
 BLOCK_NODES = 1024
 
 _BYTES_PER_NODE = 4096
-_CROWDED_SHARE_OF_BLOCK = 0.25
 _CELL = ["table", "cell"]
 _TILE = [*_CELL, "low", "high"]
 _OPEN_PAIRS = f"table int, cell bigint, low int, high int, key {KEY_TYPE}, copies bigint, place int, partners binary"
@@ -64,17 +61,8 @@ class Similarity(Protocol):
         """Whether ``values[left[i]]`` links with ``values[right[i]]``."""
 
 
-# Takes rows of ``node, value``, and gives the ``family``, which is its least node, of each other node in one.
-Families = Callable[[DataFrame], DataFrame]
-
-
 def similarity_classes(
-    rows: DataFrame,
-    row_id: str,
-    value: Column,
-    measure: Similarity,
-    block_nodes: int = BLOCK_NODES,
-    families: Families | None = None,
+    rows: DataFrame, row_id: str, value: Column, measure: Similarity, block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
     """For every row its ``key`` (see ``row_key``), ``n_links``, ``class_id`` and ``kept``.
 
@@ -93,15 +81,7 @@ def similarity_classes(
     nodes = stage_and_release(nodes.select("digest", "first.*", "copies").withColumnRenamed("serial", "node"))
 
     entries = _entries(nodes, measure)
-    cells = _shared_cells(entries, block_nodes)
-    crowded = cells.where(F.col("nodes") > block_nodes * _CROWDED_SHARE_OF_BLOCK)
-    if families and not crowded.isEmpty():
-        crowd = stage_and_release(nodes.join(entries.join(crowded, _CELL, "left_semi"), "node", "left_semi"))
-        found = families(keyed.join(crowd, "key").select("node", "value").dropDuplicates(["node"]))
-        whole, divided = _by_family(stage(_entries(crowd, measure)), cells, found)
-        entries = entries.union(divided)
-        cells = cells.join(whole, _CELL, "left_anti").union(_shared_cells(divided, block_nodes))
-    tiles = _by_tile(_tiles(nodes, entries, cells), "block", "key")
+    tiles = _by_tile(_tiles(nodes, entries, _shared_cells(entries, block_nodes)), "block", "key")
     open_pairs = stage_and_release(tiles.mapInArrow(partial(_screen, measure), _OPEN_PAIRS))
     filled = _by_tile(open_pairs.join(keyed.dropDuplicates(["key"]), "key"), "place")
     return _classes(sketched, nodes, stage_and_release(filled.mapInArrow(partial(_verify, measure), _LINKS)))
@@ -131,15 +111,6 @@ def _shared_cells(entries: DataFrame, block_nodes: int) -> DataFrame:
     return stage_and_release(cells.where(F.col("nodes") > 1))
 
 
-def _by_family(entries: DataFrame, cells: DataFrame, families: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``cells`` that hold none but these ``entries``, and their entries with a new cell for each family."""
-    counted = entries.groupBy(*_CELL).agg(F.count("*").alias("nodes"))
-    whole = stage_and_release(cells.join(counted, [*_CELL, "nodes"], "left_semi").select(*_CELL))
-    members = entries.join(whole, _CELL, "left_semi").join(families, "node", "left")
-    divided = members.withColumn("cell", F.xxhash64("cell", F.coalesce("family", "node")))
-    return whole, stage_and_release(divided.select(*entries.columns))
-
-
 def _tiles(nodes: DataFrame, entries: DataFrame, cells: DataFrame) -> DataFrame:
     """Each node with its code, once for every tile of the ``cells`` that it is in."""
     members = entries.drop("load").join(cells, _CELL).join(nodes, "node")

@@ -50,19 +50,6 @@ def test_tiles_lose_no_link_of_a_large_group_a_chain_or_odd_rows(large_spark):
     assert_same_rows(classes.where("kept").select("doc_id"), firsts)
 
 
-def test_candidates_grow_in_step_with_templated_texts_and_planted_copies_are_found(spark, pairs_in_cells):
-    template = prose(70, "template")
-    for count in (1_000, 4_000):
-        texts = [f"{template} {' '.join(f'w{number}x{word}' for word in range(30))}" for number in range(count)]
-        planted = [edited(text, number, 99) for number, text in enumerate(texts[:60])] + [template, f"{template} more"]
-        planted += [" ".join(texts[60].split()[:words]) for words in (80, 81)]
-        rows = list(enumerate(planted + texts))
-        # Two of the unedited texts have a similarity of 0.52, so the later ones link with nothing.
-        expected = brute_force(rows[:200]) + [(doc_id, 0, doc_id) for doc_id, _ in rows[200:]]
-        assert_same_rows(jaccard_classes(documents(spark, rows), block_nodes=128).drop("kept"), expected)
-    assert pairs_in_cells[1] < 5 * pairs_in_cells[0] and pairs_in_cells[1] < 4_000 * 5
-
-
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = (np.arange(100_000) + 0.5) / 100_000
     density = grid**22 * (1 - grid) ** 10
