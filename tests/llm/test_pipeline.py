@@ -1,9 +1,11 @@
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
 from tallyloom.llm.tables import SCHEMAS, read_corpus
 from tallyloom.plans.staging import stage
-from tests.llm.corpus import odd_documents, stored, with_clashes
+from tests.llm.corpus import odd_documents, store, stored, with_clashes
 from tests.llm.test_jaccard_join import brute_force
 from tests.support import frame, rows_of
 
@@ -51,6 +53,38 @@ def test_every_copy_in_the_mix_is_packed(outputs):
     assert rows_of(outputs["pack"].where("start = 0"), "doc_id") == rows_of(outputs["mix"], "doc_id")
 
 
+@pytest.fixture(scope="module")
+def on_odd_rows(spark, data_dir):
+    """Applies the named stage to nothing but the odd rows, which have no source, with clashing columns."""
+    docs = stage(with_clashes(frame(spark, SCHEMAS["documents"], odd_documents())))
+    return lambda name: stage(dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir))
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped"), [("quality", []), ("exact_dedup", [0, 4, 8, 9]), ("near_dedup", [4, 8]), ("mix", [])]
+)
+def test_each_stage_gives_odd_rows_their_stated_result(on_odd_rows, name, dropped):
+    """No odd row has a label, so none is rejected, and a single source is taken exactly once."""
+    result, left = on_odd_rows(name), [row for number, row in enumerate(odd_documents()) if number not in dropped]
+    assert Counter(rows_of(result, "doc_id", "text")) == Counter(left) and set(rows_of(result, "key")) == {("theirs",)}
+
+
+def test_every_odd_row_is_packed_whole(on_odd_rows):
+    pieces = on_odd_rows("pack")
+    firsts = rows_of(pieces.where("start = 0"), "doc_id", "doc_tokens")
+    assert Counter(doc_id for doc_id, _ in firsts) == Counter(doc_id for doc_id, _ in odd_documents())
+    assert {(9001, 1), (9002, 1), (None, 1)} <= set(firsts)
+    assert sum(length for (length,) in rows_of(pieces, "length")) == sum(tokens for _, tokens in firsts)
+
+
+def test_a_run_packs_one_of_each_set_of_copies(spark, tmp_path):
+    store(frame(spark, SCHEMAS["labels"], []), tmp_path, "labels")
+    long = odd_documents()[-1][1]
+    docs = frame(spark, SCHEMAS["documents"], [(1, "Same"), (2, "sAME"), (3, long), (4, f"{long} more"), (5, None)])
+    pieces = corpus_pipeline.run(spark, store(docs, tmp_path, "documents"))
+    assert rows_of(pieces.where("start = 0"), "doc_id") == [(2,), (3,), (5,)]
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     for name in ("documents", "labels"):
         frame(spark, SCHEMAS[name], []).write.parquet(f"{tmp_path}/{name}.parquet")
