@@ -5,12 +5,11 @@ smallest gram hash is a fingerprint. Two equal runs are therefore certain to sha
 shared fingerprint go on: they are extended to both sides, and an extension that was also reached earlier in the
 corpus is a repeat. Overlapping repeats join up to maximal runs. Positions meet in aggregates, never in pairs.
 
-A run shorter than the window may hold no fingerprint, yet one line can be a whole paragraph. So all shorter runs
-are listed too, and a repeat among them stays only if it is brief and rare enough to be chance.
+A run shorter than the window may hold no fingerprint, yet one line can be a whole paragraph. So the shorter runs
+that winnowing left are judged too, and a repeat among them stays only if it is brief and rare enough to be chance.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,12 +45,11 @@ def remove_repeated_lines(
         raise ValueError("gram must lie between 1 and min_run")
     keyed = docs.select(packed(docs, carry), row_key("doc_id", whole_text()), F.col("text").cast("string"))
     hashed = stage_and_release(_hashed_lines(keyed))
-    fingerprints = stage_and_release(_fingerprints(hashed, min_run, gram))
-    shared = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
-    matched = join_lookup(fingerprints, shared, ["fingerprint"], "left_semi")
-    short_runs = (_short_runs(hashed, size, min_length) for size in range(1, min_run))
-    runs = stage_and_release(reduce(DataFrame.unionByName, short_runs, _extensions(matched, min_run)))
-    doomed = _repeats(runs, min_count).select("key", F.explode(F.sequence("first", "last")).alias("line"))
+    repeats = stage_and_release(_long_repeats(hashed, min_run, gram))
+    if min_run > 1:
+        left_over = _short_repeats(hashed, repeats, min_run, min_length, min_count)
+        repeats = repeats.drop("start").unionByName(left_over)
+    doomed = repeats.select("key", F.explode(F.sequence("first", "last")).alias("line"))
     doomed = stage_and_release(doomed.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("doomed")))
 
     # The line numbers grow with the corpus and take far more room in memory than on disk, so they are never broadcast.
@@ -77,10 +75,13 @@ def _items(array: str, start: Column, count: int) -> Column:
     return F.array(*(F.get(array, start + step) for step in range(count)))
 
 
+def _starts(array: str, size: int) -> Column:
+    return F.when(F.size(array) >= size, F.sequence(F.lit(0), F.size(array) - size)).otherwise(F.array())
+
+
 def _windows(array: str, size: int, value: Callable[[Column, Column], Column]) -> Column:
     """``value(window, start)`` for every ``size`` consecutive items."""
-    starts = F.when(F.size(array) >= size, F.sequence(F.lit(0), F.size(array) - size)).otherwise(F.array())
-    return F.transform(starts, lambda start: value(_items(array, start, size), start))
+    return F.transform(_starts(array, size), lambda start: value(_items(array, start, size), start))
 
 
 def _hashed_lines(keyed: DataFrame) -> DataFrame:
@@ -94,46 +95,70 @@ def _hashed_lines(keyed: DataFrame) -> DataFrame:
 
 
 def _fingerprints(hashed: DataFrame, min_run: int, gram: int) -> DataFrame:
-    """One row per selected gram, with the ``lines`` around it as far as a run through it can reach."""
+    """One row per selected gram, with the ``lines`` around it that a run can reach, from ``offset`` on."""
     reach = min_run - gram
     grams = hashed.withColumn("grams", _windows("lines", gram, lambda lines, _: F.xxhash64(lines.hash)))
     minima = _windows("grams", reach + 1, lambda some, start: start + F.array_position(some, F.array_min(some)) - 1)
 
     def with_surroundings(place: Column) -> Column:
         around = F.array_compact(_items("lines", place - reach, reach + min_run))
-        return F.struct(F.get("grams", place).alias("fingerprint"), around.alias("lines"))
+        offset = F.greatest(place - reach, F.lit(0))
+        return F.struct(F.get("grams", place).alias("fingerprint"), around.alias("lines"), offset.alias("offset"))
 
     return grams.select("key", F.inline(F.transform(F.array_distinct(minima).cast("array<int>"), with_surroundings)))
 
 
-def _extensions(matched: DataFrame, min_run: int) -> DataFrame:
-    """Every way of extending a fingerprint to the left and right into a ``run``, with its first and last line."""
-    return _runs(matched, min_run, lambda _: F.lit(True))
+def _long_repeats(hashed: DataFrame, min_run: int, gram: int) -> DataFrame:
+    """The later occurrences of runs of ``min_run`` lines, with their ``start`` among the lines that are not blank."""
 
+    def extension(lines: Column, start: Column) -> Column:
+        return _run(lines, min_run, start=F.col("offset") + start)
 
-def _short_runs(hashed: DataFrame, size: int, min_length: int) -> DataFrame:
-    """Every ``run`` of ``size`` lines, each occurrence once, so that occurrences can be counted."""
+    fingerprints = stage_and_release(_fingerprints(hashed, min_run, gram))
+    shared = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
+    matched = join_lookup(fingerprints, shared, ["fingerprint"], "left_semi")
+    runs = stage_and_release(matched.select("key", F.inline(_windows("lines", min_run, extension))))
+    return _later(runs, among=runs).select("key", "first", "last", "start")
+
+
+def _short_repeats(hashed: DataFrame, repeats: DataFrame, min_run: int, min_length: int, min_count: int) -> DataFrame:
+    """The later occurrences of shorter runs that are telling or frequent, outside the long ``repeats``."""
+    taken = repeats.groupBy("key").agg(F.collect_set("start").alias("taken"))
+    marked = hashed.join(taken.hint("merge"), "key", "left").withColumn("taken", F.coalesce("taken", F.array()))
+    listed = F.concat(*(_short_runs(size, min_run, min_length) for size in range(1, min_run)))
+    runs = stage_and_release(marked.select("key", F.inline(listed)))
+    later = _later(runs.where("open"), among=runs)
+    return later.where(F.col("telling") | (F.col("count") >= min_count)).select("key", "first", "last")
 
-    def is_telling(lines: Column) -> Column:
-        length = F.aggregate(lines, F.lit(0), lambda so_far, line: so_far + line.length)
-        return (length >= min_length) | (F.size("lines") == size)
 
-    return _runs(hashed, size, is_telling)
+def _short_runs(size: int, min_run: int, min_length: int) -> Column:
+    """The runs of ``size`` lines. One is ``telling`` if even a single repeat of it is no chance.
+
+    A run is ``open`` unless it lies within a long repeat. There it is already deleted and cannot be the earliest,
+    so it is listed only if it is not telling, to count towards the frequency of its other occurrences.
+    """
+
+    def runs_at(starts: Column, is_open: bool) -> Column:
+        def run(start: Column) -> Column:
+            lines = _items("lines", start, size)
+            length = F.aggregate(lines, F.lit(0), lambda so_far, line: so_far + line.length)
+            return _run(lines, size, telling=(length >= min_length) | (F.size("lines") == size), open=F.lit(is_open))
 
+        return F.transform(starts, run)
 
-def _runs(rows: DataFrame, size: int, is_telling: Callable[[Column], Column]) -> DataFrame:
-    """One row per ``size`` consecutive ``lines``. A run is ``telling`` if even one repeat of it is no chance."""
+    covered = F.flatten(F.transform("taken", lambda start: F.sequence(start, start + min_run - size)))
+    counted = F.filter(runs_at(F.array_distinct(covered), False), lambda run: ~run.telling)
+    return F.concat(runs_at(F.array_except(_starts("lines", size), covered), True), counted)
 
-    def run(lines: Column, _: Column) -> Column:
-        first, last = lines[0].number.alias("first"), lines[size - 1].number.alias("last")
-        return F.struct(lines.hash.alias("run"), first, last, is_telling(lines).alias("telling"))
 
-    return rows.select("key", F.inline(_windows("lines", size, run)))
+def _run(lines: Column, size: int, **facts: Column) -> Column:
+    """The hashes of ``size`` lines as a ``run``, with the numbers of its ``first`` and ``last`` line."""
+    first, last = lines[0].number.alias("first"), lines[size - 1].number.alias("last")
+    return F.struct(lines.hash.alias("run"), first, last, *(fact.alias(name) for name, fact in facts.items()))
 
 
-def _repeats(runs: DataFrame, min_count: int) -> DataFrame:
-    """The occurrences after the earliest of each run that are telling, or whose run is frequent."""
+def _later(runs: DataFrame, among: DataFrame) -> DataFrame:
+    """The ``runs`` that have an earlier occurrence in ``among``, with the ``count`` of their occurrences there."""
     place = F.struct("key", "first")
-    counted = runs.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
-    later = join_lookup(runs, counted.where(F.col("count") > 1), ["run"], "inner").where(place > F.col("earliest"))
-    return later.where(F.col("telling") | (F.col("count") >= min_count))
+    counted = among.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
+    return join_lookup(runs, counted.where(F.col("count") > 1), ["run"], "inner").where(place > F.col("earliest"))

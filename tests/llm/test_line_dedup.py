@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tallyloom.llm import queries
+from tallyloom.llm import line_dedup, queries
 from tallyloom.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpus import assert_clashes_carried, documents, null_last, odd_documents, prose, stored, with_clashes
 from tests.support import assert_same_rows, rows_of
@@ -53,6 +53,22 @@ def left_of(spark, texts):
     return [row.text for row in sorted(cleaned.collect())]
 
 
+def test_a_long_passage_of_brief_lines_goes_by_its_fingerprints_alone(spark, monkeypatch):
+    poem, fingerprints = "\n".join(f"verse {number}" for number in range(40)), line_dedup._fingerprints
+    texts = [poem, f"top\n{poem}\nend"]
+    assert left_of(spark, texts) == [poem, "top\nend"]
+    monkeypatch.setattr(line_dedup, "_fingerprints", lambda *arguments: fingerprints(*arguments).limit(0))
+    assert left_of(spark, texts) == texts
+
+
+def test_short_runs_are_judged_outside_long_repeats_but_counted_everywhere(spark, monkeypatch):
+    passage, found = f"{prose(20, 1)}\nYes.\n{prose(20, 2)}", []
+    short_repeats = line_dedup._short_repeats
+    monkeypatch.setattr(line_dedup, "_short_repeats", lambda *given: found.append(short_repeats(*given)) or found[0])
+    assert left_of(spark, [*[passage] * 9, "top\nYes."]) == [passage, *[""] * 8, "top"]
+    assert [(row.key.id, row.first, row.last) for row in found[0].collect()] == [(9, 1, 1)]
+
+
 def test_a_passage_of_one_line_goes_in_any_script(spark):
     passage, unspaced, brief = prose(60, "passage"), "文" * 50, "字" * 49
     texts = [f"{passage}\none\n{unspaced}\ntwo\n{brief}", f"top\n {passage}\nend", f"{unspaced}\nthree\n{brief}"]
