@@ -3,8 +3,12 @@
 Documents that agree in one band of their MinHash values are candidates. Their values are then compared a few
 at a time, and after each step a pair is dropped if the posterior probability that its similarity reaches the
 threshold is below a tolerance. The pairs that are left are verified on their whole sets of n-grams.
+
+Pages made from one template agree in many bands without being similar. Where a band is that crowded, only documents
+that are connected through their rarest n-grams are candidates, which loses no pair (see ``prefix_families``).
 """
 
+from functools import partial
 from math import ceil, comb, log
 
 import numpy as np
@@ -16,6 +20,8 @@ from xxhash import xxh3_128_digest
 from tallyloom.llm.batches import flat_bytes, hashed_shingles, hashed_words, offsets_of, portions, run_starts, scramble
 from tallyloom.llm.columns import whole_text
 from tallyloom.llm.pairing import BLOCK_NODES, Sketch, kept_rows, similarity_classes
+from tallyloom.llm.prefix_families import prefix_families
+from tallyloom.llm.scratch import stage_and_release
 
 _BAND_VALUES = 5
 _STEP_VALUES = 32
@@ -79,11 +85,15 @@ class ShingleSimilarity:
         return likely
 
     def verify(self, values: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        shingles, offsets = self._shingles(values)
-        sets = [ordered[run_starts(ordered)] for ordered in map(np.sort, np.split(shingles, offsets[1:-1]))]
+        sets = self.sets(values)
         sizes, shared = np.array([len(members) for members in sets]), _intersections(sets, left, right)
         return shared / (sizes[left] + sizes[right] - shared) >= self.threshold
 
+    def sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """The distinct shingles of each text."""
+        shingles, offsets = self._shingles(texts)
+        return [ordered[run_starts(ordered)] for ordered in map(np.sort, np.split(shingles, offsets[1:-1]))]
+
     def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return hashed_shingles(*hashed_words(texts), self.words)
 
@@ -114,16 +124,30 @@ def jaccard_classes(
     included) links with nothing, and a long one is compared whole. Repeated rows link with each other. A null id
     counts as the largest. Other columns are ignored. No rows give no rows.
     """
-    classes = similarity_classes(docs, "doc_id", whole_text(), measure or ShingleSimilarity(), block_nodes)
+    classes = _classes(docs, measure or ShingleSimilarity(), block_nodes)
     return classes.select(F.col("key.id").alias("doc_id"), "n_links", "class_id", "kept")
 
 
 def drop_near_copies(docs: DataFrame, measure: ShingleSimilarity | None = None) -> DataFrame:
     """The rows that ``jaccard_classes`` keeps, with their own columns."""
-    classes = similarity_classes(docs, "doc_id", whole_text(), measure or ShingleSimilarity())
+    classes = _classes(docs, measure or ShingleSimilarity(), BLOCK_NODES)
     return kept_rows(docs, "doc_id", whole_text(), classes)
 
 
+def _classes(docs: DataFrame, measure: ShingleSimilarity, block_nodes: int) -> DataFrame:
+    return similarity_classes(docs, "doc_id", whole_text(), measure, block_nodes, partial(_families, measure))
+
+
+def _families(measure: ShingleSimilarity, texts: DataFrame) -> DataFrame:
+    @F.arrow_udf("array<bigint>")
+    def shingles_of(values: pa.Array) -> pa.Array:
+        sets = (own for part in portions(offsets_of(values), _PORTION_BYTES) for own in measure.sets(values[part]))
+        return pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))
+
+    sets = stage_and_release(texts.select("node", shingles_of("value").alias("shingles")))
+    return prefix_families(sets, measure.threshold)
+
+
 def _bands(codes: np.ndarray) -> np.ndarray:
     """The values of each band as one integer."""
     return codes.reshape(len(codes), -1, _BAND_VALUES) @ (256 ** np.arange(_BAND_VALUES))

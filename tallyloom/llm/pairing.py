@@ -2,7 +2,8 @@
 
 1. Each row is sketched, and copies are folded into one node.
 2. Each node goes into one cell of each of several hash tables. A large cell is cut into blocks of bounded size,
-   and every two of its blocks form a tile, so no task holds a whole cell.
+   and every two of its blocks form a tile, so no task holds a whole cell. If the caller can tell *families*
+   with no link between them, the nodes of crowded cells meet each other only within their family.
 3. A tile screens its pairs by their sketches. A pair belongs to the first table in which it shares a cell.
 4. Only nodes with a pair left get their full value, and the tile checks those pairs exactly.
 5. A tile reports each node's number of links and a spanning forest, whose components are the classes.
@@ -10,7 +11,7 @@
 Where a cell or a group of copies is joined, the other side is a staged table, so adaptive execution can split it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple, Protocol
@@ -31,6 +32,7 @@ from tallyloom.plans.staging import stage
 BLOCK_NODES = 1024
 
 _BYTES_PER_NODE = 4096
+_CROWDED_SHARE_OF_BLOCK = 0.25
 _CELL = ["table", "cell"]
 _TILE = [*_CELL, "low", "high"]
 _OPEN_PAIRS = f"table int, cell bigint, low int, high int, key {KEY_TYPE}, copies bigint, place int, partners binary"
@@ -61,8 +63,17 @@ class Similarity(Protocol):
         """Whether ``values[left[i]]`` links with ``values[right[i]]``."""
 
 
+# Takes rows of ``node, value`` and gives ``node, family`` for at least the nodes that link with another of them.
+Families = Callable[[DataFrame], DataFrame]
+
+
 def similarity_classes(
-    rows: DataFrame, row_id: str, value: Column, measure: Similarity, block_nodes: int = BLOCK_NODES
+    rows: DataFrame,
+    row_id: str,
+    value: Column,
+    measure: Similarity,
+    block_nodes: int = BLOCK_NODES,
+    families: Families | None = None,
 ) -> DataFrame:
     """For every row its ``key`` (see ``row_key``), ``n_links``, ``class_id`` and ``kept``.
 
@@ -81,7 +92,15 @@ def similarity_classes(
     nodes = stage_and_release(nodes.select("digest", "first.*", "copies").withColumnRenamed("serial", "node"))
 
     entries = _entries(nodes, measure)
-    tiles = _by_tile(_tiles(nodes, entries, _shared_cells(entries, block_nodes)), "block", "key")
+    cells = stage_and_release(_sized(entries, _CELL, block_nodes).where(F.col("nodes") > 1))
+    crowded = cells.where(F.col("nodes") > block_nodes * _CROWDED_SHARE_OF_BLOCK)
+    if families and not crowded.isEmpty():
+        crowd = stage_and_release(nodes.join(entries.join(stage(crowded), _CELL, "left_semi"), "node", "left_semi"))
+        found = families(keyed.join(crowd, "key").select("node", "value").dropDuplicates(["node"]))
+        crowd = stage_and_release(crowd.join(found, "node", "left"))
+        divided, cells = _by_family(_entries(crowd, measure, "family"), cells, block_nodes)
+        entries = entries.unionByName(divided)
+    tiles = _by_tile(_tiles(nodes, entries, cells), "block", "key")
     open_pairs = stage_and_release(tiles.mapInArrow(partial(_screen, measure), _OPEN_PAIRS))
     filled = _by_tile(open_pairs.join(keyed.dropDuplicates(["key"]), "key"), "place")
     return _classes(sketched, nodes, stage_and_release(filled.mapInArrow(partial(_verify, measure), _LINKS)))
@@ -93,7 +112,7 @@ def kept_rows(rows: DataFrame, row_id: str, value: Column, classes: DataFrame) -
     return unpacked(keyed.join(classes.where("kept"), "key", "left_semi"))
 
 
-def _entries(nodes: DataFrame, measure: Similarity) -> DataFrame:
+def _entries(nodes: DataFrame, measure: Similarity, *carry: str) -> DataFrame:
     """Each node's cell in each table. They are many and cheap, so they are made anew rather than stored."""
     load = F.greatest(F.col("size") / _BYTES_PER_NODE, F.lit(1.0)).alias("load")
 
@@ -101,14 +120,28 @@ def _entries(nodes: DataFrame, measure: Similarity) -> DataFrame:
     def cells_of(codes: pa.Array) -> pa.Array:
         return measure.cells(codes)
 
-    return nodes.select("node", load, F.posexplode(cells_of("code")).alias(*_CELL))
+    return nodes.select("node", *carry, load, F.posexplode(cells_of("code")).alias(*_CELL))
 
 
-def _shared_cells(entries: DataFrame, block_nodes: int) -> DataFrame:
-    """The cells of several ``nodes``, with the number of their ``blocks``."""
+def _sized(entries: DataFrame, keys: list[str], block_nodes: int) -> DataFrame:
+    """How many ``nodes`` share the ``keys``, and how many ``blocks`` they need."""
     blocks = F.least(F.ceil(F.sum(F.col("load").cast("decimal(16, 2)")) / block_nodes), F.count("*")).cast("int")
-    cells = entries.groupBy(*_CELL).agg(blocks.alias("blocks"), F.count("*").alias("nodes"))
-    return stage_and_release(cells.where(F.col("nodes") > 1))
+    return entries.groupBy(*keys).agg(blocks.alias("blocks"), F.count("*").alias("nodes"))
+
+
+def _by_family(crowd: DataFrame, cells: DataFrame, block_nodes: int) -> tuple[DataFrame, DataFrame]:
+    """Replace each of the ``cells`` that holds only entries of the ``crowd`` by one cell per family.
+
+    Returns the entries for the new cells, and all cells. A cell with any other node is not crowded and stays whole.
+    """
+    own_cell = F.xxhash64("cell", "family")
+    parts = stage_and_release(_sized(crowd, [*_CELL, "family"], block_nodes))
+    cells = stage_and_release(cells.join(parts.groupBy(*_CELL).agg(F.sum("nodes").alias("inside")), _CELL, "left"))
+    is_divided = F.col("inside").eqNullSafe(F.col("nodes"))
+    parts = parts.where(F.col("family").isNotNull() & (F.col("nodes") > 1))
+    parts = parts.join(cells.where(is_divided), _CELL, "left_semi").withColumn("cell", own_cell).drop("family")
+    entries = crowd.where(F.col("family").isNotNull()).withColumn("cell", own_cell).drop("family")
+    return entries, stage_and_release(cells.where(~is_divided).drop("inside").unionByName(parts))
 
 
 def _tiles(nodes: DataFrame, entries: DataFrame, cells: DataFrame) -> DataFrame:

@@ -50,6 +50,28 @@ def test_tiles_lose_no_link_of_a_large_group_a_chain_or_odd_rows(large_spark):
     assert_same_rows(classes.where("kept").select("doc_id"), firsts)
 
 
+def templated(count, own_words):
+    template = prose(100 - own_words, "template")
+    return [f"{template} {prose(own_words, number)}" for number in range(count)]
+
+
+@pytest.mark.parametrize("own_words", [30, 15])
+def test_candidates_grow_in_step_with_templated_texts_that_each_have_a_near_copy(spark, pairs_in_cells, own_words):
+    for count in (500, 2_000):
+        rows = list(enumerate(copy for text in templated(count, own_words) for copy in (text, f"{text} more")))
+        classes = jaccard_classes(documents(spark, rows), block_nodes=128)
+        assert_same_rows(classes.drop("kept"), [(doc_id, 1, doc_id - doc_id % 2) for doc_id, _ in rows])
+    assert pairs_in_cells[1] < 5 * pairs_in_cells[0] and pairs_in_cells[1] < 2_000 * 40
+
+
+def test_copies_planted_among_templated_texts_match_brute_force(spark):
+    texts, template = templated(250, 30), prose(70, "template")
+    planted = [edited(text, number, 99) for number, text in enumerate(texts[:100])] + [template, f"{template} more"]
+    planted += [" ".join(text.split()[:words]) for text in texts[100:104] for words in (76, 80, 81, 86, 87, 92)]
+    rows = list(enumerate(planted + texts))
+    assert_same_rows(jaccard_classes(documents(spark, rows), block_nodes=128).drop("kept"), brute_force(rows))
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = (np.arange(100_000) + 0.5) / 100_000
     density = grid**22 * (1 - grid) ** 10
