@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.contraction import contract
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.ranking import first_per_key, sorted_slices
 from tallyloom.plans.sizing import rows_per_task
@@ -15,6 +16,8 @@ from tallyloom.plans.staging import restage, scratch_path, stage
 from tallyloom.sources.tables import write_table
 
 _VISIT = ["graph", "seed", "node"]
+_PLACE = ["graph", "node"]
+_PASSES_BEFORE_CONTRACTING = 6
 
 
 def walks(links: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -79,44 +82,80 @@ def fewest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
     ``edges`` has ``graph, src, dst`` and ``starts`` has ``graph, node``, all text. Returns ``graph, node, hops``
     for every node that is reached.
 
-    The edges are sorted and cut into blocks of bounded size, so a large graph spans many tasks. Each pass
-    searches the blocks that were entered to their ends, and stores only the nodes that it brought nearer.
-    Addresses that link to each other mostly sort together, so a chain of thousands of pages takes a few passes.
+    A graph that fits one task takes one pass. A larger one is searched in blocks, with a pass for each crossing
+    between them. Addresses that link to each other mostly sort into one block, so a few passes usually do. If they
+    do not, what is still open is contracted, which takes long chains of unrelated addresses in a logarithmic number
+    of passes. Only a core that is both densely linked and deep is left to cross block by block.
     """
-    spark, place = edges.sparkSession, ["graph", "node"]
-    block = F.call_function("div", F.col("_position"), F.lit(rows_per_task(spark)))
-    blocks = sorted_slices(edges, ["graph", "src", "dst"]).select("graph", "src", "dst", block.alias("block"))
+    blocks = _in_blocks(edges.select("graph", "src", "dst", F.lit(1).alias("length")))
+    known, pending = _search(blocks, starts.withColumn("hops", F.lit(0)), _PASSES_BEFORE_CONTRACTING)
+    if pending is None:
+        return known
+    known, pending = stage(known), stage(_nearest(pending))
+    # No way that is still to be found is shorter than a graph's horizon, so edges into nearer nodes are of no use.
+    horizons = stage(pending.groupBy("graph").agg((F.min("hops") + 1).alias("horizon")))
+    settled = join_lookup(known, horizons, ["graph"], "inner").where(F.col("hops") <= F.col("horizon"))
+    unfinished = join_lookup(blocks.drop("block"), horizons, ["graph"], "left_semi")
+    useful = join_lookup(unfinished, settled.selectExpr("graph", "node AS dst"), ["graph", "dst"], "left_anti")
+    contraction = contract(useful, pending)
+    in_core, _ = _search(_in_blocks(contraction.core), pending)
+    return _nearest(known.unionByName(contraction.expand(in_core)))
+
+
+def _nearest(reached: DataFrame) -> DataFrame:
+    return reached.groupBy(*_PLACE).agg(F.min("hops").alias("hops"))
+
+
+def _in_blocks(edges: DataFrame) -> DataFrame:
+    """The edges in order, each with a ``block`` that holds a bounded number of its graph's. A small graph has one."""
+    most = rows_per_task(edges.sparkSession)
+    block = F.call_function("div", F.col("_position"), F.lit(most)).alias("block")
+    cut = sorted_slices(edges, ["graph", "src", "dst"]).select(*edges.columns, block)
+    is_cut_needlessly = (F.min("block") < F.max("block")) & (F.count("*") <= most)
+    rejoined = cut.groupBy("graph").agg(F.when(is_cut_needlessly, F.min("block")).alias("home")).dropna(subset=["home"])
+    # At most one graph lies across the end of each block.
+    placed = cut.join(F.broadcast(stage(rejoined)), "graph", "left")
+    return placed.select(*edges.columns, F.coalesce("home", "block").alias("block"))
+
+
+def _search(blocks: DataFrame, starts: DataFrame, passes: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The distances known after so many ``passes``, and the nodes from which to go on, or None if there are none.
+
+    Each pass searches the blocks that were entered to their ends, and stores only the nodes that it brought nearer.
+    """
+    spark = blocks.sparkSession
     homes = stage(blocks.select("graph", F.col("src").alias("node"), "block").distinct())
-
-    improved, path = starts.selectExpr(*place, "0 AS hops", "-1L AS via"), scratch_path(spark, "reached")
+    improved, path = starts.selectExpr(*_PLACE, "hops", "-1L AS via"), scratch_path(spark, "reached")
     for number in count():
         latest = write_table(improved, f"{path}/pass={number}")
         known = spark.read.schema(improved.schema).parquet(path)
-        entries = latest.join(homes, place).where(F.col("block") != F.col("via"))
+        entries = latest.join(homes, _PLACE).where(F.col("block") != F.col("via"))
         if entries.isEmpty():
-            return known.groupBy(*place).agg(F.min("hops").alias("hops"))
+            return _nearest(known), None
+        if number == passes:
+            return _nearest(known), entries
         # After the first pass only a graph that crosses the edge of a block goes on: at most two rows per block.
         entered = F.broadcast(entries.select("graph", "block").distinct())
         active = blocks.join(entered, ["graph", "block"], "left_semi") if number else blocks
         sides = entries.groupBy("graph", "block").cogroup(active.toDF(*active.columns).groupBy("graph", "block"))
         found = sides.applyInArrow(_search_block, "graph string, node string, hops int, via bigint")
-        found, known = first_per_key(found, place, ["hops", "via"]).alias("new"), known.alias("old")
+        found, known = first_per_key(found, _PLACE, ["hops", "via"]).alias("new"), known.alias("old")
         no_nearer = F.expr("new.graph = old.graph AND new.node = old.node AND new.hops >= old.hops")
         improved = found.join(known, no_nearer, "left_anti")
 
 
 def _search_block(key: tuple[pa.Scalar, ...], entries: pa.Table, edges: pa.Table) -> pa.Table:
     targets = defaultdict(list)
-    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist()):
-        targets[src].append(dst)
+    for src, dst, length in zip(*edges.select(["src", "dst", "length"]).to_pydict().values()):
+        targets[src].append((dst, length))
     queue, reached = sorted(zip(entries["hops"].to_pylist(), entries["node"].to_pylist())), {}
     while queue:
         hops, node = heapq.heappop(queue)
         if node not in reached:
             reached[node] = hops
-            for target in targets[node]:
+            for target, length in targets[node]:
                 if target not in reached:
-                    heapq.heappush(queue, (hops + 1, target))
+                    heapq.heappush(queue, (hops + length, target))
     graph, block = key
     return pa.table(
         {

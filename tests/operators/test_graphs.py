@@ -87,6 +87,41 @@ def test_a_ring_of_thousands_is_walked_across_blocks(spark):
     assert_same_rows(reached, [("g", f"?page={i}", i) for i in range(size)])
 
 
+def shop_links(pages, seed):
+    """List pages under unrelated names. Each links to its neighbours, the start and a product that links back."""
+    names = list(map(hex, random.Random(seed).sample(range(10**9), 2 * pages)))
+    lists, products = names[:pages], names[pages:]
+    links = {*pairwise(lists), *pairwise(lists[::-1]), *zip(lists, products), *zip(products, lists)}
+    return lists[0], links | {(name, lists[0]) for name in names} | {("orphan", lists[-1]), (lists[9], lists[-9])}
+
+
+@pytest.mark.parametrize(("task_rows", "most_searches", "most_contractions"), [(400, 9, 10), (4_000, 2, 0)])
+def test_depths_of_unrelated_addresses_take_few_passes(spark, monkeypatch, task_rows, most_searches, most_contractions):
+    searches, contractions, write_table, contract = [], [], paths.write_table, paths.contract
+
+    def counted(*tables):
+        contractions.extend((contraction := contract(*tables)).removed)
+        return contraction
+
+    monkeypatch.setattr(paths, "write_table", lambda *arguments: searches.append(1) or write_table(*arguments))
+    monkeypatch.setattr(paths, "contract", counted)
+    edges, starts, expected = [], [], []
+    for graph, pages in {"deep": 600, "lesser": 200, "small": 20}.items():
+        (start, links), neighbours = shop_links(pages, graph), defaultdict(set)
+        for src, dst in links:
+            neighbours[src].add(dst)
+        edges += [(graph, *link) for link in links]
+        starts.append((graph, start))
+        expected += [(graph, *reached) for reached in distances(neighbours, [start]).items()]
+    spark.conf.set(ROWS_PER_TASK, task_rows)
+    try:
+        reached = fewest_hops(frame(spark, EDGES, edges), frame(spark, STARTS, starts))
+    finally:
+        spark.conf.unset(ROWS_PER_TASK)
+    assert_same_rows(reached, expected)
+    assert len(searches) <= most_searches and len(contractions) <= most_contractions
+
+
 def test_chains_end_or_loop(spark, any_size):
     chain = [(i, i + 1) for i in range(70)] + [(i, 10) for i in range(100, 140)]
     loops = [(200, 201), (201, 202), (202, 200), (199, 200), (300, 301), (301, 300)]
