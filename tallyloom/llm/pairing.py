@@ -141,7 +141,7 @@ def _by_family(crowd: DataFrame, cells: DataFrame, block_nodes: int) -> tuple[Da
     parts = parts.where(F.col("family").isNotNull() & (F.col("nodes") > 1))
     parts = parts.join(cells.where(is_divided), _CELL, "left_semi").withColumn("cell", own_cell).drop("family")
     entries = crowd.where(F.col("family").isNotNull()).withColumn("cell", own_cell).drop("family")
-    return entries, stage_and_release(cells.where(~is_divided).drop("inside").unionByName(parts))
+    return entries, cells.where(~is_divided).drop("inside").unionByName(parts)
 
 
 def _tiles(nodes: DataFrame, entries: DataFrame, cells: DataFrame) -> DataFrame:

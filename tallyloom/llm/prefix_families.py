@@ -24,7 +24,7 @@ def prefix_families(sets: DataFrame, threshold: float) -> DataFrame:
     """
     prefixes = stage_and_release(_prefixes(sets, threshold))
     heads = prefixes.groupBy("shingle").agg(F.min(F.when(F.col("in_head"), F.col("node"))).alias("head"), _holders())
-    heads = stage_and_release(heads.where(F.col("head").isNotNull() & (F.col("holders") > 1)).drop("holders"))
+    heads = heads.where(F.col("head").isNotNull() & (F.col("holders") > 1)).drop("holders")
     tied = join_lookup(prefixes, heads, ["shingle"], "inner").groupBy("node").agg(F.collect_set("head").alias("heads"))
     # Near copies mostly agree on their least head, which leaves little or nothing to the search for components.
     tied = stage_and_release(tied.withColumn("label", F.array_min("heads")))
@@ -39,7 +39,7 @@ def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
         return (F.size("shared") - F.ceil(F.col("size") * overlap - _ROUNDING) + 1).cast("int")
 
     held = sets.withColumn("size", F.size("shingles")).select("node", "size", F.explode("shingles").alias("shingle"))
-    repeated = stage_and_release(held.groupBy("shingle").agg(_holders()).where(F.col("holders") > 1))
+    repeated = held.groupBy("shingle").agg(_holders()).where(F.col("holders") > 1)
     by_rarity = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("shared")
     shared = join_lookup(held, repeated, ["shingle"], "inner").groupBy("node", "size").agg(by_rarity)
     cut = shared.select(
