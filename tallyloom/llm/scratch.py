@@ -1,6 +1,9 @@
 """Staging for jobs of several large steps."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.plans.staging import stage
 
@@ -12,10 +15,16 @@ def stage_and_release(rows: DataFrame) -> DataFrame:
 
     Nothing reads those shuffles again, so a job needs the disk of its largest step and not that of all steps.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_CLEAN_UP)
-    settings.set(_CLEAN_UP, "true")
-    try:
+    with releasing_shuffles(rows.sparkSession):
         return stage(rows)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark drops the shuffle files of each write when that write ends."""
+    before = spark.conf.get(_CLEAN_UP)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        yield
     finally:
-        settings.set(_CLEAN_UP, before)
+        spark.conf.set(_CLEAN_UP, before)

@@ -5,11 +5,14 @@ strings together, and each share gets a suffix array of its own (see ``suffix_ar
 
 1. Anchors are counted without any text. A string whose anchor is the only one of its kind cannot repeat.
 2. The other strings are cut out in fragments. Of identical fragments only the earliest is sent on.
-3. A share with too many different fragments is divided by more and more of their bytes, until none is.
+3. A share that is too large for one suffix array is divided by more and more of its strings' bytes, until none is.
 4. In each share's suffix array equal strings are neighbours, and the earliest of them is an original.
 5. The strings from step 2 that are not originals are removed.
+
+The texts are shuffled once, into buckets that serve both step 2 and step 5.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.anchors import Fragments, anchor_choices, cut_fragments
 from tallyloom.llm.batches import flat_bytes, offsets_of, owners_of, ranges, run_starts, whole_groups
+from tallyloom.llm.buckets import BucketedRows
 from tallyloom.llm.columns import KEY_TYPE, packed, row_key, unpacked, whole_text
 from tallyloom.llm.scratch import stage_and_release
 from tallyloom.llm.suffix_array import suffix_arrays
@@ -30,15 +34,16 @@ from tallyloom.plans.sizing import shuffle_tasks
 _FRAGMENTS = f"share bigint, lead int, data binary, key {KEY_TYPE}, start int"
 _DIVISION = 8
 _SORTED_BYTES = 1 << 20
+_SIZE_CLASSES = 512 * 4 ** np.arange(10)
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, length: int = 100, share_fragments: int = 12, carry: Sequence[str] | None = None
+    docs: DataFrame, length: int = 100, share_bytes: int = 8192, carry: Sequence[str] | None = None
 ) -> DataFrame:
     """Remove each UTF-8 byte in a string of ``length`` bytes that also starts earlier, in this or a smaller ``doc_id``.
 
     Strings never cross documents, may overlap, and are judged on the input. The result is exact: hashes only
-    decide where bytes are compared. ``share_fragments`` bounds one suffix array and changes the cost only.
+    decide where bytes are compared. ``share_bytes`` bounds one suffix array and changes the cost only.
 
     Returns every row with the columns in ``carry`` (by default all), ``n_bytes``, ``removed`` (the maximal runs as
     start and exclusive end) and ``kept``: the remaining bytes, in which a cut may have split a character.
@@ -47,19 +52,18 @@ def remove_repeated_substrings(
     result. Different texts with one id are ordered by a hash, and null ids come last. Input columns named like a
     result are replaced. No rows give no rows.
     """
-    if length < 1 or share_fragments < 1:
-        raise ValueError("length and share_fragments must be positive")
+    if length < 1 or share_bytes < 1:
+        raise ValueError("length and share_bytes must be positive")
     keyed = docs.select(packed(docs, carry), row_key("doc_id", whole_text()), whole_text().cast("binary").alias("data"))
     suspects = stage_and_release(_suspects(keyed.drop("row"), length))
-    texts = keyed.drop("row").dropDuplicates(["key"]).join(suspects, "key")
-    fragments = texts.mapInArrow(partial(_cut_out, length), _FRAGMENTS)
-    shares = _bounded_shares(fragments, length, share_fragments)
+    texts = BucketedRows(keyed, "key")
+    fragments = texts.representatives(suspects).drop("row").mapInArrow(partial(_cut_out, length), _FRAGMENTS)
+    shares = _bounded_shares(fragments, length, share_bytes)
     shares = shares.repartition(shuffle_tasks(docs.sparkSession), "share").sortWithinPartitions("share", "key", "start")
     originals = shares.mapInArrow(partial(_originals, length), f"key {KEY_TYPE}, start int, stop int")
-    # The removals grow with the corpus, so they are never broadcast.
-    removals = stage_and_release(_removals(suspects, originals, length)).hint("merge")
+    removals = stage_and_release(_removals(suspects, originals, length))
 
-    marked = join_lookup(keyed, removals, ["key"]).withColumn("removed", F.coalesce("removed", F.array()))
+    marked = texts.left_join(removals).withColumn("removed", F.coalesce("removed", F.array()))
     return unpacked(
         marked,
         n_bytes=F.octet_length("data").cast("long"),
@@ -135,7 +139,7 @@ def _cut_out(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _bounded_shares(fragments: DataFrame, length: int, most: int) -> DataFrame:
-    """The distinct fragments, in shares of at most ``most``. At the finest division a share is a single string."""
+    """The distinct fragments, in shares of up to ``most`` bytes. At the finest division a share is one string."""
     settled, band = [], anchor_choices(length)
     while True:
         distinct = fragments.groupBy("share", "lead", "data").agg(F.min(F.struct("key", "start")).alias("earliest"))
@@ -143,7 +147,8 @@ def _bounded_shares(fragments: DataFrame, length: int, most: int) -> DataFrame:
         if band == 1:
             break
         distinct = stage_and_release(distinct)
-        crowded = stage_and_release(distinct.groupBy("share").count().where(F.col("count") > most).drop("count"))
+        sizes = distinct.groupBy("share").agg(F.sum(F.octet_length("data")).alias("bytes"))
+        crowded = stage_and_release(sizes.where(F.col("bytes") > most).drop("bytes"))
         if crowded.isEmpty():
             break
         settled.append(join_lookup(distinct, crowded, ["share"], "left_anti"))
@@ -174,19 +179,22 @@ def _originals(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     """The stretches of strings that occur nowhere earlier.
 
     The strings of one fragment have their anchor at different distances and so differ: a share of a single
-    fragment has nothing to sort.
+    fragment has nothing to sort. Shares that are sorted together take as many steps as the largest of them,
+    so each waits for others of about its size.
     """
-    waiting: list[pa.RecordBatch] = []
+    waiting: dict[int, list[pa.RecordBatch]] = defaultdict(list)
     for batch, bounds in whole_groups(batches, ["share"]):
-        is_alone = np.repeat(np.diff(bounds) == 1, np.diff(bounds))
+        members = np.diff(bounds)
+        is_alone = np.repeat(members == 1, members)
         alone = batch.filter(is_alone)
         yield _stretches(alone, 0, np.diff(offsets_of(alone["data"])) - length + 1)
-        waiting.append(batch.filter(~is_alone))
-        if sum(part["data"].nbytes for part in waiting) >= _SORTED_BYTES:
-            yield _earliest_of_equals(pa.concat_batches(waiting), length)
-            waiting = []
-    if any(map(len, waiting)):
-        yield _earliest_of_equals(pa.concat_batches(waiting), length)
+        classes = np.repeat(_SIZE_CLASSES.searchsorted(np.diff(offsets_of(batch["data"])[bounds])), members)
+        for size_class in np.unique(classes[~is_alone]).tolist():
+            waiting[size_class].append(batch.filter(~is_alone & (classes == size_class)))
+            if sum(part["data"].nbytes for part in waiting[size_class]) >= _SORTED_BYTES:
+                yield _earliest_of_equals(pa.concat_batches(waiting.pop(size_class)), length)
+    for parts in waiting.values():
+        yield _earliest_of_equals(pa.concat_batches(parts), length)
 
 
 def _earliest_of_equals(fragments: pa.RecordBatch, length: int) -> pa.RecordBatch:
