@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.columns import packed, unpacked, whole_text
+from tallyloom.llm.id_filter import possibly_listed
 from tallyloom.llm.text_statistics import STATISTICS, text_statistics
 from tallyloom.operators.joins import join_lookup
 from tallyloom.plans.staging import stage
@@ -81,9 +82,11 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, least_score: float) ->
     """The rows to which ``score_quality`` gives ``least_score`` or more, with their own columns.
 
     The labelled texts are measured to learn, and then all texts to filter, which saves storing a copy of them.
+    No text is shuffled: only the statistics are joined to the labels.
     """
-    examples = _labelled(docs.select("doc_id", "text"), labels)
-    model = fit_quality_model(examples.select(text_statistics(whole_text()).alias("statistics"), "label"))
+    examples = possibly_listed(docs.select("doc_id", "text"), labels, "doc_id")
+    measured = stage(examples.select("doc_id", text_statistics(whole_text()).alias("statistics")))
+    model = fit_quality_model(_labelled(measured, labels))
     return docs.where(model.score(text_statistics(whole_text())) >= least_score)
 
 
