@@ -91,11 +91,13 @@ def find_secrets(
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
     carry: Sequence[str] | None = None,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Return every row with the columns in ``carry`` (by default all) and the ``secrets`` in its whole ``text``.
 
     ``secrets`` is an array of (kind, start, end) in code points from 0, the end exclusive, ordered by start and
     then by kind as listed. Matches of one kind are leftmost and do not overlap; those of different kinds may.
+    A rule's span is its secret alone, or with ``whole_matches`` all that the pattern matched, such as the name too.
     ``allow_list`` holds patterns that exempt from the entropy test. A match clears only the parts of a candidate
     that it touches, as divided by ``/``, ``_`` and ``-``. It never clears what a rule finds.
 
@@ -106,12 +108,12 @@ def find_secrets(
     if not all(1 <= character_class.window <= _LONGEST_WINDOW for character_class in classes):
         raise ValueError(f"a window must hold 1 to {_LONGEST_WINDOW} characters")
     searches = [*rules, *(character_class.candidates for character_class in classes)]
-    hits = F.concat(*(_hits(whole_text(), search, number) for number, search in enumerate(searches)))
+    hits = F.concat(*(_hits(whole_text(), search, number, whole_matches) for number, search in enumerate(searches)))
     scanned = stage(docs.select(packed(docs, carry), serial(), hits.alias("hits")))
 
     so_far = Window.partitionBy("serial", "search").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
     found = scanned.select("serial", F.inline("hits")).withColumn("end", F.sum("advance").over(so_far))
-    found = found.withColumn("start", F.col("end") - F.length("value"))
+    found = found.withColumn("start", F.col("end") - F.col("width"))
     min_length = F.get(constant_array([rule.min_length for rule in rules], "int"), F.col("search"))
     spans = found.where((F.col("search") < len(rules)) & (F.length("value") >= min_length))
     spans = spans.select("serial", "search", "start", "end")
@@ -133,16 +135,18 @@ def find_secrets(
     )
 
 
-def _hits(text: Column, rule: Rule, number: int) -> Column:
-    """The matches in turn, each with its ``value`` and the ``advance`` from the end of the last match to its own."""
+def _hits(text: Column, rule: Rule, number: int, whole_matches: bool) -> Column:
+    """The matches in turn: the ``value``, the ``width`` of its span, and the ``advance`` from the last match's end."""
     values = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)
     strides = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{rule.pattern})"), 0)
+    matches = [F.regexp_extract_all(text, F.lit(rule.pattern), 0).alias("all")] if whole_matches and rule.group else []
     hits = F.transform(
-        F.arrays_zip(values.alias("value"), strides.alias("stride")),
+        F.arrays_zip(values.alias("value"), strides.alias("stride"), *matches),
         lambda hit, turn: F.struct(
             F.lit(number).alias("search"),
             turn.alias("turn"),
             F.length(hit.stride).alias("advance"),
+            F.length(hit["all" if matches else "value"]).alias("width"),
             hit.value.alias("value"),
         ),
     )
