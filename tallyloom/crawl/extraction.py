@@ -1,8 +1,9 @@
 """The pass that reads raw strings out of captured pages."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -16,6 +17,9 @@ from tallyloom.plans.sizing import spread
 
 ANY_KIND = "*"
 
+# As Python objects, the values read from a page can take many times the room of its HTML.
+_HTML_BYTES_PER_PIECE = 512 * 1024
+
 
 def extract(captures: DataFrame, layouts: Mapping[str, Fields], *kept: str, only: Column | None = None) -> DataFrame:
     """Read each capture of a kind named in ``layouts`` with that kind's fields.
@@ -37,7 +41,7 @@ def extract(captures: DataFrame, layouts: Mapping[str, Fields], *kept: str, only
     arrow_type = to_arrow_type(page_type)
 
     def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_pieces(batches):
             values, marks = [], []
             for kind, is_suspect, html in zip(batch["kind"].to_pylist(), batch["suspect"].to_pylist(), batch["html"]):
                 page = Page(html.as_py() or "")
@@ -56,3 +60,15 @@ def extract(captures: DataFrame, layouts: Mapping[str, Fields], *kept: str, only
     if has_state:
         pages = pages.withColumn("state", F.coalesce("mark", "state"))
     return pages.withColumn("page", F.when(wanted, F.col("page"))).drop("mark")
+
+
+def _in_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of bounded ``html``. A page beyond the bound is a slice of its own."""
+    for batch in batches:
+        start = held = 0
+        for row, size in enumerate(pc.binary_length(batch["html"]).fill_null(0).to_pylist()):
+            if held and held + size > _HTML_BYTES_PER_PIECE:
+                yield batch.slice(start, row - start)
+                start, held = row, 0
+            held += size
+        yield batch.slice(start)
