@@ -5,6 +5,7 @@ two names that keep holding the same value are one attribute. Numbers are compar
 digits, so ``1,5 kg`` agrees with ``1500 g`` and gives away the factor between the units.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +14,9 @@ from tallyloom.functions.prices import parse_number
 from tallyloom.functions.text import empty_to_null, squeeze
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.paths import chain_ends
-from tallyloom.operators.ranking import first_per_key, greatest_first
-from tallyloom.plans.staging import stage, stage_if_large
+from tallyloom.operators.ranking import first_per_key, greatest_first, sorted_slices
+from tallyloom.plans.sizing import shuffle_tasks
+from tallyloom.plans.staging import stage, stage_and_measure, stage_if_large
 
 # A unit follows a number in the value, or ends the name after a comma or in brackets. Ranges and sizes have none.
 _NUMBER_AND_UNIT = r"\A([-+−]?[0-9]++(?:[.,][0-9]++)?) ?((?![-–xх×*/] ?[0-9])[^0-9 ,.][^ ]*+(?: [^0-9]++)?)?\z"
@@ -23,6 +25,7 @@ _UNIT_IN_NAME = r"(?:, ?|\()([^ ,()]++)\)?\z"
 _VARIANT = ["attr_key", "unit"]
 _PAIR = ["name", "leader"]
 _MOST_LUCK = 0.01
+_ROWS_PER_BUCKET = 20_000
 
 
 def attribute_readings(records: DataFrame) -> DataFrame:
@@ -47,7 +50,7 @@ def align_attributes(records: DataFrame, min_articles: int = 3, min_agreement: f
     into the name that this one is merged into. Every other name maps to itself.
     """
     readings = stage(attribute_readings(records))
-    variants = readings.groupBy(*_VARIANT).agg(F.count("*").alias("uses"))
+    variants = _numbered_variants(readings)
     shop_names = readings.groupBy("shop", *_VARIANT).agg(F.count("*").alias("value_count"))
     articles, chance = F.col("articles"), F.col("chance")
     beyond_chance = F.try_divide(F.col("agreement") - chance, 1 - chance) >= min_agreement
@@ -57,13 +60,15 @@ def align_attributes(records: DataFrame, min_articles: int = 3, min_agreement: f
     roots = chain_ends(accepted.withColumnsRenamed({"name": "src", "leader": "dst"}), F.col("power"))
     mapping = roots.toDF("name", "leader", "power").join(accepted.select("name", "articles", "agreement"), "name")
     factor = F.concat(F.lit("1e"), "power").try_cast("double").alias("factor")
-    mapping = mapping.select("name.attr_key", "name.unit", "leader", factor, "articles", "agreement")
+    leaders = variants.select(F.col("name").alias("leader"), F.struct(*_VARIANT).alias("common"))
+    mapping = mapping.join(leaders, "leader").join(variants, "name")
+    mapping = mapping.select(*_VARIANT, "common", factor, "articles", "agreement")
     return join_lookup(stage_if_large(shop_names), mapping, _VARIANT).select(
         "shop",
         *_VARIANT,
         "value_count",
-        F.coalesce("leader.attr_key", "attr_key").alias("common_key"),
-        F.coalesce("leader.unit", "unit").alias("common_unit"),
+        F.coalesce("common.attr_key", "attr_key").alias("common_key"),
+        F.coalesce("common.unit", "unit").alias("common_unit"),
         F.coalesce("factor", F.lit(1.0)).alias("factor"),
         F.coalesce("articles", F.lit(0)).alias("articles"),
         "agreement",
@@ -82,11 +87,19 @@ def aligned_attributes(records: DataFrame, alignment: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_variants(readings: DataFrame) -> DataFrame:
+    """Each ``attr_key`` and ``unit`` with a number as its ``name``. The most widespread has the smallest."""
+    variants = stage(readings.groupBy(*_VARIANT).agg(F.count("*").alias("uses")))
+    ranked = sorted_slices(variants, [greatest_first("uses"), *_VARIANT])
+    return ranked.select(*_VARIANT, F.col("_position").alias("name"))
+
+
 def _sightings(readings: DataFrame, variants: DataFrame) -> DataFrame:
-    """One row per article, value and ``name``. Names compare so that the most widespread is the smallest."""
-    name = F.struct(greatest_first("uses").alias("rarity"), *_VARIANT).alias("name")
-    known = join_lookup(readings, variants, _VARIANT, "inner").withColumn("article", F.explode("barcodes"))
-    return stage(known.groupBy("article", _value_signature(), name).agg(F.min("number").alias("number")))
+    """One row per article, value and ``name``."""
+    values = readings.select(*_VARIANT, "barcodes", _value_signature(), "number")
+    articles = F.explode(F.col("barcodes").cast("array<bigint>"))
+    known = join_lookup(values, variants, _VARIANT, "inner").withColumn("article", articles)
+    return stage(known.groupBy("article", "value", "name").agg(F.min("number").alias("number")))
 
 
 def _value_signature() -> Column:
@@ -109,24 +122,44 @@ def _scored_nominees(sightings: DataFrame) -> DataFrame:
     ``power`` is the power of ten between their numbers. Zeros and texts agree with any.
     """
     nominees = _nominees(sightings)
-
-    def in_common(rows: DataFrame, *keys: str) -> DataFrame:
-        theirs = rows.withColumnsRenamed({"name": "leader", "number": "leader_number", "share": "leader_share"})
-        return join_lookup(rows, nominees, ["name"], "inner").join(theirs, ["leader", *keys])
-
     power = F.rint(F.log10(F.abs("leader_number")) - F.log10(F.abs("number"))).try_cast("int").alias("found_power")
-    by_power = in_common(sightings, "article", "value").groupBy(*_PAIR, power)
+    by_power = _in_common(sightings, nominees, "article", "value").groupBy(*_PAIR, power)
     telling = F.when(F.col("found_power").isNotNull(), F.col("equal")).otherwise(0)
     agreed = by_power.agg(F.count_distinct("article").alias("equal")).groupBy(*_PAIR)
     agreed = agreed.agg(
         F.coalesce(F.max_by("found_power", F.struct(telling, "found_power")), F.lit(0)).alias("power"),
         (F.max(telling) + F.sum(F.col("equal") - telling)).alias("articles"),
     )
-    together = in_common(stage_if_large(sightings.select("article", "name").distinct()), "article")
+    together = _in_common(sightings.select("article", "name").distinct(), nominees, "article")
     uses = sightings.groupBy("name").agg(F.count("*").alias("uses"))
     shares = join_lookup(stage_if_large(sightings.groupBy("name", "value").count()), uses, ["name"], "inner")
     shares = shares.select("name", "value", (F.col("count") / F.col("uses")).alias("share"))
     chance = F.sum(F.col("share") * F.col("leader_share")).alias("chance")
-    scored = agreed.join(in_common(shares, "value").groupBy(*_PAIR).agg(chance), _PAIR)
+    scored = agreed.join(_in_common(shares, nominees, "value").groupBy(*_PAIR).agg(chance), _PAIR)
     agreement = F.least(F.col("articles") / F.col("count"), F.lit(1.0))
     return scored.join(together.groupBy(*_PAIR).count(), _PAIR).withColumn("agreement", agreement)
+
+
+def _in_common(rows: DataFrame, nominees: DataFrame, *keys: str) -> DataFrame:
+    """Each row beside the row with the same ``keys`` of each nominee of its name, as ``leader, leader_<column>``.
+
+    Two plain joins would shuffle a row once for every nominee, and names gather nominees as the table grows. Here
+    it is shuffled once, to the bucket of its keys, which also gets the nominees of the names that occur in it.
+    """
+    renamed = {"name": "leader", **{own: f"leader_{own}" for own in rows.columns if own not in ("name", *keys)}}
+    schema = rows.withColumns({theirs: F.col(own) for own, theirs in renamed.items()}).schema.toNullable()
+    rows, size = stage_and_measure(rows, F.count("*"))
+    tasks = shuffle_tasks(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(max(tasks, size // _ROWS_PER_BUCKET))).alias("bucket")
+
+    def match(own: pa.Table, pairs: pa.Table) -> pa.Table:
+        own = own.drop_columns("bucket")
+        wanted = own.join(pairs.select(_PAIR), "name", join_type="inner", use_threads=False)
+        found = wanted.join(own.rename_columns(renamed), ["leader", *keys], join_type="inner", use_threads=False)
+        return found.select(schema.names)
+
+    present = rows.select("name", bucket).distinct().join(nominees, "name")
+    # A bucket is little input for much work, so the number of tasks is fixed rather than chosen by size.
+    sides = (side.toDF(*side.columns).repartition(tasks, "bucket") for side in (rows.select("*", bucket), present))
+    own, pairs = (side.groupBy("bucket") for side in sides)
+    return own.cogroup(pairs).applyInArrow(match, schema)
