@@ -4,6 +4,7 @@ from weakref import WeakValueDictionary
 
 from pyspark.sql import functions as F
 
+from tallyloom.catalog import layout_b
 from tallyloom.crawl.extraction import extract
 from tallyloom.crawl.selectors import Field, below, each, shown_text
 from tests.crawl.odd_pages import HOST, list_b
@@ -34,3 +35,8 @@ def most_pages_held(spark, fields, html, pages_per_core):
 def test_the_values_of_large_pages_are_not_held_for_a_whole_batch(spark):
     texts = {"texts": each(below("*"), text=shown_text())}
     assert most_pages_held(spark, texts, f"<div><p>{'x' * 600_000}</div>{list_b('p')}", 3) == 1
+
+
+def test_a_task_holds_no_more_cards_when_it_has_more_list_pages(spark):
+    html = list_b(*map(str, range(10))).ljust(50_000)
+    assert most_pages_held(spark, layout_b.CARDS, html, 20) == most_pages_held(spark, layout_b.CARDS, html, 60)
