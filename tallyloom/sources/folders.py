@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -33,6 +35,10 @@ class Folder:
         """The absolute path with its scheme."""
         return self._files.makeQualified(self._hadoop_path).toUri().toASCIIString()
 
+    @property
+    def is_mounted(self) -> bool:
+        return self.uri.startswith("file:")
+
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
@@ -61,10 +67,12 @@ class Folder:
         """In each subfolder, rename what one Spark job wrote to ``part-000000.<extension>`` and so on, by task."""
         if not self.exists():
             return
+        if self.is_mounted:
+            return _number_mounted_parts(unquote(urlsplit(self.uri).path), extension)
 
         def rename_in(subfolder: JavaObject) -> None:
             parts = (entry.getPath() for entry in self._files.listStatus(subfolder))
-            for number, part in enumerate(sorted(parts, key=lambda part: int(part.getName().split("-")[1]))):
+            for number, part in enumerate(sorted(parts, key=lambda part: _task_of(part.getName()))):
                 if not self._files.rename(part, subfolder.suffix(f"/part-{number:06d}.{extension}")):
                     raise OSError(f"Could not rename {part}")
 
@@ -121,3 +129,16 @@ class Folder:
             write(pending.path)
             pending.move_to(target)
         return target
+
+
+def _task_of(part: str) -> int:
+    return int(part.split("-")[1])
+
+
+def _number_mounted_parts(path: str, extension: str) -> None:
+    """``Folder.number_parts`` without the dozen calls into the JVM that each subfolder would take."""
+    with os.scandir(path) as subfolders:
+        for subfolder in subfolders:
+            parts = sorted((name for name in os.listdir(subfolder) if name.startswith("part-")), key=_task_of)
+            for number, name in enumerate(parts):
+                os.rename(f"{subfolder.path}/{name}", f"{subfolder.path}/part-{number:06d}.{extension}")

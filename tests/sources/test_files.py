@@ -162,3 +162,9 @@ def test_json_alone_is_written_in_order(spark, tmp_path, rows_per_part):
     for owner in "abcdefghij":
         parts = [part.read_text().splitlines() for part in sorted(tmp_path.glob(f"out/file=j/owner={owner}/*.json"))]
         assert parts == [[f'{{"id":"{i}"}}' for i in part] for part in batched(range(100), rows_per_part)]
+
+
+def test_a_part_is_one_file_on_a_mounted_folder(written):
+    path, _ = written
+    files = [file.name for file in path.glob("file=*/*/*")]
+    assert len(files) == 4 * 7 and all(name.startswith("part-") for name in files)
