@@ -14,6 +14,7 @@ from tallyloom.functions.urls import url_key
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.ranking import first_per_key
 from tallyloom.plans.branches import side_by_side
+from tallyloom.plans.sizing import will_be_broadcast
 from tallyloom.plans.staging import stage, stage_if_large
 
 
@@ -103,8 +104,13 @@ class CrawlB:
 
 def runs_with(captures: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """All captures of the runs that have a page of these kinds."""
-    runs = captures.where(F.col("kind").isin(*kinds)).select("run_id").distinct()
-    return join_lookup(captures, stage_if_large(runs), ["run_id"], "left_semi")
+    is_own = F.col("kind").isin(*kinds)
+    runs = stage_if_large(captures.where(is_own).select("run_id").distinct())
+    if will_be_broadcast(runs):
+        return captures.join(runs, "run_id", "left_semi")
+    # The join would shuffle the HTML, and pages of these kinds belong to such a run anyway.
+    others = join_lookup(captures.where(~is_own.eqNullSafe(True)), runs, ["run_id"], "left_semi")
+    return others.unionByName(captures.where(is_own & F.col("run_id").isNotNull()))
 
 
 def with_archive_names[Crawl: (CrawlA, CrawlB)](read: type[Crawl], captures: DataFrame) -> tuple[Crawl, DataFrame]:

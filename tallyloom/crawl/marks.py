@@ -39,6 +39,8 @@ class Mark(NamedTuple):
         elements = page.by_tag[self.tag]
         if self.attribute is None:
             return bool(elements)
+        text = self.equals or self.ends_with
+        elements = [element for element in elements if text in element.source or "&" in element.source]
         values = (element.attributes[self.attribute] for element in elements if self.attribute in element.attributes)
         return any(self.equals in (None, value) and value.endswith(self.ends_with) for value in values)
 
@@ -71,10 +73,16 @@ def may_be_marked(html: Column, labels: Labels) -> Column:
     marks = [mark for own in labels.values() for mark in own]
     values = [value for mark in marks if (value := mark.equals or mark.ends_with)]
     names = [mark.attribute or mark.tag for mark in marks if not (mark.equals or mark.ends_with)]
-    searches = [*map(html.contains, values), *(html.rlike(rf"(?iu)\Q{name}\E") for name in names)]
+    searches = [*map(html.contains, values), *(html.rlike(_in_any_case(name)) for name in names)]
     return reduce(or_, [*searches, html.rlike(_references_within(values))] if values else searches)
 
 
+def _in_any_case(name: str) -> str:
+    """The pattern of a name. It begins at a hyphen if there is one, which is found without folding any case."""
+    head, hyphen, tail = name.partition("-")
+    return rf"-(?iu)\Q{tail}\E(?<=\Q{name}\E)" if hyphen else rf"(?iu)\Q{head}\E"
+
+
 def _references_within(values: Sequence[str]) -> str:
     """The pattern of the character references whose meaning is part of one of the values."""
 
