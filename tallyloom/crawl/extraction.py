@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallyloom.crawl.marks import Labels, label_of, may_be_marked
 from tallyloom.crawl.selectors import Field, Fields, record
-from tallyloom.crawl.tree import Page
+from tallyloom.crawl.tree import Page, hrefs_in
 from tallyloom.crawl.triage import STATE_MARKS, is_usable, response_state
 from tallyloom.plans.sizing import spread
 
@@ -80,6 +80,26 @@ def recognize_and_extract(pages: DataFrame, kinds: Labels, layouts: Mapping[str,
     return pages.mapInArrow(read_pages, StructType([*pages.schema]).add("kind", "string").add("page", page_type))
 
 
+def usable_hrefs(captures: DataFrame, *kept: str) -> DataFrame:
+    """Each capture's ``address``, its ``kept`` columns and the distinct ``hrefs`` of its links; null unless usable.
+
+    Unlike ``extract`` this builds no tree for an ordinary page.
+    """
+
+    def read_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_pieces(batches):
+            found = []
+            for is_suspect, html in zip(batch["suspect"].to_pylist(), batch["html"].to_pylist()):
+                is_unusable = html is None or is_suspect and label_of(Page(html), STATE_MARKS)
+                found.append(None if is_unusable else [*dict.fromkeys(hrefs_in(html))])
+            yield batch.drop_columns(["suspect", "html"]).append_column("hrefs", pa.array(found, pa.list_(pa.string())))
+
+    html = F.when(response_state() == "usable", F.col("html")).alias("html")
+    pages = spread(captures).select(F.coalesce("final_url", "url").alias("address"), *kept, html)
+    schema = StructType([*pages.drop("html").schema, *StructType.fromDDL("hrefs array<string>")])
+    return pages.withColumn("suspect", may_be_marked(F.col("html"), STATE_MARKS)).mapInArrow(read_links, schema)
+
+
 def _readers(layouts: Mapping[str, Fields]) -> tuple[dict[str, Callable], StructType]:
     """For each kind, what reads a page into the struct of the fields of all kinds; and that struct."""
     fields = {name: field for layout in layouts.values() for name, field in layout.items()}

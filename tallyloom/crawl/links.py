@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.crawl.extraction import ANY_KIND, extract
+from tallyloom.crawl.extraction import ANY_KIND, extract, usable_hrefs
 from tallyloom.crawl.selectors import all_text, attribute, below, each
 from tallyloom.crawl.triage import LIST_KINDS, is_usable, triage
 from tallyloom.functions.urls import resolve, url_key, without_fragment
@@ -94,9 +94,8 @@ def write_work_lists(captures: DataFrame, path: str) -> DataFrame:
 
 def link_depths(captures: DataFrame) -> DataFrame:
     """How many clicks each address of a run lies from the run's start pages; null if nothing leads there."""
-    hrefs = {"links": each(below("a", "href"), href=attribute("href"))}
-    pages = extract(captures, {ANY_KIND: hrefs}, "run_id", "url", "is_start", "state", only=is_usable())
-    targets = F.transform("page.links.href", lambda href: without_fragment(resolve(F.col("address"), href)))
+    pages = usable_hrefs(captures, "run_id", "url", "is_start")
+    targets = F.transform("hrefs", lambda href: without_fragment(resolve(F.col("address"), href)))
     pages = stage(
         pages.select(
             F.col("run_id").alias("graph"),
@@ -105,7 +104,9 @@ def link_depths(captures: DataFrame) -> DataFrame:
             F.array_distinct(targets).alias("targets"),
         )
     )
-    edges = pages.select("graph", F.col("node").alias("src"), F.explode("targets").alias("dst")).distinct()
+    # An edge that two versions of a page share does no harm, so only whole copies are worth a shuffle.
+    versions = pages.select("graph", F.col("node").alias("src"), "targets").distinct()
+    edges = versions.select("graph", "src", F.explode("targets").alias("dst"))
     starts = pages.where("is_start").select("graph", "node").distinct()
     depths = pages.select("graph", "node").distinct().join(fewest_hops(edges, starts), ["graph", "node"], "left")
     return depths.select("graph", "node", "hops").toDF("run_id", "address", "depth")

@@ -146,15 +146,17 @@ def _search(blocks: DataFrame, starts: DataFrame, passes: int | None = None) ->
 
 def _search_block(key: tuple[pa.Scalar, ...], entries: pa.Table, edges: pa.Table) -> pa.Table:
     targets = defaultdict(list)
-    for src, dst, length in zip(*edges.select(["src", "dst", "length"]).to_pydict().values()):
+    for src, dst, length in zip(*(edges[name].to_numpy().tolist() for name in ("src", "dst", "length"))):
         targets[src].append((dst, length))
     queue, reached = sorted(zip(entries["hops"].to_pylist(), entries["node"].to_pylist())), {}
+    queued = {}
     while queue:
         hops, node = heapq.heappop(queue)
         if node not in reached:
             reached[node] = hops
             for target, length in targets[node]:
-                if target not in reached:
+                if target not in reached and (target not in queued or hops + length < queued[target]):
+                    queued[target] = hops + length
                     heapq.heappush(queue, (hops + length, target))
     graph, block = key
     return pa.table(
