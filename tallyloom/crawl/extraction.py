@@ -13,7 +13,7 @@ from tallyloom.crawl.marks import Labels, label_of, may_be_marked
 from tallyloom.crawl.selectors import Field, Fields, record
 from tallyloom.crawl.tree import Page, hrefs_in
 from tallyloom.crawl.triage import STATE_MARKS, is_usable, response_state
-from tallyloom.plans.sizing import spread
+from tallyloom.plans.sizing import limit_arrow_batches, spread
 
 ANY_KIND = "*"
 
@@ -38,7 +38,7 @@ def extract(captures: DataFrame, layouts: Mapping[str, Fields], *kept: str, only
     arrow_type = to_arrow_type(page_type)
 
     def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_pieces(batches):
+        for batch in batches:
             values, marks = [], []
             for kind, is_suspect, html in zip(batch["kind"].to_pylist(), batch["suspect"].to_pylist(), batch["html"]):
                 page = Page(html.as_py() or "")
@@ -53,7 +53,7 @@ def extract(captures: DataFrame, layouts: Mapping[str, Fields], *kept: str, only
     html = F.when(wanted | F.col("suspect"), F.col("html")).alias("html")
     pages = pages.withColumn("suspect", suspect).select("capture_id", "kind", "address", *kept, "suspect", html)
     schema = StructType([*pages.drop("suspect", "html").schema]).add("page", page_type).add("mark", "string")
-    pages = pages.mapInArrow(read_pages, schema)
+    pages = _map_pages(pages, read_pages, schema)
     if has_state:
         pages = pages.withColumn("state", F.coalesce("mark", "state"))
     return pages.withColumn("page", F.when(wanted, F.col("page"))).drop("mark")
@@ -68,7 +68,7 @@ def recognize_and_extract(pages: DataFrame, kinds: Labels, layouts: Mapping[str,
     arrow_type = to_arrow_type(page_type)
 
     def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_pieces(batches):
+        for batch in batches:
             labels, values = [], []
             for html in batch["html"]:
                 page = Page(html.as_py() or "")
@@ -77,7 +77,7 @@ def recognize_and_extract(pages: DataFrame, kinds: Labels, layouts: Mapping[str,
             labelled = batch.append_column("kind", pa.array(labels, pa.string()))
             yield labelled.append_column("page", pa.array(values, arrow_type))
 
-    return pages.mapInArrow(read_pages, StructType([*pages.schema]).add("kind", "string").add("page", page_type))
+    return _map_pages(pages, read_pages, StructType([*pages.schema]).add("kind", "string").add("page", page_type))
 
 
 def usable_hrefs(captures: DataFrame, *kept: str) -> DataFrame:
@@ -87,7 +87,7 @@ def usable_hrefs(captures: DataFrame, *kept: str) -> DataFrame:
     """
 
     def read_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_pieces(batches):
+        for batch in batches:
             found = []
             for is_suspect, html in zip(batch["suspect"].to_pylist(), batch["html"].to_pylist()):
                 is_unusable = html is None or is_suspect and label_of(Page(html), STATE_MARKS)
@@ -97,7 +97,7 @@ def usable_hrefs(captures: DataFrame, *kept: str) -> DataFrame:
     html = F.when(response_state() == "usable", F.col("html")).alias("html")
     pages = spread(captures).select(F.coalesce("final_url", "url").alias("address"), *kept, html)
     schema = StructType([*pages.drop("html").schema, *StructType.fromDDL("hrefs array<string>")])
-    return pages.withColumn("suspect", may_be_marked(F.col("html"), STATE_MARKS)).mapInArrow(read_links, schema)
+    return _map_pages(pages.withColumn("suspect", may_be_marked(F.col("html"), STATE_MARKS)), read_links, schema)
 
 
 def _readers(layouts: Mapping[str, Fields]) -> tuple[dict[str, Callable], StructType]:
@@ -108,6 +108,12 @@ def _readers(layouts: Mapping[str, Fields]) -> tuple[dict[str, Callable], Struct
     return readers, StructType.fromDDL(record(fields).kind)
 
 
+def _map_pages(pages: DataFrame, read: Callable, schema: StructType) -> DataFrame:
+    """``mapInArrow`` in which a worker holds a bounded amount of HTML, and of values, however many pages it gets."""
+    limit_arrow_batches(pages.sparkSession)
+    return pages.mapInArrow(lambda batches: read(_in_pieces(batches)), schema)
+
+
 def _in_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of bounded ``html``. A page beyond the bound is a slice of its own."""
     for batch in batches:

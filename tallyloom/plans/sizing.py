@@ -7,6 +7,8 @@ ROWS_PER_TASK = "spark.tallyloom.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 500_000
 _FEWEST_ROWS_WORTH_A_TASK = 1_000
 _STORED_BYTES_PER_ROW = 32
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCH = "4m"
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -58,3 +60,13 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming or input_bytes(rows) > cores * bytes_per_task(spark):
         return rows
     return rows.repartition(cores)
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python a few megabytes at a time, unless the session names a size of its own.
+
+    A worker still holds one batch while it receives the next, and by default each takes up to 64 MB. Spark has
+    this setting only per session and reads it when a job runs, so it stays set. No result depends on it.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, _SMALL_BATCH)

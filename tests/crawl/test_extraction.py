@@ -2,14 +2,25 @@
 
 from weakref import WeakValueDictionary
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.catalog import layout_b
-from tallyloom.crawl.extraction import extract
+from tallyloom.catalog import layout_b, saved_pages
+from tallyloom.crawl import extraction
+from tallyloom.crawl.extraction import extract, recognize_and_extract, usable_hrefs
 from tallyloom.crawl.selectors import Field, below, each, shown_text
 from tests.crawl.odd_pages import HOST, list_b
 from tests.support import frame
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+PASSES = {
+    "cards": layout_b.list_cards,
+    "hrefs": lambda pages: usable_hrefs(pages).select(F.explode("hrefs")),
+    "kinds": lambda pages: recognize_and_extract(
+        pages.select("html"), saved_pages.KIND_MARKS, {"list_b": layout_b.CARDS}
+    ).select(F.explode("page.cards_b")),
+}
+
 
 def most_pages_held(spark, fields, html, pages_per_core):
     """The most pages whose values a task holds as Python objects at one time."""
@@ -40,3 +51,30 @@ def test_the_values_of_large_pages_are_not_held_for_a_whole_batch(spark):
 def test_a_task_holds_no_more_cards_when_it_has_more_list_pages(spark):
     html = list_b(*map(str, range(10))).ljust(50_000)
     assert most_pages_held(spark, layout_b.CARDS, html, 20) == most_pages_held(spark, layout_b.CARDS, html, 60)
+
+
+@pytest.mark.parametrize("name", PASSES)
+def test_a_task_is_sent_its_pages_a_few_megabytes_at_a_time(spark, monkeypatch, tmp_path, name):
+    log, in_pieces = tmp_path / "sizes", extraction._in_pieces
+
+    def logged(batches):
+        for batch in batches:
+            with log.open("a") as sizes:
+                sizes.write(f"{batch['html'].nbytes}\n")
+            yield from in_pieces([batch])
+
+    session, tasks = spark.newSession(), spark.sparkContext.defaultParallelism
+    row = {"kind": "list_b", "url": HOST, "status": 200, "html": list_b("p", "q").ljust(100_000)}
+    page = frame(session, "captures", [row]).drop("capture_id")
+    rows_per_page = PASSES[name](page.withColumn("capture_id", F.lit(0))).count()
+    pages = session.range(100 * tasks, numPartitions=tasks).toDF("capture_id").crossJoin(F.broadcast(page))
+    monkeypatch.setattr(extraction, "_in_pieces", logged)
+    assert PASSES[name](pages).count() == 100 * tasks * rows_per_page > 0
+    assert max(map(int, log.read_text().split())) < 5_000_000
+
+
+def test_a_batch_size_that_the_session_names_is_kept(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES, "32m")
+    layout_b.list_cards(frame(session, "captures", []))
+    assert session.conf.get(BATCH_BYTES) == "32m"
